@@ -34,7 +34,7 @@ class Json:
 
     def exists(self) -> Column:
         """True if there is a value here; JSON null is one."""
-        return self._get("variant").isNotNull()
+        return self.value().isNotNull()
 
     def is_set(self) -> Column:
         """True if there is a value here other than JSON null."""
@@ -64,6 +64,10 @@ class Json:
         """A 64-bit integer literal, or null for anything else, `1.0` and `1e3` included."""
         return F.when(self._type() == "BIGINT", self._get("bigint"))
 
+    def positive_integer(self) -> Column:
+        """A 64-bit integer literal above 0, or 0 for anything else."""
+        return F.greatest(self.integer(), F.lit(0).cast("bigint"))
+
     def number(self, data_type: str) -> Column:
         """A number as `data_type`; null if it is no number or does not fit.
 
@@ -87,15 +91,19 @@ class Json:
         """An object's fields as a map from name to VARIANT, or null for anything else."""
         return self._get("map<string,variant>")
 
+    def value(self) -> Column:
+        """The value as a VARIANT, or null if there is none."""
+        return self._get("variant")
+
     def text(self) -> Column:
         """The value as compact JSON text with sorted field names, or null if there is none."""
-        return F.to_json(self._get("variant"))
+        return F.to_json(self.value())
 
     def _get(self, data_type: str) -> Column:
         return F.try_variant_get(self.document, self.path, data_type)
 
     def _type(self) -> Column:
-        return F.schema_of_variant(self._get("variant"))
+        return F.schema_of_variant(self.value())
 
 
 def parse_json(rows: DataFrame, column: str) -> tuple[DataFrame, Json]:
@@ -122,7 +130,12 @@ def json_type(value: Column) -> Column:
     return F.coalesce(lookup[F.substring(F.schema_of_variant(value), 1, 3)], F.lit("number"))
 
 
-def canonical(text: Column) -> Column:
+def json_differs(left: Column, right: Column) -> Column:
+    """Tell whether two outputs of `Json.text` are different JSON values; absent equals absent."""
+    return ~left.eqNullSafe(right) & ~_canonical(left).eqNullSafe(_canonical(right))
+
+
+def _canonical(text: Column) -> Column:
     """Respell the output of `Json.text` so that equal JSON values have equal text.
 
     Field order, escapes and trailing zeros are already uniform. What is left are numbers that

@@ -1,5 +1,7 @@
 """The fixed layouts of messages, log rows and replica records, and the orders defined on them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     DataType,
     IntegerType,
@@ -10,6 +12,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from rowtide.settings import SourceTable
+
 CREATE, UPDATE, DELETE, SNAPSHOT = "c", "u", "d", "r"
 KNOWN_OPS = (CREATE, UPDATE, DELETE, SNAPSHOT)
 
@@ -19,8 +23,9 @@ UNREADABLE_ID = 0
 
 # A source row.
 ROW_KEY = ("topic", "id")
-# A message; rows that agree in these columns are deliveries of the same one.
-POSITION = ("topic", "msg_partition", "msg_offset")
+# Where a message lies; rows that agree in their position are deliveries of the same one.
+PARTITION = ("topic", "msg_partition")
+POSITION = (*PARTITION, "msg_offset")
 # The order of a row's changes, and of its stored records, which may repeat a change.
 CHANGE_ORDER = ("source_ts_ms", "msg_partition", "msg_offset")
 RECORD_ORDER = (*CHANGE_ORDER, "_ingestion_time")
@@ -64,8 +69,9 @@ QUARANTINE_SCHEMA = _layout(
 )
 
 
-def log_schema(image: StructType) -> StructType:
-    """The layout of decoded log rows whose before and after images have the fields of `image`."""
+def log_schema(tables: Iterable[SourceTable]) -> StructType:
+    """The layout of decoded log rows, whose images have room for the columns of all `tables`."""
+    image = StructType(list({one.name: one for table in tables for one in table.schema}.values()))
     return _layout(
         log_pos=LongType(),
         txn_id=LongType(),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -20,6 +21,10 @@ _DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keeps oversized shuffle blocks visible to adaptive execution beyond 2000 partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Lets a small cached micro-batch shrink to a few partitions, and so to a few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -45,18 +50,22 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/rowtide/{purpose}-{uuid.uuid4().hex}"
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Tell whether all tasks run inside this process."""
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Tell whether all tasks run inside the session's own JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not runs_on_one_machine(spark):
+    if not runs_in_one_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-"))
-    return context.getCheckpointDir()
+    return _own_folder().name
+
+
+@functools.cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    """A folder for local sessions that name none; it goes away when this process ends."""
+    return tempfile.TemporaryDirectory(prefix="rowtide-", ignore_cleanup_errors=True)
