@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.session import configure
@@ -123,6 +123,15 @@ def parse_json(rows: DataFrame, column: str) -> tuple[DataFrame, Json]:
     return parsed.withColumn(name, F.explode(F.array(intact))), Json(F.col(name), "$[0]")
 
 
+def register_json_functions(spark: SparkSession) -> None:
+    """Give SQL readers `json_string(data, name)`: a top-level string, or '' for anything else."""
+    field = "try_variant_get(try_parse_json(data), concat('$[\"', name, '\"]'))"
+    configure(spark).sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION json_string(data STRING, name STRING) RETURNS STRING
+        RETURN if(schema_of_variant({field}) = 'STRING', CAST({field} AS STRING), '')"""
+    )
+
+
 def json_type(value: Column) -> Column:
     """Name the JSON type of a VARIANT: string, number, boolean, null, object or array."""
     names = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}

@@ -20,11 +20,18 @@ def current_rows(history: DataFrame, table: SourceTable, also: Sequence[str] = (
     return typed_rows(live_records(history, table.topic), table, also)
 
 
-def register_views(history: DataFrame, table: SourceTable) -> None:
-    """Offer a table to SQL readers as `<name>_history`, `<name>_latest` and, typed, `<name>`."""
-    of_topic(history, table.topic).createOrReplaceTempView(f"`{table.name}_history`")
-    latest_of_topic(history, table.topic).createOrReplaceTempView(f"`{table.name}_latest`")
-    current_rows(history, table, also=["source_ts_ms"]).createOrReplaceTempView(f"`{table.name}`")
+def register_views(
+    name: str, history: DataFrame, latest: DataFrame, table: SourceTable | None
+) -> None:
+    """Offer a replica table to SQL readers as `<name>_history` and `<name>_latest`.
+
+    With a declaration, the live rows are also offered in their own columns as `<name>`.
+    """
+    history.createOrReplaceTempView(f"`{name}_history`")
+    latest.createOrReplaceTempView(f"`{name}_latest`")
+    if table:
+        typed = typed_rows(latest.where(is_live()), table, also=["source_ts_ms"])
+        typed.createOrReplaceTempView(f"`{name}`")
 
 
 def live_row_counts(history: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ records come from. Readers see the tables before or after the job and never in b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import instant
-from rowtide.operators.envelopes import accepted_records, check_messages
+from rowtide.operators.envelopes import CAPTURE_TIME, accepted_records, check_messages
 from rowtide.operators.latest import (
     first_deliveries,
     is_live,
@@ -23,8 +23,10 @@ from rowtide.operators.skew import spread_join
 from rowtide.schemas import POSITION, RECORD_ORDER, RECORD_SCHEMA, ROW_KEY
 from rowtide.sources.files import materialize
 from rowtide.sources.replica import (
+    CURRENT,
     HISTORY,
     QUARANTINE,
+    as_current,
     commit_messages,
     new_messages,
     not_yet_quarantined,
@@ -33,6 +35,7 @@ from rowtide.sources.store import Store, Table
 
 # One record per row, with the number of stored records that it stands for.
 COMPACTED = Table("compacted", partition_by=("topic",), order_by=("id",))
+_COMPACTED_THROUGH = "compacted_through_us"
 
 # The columns in which an older loader may have stored something else than today's would.
 _DERIVED = ("id", "op", "is_deleted", "source_ts_ms")
@@ -53,25 +56,16 @@ def compact(store: Store, history: DataFrame, ingested_before_ms: int | None = N
     While a loader is running, pass a time that it has already flushed beyond: records that are
     stored later with an earlier ingestion time would be passed over.
     """
-    ingested, mark = F.col("_ingestion_time"), "compacted_through_us"
-    if mark in store.marks:
-        history = history.where(ingested > F.timestamp_micros(F.lit(store.marks[mark])))
+    ingested = F.col("_ingestion_time")
+    history = history.where(~_is_compacted(store))
     if ingested_before_ms is not None:
         history = history.where(ingested < instant(ingested_before_ms))
     through_us = history.agg(F.unix_micros(F.max(ingested))).first()[0]
     if through_us is None and store.holds(COMPACTED):
         return
-    records = history.withColumn("rows_merged", F.lit(1))
-    if store.holds(COMPACTED):
-        records = records.unionByName(store.read(COMPACTED))
-    rest = F.struct(*(name for name in RECORD_SCHEMA.names if name not in ROW_KEY))
-    merged = (
-        records.groupBy(*ROW_KEY)
-        .agg(newest(rest).alias("record"), F.sum("rows_merged").alias("rows_merged"))
-        .select(*ROW_KEY, "record.*", "rows_merged")
-    )
-    marks = {} if through_us is None else {mark: through_us}
-    store.commit(replace={COMPACTED: merged.repartitionByRange(*ROW_KEY)}, marks=marks)
+    earlier = store.read(COMPACTED) if store.holds(COMPACTED) else None
+    marks = {} if through_us is None else {_COMPACTED_THROUGH: through_us}
+    store.commit(replace={COMPACTED: _compacted(history, earlier)}, marks=marks)
 
 
 def expire(store: Store, history: DataFrame, cutoff_ms: int) -> None:
@@ -101,14 +95,17 @@ def erase_deleted(store: Store, history: DataFrame, topic: str) -> DataFrame:
     payloads = ("data", "_raw_message")
     blanks = {name: F.when(F.col("erased"), "").otherwise(F.col(name)) for name in payloads}
     rewritten = marked(of_topic(history, topic)).withColumns(blanks).drop("erased")
-    store.commit(replace={HISTORY: history.where(F.col("topic") != topic).unionByName(rewritten)})
+    other_topics = history.where(F.col("topic") != topic)
+    store.commit(replace=_rewritten(store, other_topics.unionByName(rewritten)))
     # Only a blank record can be an erased one, so the others need no second join.
     written, is_blank = of_topic(store.read(HISTORY), topic), F.col("data") == ""
     intact = written.where(~is_blank).withColumn("erased", F.lit(False))
     return intact.unionByName(marked(written.where(is_blank)))
 
 
-def rebuild_from_raw(store: Store, history: DataFrame) -> DataFrame:
+def rebuild_from_raw(
+    store: Store, history: DataFrame, version_field: str = CAPTURE_TIME
+) -> DataFrame:
     """Flatten all raw messages again under today's rules, keeping positions and ingestion times.
 
     Records whose message is no longer accepted move to the quarantine. Returns those, and the
@@ -116,12 +113,12 @@ def rebuild_from_raw(store: Store, history: DataFrame) -> DataFrame:
     """
     stored = F.struct(*_DERIVED).alias("stored")
     raw = history.select(*POSITION, "_ingestion_time", stored, F.col("_raw_message").alias("msg_value"))
-    checked = check_messages(raw)
+    checked = check_messages(raw, version_field)
     accepted = F.col("reason").isNull()
     findings = checked.where(~accepted | (F.struct(*_DERIVED) != F.col("stored")))
     findings = materialize(findings.drop("data", "source_db", "source_table"), "rebuilt")
     store.commit(
-        replace={HISTORY: accepted_records(checked, F.col("_ingestion_time"))},
+        replace=_rewritten(store, accepted_records(checked, F.col("_ingestion_time"))),
         add={QUARANTINE: not_yet_quarantined(store, findings)},
     )
     return findings.select(
@@ -142,3 +139,32 @@ def backfill(store: Store, messages: DataFrame) -> DataFrame:
 def quarantine(store: Store, messages: DataFrame) -> None:
     """Check all messages and keep the rejected ones that the store's quarantine lacks."""
     store.commit(add={QUARANTINE: not_yet_quarantined(store, check_messages(messages))})
+
+
+def _rewritten(store: Store, history: DataFrame) -> dict[Table, DataFrame]:
+    """A history whose records have changed, and those of the store's tables that copy from it."""
+    tables = {HISTORY: history}
+    if store.holds(CURRENT):
+        tables[CURRENT] = as_current(history)
+    if store.holds(COMPACTED):
+        tables[COMPACTED] = _compacted(history.where(_is_compacted(store)))
+    return tables
+
+
+def _is_compacted(store: Store) -> Column:
+    """True for the records that the store's compacted table has taken in."""
+    if _COMPACTED_THROUGH not in store.marks:
+        return F.lit(False)
+    return F.col("_ingestion_time") <= F.timestamp_micros(F.lit(store.marks[_COMPACTED_THROUGH]))
+
+
+def _compacted(history: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    records = history.withColumn("rows_merged", F.lit(1))
+    records = records if earlier is None else records.unionByName(earlier)
+    rest = F.struct(*(name for name in RECORD_SCHEMA.names if name not in ROW_KEY))
+    return (
+        records.groupBy(*ROW_KEY)
+        .agg(newest(rest).alias("record"), F.sum("rows_merged").alias("rows_merged"))
+        .select(*ROW_KEY, "record.*", "rows_merged")
+        .repartitionByRange(*ROW_KEY)
+    )

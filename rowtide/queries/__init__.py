@@ -4,3 +4,25 @@ They bind the general jobs in `plans` and `streaming` to tables, dates and thres
 writes goes to a fresh folder in shared storage. Where a result can be stated in SQL, a constant
 beside the function does so for DuckDB, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package, by name."""
+    modules = (f"{__name__}.{module.name}" for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in map(importlib.import_module, modules)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and [*inspect.signature(function).parameters] == ["spark", "sf_dir"]
+    }

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.inventory import CUSTOMERS, LAST_PROTECTED_ID, PRODUCTS, Dataset
-from rowtide.operators.latest import of_topic
+from rowtide.operators.latest import latest_of_topic, of_topic
 from rowtide.plans import current
 from rowtide.plans.maintenance import sort_history
 from rowtide.queries import sql
+from rowtide.settings import SourceTable
 from rowtide.sources.replica import HISTORY
 
 _CUSTOMER_STRINGS = ("first_name", "last_name", "email", "loyalty_tier")
@@ -17,8 +18,7 @@ _CUSTOMER_STRINGS = ("first_name", "last_name", "email", "loyalty_tier")
 
 def read_current_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customers that exist now, typed; also registers their three views for SQL readers."""
-    current.register_views(Dataset(spark, sf_dir).history(), CUSTOMERS)
-    return spark.table(CUSTOMERS.name)
+    return _typed_view(Dataset(spark, sf_dir), CUSTOMERS)
 
 
 READ_CURRENT_CUSTOMERS_SQL = f"""
@@ -29,8 +29,7 @@ READ_CURRENT_CUSTOMERS_SQL = f"""
 
 def read_current_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The products that exist now, typed; also registers their three views for SQL readers."""
-    current.register_views(Dataset(spark, sf_dir).history(), PRODUCTS)
-    return spark.table(PRODUCTS.name)
+    return _typed_view(Dataset(spark, sf_dir), PRODUCTS)
 
 
 READ_CURRENT_PRODUCTS_SQL = f"""
@@ -120,5 +119,11 @@ EXTRACT_PAYLOAD_STRINGS_SQL = f"""
         FROM sink_history WHERE topic = 'customers')"""
 
 
+def _typed_view(data: Dataset, table: SourceTable) -> DataFrame:
+    history = of_topic(data.history(), table.topic)
+    current.register_views(table.name, history, latest_of_topic(history, table.topic), table)
+    return data.spark.table(table.name)
+
+
 def _customer_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return of_topic(Dataset(spark, sf_dir).history(), CUSTOMERS.topic)

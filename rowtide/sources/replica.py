@@ -87,6 +87,13 @@ def as_current(records: DataFrame, from_topic: bool = True) -> DataFrame:
     return records.withColumn("_from_topic", F.lit(from_topic)).select(SCHEMAS[CURRENT].names)
 
 
+def create_tables(store: Store, keep_current: bool) -> None:
+    """Make the tables that are missing; a current table that comes later starts from the history."""
+    if keep_current and store.has_rows(HISTORY) and not store.holds(CURRENT):
+        store.commit(add={CURRENT: as_current(store.read(HISTORY))})
+    store.create({table: SCHEMAS[table] for table in SCHEMAS if keep_current or table != CURRENT})
+
+
 def stored_positions(store: Store, batch: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The positions in `tables` that the batch might repeat.
 
@@ -117,17 +124,21 @@ def new_messages(store: Store, messages: DataFrame) -> DataFrame:
     return distinct_messages(messages).join(stored, list(POSITION), "left_anti")
 
 
-def commit_messages(store: Store, checked: DataFrame) -> dict[str, int]:
-    """Store checked new messages and the offsets they reach in one commit; return rows written."""
-    records = accepted_records(checked)
-    additions = {
-        HISTORY: records,
-        QUARANTINE: rejected_messages(checked),
-        LAST_OFFSETS: checked.select(*POSITION),
-    }
-    if store.holds(CURRENT):
-        additions[CURRENT] = as_current(records)
-    return store.commit(add=additions)
+def commit_messages(store: Store, checked: DataFrame) -> tuple[int, int]:
+    """Store checked new messages and the offsets they reach in one commit, if there are any.
+
+    Returns how many were accepted and how many rejected.
+    """
+    total, rejected = checked.agg(F.count("*"), F.count("reason")).first()
+    additions = {LAST_OFFSETS: checked.select(*POSITION)} if total else {}
+    if rejected:
+        additions[QUARANTINE] = rejected_messages(checked)
+    if total > rejected:
+        additions[HISTORY] = accepted_records(checked)
+        if store.holds(CURRENT):
+            additions[CURRENT] = as_current(additions[HISTORY])
+    store.commit(add=additions)
+    return total - rejected, rejected
 
 
 def not_yet_quarantined(store: Store, checked: DataFrame) -> DataFrame:

@@ -65,6 +65,10 @@ class Store:
     def has_rows(self, table: Table) -> bool:
         return bool(self._parts(table))
 
+    def stored_rows(self, table: Table) -> int:
+        """The rows in a table's files, which for a merging table may still merge to fewer."""
+        return sum(part["rows"] for part in self._parts(table))
+
     def create(self, schemas: Mapping[Table, StructType]) -> None:
         """Make those of the tables that are missing, without rows."""
         missing = {t.name: _entry(schema, []) for t, schema in schemas.items() if not self.holds(t)}

@@ -18,12 +18,11 @@ from rowtide.schemas import PARTITION, POSITION
 from rowtide.settings import Task
 from rowtide.sources.files import cached, materialize
 from rowtide.sources.replica import (
-    CURRENT,
     HISTORY,
     QUARANTINE,
-    SCHEMAS,
     Replica,
     commit_messages,
+    create_tables,
     new_messages,
 )
 from rowtide.sources.store import Store, Table
@@ -82,17 +81,13 @@ class Loader:
         return count_from_start(starts, self._positions_by_group())
 
     def _start(self, task: Task, table_starts: DataFrame | None, follow: bool) -> StreamingQuery:
-        tables = (HISTORY, QUARANTINE, CURRENT) if self.keep_current else (HISTORY, QUARANTINE)
         path = self.replica.store_path(task)
-        self.replica.store(task).create({table: SCHEMAS[table] for table in tables})
+        create_tables(self.replica.store(task), self.keep_current)
 
         def flush(batch: DataFrame, batch_id: int) -> None:
             store = Store(batch.sparkSession, path)
             with cached(check_messages(new_messages(store, batch), self.version_field)) as checked:
-                if checked.count() == 0:
-                    return
-                written = commit_messages(store, checked)
-            counts = (written[HISTORY.name], written[QUARANTINE.name])
+                counts = commit_messages(store, checked)
             log.info("%s, batch %d: %d stored, %d rejected", task.table_name, batch_id, *counts)
 
         if table_starts is not None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 
 Marks = Mapping[str, Any]
 
+_POLL_SECONDS = 1
+
 
 def start_batches(
     stream: DataFrame,
@@ -66,13 +69,18 @@ def start_commits(
     return start_batches(stream, store_path, handle, interval_seconds)
 
 
-def await_all(queries: Iterable[StreamingQuery], poll_seconds: float = 1.0) -> None:
-    """Wait for all queries to end. A failure is logged at once and raised when the rest are done."""
+def await_all(queries: Iterable[StreamingQuery], stop: threading.Event | None = None) -> None:
+    """Wait for all queries to end, and end them once `stop` is set.
+
+    A failure is logged at once and raised when the other queries are done.
+    """
     running, failures = list(queries), []
     while running:
         query = running.pop(0)
         try:
-            if not query.awaitTermination(poll_seconds):
+            if stop and stop.is_set():
+                query.stop()
+            elif not query.awaitTermination(_POLL_SECONDS):
                 running.append(query)
         except StreamingQueryException as failure:
             log.error("query %s failed, %d go on: %s", query.id, len(running), failure)

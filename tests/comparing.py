@@ -66,7 +66,10 @@ def _bag(table: pa.Table, json_columns) -> Counter:
 
 
 def _json(text: str | None) -> Any:
-    return ("json", _plain(json.loads(text, parse_float=Decimal))) if text else text
+    try:
+        return "json", _plain(json.loads(text, parse_float=Decimal))
+    except (TypeError, ValueError):
+        return text
 
 
 def _plain(value: Any) -> Any:
