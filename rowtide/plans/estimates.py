@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from rowtide.functions.json import parse_json
 from rowtide.operators.sketches import frequent_items
 from rowtide.session import configure
+from rowtide.sources.files import materialize
 from rowtide.sources.store import Table
 
 # 2^14 registers: a standard error of 0.8 percent in at most 16 KB.
 _REGISTER_BITS = 14
 # A percentile's rank is off by at most the number of rows divided by this.
 _RANK_ACCURACY = 10_000
+_EXACT_FLOATS = 2**53
 
 
 def _one_per_day(summaries: DataFrame) -> DataFrame:
@@ -55,21 +57,19 @@ def capture_lag(messages: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     parsed, envelope = parse_json(messages, "msg_value")
     commit_ms = envelope["source"]["ts_ms"].integer()
     lag = F.unix_millis("msg_time") - F.when(commit_ms > 0, commit_ms)
+    lags = parsed.select("topic", lag.alias("lag"))
     shares = [percent / 100 for percent in percentiles]
-    topics = (
-        parsed.select("topic", lag.alias("lag"))
-        .groupBy("topic")
+    pairs = F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "lag_ms"))
+    estimated = (
+        lags.groupBy("topic")
         .agg(
             F.count("lag").alias("row_count"),
             F.percentile_approx("lag", shares, _RANK_ACCURACY).alias("lag_ms"),
         )
-    )
-    pairs = F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "lag_ms"))
-    return (
-        topics.where(F.col("row_count") > 0)
         .select("topic", "row_count", pairs)
-        .select("topic", "percentile", "row_count", "lag_ms")
     )
+    observed = _as_observed(materialize(estimated, "capture-lags"), lags)
+    return observed.select("topic", "percentile", "row_count", "lag_ms")
 
 
 def heavy_keys(messages: DataFrame, share: float) -> DataFrame:
@@ -85,3 +85,17 @@ def heavy_keys(messages: DataFrame, share: float) -> DataFrame:
         F.col("group_rows").alias("topic_rows"),
         F.col("estimate").alias("estimated_rows"),
     )
+
+
+def _as_observed(estimated: DataFrame, lags: DataFrame) -> DataFrame:
+    """Look up the last digits of giant lags, such as those from a time in the wrong unit.
+
+    The sketch holds floats, which lose these digits. Without such a lag there is no second pass.
+    """
+    if estimated.where(F.abs("lag_ms") >= _EXACT_FLOATS).isEmpty():
+        return estimated
+    giants = lags.where(F.abs("lag") >= _EXACT_FLOATS)
+    nearest = giants.groupBy("topic", F.col("lag").cast("double").alias("float")).min("lag")
+    matched = estimated.withColumn("float", F.col("lag_ms").cast("double"))
+    matched = matched.join(nearest, ["topic", "float"], "left")
+    return matched.withColumn("lag_ms", F.coalesce("min(lag)", "lag_ms"))
