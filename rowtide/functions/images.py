@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,33 +17,39 @@ _WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 def envelope_text(
-    table: SourceTable, op: Column, before: Column, after: Column, ts_ms: Column
+    table: SourceTable,
+    op: Column,
+    before: Column,
+    after: Column,
+    ts_ms: Column,
+    source_ms: Column | None = None,
 ) -> Column:
-    """The JSON message for a change between two row structs; `op` decides which images it has."""
-    return enclose_images(table, op, _image(table, before), _image(table, after), ts_ms)
+    """The JSON message for a change between two wire images; `op` decides which of them it has.
 
-
-def enclose_images(
-    table: SourceTable, op: Column, before: Column, after: Column, ts_ms: Column
-) -> Column:
-    """Like `envelope_text`, for images that are in their wire form already."""
+    `source_ms` is the source's own time of the change, which only its log or a snapshot can tell.
+    """
+    source = [F.lit(table.database).alias("db"), F.lit(table.name).alias("table")]
+    source += [] if source_ms is None else [source_ms.alias("ts_ms")]
     envelope = F.struct(
         F.when(op.isin(UPDATE, DELETE), before).alias("before"),
         F.when(op != DELETE, after).alias("after"),
-        F.struct(
-            F.lit(table.database).alias("db"),
-            F.lit(table.name).alias("table"),
-            ts_ms.alias("ts_ms"),
-        ).alias("source"),
+        F.struct(*source).alias("source"),
         op.alias("op"),
         ts_ms.alias("ts_ms"),
     )
     return F.to_json(envelope, _WITH_NULLS)
 
 
+def wire_image(table: SourceTable, row: Column) -> Column:
+    """A row struct in the form that messages carry, in which the key is always called `id`."""
+    values = [_wire_value(row[field.name], field).alias(field.name) for field in table.fields]
+    key = [] if table.key == "id" else [row[table.key].alias("id")]
+    return F.struct(*key, *values)
+
+
 def image_text(table: SourceTable, row: Column) -> Column:
     """A row struct as the JSON image that a message would carry."""
-    return F.to_json(_image(table, row), _WITH_NULLS)
+    return F.to_json(wire_image(table, row), _WITH_NULLS)
 
 
 def key_text(row_id: Column) -> Column:
@@ -51,12 +57,13 @@ def key_text(row_id: Column) -> Column:
     return F.concat(F.lit('{"id":'), row_id.cast("string"), F.lit("}"))
 
 
-def changed_image(envelope: Json, field: str | None = None) -> Json:
-    """The image that stands for a change, or one field of it: `after` if that is an object, even
-    an empty one, else `before` if that is one."""
+def of_changed_image(envelope: Json, read: Callable[[Json], Column]) -> Column:
+    """Read from the image that stands for a change.
+
+    That is `after` if it is an object, even an empty one, and otherwise `before`.
+    """
     after, before = envelope["after"], envelope["before"]
-    new, old = (after[field], before[field]) if field else (after, before)
-    return Json(F.when(after.is_object(), new.value()).when(before.is_object(), old.value()))
+    return F.when(after.is_object(), read(after)).otherwise(read(before))
 
 
 def typed_value(value: Json, field: Field) -> Column:
@@ -77,12 +84,6 @@ def typed_columns(image: Json, fields: Iterable[Field]) -> list[Column]:
     return [typed_value(image[field.name], field).alias(field.name) for field in fields]
 
 
-def _image(table: SourceTable, row: Column) -> Column:
-    values = [_wire_value(row[field.name], field).alias(field.name) for field in table.fields]
-    key = [] if table.key == "id" else [row[table.key].alias("id")]
-    return F.struct(*key, *values)
-
-
 def _wire_value(value: Column, field: Field) -> Column:
     if field.is_time:
         return F.date_format(value, _WIRE_TIME)

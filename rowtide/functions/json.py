@@ -99,6 +99,10 @@ class Json:
         """The value as compact JSON text with sorted field names, or null if there is none."""
         return F.to_json(self.value())
 
+    def object_text(self) -> Column:
+        """Like `text`, but null for anything other than an object, and about twice as fast."""
+        return F.to_json(self.fields())
+
     def _get(self, data_type: str) -> Column:
         return F.try_variant_get(self.document, self.path, data_type)
 
@@ -111,8 +115,7 @@ def parse_json(rows: DataFrame, column: str) -> tuple[DataFrame, Json]:
 
     The parser stops after the first value, so the text is parsed as the first element of an array
     whose second is the text's own hash. Anything that trails the value breaks the array or takes
-    that second place. The one-element `explode` keeps the optimizer from copying the parse into
-    every filter on a field.
+    that second place.
     """
     configure(rows.sparkSession)
     name = f"_parsed_{column}"
@@ -120,7 +123,12 @@ def parse_json(rows: DataFrame, column: str) -> tuple[DataFrame, Json]:
     sealed = F.concat(F.lit("["), F.col(column), F.lit(","), seal.cast("string"), F.lit("]"))
     intact = F.when(F.try_variant_get(name, "$[1]", "bigint") == seal, F.col(name))
     parsed = rows.withColumn(name, F.try_parse_json(sealed))
-    return parsed.withColumn(name, F.explode(F.array(intact))), Json(F.col(name), "$[0]")
+    return parsed.withColumn(name, evaluated_once(intact)), Json(F.col(name), "$[0]")
+
+
+def evaluated_once(value: Column) -> Column:
+    """The value itself, in a form that the optimizer cannot copy into every filter that uses it."""
+    return F.explode(F.array(value))
 
 
 def register_json_functions(spark: SparkSession) -> None:

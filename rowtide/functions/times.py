@@ -36,6 +36,11 @@ def floor_to(value: Column | str, step: int) -> Column:
     return value - F.pmod(value, F.lit(step))
 
 
+def ms_between(earlier: Column | str, later: Column | str) -> Column:
+    """The whole milliseconds from one timestamp to a later one."""
+    return F.call_function("div", F.unix_micros(later) - F.unix_micros(earlier), F.lit(1000))
+
+
 def this_second() -> Column:
     """The present time in whole seconds, as a literal, so that a retried task stores the same."""
     return F.lit(datetime.now(timezone.utc).replace(microsecond=0))

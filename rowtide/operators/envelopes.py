@@ -7,10 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.images import changed_image, envelope_text, key_text, typed_columns
-from rowtide.functions.json import Json, parse_json
+from rowtide.functions.images import (
+    envelope_text,
+    key_text,
+    of_changed_image,
+    typed_columns,
+    wire_image,
+)
+from rowtide.functions.json import Json, evaluated_once, parse_json
 from rowtide.functions.times import this_second
-from rowtide.schemas import DELETE, MAX_ID, QUARANTINE_SCHEMA, RECORD_SCHEMA, UNREADABLE_ID
+from rowtide.schemas import (
+    DELETE,
+    MAX_ID,
+    QUARANTINE_SCHEMA,
+    RECORD_SCHEMA,
+    SNAPSHOT,
+    UNREADABLE_ID,
+)
 from rowtide.session import configure
 from rowtide.settings import SourceTable
 
@@ -25,19 +38,25 @@ def check_messages(messages: DataFrame, version_field: str = CAPTURE_TIME) -> Da
     id 0; only a number outside the replica's id range is rejected.
     """
     parsed, envelope = parse_json(messages, "msg_value")
-    parsed = parsed.withColumn("_id", changed_image(envelope, "id").document)
-    given_id, op = Json(F.col("_id")), envelope["op"].string_or_empty()
-    row_id = F.when(given_id.is_number(), given_id.cast("bigint")).otherwise(UNREADABLE_ID)
-    versions = {CAPTURE_TIME: envelope["ts_ms"], COMMIT_TIME: envelope["source"]["ts_ms"]}
+    given_id = Json(F.col("_id"))
+    header = F.struct(
+        F.when(given_id.is_number(), given_id.cast("bigint")).otherwise(UNREADABLE_ID).alias("id"),
+        envelope["op"].string().alias("op"),
+        envelope["ts_ms"].integer().alias("ts_ms"),
+    )
+    parsed = parsed.withColumn("_id", of_changed_image(envelope, lambda image: image["id"].value()))
+    parsed = parsed.withColumn("_header", evaluated_once(header))
+    op, source = F.coalesce("_header.op", F.lit("")), envelope["source"]
+    versions = {CAPTURE_TIME: F.col("_header.ts_ms"), COMMIT_TIME: source["ts_ms"].integer()}
     fields = {
-        "reason": _rejection(F.col("msg_value"), envelope, row_id),
-        "id": row_id,
-        "data": F.coalesce(F.to_json(changed_image(envelope).document), F.lit("")),
+        "reason": _rejection(F.col("msg_value"), envelope, F.col("_header")),
+        "id": F.col("_header.id"),
+        "data": F.coalesce(of_changed_image(envelope, Json.object_text), F.lit("")),
         "op": op,
         "is_deleted": (op == DELETE).cast("int"),
-        "source_ts_ms": versions[version_field].positive_integer(),
-        "source_db": envelope["source"]["db"].string_or_empty(),
-        "source_table": envelope["source"]["table"].string_or_empty(),
+        "source_ts_ms": F.greatest(versions[version_field], F.lit(0)),
+        "source_db": source["db"].string_or_empty(),
+        "source_table": source["table"].string_or_empty(),
     }
     return parsed.select(*messages.columns, *(value.alias(name) for name, value in fields.items()))
 
@@ -65,18 +84,23 @@ def typed_rows(records: DataFrame, table: SourceTable, also: Sequence[str] = ())
 
 
 def change_messages(changes: DataFrame, table: SourceTable, also: Sequence[str] = ()) -> DataFrame:
-    """Turn changes (`op`, `ts_ms` and the row structs `before` and `after`) into keyed messages."""
+    """Turn changes into keyed messages.
+
+    A change has `op`, `ts_ms`, the row structs `before` and `after`, and optionally `source_ms`.
+    """
     configure(changes.sparkSession)
     op, before, after = F.col("op"), F.col("before"), F.col("after")
     row_id = F.when(op == DELETE, before[table.key]).otherwise(after[table.key]).cast("bigint")
     ts_ms = F.col("ts_ms").cast("bigint")
+    source_ms = F.col("source_ms") if "source_ms" in changes.columns else None
+    images = wire_image(table, before), wire_image(table, after)
     return changes.select(
         F.lit(table.topic).alias("topic"),
         row_id.alias("id"),
         op,
         ts_ms.alias("ts_ms"),
         key_text(row_id).alias("msg_key"),
-        envelope_text(table, op, before, after, ts_ms).alias("msg_value"),
+        envelope_text(table, op, *images, ts_ms, source_ms).alias("msg_value"),
         *also,
     )
 
@@ -87,18 +111,20 @@ def row_messages(
     """One create, snapshot or delete message for each of the table's rows."""
     row = F.struct(*table.columns)
     change = {"op": F.lit(op), "ts_ms": F.lit(ts_ms), "before": row, "after": row}
+    if op == SNAPSHOT:
+        change["source_ms"] = F.lit(ts_ms)
     changes = rows.select(*(value.alias(name) for name, value in change.items()), *also)
     return change_messages(changes, table, also)
 
 
-def _rejection(text: Column, envelope: Json, row_id: Column) -> Column:
-    op, ts_ms, source = envelope["op"], envelope["ts_ms"], envelope["source"]
+def _rejection(text: Column, envelope: Json, header: Column) -> Column:
+    """The first reason that applies; `header` has null where a field is absent or unusable."""
     unparsed = F.when(text.rlike(r"[^ \t\r\n]"), "bad_json").otherwise("empty")
     return (
         F.when(envelope.document.isNull(), unparsed)
         .when(~envelope.is_object() & envelope.is_set(), "not_object")
-        .when(~op.is_string() & op.is_set(), "bad_op")
-        .when(ts_ms.integer().isNull() & ts_ms.is_set(), "bad_ts_ms")
-        .when(~source.is_object() & source.is_set(), "bad_source")
-        .when(~row_id.between(0, MAX_ID).eqNullSafe(True), "id_out_of_range")
+        .when(header["op"].isNull() & envelope["op"].is_set(), "bad_op")
+        .when(header["ts_ms"].isNull() & envelope["ts_ms"].is_set(), "bad_ts_ms")
+        .when(~envelope["source"].is_object() & envelope["source"].is_set(), "bad_source")
+        .when(header["id"].isNull() | ~header["id"].between(0, MAX_ID), "id_out_of_range")
     )

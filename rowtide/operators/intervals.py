@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import floor_to
+from rowtide.operators.skew import scatter
 from rowtide.operators.timeline import Timeline, count_before, last_before, next_value
 from rowtide.sources.files import materialize
 
@@ -59,7 +60,7 @@ def as_of_join(
     for name in (*keys, time):
         matchable &= F.col(name).isNotNull()
     # Versions come before the facts of their time, and the hash lets those be cut apart.
-    turn = F.abs(F.hash(*facts.columns).cast("bigint")) + 1
+    turn = F.abs(scatter(*facts.columns).cast("bigint")) + 1
     merged = facts.where(matchable).withColumn("_turn", turn)
     merged = merged.unionByName(
         versions.select(*keys, time, value, F.lit(0).alias("_turn")), allowMissingColumns=True

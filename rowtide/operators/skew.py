@@ -43,6 +43,14 @@ def cut_hot_keys(
     return {key: sorted(seen)[step::step] for key, seen in places.items() if len(seen) > 2 * step}
 
 
+def scatter(*columns: str) -> Column:
+    """A hash of some columns that also sets apart identical rows from different input partitions.
+
+    Unlike a random number, it is the same when a lost task is run again.
+    """
+    return F.hash(*columns, F.spark_partition_id())
+
+
 class Spread:
     """Salts the `keys` that are hot in `like`, for joins to a lookup with few rows per key.
 
@@ -61,7 +69,7 @@ class Spread:
         key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in self._keys))
         most_pieces = max(map(len, self._hot.values())) + 1
         pieces = F.when(key_hash.isin(*self._hot), most_pieces).otherwise(1)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*self._spread_by), pieces))
+        salted = rows.withColumn("_salt", F.pmod(scatter(*self._spread_by), pieces))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 

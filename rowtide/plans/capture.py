@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.constraints import any_of
-from rowtide.functions.images import envelope_text, key_text
+from rowtide.functions.images import envelope_text, key_text, wire_image
 from rowtide.functions.text import names_where
 from rowtide.operators.combine import stack
 from rowtide.operators.envelopes import change_messages, row_messages
@@ -49,14 +49,18 @@ def log_messages(changes: DataFrame, tables: Sequence[SourceTable]) -> DataFrame
     configure(changes.sparkSession)
     op, ts_ms = F.col("op"), F.unix_millis("commit_time")
     row_id = F.when(op == DELETE, F.col("old_id")).otherwise(F.col("new_id"))
-    images = F.col("before_row"), F.col("after_row")
+
+    def envelope(table: SourceTable) -> Column:
+        before, after = (wire_image(table, F.col(row)) for row in ("before_row", "after_row"))
+        return envelope_text(table, op, before, after, ts_ms, source_ms=ts_ms)
+
     return changes.select("*", F.posexplode("ops").alias("step", "op")).select(
         _by_table(tables, lambda table: F.lit(table.topic)).alias("topic"),
         F.pmod(F.hash(row_id), F.lit(_FOLDER_PARTITIONS)).alias("msg_partition"),
         (F.col("log_pos") * 2 + F.col("step")).alias("msg_offset"),
         F.col("commit_time").alias("msg_time"),
         key_text(row_id).alias("msg_key"),
-        _by_table(tables, lambda table: envelope_text(table, op, *images, ts_ms)).alias("msg_value"),
+        _by_table(tables, envelope).alias("msg_value"),
     )
 
 

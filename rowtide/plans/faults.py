@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.images import changed_image
+from rowtide.functions.images import of_changed_image
 from rowtide.functions.json import Json, json_differs, json_type, parse_json
 from rowtide.functions.text import digest
 from rowtide.operators.latest import distinct_messages, first_deliveries
@@ -166,7 +166,7 @@ def message_key_faults(messages: DataFrame) -> DataFrame:
     parsed, key = parse_json(parsed, "msg_key")
     ids = parsed.select(
         *POSITION,
-        changed_image(envelope, "id").integer().alias("row_id"),
+        of_changed_image(envelope, lambda image: image["id"].integer()).alias("row_id"),
         key["id"].integer().alias("key_id"),
         "msg_key",
     )

@@ -75,8 +75,10 @@ def expire(store: Store, history: DataFrame, cutoff_ms: int) -> None:
     """
     changes = first_deliveries(history)
     is_recent = F.col("source_ts_ms") >= cutoff_ms
-    kept = changes.where(is_recent).unionByName(latest_records(changes.where(~is_recent)))
-    store.commit(replace={HISTORY: kept})
+    # Baselines are chosen on the key columns alone, so the payloads are shuffled only once.
+    baselines = latest_records(changes.where(~is_recent)).select(*POSITION, F.lit(True).alias("last"))
+    kept = changes.join(baselines, list(POSITION), "left").where(is_recent | F.col("last"))
+    store.commit(replace={HISTORY: kept.select(history.columns)})
 
 
 def erase_deleted(store: Store, history: DataFrame, topic: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.text import digest
-from rowtide.functions.times import HOUR_MS, floor_to
+from rowtide.functions.times import HOUR_MS, floor_to, ms_between
 from rowtide.operators.combine import stack
 from rowtide.operators.latest import first_deliveries, top_per_key
 from rowtide.operators.timeline import Timeline, last_before, sum_before, sum_of_all
@@ -27,7 +27,7 @@ def rows_per_flush(history: DataFrame, buffer_size: int) -> DataFrame:
     return timeline.scan(flushes, previous=last_before(time)).select(
         *flushes.columns,
         (F.col("row_count") >= buffer_size).alias("filled_buffer"),
-        F.timestamp_diff("millisecond", "previous", time).alias("ms_since_previous"),
+        ms_between("previous", time).alias("ms_since_previous"),
     )
 
 

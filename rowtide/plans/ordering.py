@@ -88,7 +88,7 @@ def _source_changes(history: DataFrame) -> DataFrame:
 
 
 def _fingerprint(image: Json) -> Column:
-    return F.when(image.is_object(), F.xxhash64(image.text()))
+    return F.when(image.is_object(), F.xxhash64(F.map_entries(image.cast("map<string,string>"))))
 
 
 def _place_runs(runs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.images import enclose_images, image_text
+from rowtide.functions.images import envelope_text, image_text
 from rowtide.functions.times import this_second
 from rowtide.operators.combine import stack
 from rowtide.operators.latest import is_live, latest_of_topic
@@ -74,7 +74,7 @@ def _repair(history: DataFrame, table: SourceTable, export: DataFrame, taken_ms:
         "source_ts_ms": F.lit(taken_ms),
         "source_db": F.lit(table.database),
         "source_table": F.lit(table.name),
-        "_raw_message": enclose_images(table, op, parsed, parsed, F.lit(taken_ms)),
+        "_raw_message": envelope_text(table, op, parsed, parsed, F.lit(taken_ms)),
         "_ingestion_time": this_second(),
         "topic": F.lit(table.topic),
         "msg_partition": F.lit(_REPAIR_PARTITION),

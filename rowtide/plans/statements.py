@@ -106,7 +106,8 @@ class EditableTable:
         targets = rows.where(where).select(
             self.table.key, F.struct(*rows.columns).alias("before"), F.struct(*assigned).alias("after")
         )
-        refused = lacks_value(after, fields) | too_long(after, fields) | F.col("taken")
+        changed = [field for field in fields if field.name in assignments]
+        refused = lacks_value(after, changed) | too_long(after, changed) | F.col("taken")
         status = F.when(refused, "refused").otherwise("updated").alias("status")
         judged = self._with_taken(targets, assignments).select(self.table.key, status, before, after)
         outcome = materialize(judged, "update")

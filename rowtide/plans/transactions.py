@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import instant
-from rowtide.operators.combine import stack
 from rowtide.operators.graphs import follow_links, group_by_shared_items
 from rowtide.operators.intervals import as_of_join
 from rowtide.operators.skew import Spread, spread_join
@@ -19,6 +18,9 @@ _TABLE = ("db_name", "table_name")
 _ROW = (*_TABLE, "row_id")
 _INVERSE_KINDS = {"insert": "delete", "update": "update", "delete": "insert"}
 
+# A long search writes what it has found to one table after this many steps, to keep plans short.
+_STEPS_PER_PLAN = 8
+
 
 def transaction_sizes(log: DataFrame, ignored: Sequence[str] = ("updated_at",)) -> DataFrame:
     """Count each transaction's changes; an idle update changes only `ignored` columns."""
@@ -122,13 +124,16 @@ def tainted_transactions(log: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
     transactions = log.groupBy("txn_id").agg(
         F.min("log_pos").alias("first_pos"), F.max(_committed(from_ms, to_ms)).alias("is_seed")
     )
-    touches = spread_join(_touches(log, "txn_id"), transactions, ["txn_id"], _ROW, like=log)
-    touches = materialize(touches.drop("is_seed"), "touches")
-    seeds = transactions.where("is_seed").select("txn_id", "first_pos")
-    frontier, found = materialize_counted(seeds, "tainted")
-    levels = [frontier]
+    seeds = transactions.where("is_seed").select("txn_id", "first_pos", _depth(0))
+    tainted, found = materialize_counted(seeds, "tainted")
+    earliest = tainted.agg(F.min("first_pos")).first()[0]
+    exposed = transactions.where(F.col("first_pos") >= F.lit(earliest)).drop("is_seed")
+    touches = spread_join(_touches(log, "txn_id"), exposed, ["txn_id"], _ROW, like=log)
+    touches = materialize(touches, "touches")
     by_transaction, by_row = Spread(touches, ["txn_id"], _ROW), Spread(touches, _ROW, ["txn_id"])
+    frontier, depth = tainted, 0
     while found:
+        depth += 1
         tainted_rows = (
             by_transaction.join(touches, frontier, "left_semi")
             .groupBy(*_ROW)
@@ -137,15 +142,18 @@ def tainted_transactions(log: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
         reached = (
             by_row.join(touches, tainted_rows)
             .where(F.col("first_pos") > F.col("tainted_from"))
-            .select("txn_id", "first_pos")
-            .distinct()
+            .groupBy("txn_id")
+            .agg(F.min("first_pos").alias("first_pos"), _depth(depth))
         )
-        frontier = reached.join(stack(levels), "txn_id", "left_anti")
-        frontier, found = materialize_counted(frontier, "tainted")
-        levels.append(frontier)
-    return stack(
-        level.withColumn("depth", F.lit(depth).cast("bigint")) for depth, level in enumerate(levels)
-    )
+        frontier, found = materialize_counted(reached.join(tainted, "txn_id", "left_anti"), "tainted")
+        tainted = tainted.unionByName(frontier)
+        if depth % _STEPS_PER_PLAN == 0:
+            tainted = materialize(tainted, "tainted")
+    return tainted
+
+
+def _depth(steps: int) -> Column:
+    return F.lit(steps).cast("bigint").alias("depth")
 
 
 def _committed(from_ms: int, to_ms: int) -> Column:

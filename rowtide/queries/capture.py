@@ -45,7 +45,7 @@ def publish_binlog_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 PUBLISH_BINLOG_CHANGES_SQL = " UNION ALL ".join(
     f"""SELECT table_name AS topic, log_pos, image.id AS id, op, ts_ms,
         {sql.message_key("image.id")} AS msg_key,
-        {sql.envelope(table, "op", "before_row", "after_row", "ts_ms")} AS msg_value
+        {sql.envelope(table, "before_row", "after_row", "ts_ms", source_time=True)} AS msg_value
     FROM {_LOGGED_SQL} WHERE table_name = '{table}'"""
     for table in ("customers", "products")
 )
@@ -63,7 +63,7 @@ def publish_initial_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
 PUBLISH_INITIAL_SNAPSHOT_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS topic, id, 'r' AS op, {NEW_EXPORT_MS} AS ts_ms,
         {sql.message_key("id")} AS msg_key,
-        {sql.envelope(table, "op", "export", "export", NEW_EXPORT_MS)} AS msg_value
+        {sql.envelope(table, "export", "export", NEW_EXPORT_MS, source_time=True)} AS msg_value
     FROM {table}_new AS export"""
     for table in ("customers", "products")
 )
@@ -147,7 +147,7 @@ CAPTURE_CHANGES_BY_DIFF_SQL = " UNION ALL ".join(
         list_filter({sorted(table.columns)}, lambda name: op = 'u'
             AND json_extract(to_json(was), name) <> json_extract(to_json(now), name))
             AS changed_columns,
-        {sql.envelope(table.name, "op", "was", "now", NEW_EXPORT_MS)} AS msg_value
+        {sql.envelope(table.name, "was", "now", NEW_EXPORT_MS, source_time=False)} AS msg_value
     FROM {table.name}_old AS was FULL JOIN {table.name}_new AS now USING (id)
     WHERE was IS DISTINCT FROM now"""
     for table in CAPTURED

@@ -127,13 +127,13 @@ def image(row: str, table: str) -> str:
     return f"json_object({', '.join(values)})"
 
 
-def envelope(table: str, op: str, before: str, after: str, ts_ms: str | int) -> str:
-    """The message for a change between two rows of customers or products."""
+def envelope(table: str, before: str, after: str, ts_ms: str | int, source_time: bool) -> str:
+    """The message for the change `op` between two rows of customers or products."""
+    source = f"'db', 'inventory', 'table', '{table}'" + f", 'ts_ms', {ts_ms}" * source_time
     return f"""json_object(
-        'before', CASE WHEN {op} IN ('u', 'd') THEN {image(before, table)} END,
-        'after', CASE WHEN {op} <> 'd' THEN {image(after, table)} END,
-        'source', json_object('db', 'inventory', 'table', '{table}', 'ts_ms', {ts_ms}),
-        'op', {op}, 'ts_ms', {ts_ms})::VARCHAR"""
+        'before', CASE WHEN op IN ('u', 'd') THEN {image(before, table)} END,
+        'after', CASE WHEN op <> 'd' THEN {image(after, table)} END,
+        'source', json_object({source}), 'op', op, 'ts_ms', {ts_ms})::VARCHAR"""
 
 
 def message_key(row_id: str) -> str:

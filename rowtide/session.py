@@ -5,10 +5,17 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Results depend on these two: all times are UTC, and of a repeated JSON name the last counts.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -45,6 +52,30 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a while those of the settings for which the session has no value of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run a few independent Spark jobs at the same time, as part of the caller's job group."""
+    if len(items) < 2:
+        return list(map(job, items))
+    with ThreadPoolExecutor(len(items)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [one.result() for one in running]
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach and that outlives any of them."""
     return f"{_shared_folder(spark).rstrip('/')}/rowtide/{purpose}-{uuid.uuid4().hex}"

@@ -61,7 +61,7 @@ class Database:
     def read(self, table: str, offsets: tuple[int, int] | None = None) -> DataFrame:
         """Read a table, or a range of its offsets, in as many slices as there are connections."""
         reader = self.spark.read.format("jdbc").options(url=self.url, **self.options)
-        reader = reader.option("dbtable", _plain(table))
+        reader = reader.option("dbtable", self._quoted(table))
         if offsets is None:
             return reader.load()
         slices = {"lowerBound": offsets[0], "upperBound": offsets[1]}
@@ -93,14 +93,14 @@ class Database:
 
     def _write(self, records: DataFrame, table: str, mode: str, **options: str) -> None:
         writer = records.select(RECORD_SCHEMA.names).write.format("jdbc").mode(mode)
-        writer.options(**{**options, **self.options}, url=self.url, dbtable=_plain(table)).save()
+        writer.options(**{**options, **self.options}, url=self.url, dbtable=self._quoted(table)).save()
 
     def _lanes(self) -> int:
         return min(self.max_connections, self.spark.sparkContext.defaultParallelism)
 
-
-def _plain(table: str) -> str:
-    """Spark puts the name into SQL as it is, so only a plain identifier may pass."""
-    if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", table, re.ASCII):
-        raise ValueError(f"not a plain table name: {table!r}")
-    return table
+    def _quoted(self, table: str) -> str:
+        """Spark puts a table's name into SQL as it is, so quote it the way the database does."""
+        if re.search(r"""["`\\]""", table):
+            raise ValueError(f"a table name must hold no quote or backslash: {table}")
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.url).quoteIdentifier(table)

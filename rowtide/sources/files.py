@@ -109,9 +109,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several writes use them; lost blocks are recomputed."""
+    """Keep rows on the executors while several writes use them; lost blocks are recomputed.
+
+    They are computed at once, so that Spark knows their size when it chooses a join strategy.
+    """
     rows.persist()
     try:
+        discard(rows.select())
         yield rows
     finally:
         rows.unpersist()
+
+
+def discard(rows: DataFrame) -> None:
+    """Compute all rows without keeping them."""
+    rows.write.format("noop").mode("append").save()

@@ -17,6 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rowtide.session import side_by_side
 from rowtide.sources.files import Folder, write_parquet
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -89,26 +90,18 @@ class Store:
         add: Mapping[Table, DataFrame] | None = None,
         replace: Mapping[Table, DataFrame] | None = None,
         marks: Mapping[str, Any] | None = None,
-    ) -> dict[str, int]:
-        """Add rows to some tables and replace others, all at once; return the rows written."""
+    ) -> None:
+        """Add rows to some tables and replace others, all at once."""
         steps = [(table, rows, self._parts(table)) for table, rows in (add or {}).items()]
         steps += [(table, rows, []) for table, rows in (replace or {}).items()]
-        changed, written = {}, {}
-        for table, rows, parts in steps:
-            kept = _parts_to_keep(table, parts)
-            if parts[len(kept) :]:
-                rows = rows.unionByName(self._scan(table, parts[len(kept) :]))
-                rows = rows if table.merge else rows.hint("rebalance")
-            rows = table.merge(rows) if table.merge else rows
-            name = f"{table.name}/{self._next_prefix()}-{uuid.uuid4().hex[:12]}"
-            count = write_parquet(rows, f"{self.path}/{name}", table.partition_by, table.order_by)
-            parts = [*kept, {"folder": name, "rows": count}] if count else kept
-            if parts != self._parts(table) or not self.holds(table):
-                changed[table.name] = _entry(rows.schema, parts)
-            written[table.name] = count
+        entries = side_by_side(self.spark, lambda step: self._write(*step), steps)
+        changed = {
+            table.name: entry
+            for (table, *_), entry in zip(steps, entries)
+            if entry["parts"] != self._parts(table) or not self.holds(table)
+        }
         if changed or marks:
             self._publish(changed, marks or {})
-        return written
 
     def unused_folders(self) -> list[str]:
         """List superseded and abandoned folders, for the operator to remove once readers are done.
@@ -123,6 +116,17 @@ class Store:
             if f"{table}/{name}" not in used and name < self._next_prefix()
         ]
 
+    def _write(self, table: Table, rows: DataFrame, parts: list[dict[str, Any]]) -> dict[str, Any]:
+        """Write rows to a new folder that follows `parts`; return the table's entry with it."""
+        kept = _parts_to_keep(table, parts)
+        if folded := parts[len(kept) :]:
+            rows = rows.unionByName(self._scan(table, folded))
+            rows = rows if table.merge else rows.hint("rebalance")
+        rows = table.merge(rows) if table.merge else rows
+        name = f"{table.name}/{self._next_prefix()}-{uuid.uuid4().hex[:12]}"
+        count = write_parquet(rows, f"{self.path}/{name}", table.partition_by, table.order_by)
+        return _entry(rows.schema, [*kept, {"folder": name, "rows": count}] if count else kept)
+
     def _next_prefix(self) -> str:
         return f"written_by={self.version + 1:010d}"
 

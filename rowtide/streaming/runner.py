@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rowtide.session import configure
+from rowtide.session import configure, unless_set
+from rowtide.sources.files import discard
 from rowtide.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,15 @@ Marks = Mapping[str, Any]
 
 _POLL_SECONDS = 1
 
+# State that no watermark bounds has to live on disk, and to be saved by its changes alone.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start_batches(
     stream: DataFrame,
@@ -34,13 +44,13 @@ def start_batches(
 
     With an interval the query runs until it is stopped; without, until it has caught up.
     """
-    configure(stream.sparkSession)
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     if interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{max(interval_seconds, 0)} seconds")
-    return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
+    with unless_set(configure(stream.sparkSession), _STATE_SETTINGS):
+        return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
 
 
 def start_commits(
@@ -64,7 +74,7 @@ def start_commits(
             apply(store, batch, {"batch": batch_id})
         else:
             # A stateful stream saves its state only when the batch is read to the end.
-            batch.write.format("noop").mode("append").save()
+            discard(batch)
 
     return start_batches(stream, store_path, handle, interval_seconds)
 

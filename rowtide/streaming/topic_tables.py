@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.operations import OP_COUNTS, op_flags
-from rowtide.functions.times import HOUR_MS, floor_to
+from rowtide.functions.times import HOUR_MS, floor_to, ms_between
 from rowtide.operators.combine import summing
 from rowtide.operators.envelopes import check_messages
 from rowtide.schemas import PARTITION, POSITION, UNREADABLE_ID
@@ -148,5 +148,5 @@ class SilentPeriods(LiveTable):
         gaps = periods.select("topic", previous.alias("silent_from"), "first")
         gaps = gaps.withColumnRenamed("first", "silent_until")
         length_us = F.unix_micros("silent_until") - F.unix_micros("silent_from")
-        length_ms = F.timestamp_diff("millisecond", "silent_from", "silent_until")
+        length_ms = ms_between("silent_from", "silent_until")
         return gaps.where(length_us > self._limit_us).withColumn("silent_ms", length_ms)

@@ -209,7 +209,9 @@ class _Maker(random.Random):
         weights = [None, Decimal("1.00"), Decimal("0.13"), Decimal("-999999.99"), Decimal("0.00")]
         return {
             "id": row_id,
-            **{name: self.choice(_TEXTS) for name in ("first_name", "last_name", "name")},
+            "first_name": self.choice(_TEXTS),
+            "last_name": self._rarely(self.choice(_TEXTS), "x" * 51),
+            "name": self.choice(_TEXTS),
             "email": self._rarely(self.choice(_EMAILS), "x" * 93),
             "description": self.choice([None, "", " ", "text"]),
             "weight": self.choice(weights),

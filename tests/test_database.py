@@ -44,9 +44,11 @@ def test_a_lasting_failure_is_raised(spark, database):
         database.insert("absent", frame(spark, [record(1, 1, 1)], RECORD_SCHEMA))
 
 
-def test_a_table_name_must_be_plain(database):
-    with pytest.raises(ValueError, match="plain table name"):
-        database.create_table("a; DROP TABLE b")
+def test_a_table_name_is_never_read_as_sql(database):
+    database.create_table("a; DROP TABLE b")
+    assert database.read("a; DROP TABLE b").columns == RECORD_SCHEMA.names
+    with pytest.raises(ValueError, match="no quote"):
+        database.create_table('a" (x INT); --')
 
 
 def test_tasks_load_their_tables_across_restarts(spark, tmp_path, database):

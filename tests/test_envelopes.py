@@ -147,8 +147,8 @@ def test_a_delete_message_carries_only_the_before_image(spark):
     table = SourceTable("inventory", "customers", (Field("id", "bigint"), Field("note", "string")))
     sent = row_messages(frame(spark, [{"id": 3}], table.schema), table, "d", 8).first()
     assert sent.msg_key == '{"id":3}'
-    expected = json.loads(envelope("d", 8, before={"id": 3, "note": None}))
-    assert json.loads(sent.msg_value) == expected | {"source": expected["source"] | {"ts_ms": 8}}
+    expected = envelope("d", 8, before={"id": 3, "note": None})
+    assert json.loads(sent.msg_value) == json.loads(expected)
 
 
 def test_json_values_compare_by_value(spark):

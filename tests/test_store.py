@@ -32,7 +32,8 @@ def test_a_reader_keeps_the_version_it_opened(spark, path):
     writer = Store(spark, path)
     writer.commit(add={LEFT: spark.range(2)})
     reader = Store(spark, path)
-    assert writer.commit(replace={LEFT: spark.range(5, 6)}, marks={"step": 2}) == {"left": 1}
+    writer.commit(replace={LEFT: spark.range(5, 6)}, marks={"step": 2})
+    assert (reader.stored_rows(LEFT), writer.stored_rows(LEFT)) == (2, 1)
     assert values_of(reader.read(LEFT), "id") == [0, 1]
     assert values_of(Store(spark, path).read(LEFT), "id") == [5]
     assert Store(spark, path).marks == {"step": 2}
