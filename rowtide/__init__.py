@@ -1,3 +1,3 @@
-"""Change data capture on Spark: publish row changes, load them into a replica, read and audit it."""
+"""Change data capture on Spark: publish row changes, load a replica, read and audit it."""
 
 __version__ = "0.1.0"

@@ -26,6 +26,7 @@ from rowtide.streaming.loader import merge_tasks
 from rowtide.streaming.runner import await_all
 
 _SHOWN_ROWS = 20
+_MAINTENANCE_JOBS = ("sort", "compact", "expire", "erase", "rebuild", "repair")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -66,6 +67,11 @@ def _replicate(deployment: Deployment, options: argparse.Namespace) -> None:
     _run_until_signalled(replicate(*stages, *source, options.follow))
 
 
+def _watch(deployment: Deployment, options: argparse.Namespace) -> None:
+    """Keep the live tables that the settings list up to date."""
+    _run_until_signalled(deployment.start_live_tables(options.follow))
+
+
 def _sql(deployment: Deployment, options: argparse.Namespace) -> None:
     """Run a Spark SQL statement on the replica's views."""
     deployment.register_views()
@@ -105,31 +111,32 @@ def _maintain(deployment: Deployment, options: argparse.Namespace) -> None:
             case "rebuild":
                 maintenance.rebuild_from_raw(store, history, deployment.loader().version_field)
             case "repair":
-                exports = {t: rows for t, rows in deployment.exports().items() if t.topic == task.topic}
-                repair_from_snapshot(store, exports, deployment.snapshot_ms())
+                exports = deployment.exports()
+                own = {table: exports[table] for table in exports if table.topic == task.topic}
+                repair_from_snapshot(store, own, deployment.snapshot_ms())
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowtide", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable[..., None]) -> argparse.ArgumentParser:
+    def command(run: Callable[..., None]) -> argparse.ArgumentParser:
+        name = run.__name__.lstrip("_").replace("_", "-")
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.add_argument("settings", help="the JSON settings file")
         added.set_defaults(run=run)
         return added
 
-    streams = {"capture": _capture, "load": _load, "load-database": _load_database}
-    for name, run in {**streams, "replicate": _replicate}.items():
-        command(name, run).add_argument(
+    for run in (_capture, _load, _load_database, _replicate, _watch):
+        command(run).add_argument(
             "--once", dest="follow", action="store_false", help="stop when caught up"
         )
-    command("status", _status)
-    maintain = command("maintain", _maintain)
-    maintain.add_argument("job", choices=["sort", "compact", "expire", "erase", "rebuild", "repair"])
+    command(_status)
+    maintain = command(_maintain)
+    maintain.add_argument("job", choices=_MAINTENANCE_JOBS)
     maintain.add_argument("table")
     maintain.add_argument("--before", type=epoch_ms, help="the ISO time to compact or expire up to")
-    sql = command("sql", _sql)
+    sql = command(_sql)
     sql.add_argument("statement")
     query = commands.add_parser("query", help="Run a ready-made query on a data folder.")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")

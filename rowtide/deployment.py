@@ -11,9 +11,12 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.json import register_json_functions
 from rowtide.functions.times import epoch_ms
+from rowtide.operators.envelopes import accepted_records, check_messages
 from rowtide.operators.latest import latest_records
 from rowtide.plans.current import register_views
 from rowtide.schemas import log_schema
@@ -22,13 +25,30 @@ from rowtide.sources.database import Database
 from rowtide.sources.files import stream_files
 from rowtide.sources.replica import CURRENT, HISTORY, QUARANTINE, Replica
 from rowtide.sources.topics import FolderTopics, KafkaTopics, Topics
+from rowtide.streaming import row_tables, topic_tables, window_tables
 from rowtide.streaming.capture import Capture
 from rowtide.streaming.loader import Loader
+from rowtide.streaming.runner import LiveTable
+
+# The live tables that settings can name: those over raw messages, and those over their records.
+MESSAGE_TABLES = {
+    "ingest_outcomes": topic_tables.IngestOutcomes,
+    "distinct_messages": topic_tables.DistinctMessages,
+    "silent_periods": topic_tables.SilentPeriods,
+}
+RECORD_TABLES = {
+    "op_counts_by_hour": window_tables.OpCountsByHour,
+    "mass_delete_alerts": window_tables.MassDeleteAlerts,
+    "product_totals": row_tables.ProductTotals,
+    "weight_intervals": row_tables.WeightIntervals,
+    "edit_sessions": row_tables.EditSessions,
+    "short_lived_rows": row_tables.ShortLivedRows,
+}
 
 
 @dataclass(frozen=True)
 class Deployment:
-    """Builds the parts that the settings describe; a section is needed only by the jobs using it."""
+    """Builds the parts that the settings describe. A job needs only the sections it uses."""
 
     spark: SparkSession
     settings: Mapping[str, Any]
@@ -36,7 +56,7 @@ class Deployment:
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> Deployment:
         """Read settings, in whose texts `${NAME}` stands for an environment variable."""
-        return cls(spark, json.loads(Path(path).read_text(encoding="utf-8"), object_hook=_filled_in))
+        return cls(spark, json.loads(Path(path).read_bytes(), object_hook=_filled_in))
 
     def tables(self) -> list[SourceTable]:
         return [SourceTable.from_settings(table) for table in self.settings.get("tables", [])]
@@ -56,8 +76,9 @@ class Deployment:
         return Replica(self.spark, self._section("replica")["path"])
 
     def loader(self) -> Loader:
-        options = {name: value for name, value in self._section("replica").items() if name != "path"}
-        return Loader(self.topics(), self.replica(), self.tasks(), **options)
+        options = dict(self._section("replica"))
+        replica = Replica(self.spark, options.pop("path"))
+        return Loader(self.topics(), replica, self.tasks(), **options)
 
     def database(self) -> Database:
         return Database(self.spark, **self._section("database"))
@@ -78,9 +99,30 @@ class Deployment:
         path = self._section("capture").get("log")
         return stream_files(self.spark, path, log_schema(self.tables())) if path else None
 
+    def live_tables(self) -> dict[str, LiveTable]:
+        section = self.settings.get("live", {"tables": {}})
+        kinds = MESSAGE_TABLES | RECORD_TABLES
+        if unknown := section["tables"].keys() - kinds:
+            raise ValueError(f"no live tables {sorted(unknown)}; there are {list(kinds)}")
+        return {n: kinds[n](self.spark, f"{section['path']}/{n}") for n in section["tables"]}
+
+    def start_live_tables(self, follow: bool = True) -> list[StreamingQuery]:
+        """Feed each live table from the topics listed for it."""
+        section, queries = self._section("live"), []
+        interval = section.get("flush_interval", Task.flush_interval) if follow else None
+        for name, table in self.live_tables().items():
+            stream = self.topics().stream(section["tables"][name])
+            if name in RECORD_TABLES:
+                stream = accepted_records(check_messages(stream), F.col("msg_time"))
+            queries.append(table.start(stream, interval))
+        return queries
+
     def register_views(self) -> None:
-        """Offer each replica table to SQL readers, along with its `<name>_quarantine`."""
+        """Offer the replica's tables, their `<name>_quarantine` and the live tables to SQL."""
         register_json_functions(self.spark)
+        for name, live_table in self.live_tables().items():
+            if live_table.exists():
+                live_table.read().createOrReplaceTempView(name)
         declared, replica = {table.topic: table for table in self.tables()}, self.replica()
         for name in {task.table_name for task in self.tasks()}:
             tasks = [task for task in self.tasks() if task.table_name == name]

@@ -135,7 +135,8 @@ def register_json_functions(spark: SparkSession) -> None:
     """Give SQL readers `json_string(data, name)`: a top-level string, or '' for anything else."""
     field = "try_variant_get(try_parse_json(data), concat('$[\"', name, '\"]'))"
     configure(spark).sql(
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION json_string(data STRING, name STRING) RETURNS STRING
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION json_string(data STRING, name STRING)
+        RETURNS STRING
         RETURN if(schema_of_variant({field}) = 'STRING', CAST({field} AS STRING), '')"""
     )
 

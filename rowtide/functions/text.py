@@ -21,4 +21,5 @@ def digest(text: Column | str) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The sorted array of those names whose condition is true."""
-    return F.array_compact(F.array(*(F.when(conditions[name], name) for name in sorted(conditions))))
+    names = (F.when(conditions[name], name) for name in sorted(conditions))
+    return F.array_compact(F.array(*names))

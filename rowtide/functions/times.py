@@ -22,7 +22,8 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 def epoch_ms(moment: str | date) -> int:
     """Epoch milliseconds of a date or an ISO time, which is UTC unless it names a zone."""
     parsed = datetime.fromisoformat(str(moment))
-    return (parsed.replace(tzinfo=parsed.tzinfo or timezone.utc) - _EPOCH) // timedelta(milliseconds=1)
+    zoned = parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
+    return (zoned - _EPOCH) // timedelta(milliseconds=1)
 
 
 def instant(milliseconds: int) -> Column:

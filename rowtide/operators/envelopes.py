@@ -75,6 +75,11 @@ def rejected_messages(checked: DataFrame, also: Sequence[str] = ()) -> DataFrame
     return checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.names, *also)
 
 
+def without_accepted_text(checked: DataFrame) -> DataFrame:
+    """Halve the size of checked messages for jobs that keep only the rejected ones' raw text."""
+    return checked.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
+
+
 def typed_rows(records: DataFrame, table: SourceTable, also: Sequence[str] = ()) -> DataFrame:
     """Expand the records' payload to the table's own columns; the key is the record's id."""
     parsed, image = parse_json(records, "data")

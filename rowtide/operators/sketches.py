@@ -26,7 +26,8 @@ def frequent_items(rows: DataFrame, group: str, item: str, counters: int) -> Dat
         for batch in batches:
             for name, items in batch.groupby(group)[item]:
                 counts, seen = summaries.get(name, (None, 0))
-                counts = pd.concat([counts, items.value_counts()]).groupby(level=0, sort=False).sum()
+                counts = pd.concat([counts, items.value_counts()])
+                counts = counts.groupby(level=0, sort=False).sum()
                 if len(counts) > counters:
                     counts -= counts.nlargest(counters + 1).iloc[-1]
                 summaries[name] = counts[counts > 0], seen + len(items)

@@ -102,7 +102,7 @@ def diff_messages(old: DataFrame, new: DataFrame, table: SourceTable, taken_ms:
 
 
 def table_routes(log: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
-    """For each logged table: its topic, whether it is captured, and whether others share the topic."""
+    """Each logged table's topic, whether it is captured, and whether others share the topic."""
     full_topic = F.concat_ws(".", F.lit(TOPIC_PREFIX), "db_name", "table_name")
     topic = F.regexp_replace(full_topic, rf"\A{ROUTED_TOPIC}\z", "$3")
     logged = log.groupBy("db_name", "table_name").agg(F.count("*").alias("row_changes"))

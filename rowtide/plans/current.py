@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.json import parse_json
 from rowtide.operators.envelopes import typed_rows
-from rowtide.operators.latest import is_live, latest_of_topic, live_records, newest, of_topic
+from rowtide.operators.latest import is_live, live_records, newest, of_topic
 from rowtide.operators.skew import spread_join
 from rowtide.schemas import CHANGE_ORDER, RECORD_ORDER, ROW_KEY, UNREADABLE_ID
 from rowtide.settings import SourceTable
@@ -59,7 +59,8 @@ def newest_records(records: DataFrame, count: int) -> DataFrame:
     record = F.struct(*order, *(name for name in records.columns if name not in order))
     top = records.orderBy(*map(F.desc, order)).limit(count)
     ranked = top.agg(F.sort_array(F.collect_list(record), asc=False).alias("records"))
-    return ranked.select(F.posexplode("records")).select((F.col("pos") + 1).alias("rank_no"), "col.*")
+    rank_no = (F.col("pos") + 1).alias("rank_no")
+    return ranked.select(F.posexplode("records")).select(rank_no, "col.*")
 
 
 def random_live_rows(history: DataFrame, above_id: int, seed: int) -> DataFrame:
@@ -68,10 +69,9 @@ def random_live_rows(history: DataFrame, above_id: int, seed: int) -> DataFrame:
     The draw is the least seeded hash of the key, so it is the same for any order of the input.
     """
     ticket = F.struct(F.xxhash64(F.lit(seed), *ROW_KEY), "id")
-    drawn = (
-        live_records(history.where(F.col("id") > above_id))
-        .groupBy("topic")
-        .agg(F.count("*").alias("eligible_rows"), F.min_by(F.struct("id", "data"), ticket).alias("row"))
+    eligible = live_records(history.where(F.col("id") > above_id))
+    drawn = eligible.groupBy("topic").agg(
+        F.count("*").alias("eligible_rows"), F.min_by(F.struct("id", "data"), ticket).alias("row")
     )
     return drawn.select("topic", "eligible_rows", "row.*")
 

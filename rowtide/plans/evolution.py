@@ -104,7 +104,7 @@ def _spark_type(type_name: str | None, length: int | None, scale: int | None) ->
 
 
 def _observed(live: DataFrame, settled: Iterable[str], min_share: float) -> list[PlannedColumn]:
-    """The common payload fields outside `settled`, each with the type that most of its values have."""
+    """The common payload fields outside `settled`, typed like most of their values."""
     parsed, image = parse_json(live, "data")
     value, kind = Json(F.col("value")), F.col("kind")
     values = parsed.select(F.explode(image.fields())).where(

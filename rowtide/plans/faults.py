@@ -82,7 +82,8 @@ def late_and_tied_changes(history: DataFrame) -> DataFrame:
     arrival = (F.unix_micros("_ingestion_time"), "msg_partition", "msg_offset")
     version, newest_before = F.col("source_ts_ms"), F.col("newest_before_ms")
     changes = _changes(history, F.col("op")).where(F.col("id") != UNREADABLE_ID)
-    compared = Timeline(history, ROW_KEY, arrival).scan(changes, newest_before_ms=max_before(version))
+    timeline = Timeline(history, ROW_KEY, arrival)
+    compared = timeline.scan(changes, newest_before_ms=max_before(version))
     return compared.where(version <= newest_before).select(
         *POSITION,
         "id",
@@ -173,7 +174,8 @@ def message_key_faults(messages: DataFrame) -> DataFrame:
     row_id, key_id = F.col("row_id"), F.col("key_id")
     fault = F.when(F.col("msg_key").isNull(), "no_key").when(key_id.isNull(), "bad_key")
     faulty = ids.where(row_id.isNotNull() & ~key_id.eqNullSafe(row_id))
-    return distinct_messages(faulty.withColumn("fault", fault.otherwise("mismatch")).drop("msg_key"))
+    named = faulty.select(*POSITION, row_id, key_id, fault.otherwise("mismatch").alias("fault"))
+    return distinct_messages(named)
 
 
 def _changes(records: DataFrame, *values: Column) -> DataFrame:

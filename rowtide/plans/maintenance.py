@@ -19,7 +19,7 @@ from rowtide.operators.latest import (
     newest,
     of_topic,
 )
-from rowtide.operators.skew import spread_join
+from rowtide.operators.skew import Spread
 from rowtide.schemas import POSITION, RECORD_ORDER, RECORD_SCHEMA, ROW_KEY
 from rowtide.sources.files import materialize
 from rowtide.sources.replica import (
@@ -76,8 +76,9 @@ def expire(store: Store, history: DataFrame, cutoff_ms: int) -> None:
     changes = first_deliveries(history)
     is_recent = F.col("source_ts_ms") >= cutoff_ms
     # Baselines are chosen on the key columns alone, so the payloads are shuffled only once.
-    baselines = latest_records(changes.where(~is_recent)).select(*POSITION, F.lit(True).alias("last"))
-    kept = changes.join(baselines, list(POSITION), "left").where(is_recent | F.col("last"))
+    baselines = latest_records(changes.where(~is_recent))
+    baselines = baselines.select(*POSITION, F.lit(True).alias("is_baseline"))
+    kept = changes.join(baselines, list(POSITION), "left").where(is_recent | F.col("is_baseline"))
     store.commit(replace={HISTORY: kept.select(history.columns)})
 
 
@@ -89,10 +90,10 @@ def erase_deleted(store: Store, history: DataFrame, topic: str) -> DataFrame:
     """
     deleted = latest_of_topic(history, topic).where(~is_live())
     deleted = materialize(deleted.select("id", F.lit(True).alias("erased")), "erased-ids")
+    by_id = Spread(of_topic(history, topic), ["id"], spread_by=RECORD_ORDER)
 
     def marked(records: DataFrame) -> DataFrame:
-        joined = spread_join(records, deleted, ["id"], RECORD_ORDER, "left", of_topic(history, topic))
-        return joined.fillna({"erased": False})
+        return by_id.join(records, deleted, "left").fillna({"erased": False})
 
     payloads = ("data", "_raw_message")
     blanks = {name: F.when(F.col("erased"), "").otherwise(F.col(name)) for name in payloads}
@@ -113,8 +114,8 @@ def rebuild_from_raw(
     Records whose message is no longer accepted move to the quarantine. Returns those, and the
     records that were corrected, with their `status`.
     """
-    stored = F.struct(*_DERIVED).alias("stored")
-    raw = history.select(*POSITION, "_ingestion_time", stored, F.col("_raw_message").alias("msg_value"))
+    stored, text = F.struct(*_DERIVED).alias("stored"), F.col("_raw_message").alias("msg_value")
+    raw = history.select(*POSITION, "_ingestion_time", stored, text)
     checked = check_messages(raw, version_field)
     accepted = F.col("reason").isNull()
     findings = checked.where(~accepted | (F.struct(*_DERIVED) != F.col("stored")))
@@ -132,7 +133,7 @@ def rebuild_from_raw(
 
 
 def backfill(store: Store, messages: DataFrame) -> DataFrame:
-    """Load the messages that the store has neither recorded nor rejected; return the new records."""
+    """Load the messages that the store has not recorded or rejected; return the new records."""
     checked = materialize(check_messages(new_messages(store, messages)), "backfill")
     commit_messages(store, checked)
     return accepted_records(checked).drop("_ingestion_time")

@@ -84,7 +84,7 @@ def deletion_risk(history: DataFrame, cutoff_ms: int, horizon_ms: int) -> DataFr
 
 
 def change_patterns(history: DataFrame, clusters: int) -> DataFrame:
-    """Group rows by k-means on how often they change, on how many days, and how often by a delete."""
+    """Group rows by k-means on their number of changes, active days and share of deletes."""
     configure(history.sparkSession)
     counts = ("changes", "active_days", "deletes")
     rows = (
@@ -147,17 +147,21 @@ def _learned_log_odds(examples: DataFrame) -> Column:
     if len(totals) < 2:
         # With one outcome or none there is nothing to tell apart; use the smoothed base rate.
         return F.ln(F.lit((totals.get(1.0, 0) + 1) / (totals.get(0.0, 0) + 1)))
-    frequencies = examples.select(F.explode("traits").alias("trait"), "count").groupBy("trait").sum()
-    commonest = frequencies.orderBy(F.desc("sum(count)"), "trait").limit(_MODEL_TRAITS)
+    commonest = (
+        examples.select(F.explode("traits").alias("trait"), "count")
+        .groupBy("trait")
+        .agg(F.sum("count").alias("rows"))
+        .orderBy(F.desc("rows"), "trait")
+        .limit(_MODEL_TRAITS)
+    )
     traits = [row.trait for row in commonest.collect()]
     encoder = CountVectorizerModel.from_vocabulary(traits, "traits", "features")
     regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=25, tol=1e-4)
     model = regression.fit(encoder.transform(examples))
     weights = json.dumps(dict(zip(traits, model.coefficients.toArray().tolist())))
     weight_of = F.from_json(F.lit(weights), "map<string,double>")
-    return F.aggregate(
-        "traits", F.lit(model.intercept), lambda total, trait: total + F.zeroifnull(weight_of[trait])
-    )
+    own_weights = F.transform("traits", lambda trait: F.zeroifnull(weight_of[trait]))
+    return F.aggregate(own_weights, F.lit(model.intercept), lambda total, weight: total + weight)
 
 
 def _payload_traits(image: Json) -> Column:

@@ -150,8 +150,9 @@ def volume_anomalies(history: DataFrame, tolerance: float) -> DataFrame:
     )
     time_of_day = Window.partitionBy("topic", F.pmod("start_ms", F.lit(24 * HOUR_MS)))
     rated = hours.withColumn("baseline", F.median(changes).over(time_of_day))
-    rated = rated.withColumn("spread", F.median(F.abs(changes - baseline)).over(time_of_day))
-    return rated.where(F.abs(changes - baseline) > tolerance * F.greatest("spread", F.lit(1))).select(
+    deviation = F.abs(changes - baseline)
+    rated = rated.withColumn("spread", F.median(deviation).over(time_of_day))
+    return rated.where(deviation > tolerance * F.greatest("spread", F.lit(1))).select(
         "topic",
         F.timestamp_millis("start_ms").alias("hour_start"),
         changes,

@@ -58,8 +58,9 @@ def _in_runs(history: DataFrame) -> DataFrame:
     ).withColumn("version_no", F.col("earlier") + 1)
     follows = F.col("needs") == F.col("previous.gives")
     opens = F.when(follows, None).otherwise(F.col("version_no"))
-    opened = timeline.scan(numbered, opened=max_before(opens))
-    return opened.withColumn("run", F.coalesce(opens, "opened")).drop("earlier", "previous", "opened")
+    numbered = numbered.withColumn("opens", opens).drop("earlier", "previous")
+    opened = timeline.scan(numbered, opened=max_before(F.col("opens")))
+    return opened.withColumn("run", F.coalesce("opens", "opened")).drop("opens", "opened")
 
 
 def _source_changes(history: DataFrame) -> DataFrame:
@@ -93,7 +94,8 @@ def _fingerprint(image: Json) -> Column:
 
 def _place_runs(runs: DataFrame) -> DataFrame:
     """For each run, its `hops` from the head of its chain and the row's `changes_before` it."""
-    walks = follow_links(_predecessors(runs)).select("node.*", F.col("end.run").alias("head"), "hops")
+    walks = follow_links(_predecessors(runs))
+    walks = walks.select("node.*", F.col("end.run").alias("head"), "hops")
     heads = runs.select(*ROW_KEY, F.col("run").alias("head"), F.col("commit_ms").alias("head_ms"))
     chained = (
         runs.join(walks, list(_RUN), "left")

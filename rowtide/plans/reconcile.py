@@ -1,4 +1,4 @@
-"""Hold the replica against the source: its rules, and its exports row by row, by range or by sample."""
+"""Hold the replica against the source's rules, and against its exports by row, range or sample."""
 
 from __future__ import annotations
 
@@ -44,7 +44,8 @@ def range_checksums(
             F.count("*").alias(f"{side}_rows"), checksum.alias(f"{side}_checksum")
         )
 
-    source, replica = summarize(export, "source"), summarize(current_rows(history, table), "replica")
+    source = summarize(export, "source")
+    replica = summarize(current_rows(history, table), "replica")
     return source.join(replica, "range_start", "full").select(
         "range_start",
         F.zeroifnull("source_rows").alias("source_rows"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.images import envelope_text, image_text
@@ -63,7 +63,7 @@ def _repair(history: DataFrame, table: SourceTable, export: DataFrame, taken_ms:
         .otherwise("kept_deleted")
     )
     paired = latest_of_topic(history, table.topic).join(exported, "id", "full")
-    paired = paired.select("id", "image", action.alias("action"), F.struct(*paired.columns).alias("was"))
+    paired = paired.select("id", "image", action.alias("action"), F.struct("*").alias("was"))
     op = F.when(in_export, SNAPSHOT).otherwise(DELETE)
     data = F.coalesce("image", "was.data")
     parsed = F.try_parse_json(data)

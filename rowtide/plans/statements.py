@@ -17,13 +17,20 @@ from rowtide.functions.constraints import lacks_value, too_long
 from rowtide.functions.text import fold_case
 from rowtide.functions.times import instant
 from rowtide.operators.combine import stack
-from rowtide.operators.envelopes import change_messages, check_messages, row_messages, typed_rows
+from rowtide.operators.envelopes import (
+    accepted_records,
+    change_messages,
+    check_messages,
+    row_messages,
+    typed_rows,
+    without_accepted_text,
+)
 from rowtide.operators.latest import greatest_per_key
 from rowtide.operators.skew import spread_join
 from rowtide.operators.timeline import Timeline, count_before
 from rowtide.schemas import CHANGE_ORDER, CREATE, DELETE, UNREADABLE_ID, UPDATE
 from rowtide.settings import SourceTable
-from rowtide.sources.files import materialize
+from rowtide.sources.files import cached, materialize
 from rowtide.sources.replica import QUARANTINE, not_yet_quarantined
 from rowtide.sources.store import Store, Table
 from rowtide.sources.topics import Topics, publish_batch
@@ -99,27 +106,13 @@ class EditableTable:
             raise ValueError("to change a primary key, delete the row and insert it again")
         if statement in self.store.marks:
             return self.store.marks[statement]
-        rows, fields = self.rows(), self.table.fields
-        values = {"updated_at": instant(at_ms), **assignments}
-        assigned = (values.get(f.name, F.col(f.name)).cast(f.type).alias(f.name) for f in fields)
-        before, after = F.col("before"), F.col("after")
-        targets = rows.where(where).select(
-            self.table.key, F.struct(*rows.columns).alias("before"), F.struct(*assigned).alias("after")
-        )
-        changed = [field for field in fields if field.name in assignments]
-        refused = lacks_value(after, changed) | too_long(after, changed) | F.col("taken")
-        status = F.when(refused, "refused").otherwise("updated").alias("status")
-        judged = self._with_taken(targets, assignments).select(self.table.key, status, before, after)
-        outcome = materialize(judged, "update")
+        outcome = materialize(self._judge_update(where, assignments, at_ms), "update")
         updated = F.col("status") == "updated"
-        result = outcome.select(F.when(updated, after).otherwise(before).alias("row"))
+        row = F.when(updated, F.col("after")).otherwise(F.col("before")).alias("row")
+        rows = _without(self.rows(), where).unionByName(outcome.select(row).select("row.*"))
         changes = outcome.where(updated).withColumns({"op": F.lit(UPDATE), "ts_ms": F.lit(at_ms)})
-        return self._commit(
-            statement,
-            outcome,
-            {OUTBOX: change_messages(changes, self.table)},
-            {ROWS: _without(rows, where).unionByName(result.select("row.*"))},
-        )
+        messages = change_messages(changes, self.table)
+        return self._commit(statement, outcome, {OUTBOX: messages}, {ROWS: rows})
 
     def delete(self, statement: str, where: Column, at_ms: int) -> dict[str, int]:
         """Delete the rows that meet `where`."""
@@ -127,7 +120,8 @@ class EditableTable:
             return self.store.marks[statement]
         outcome = self.rows().where(where).withColumn("status", F.lit("deleted"))
         messages = row_messages(outcome, self.table, DELETE, at_ms)
-        return self._commit(statement, outcome, {OUTBOX: messages}, {ROWS: _without(self.rows(), where)})
+        remaining = _without(self.rows(), where)
+        return self._commit(statement, outcome, {OUTBOX: messages}, {ROWS: remaining})
 
     def merge(self, statement: str, messages: DataFrame, since_ms: int) -> dict[str, int]:
         """Apply the newest change of each row among the messages with a version from `since_ms` on.
@@ -137,24 +131,13 @@ class EditableTable:
         """
         if statement in self.store.marks:
             return self.store.marks[statement]
-        key, rejected = self.table.key, F.col("reason").isNotNull()
-        usable = (F.col("id") != UNREADABLE_ID) & (F.col("source_ts_ms") >= since_ms)
-        checked = check_messages(messages).withColumn("msg_value", F.when(rejected, F.col("msg_value")))
-        checked = materialize(checked, "merge-messages")
-        deciding = greatest_per_key(checked.where(~rejected & usable), ["id"], CHANGE_ORDER)
-        exists, is_delete = F.col("exists").isNotNull(), F.col("op") == DELETE
-        status = F.when(is_delete, F.when(exists, "deleted").otherwise("absent"))
-        status = status.when(exists, "updated").otherwise("inserted")
-        outcome = materialize(
-            typed_rows(deciding, self.table, also=["op"])
-            .join(self.rows().select(key, F.lit(True).alias("exists")), key, "left")
-            .select(*self.table.columns, status.alias("status")),
-            "merge",
-        )
-        written = outcome.where(F.col("status").isin("inserted", "updated")).drop("status")
-        merged = self.rows().join(outcome, key, "left_anti").unionByName(written)
-        set_aside = {QUARANTINE: not_yet_quarantined(self.store, checked)}
-        return self._commit(statement, outcome, set_aside, {ROWS: merged.select(self.table.columns)})
+        with cached(without_accepted_text(check_messages(messages))) as checked:
+            outcome = materialize(self._judge_changes(accepted_records(checked), since_ms), "merge")
+            written = outcome.where(F.col("status").isin("inserted", "updated"))
+            untouched = self.rows().join(outcome, self.table.key, "left_anti")
+            merged = written.select(self.table.columns).unionByName(untouched)
+            set_aside = {QUARANTINE: not_yet_quarantined(self.store, checked)}
+            return self._commit(statement, outcome, set_aside, {ROWS: merged})
 
     def _commit(
         self,
@@ -176,6 +159,36 @@ class EditableTable:
             raise ValueError(f"statements enforce one unique column, not {names}")
         return names[0] if names else None
 
+    def _judge_changes(self, records: DataFrame, since_ms: int) -> DataFrame:
+        """Each changed row as its newest record has it, with the `status` of applying that."""
+        usable = (F.col("id") != UNREADABLE_ID) & (F.col("source_ts_ms") >= since_ms)
+        deciding = greatest_per_key(records.where(usable), ["id"], CHANGE_ORDER)
+        key, exists = self.table.key, F.col("exists")
+        status = (
+            F.when(F.col("op") == DELETE, F.when(exists, "deleted").otherwise("absent"))
+            .when(exists, "updated")
+            .otherwise("inserted")
+        )
+        return (
+            typed_rows(deciding, self.table, also=["op"])
+            .join(self.rows().select(key, F.lit(True).alias("exists")), key, "left")
+            .select(*self.table.columns, status.alias("status"))
+        )
+
+    def _judge_update(
+        self, where: Column, assignments: Mapping[str, Column], at_ms: int
+    ) -> DataFrame:
+        """Each target row's key and `status`, with the row `before` and as it would be `after`."""
+        key, fields, after = self.table.key, self.table.fields, F.col("after")
+        values = {"updated_at": instant(at_ms), **assignments}
+        assigned = (values.get(f.name, F.col(f.name)).cast(f.type).alias(f.name) for f in fields)
+        images = F.struct(*self.table.columns).alias("before"), F.struct(*assigned).alias("after")
+        targets = self._with_taken(self.rows().where(where).select(key, *images), assignments)
+        changed = [field for field in fields if field.name in assignments]
+        refused = lacks_value(after, changed) | too_long(after, changed) | F.col("taken")
+        status = F.when(refused, "refused").otherwise("updated")
+        return targets.select(key, status.alias("status"), "before", after)
+
     def _with_taken(self, targets: DataFrame, assignments: Mapping[str, Column]) -> DataFrame:
         """Add `taken`, which is true if the row's new unique value is another row's old one."""
         name = self._unique_column()

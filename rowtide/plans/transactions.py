@@ -65,7 +65,7 @@ def inverse_changes(log: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
 
 
 def primary_key_moves(log: DataFrame) -> DataFrame:
-    """Follow every change of a primary key to the id the row has last, and tell if it was deleted."""
+    """Follow every change of a primary key to the row's last id, and tell if it was deleted."""
     old, new, kind = F.col("before_row.id"), F.col("after_row.id"), F.col("kind")
     is_move = (kind == "update") & (old != new)
     departures = materialize(
@@ -84,14 +84,14 @@ def primary_key_moves(log: DataFrame) -> DataFrame:
     )
     moves = as_of_join(arrivals, successors, [*_TABLE, "to_id"], "inverted", "successor")
     moves = materialize(moves, "moves")
-    links = moves.where("successor.moves").select("log_pos", "successor.log_pos").toDF("node", "next")
-    walked = moves.join(follow_links(links).withColumnRenamed("node", "log_pos"), "log_pos", "left")
+    links = moves.where("successor.moves").select("log_pos", "successor.log_pos")
+    walks = follow_links(links.toDF("node", "next")).withColumnRenamed("node", "log_pos")
+    walked = moves.join(walks, "log_pos", "left").withColumn("end", F.coalesce("end", "log_pos"))
     last_moves = moves.select(
         F.col("log_pos").alias("end"),
         F.col("to_id").alias("final_id"),
         F.col("successor").isNotNull().alias("deleted"),
     )
-    walked = walked.withColumn("end", F.coalesce("end", "log_pos"))
     return spread_join(walked, last_moves, ["end"], spread_by=["log_pos"]).select(
         "log_pos",
         *_TABLE,
@@ -144,8 +144,9 @@ def tainted_transactions(log: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
             .where(F.col("first_pos") > F.col("tainted_from"))
             .groupBy("txn_id")
             .agg(F.min("first_pos").alias("first_pos"), _depth(depth))
+            .join(tainted, "txn_id", "left_anti")
         )
-        frontier, found = materialize_counted(reached.join(tainted, "txn_id", "left_anti"), "tainted")
+        frontier, found = materialize_counted(reached, "tainted")
         tainted = tainted.unionByName(frontier)
         if depth % _STEPS_PER_PLAN == 0:
             tainted = materialize(tainted, "tainted")

@@ -23,6 +23,10 @@ def all_queries() -> dict[str, Query]:
     return {
         name: function
         for module in map(importlib.import_module, modules)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and [*inspect.signature(function).parameters] == ["spark", "sf_dir"]
+        for name, function in inspect.getmembers(module, _is_query)
     }
+
+
+def _is_query(member: object) -> bool:
+    is_public = inspect.isfunction(member) and not member.__name__.startswith("_")
+    return is_public and list(inspect.signature(member).parameters) == ["spark", "sf_dir"]

@@ -162,5 +162,6 @@ def _replicated(
     topics = FolderTopics(spark, data.new_folder("topics"))
     replica, tasks = Replica(spark, data.new_folder("replica")), list(map(Task.for_table, tables))
     capture = Capture(spark, data.new_folder("capture"), tables, topics)
-    replicate(capture, Loader(topics, replica, tasks, keep_current=True), exports, NEW_EXPORT_MS, log)
+    loader = Loader(topics, replica, tasks, keep_current=True)
+    replicate(capture, loader, exports, NEW_EXPORT_MS, log)
     return replica.read(CURRENT, tasks).where(is_live())

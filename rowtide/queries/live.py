@@ -99,7 +99,8 @@ def stream_weight_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 STREAM_WEIGHT_INTERVALS_SQL = f"""
     WITH versions AS (
-        SELECT *, {sql.number("image", "weight")} AS weight, if(is_deleted = 0, [weight], []) AS state
+        SELECT *, {sql.number("image", "weight")} AS weight,
+            if(is_deleted = 0, [weight], []) AS state
         FROM {sql.latest("topic = 'products' AND id <> 0", "id, source_ts_ms")}),
     starts AS (FROM versions QUALIFY state IS DISTINCT FROM lag(state) OVER ({sql.PER_ROW}))
     SELECT id, source_ts_ms AS valid_from_ms,
@@ -119,7 +120,8 @@ STREAM_EDIT_SESSIONS_SQL = f"""
         FROM (
             SELECT DISTINCT topic, id, {sql.VERSION_ORDER} FROM sink_history
             WHERE op = 'u' AND id <> 0 AND source_ts_ms > 0))
-    SELECT topic, id, min(source_ts_ms) AS start_ms, max(source_ts_ms) AS end_ms, count(*) AS updates
+    SELECT topic, id, min(source_ts_ms) AS start_ms, max(source_ts_ms) AS end_ms,
+        count(*) AS updates
     FROM (SELECT *, count(*) FILTER (opens) OVER ({sql.PER_ROW}) AS burst FROM updates)
     GROUP BY topic, id, burst"""
 

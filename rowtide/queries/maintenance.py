@@ -68,7 +68,8 @@ ERASE_DELETED_CUSTOMERS_SQL = f"""
     SELECT id, msg_partition, msg_offset, _ingestion_time, op, is_deleted, source_ts_ms,
         if(erased, '', data) AS data, if(erased, '', _raw_message) AS _raw_message, erased
     FROM (
-        SELECT *, first(is_deleted <> 0) OVER (PARTITION BY id ORDER BY {sql.NEWEST_FIRST}) AS erased
+        SELECT *,
+            first(is_deleted <> 0) OVER (PARTITION BY id ORDER BY {sql.NEWEST_FIRST}) AS erased
         FROM sink_history WHERE topic = 'customers')"""
 
 

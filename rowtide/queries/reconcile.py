@@ -97,8 +97,10 @@ REPAIR_REPLICA_FROM_SNAPSHOT_SQL = f"""
         SELECT *, CASE WHEN source_ts_ms > {OLD_EXPORT_MS} THEN 'kept_newer'
             WHEN given THEN if(is_deleted = 0, 'refreshed', 'added')
             ELSE if(is_deleted = 0, 'removed', 'kept_deleted') END AS "action"
-        FROM {sql.latest("topic IN ('customers', 'products')")} FULL JOIN exported USING (topic, id))
-    SELECT topic, id, "action", op, is_deleted, source_ts_ms FROM decided WHERE "action" LIKE 'kept%'
+        FROM {sql.latest("topic IN ('customers', 'products')")}
+        FULL JOIN exported USING (topic, id))
+    SELECT topic, id, "action", op, is_deleted, source_ts_ms
+    FROM decided WHERE "action" LIKE 'kept%'
     UNION ALL
     SELECT topic, id, "action", if(given, 'r', 'd'), if(given, 0, 1), {OLD_EXPORT_MS}
     FROM decided WHERE "action" NOT LIKE 'kept%'"""

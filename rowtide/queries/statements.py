@@ -58,9 +58,9 @@ INSERT_CUSTOMER_SIGNUPS_SQL = f"""
     judged AS (
         SELECT *, CASE WHEN fault IS NOT NULL THEN fault
             WHEN email IN (SELECT {sql.fold_case("email")} FROM customers_new)
-                OR row_number() OVER (PARTITION BY fault, email ORDER BY submitted_at, signup_id) > 1
+                OR row_number() OVER claims > 1
             THEN 'duplicate_email' ELSE 'inserted' END AS status
-        FROM signups)
+        FROM signups WINDOW claims AS (PARTITION BY fault, email ORDER BY submitted_at, signup_id))
     SELECT signup_id, status,
         CASE status WHEN 'inserted' THEN (SELECT coalesce(max(id), 0) FROM customers_new)
             + row_number() OVER (PARTITION BY status ORDER BY submitted_at, signup_id) END AS id,
@@ -113,7 +113,8 @@ def bulk_delete_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delete the unprotected products without a description; return them with their messages."""
     products = _editable(Dataset(spark, sf_dir), PRODUCTS, "new")
     undescribed = F.col("description").isNull() | (F.col("description") == "")
-    products.delete("drop undescribed", (F.col("id") > LAST_PROTECTED_ID) & undescribed, STATEMENT_MS)
+    unprotected = F.col("id") > LAST_PROTECTED_ID
+    products.delete("drop undescribed products", unprotected & undescribed, STATEMENT_MS)
     deleted = row_messages(products.outcome(), PRODUCTS, DELETE, STATEMENT_MS, ["name", "weight"])
     return deleted.select("id", "name", "weight", "op", "ts_ms", "msg_key", "msg_value")
 
@@ -121,7 +122,8 @@ def bulk_delete_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 BULK_DELETE_PRODUCTS_SQL = f"""
     SELECT id, name, weight, 'd' AS op, {STATEMENT_MS} AS ts_ms, {sql.message_key("id")} AS msg_key,
         {sql.envelope("products", "product", "product", STATEMENT_MS, source_time=False)} AS msg_value
-    FROM products_new AS product WHERE id > {LAST_PROTECTED_ID} AND coalesce(description, '') = ''"""
+    FROM products_new AS product
+    WHERE id > {LAST_PROTECTED_ID} AND coalesce(description, '') = ''"""
 
 
 def _editable(data: Dataset, table: SourceTable, age: str) -> EditableTable:

@@ -100,7 +100,8 @@ CUSTOMER_VALIDITY_INTERVALS_SQL = f"""
             if(is_deleted = 0, [first_name, last_name, email], []) AS state
         FROM {sql.latest("topic = 'customers' AND id <> 0", "id, source_ts_ms")}),
     starts AS (FROM versions QUALIFY state IS DISTINCT FROM lag(state) OVER ({sql.PER_ROW}))
-    SELECT id, source_ts_ms AS valid_from_ms, lead(source_ts_ms) OVER ({sql.PER_ROW}) AS valid_to_ms,
+    SELECT id, source_ts_ms AS valid_from_ms,
+        lead(source_ts_ms) OVER ({sql.PER_ROW}) AS valid_to_ms,
         valid_to_ms IS NULL AS is_current, first_name, last_name, email
     FROM starts QUALIFY is_deleted = 0"""
 

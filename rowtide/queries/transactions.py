@@ -53,7 +53,8 @@ UNDO_BINLOG_WINDOW_SQL = f"""
         SELECT db_name, table_name, unnest([before_row.id, after_row.id]) AS id
         FROM binlog_rows WHERE {_COMMIT_MS_SQL} >= {BAD_HOUR_MS[1]})
     SELECT log_pos, row_number() OVER (ORDER BY log_pos DESC) AS undo_no, db_name, table_name,
-        CASE kind WHEN 'insert' THEN 'delete' WHEN 'delete' THEN 'insert' ELSE kind END AS undo_kind,
+        CASE kind WHEN 'insert' THEN 'delete' WHEN 'delete' THEN 'insert' ELSE kind END
+            AS undo_kind,
         after_row.id AS match_id, before_row.id AS restore_id,
         EXISTS (
             FROM later WHERE later.db_name = done.db_name AND later.table_name = done.table_name
@@ -69,7 +70,8 @@ def trace_primary_key_moves(spark: SparkSession, sf_dir: str) -> DataFrame:
 TRACE_PRIMARY_KEY_MOVES_SQL = """
     WITH RECURSIVE departures AS (
         SELECT log_pos, db_name, table_name, before_row.id AS from_id, after_row.id AS to_id, kind
-        FROM binlog_rows WHERE kind = 'delete' OR kind = 'update' AND before_row.id <> after_row.id),
+        FROM binlog_rows
+        WHERE kind = 'delete' OR kind = 'update' AND before_row.id <> after_row.id),
     moves AS (
         SELECT *, (
             SELECT min(log_pos) FROM departures AS other
@@ -79,8 +81,10 @@ TRACE_PRIMARY_KEY_MOVES_SQL = """
     walk(log_pos, final_id, hops, ahead) AS (
         SELECT log_pos, to_id, 1::BIGINT, next_pos FROM moves
         UNION ALL
-        SELECT walk.log_pos, to_id, hops + 1, next_pos FROM walk JOIN moves ON moves.log_pos = ahead)
-    SELECT log_pos, db_name, table_name, from_id, to_id, final_id, hops, ahead IS NOT NULL AS deleted
+        SELECT walk.log_pos, to_id, hops + 1, next_pos
+        FROM walk JOIN moves ON moves.log_pos = ahead)
+    SELECT log_pos, db_name, table_name, from_id, to_id, final_id, hops,
+        ahead IS NOT NULL AS deleted
     FROM moves JOIN walk USING (log_pos) QUALIFY hops = max(hops) OVER (PARTITION BY log_pos)"""
 
 

@@ -60,8 +60,7 @@ class Database:
 
     def read(self, table: str, offsets: tuple[int, int] | None = None) -> DataFrame:
         """Read a table, or a range of its offsets, in as many slices as there are connections."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, **self.options)
-        reader = reader.option("dbtable", self._quoted(table))
+        reader = self.spark.read.format("jdbc").options(**self._target(table))
         if offsets is None:
             return reader.load()
         slices = {"lowerBound": offsets[0], "upperBound": offsets[1]}
@@ -93,7 +92,10 @@ class Database:
 
     def _write(self, records: DataFrame, table: str, mode: str, **options: str) -> None:
         writer = records.select(RECORD_SCHEMA.names).write.format("jdbc").mode(mode)
-        writer.options(**{**options, **self.options}, url=self.url, dbtable=self._quoted(table)).save()
+        writer.options(**options).options(**self._target(table)).save()
+
+    def _target(self, table: str) -> dict[str, str]:
+        return {**self.options, "url": self.url, "dbtable": self._quoted(table)}
 
     def _lanes(self) -> int:
         return min(self.max_connections, self.spark.sparkContext.defaultParallelism)

@@ -74,12 +74,10 @@ class Replica:
 
     def read(self, table: Table, tasks: Iterable[Task]) -> DataFrame:
         """One kind of table over all that the tasks fill, with the `table_name` of each row."""
-        frames = [
+        return stack(
             self.store(task).read(table).select(F.lit(task.table_name).alias("table_name"), "*")
             for task in {self.store_path(task): task for task in tasks}.values()
-        ]
-        empty = self.spark.read.schema(SCHEMAS[table]).parquet()
-        return stack(frames or [empty.select(F.lit("").alias("table_name"), "*")])
+        )
 
 
 def as_current(records: DataFrame, from_topic: bool = True) -> DataFrame:
@@ -88,7 +86,7 @@ def as_current(records: DataFrame, from_topic: bool = True) -> DataFrame:
 
 
 def create_tables(store: Store, keep_current: bool) -> None:
-    """Make the tables that are missing; a current table that comes later starts from the history."""
+    """Make the missing tables; a current table that comes later starts from the history."""
     if keep_current and store.has_rows(HISTORY) and not store.holds(CURRENT):
         store.commit(add={CURRENT: as_current(store.read(HISTORY))})
     store.create({table: SCHEMAS[table] for table in SCHEMAS if keep_current or table != CURRENT})
@@ -134,9 +132,7 @@ def commit_messages(store: Store, checked: DataFrame) -> tuple[int, int]:
     if rejected:
         additions[QUARANTINE] = rejected_messages(checked)
     if total > rejected:
-        additions[HISTORY] = accepted_records(checked)
-        if store.holds(CURRENT):
-            additions[CURRENT] = as_current(additions[HISTORY])
+        additions |= _with_copies(store, accepted_records(checked))
     store.commit(add=additions)
     return total - rejected, rejected
 
@@ -152,6 +148,11 @@ def not_yet_quarantined(store: Store, checked: DataFrame) -> DataFrame:
 def import_history(store: Store, history: DataFrame) -> None:
     """Fill a store that has no history yet with a copy of existing records."""
     if not store.has_rows(HISTORY):
-        copy = {HISTORY: history.select(RECORD_SCHEMA.names), LAST_OFFSETS: history.select(*POSITION)}
-        store.create({QUARANTINE: QUARANTINE_SCHEMA})
-        store.commit(add=copy)
+        create_tables(store, keep_current=False)
+        store.commit(add=_with_copies(store, history) | {LAST_OFFSETS: history.select(*POSITION)})
+
+
+def _with_copies(store: Store, records: DataFrame) -> dict[Table, DataFrame]:
+    """New records for the history, and for the current table if the store keeps one."""
+    current = {CURRENT: as_current(records)} if store.holds(CURRENT) else {}
+    return {HISTORY: records.select(RECORD_SCHEMA.names), **current}

@@ -52,7 +52,8 @@ class Capture:
         if (snapshot_ms := self.progress().get("snapshot_ms")) is not None:
             log_rows = log_rows.where(F.col("commit_time") >= instant(snapshot_ms))
         changes = included_changes(log_rows, self.tables)
-        return start_commits(changes, self.path, self._publish, self.poll_seconds if follow else None)
+        interval = self.poll_seconds if follow else None
+        return start_commits(changes, self.path, self._publish, interval)
 
     def _publish(self, store: Store, changes: DataFrame, marks: Marks) -> None:
         seen = Observation()
@@ -63,9 +64,10 @@ class Capture:
             F.greatest(F.max("log_pos"), F.lit(store.marks.get("log_pos"))).alias("log_pos"),
         )
         self.topics.publish(log_messages(counted, self.tables))
-        totals = {name: store.marks.get(name, 0) + seen.get[name] for name in ("published", "skipped")}
-        store.commit(marks={**marks, **seen.get, **totals})
-        log.info("up to %(log_pos)s: %(published)d published, %(skipped)d skipped", seen.get)
+        batch = seen.get
+        totals = {name: store.marks.get(name, 0) + batch[name] for name in ("published", "skipped")}
+        store.commit(marks={**marks, **batch, **totals})
+        log.info("up to %(log_pos)s: %(published)d published, %(skipped)d skipped", batch)
 
 
 def replicate(

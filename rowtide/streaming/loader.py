@@ -52,6 +52,10 @@ class Loader:
     keep_current: bool = False
     version_field: str = CAPTURE_TIME
 
+    def __post_init__(self) -> None:
+        if not self.tasks:
+            raise ValueError("the loader needs at least one task")
+
     def start(self, follow: bool = True, starts: DataFrame | None = None) -> list[StreamingQuery]:
         """Start all tasks. With `follow` they flush at their intervals until they are stopped.
 
@@ -74,7 +78,8 @@ class Loader:
         if positions.holds(GROUP_COMMITS):
             saved = positions.read(GROUP_COMMITS)
             commits = commits.join(saved, list(GROUP_PARTITION), "left_anti").unionByName(saved)
-        starts = materialize(start_offsets(self.tasks, self._extents(self.tasks), commits), "starts")
+        starts = start_offsets(self.tasks, self._extents(self.tasks), commits)
+        starts = materialize(starts, "start-offsets")
         self.catch_up(starts)
         reached = starts.select(*GROUP_PARTITION, "next_offset", F.now().alias("commit_time"))
         self.replica.positions().commit(add={GROUP_COMMITS: reached})
@@ -114,13 +119,13 @@ class Loader:
     def _positions_by_group(self) -> DataFrame:
         """What each group has read; any one of its tables holds all of that."""
         groups = {(task.consumer_group, task.topic): task for task in self.tasks}.values()
-        read = (
-            self.replica.read(table, [task]).withColumn("consumer_group", F.lit(task.consumer_group))
+        return stack(
+            self.replica.store(task)
+            .read(table)
+            .select(F.lit(task.consumer_group).alias("consumer_group"), *POSITION)
             for task in groups
             for table in (HISTORY, QUARANTINE)
         )
-        nothing = self.replica.read(QUARANTINE, []).withColumn("consumer_group", F.lit(""))
-        return stack(rows.select("consumer_group", *POSITION) for rows in (nothing, *read))
 
 
 def merge_tasks(tasks: Iterable[Task]) -> list[Task]:

@@ -152,7 +152,8 @@ class EditSessions(LiveTable):
 
     sessions = Table("sessions", order_by=(*ROW_KEY, "start_ms"), merge=summing("sign"))
     tables = {
-        sessions: "topic string, id bigint, start_ms bigint, end_ms bigint, updates bigint, sign int"
+        sessions: "topic string, id bigint, start_ms bigint, end_ms bigint, updates bigint,"
+        " sign int"
     }
 
     def __init__(self, spark: SparkSession, path: str, gap_ms: int = 30 * MINUTE_MS) -> None:

@@ -133,6 +133,10 @@ class LiveTable(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
+    def exists(self) -> bool:
+        """Tell whether the table has ever been started, and so can be read."""
+        return Store(self.spark, self.path).version > 0
+
     def read(self) -> DataFrame:
         """The result as of the last committed batch."""
         return self.result(Store(self.spark, self.path))

@@ -36,7 +36,7 @@ def _remember(flagged: DataFrame) -> dict[Table, DataFrame]:
 
 
 class IngestOutcomes(LiveTable):
-    """Per topic, what became of every fetched row: repeated, rejected, or accepted with which op."""
+    """Per topic, what became of every fetched row: repeated, rejected, or accepted by op."""
 
     _amounts = ("fetched", "repeated", "rejected", *OP_COUNTS, "zero_ids")
     totals = Table("outcomes", merge=summing(*_amounts))
@@ -64,8 +64,9 @@ class IngestOutcomes(LiveTable):
             **{name: taken & flag for name, flag in op_flags().items()},
             "zero_ids": taken & F.col("zero_id"),
         }
+        as_numbers = [amount.cast("bigint").alias(name) for name, amount in amounts.items()]
         with cached(_flag_new(store, messages, batch)) as flagged:
-            counts = flagged.select("topic", *(v.cast("bigint").alias(n) for n, v in amounts.items()))
+            counts = flagged.select("topic", *as_numbers)
             store.commit(add={self.totals: counts, **_remember(flagged)}, marks=marks)
         if log.isEnabledFor(logging.INFO):
             for topic in self.result(store).toLocalIterator():

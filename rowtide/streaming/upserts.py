@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.operators.envelopes import accepted_records, check_messages
+from rowtide.operators.envelopes import accepted_records, check_messages, without_accepted_text
 from rowtide.sources.files import cached
 from rowtide.sources.replica import CURRENT, QUARANTINE, as_current, not_yet_quarantined
 from rowtide.sources.store import Store
@@ -27,9 +26,7 @@ def start_upserts(
 
 
 def _upsert(store: Store, batch: DataFrame, marks: Marks) -> None:
-    # The current table has no use for the raw text, so only rejected messages carry it on.
-    text = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
-    with cached(check_messages(batch).withColumn("msg_value", text)) as checked:
+    with cached(without_accepted_text(check_messages(batch))) as checked:
         additions = {
             CURRENT: as_current(accepted_records(checked)),
             QUARANTINE: not_yet_quarantined(store, checked),

@@ -1,4 +1,4 @@
-"""Build small tables of messages, records and log rows. All their content is made up for the tests."""
+"""Build small tables of messages, records and log rows. All content is made up for the tests."""
 
 from __future__ import annotations
 
@@ -24,7 +24,8 @@ def at(milliseconds: float) -> datetime:
 
 def envelope(op: str, ts_ms: int, after: Any = None, before: Any = None, **source: Any) -> str:
     source = {"db": "inventory", "table": "customers", **source}
-    return json.dumps({"before": before, "after": after, "source": source, "op": op, "ts_ms": ts_ms})
+    fields = {"before": before, "after": after, "source": source, "op": op, "ts_ms": ts_ms}
+    return json.dumps(fields)
 
 
 def message(offset: int, value: str | None, topic: str = "customers", **columns: Any) -> Row:
@@ -39,7 +40,9 @@ def change(offset: int, row_id: int, ts_ms: int, op: str = "u", **columns: Any)
     return message(offset, value, **columns)
 
 
-def record(offset: int, row_id: int, ts_ms: int, op: str = "u", data: Any = "", **columns: Any) -> Row:
+def record(
+    offset: int, row_id: int, ts_ms: int, op: str = "u", data: Any = "", **columns: Any
+) -> Row:
     return {
         "id": row_id,
         "data": data if isinstance(data, str) else json.dumps(data),

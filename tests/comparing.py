@@ -60,7 +60,9 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
 
 def _bag(table: pa.Table, json_columns) -> Counter:
     return Counter(
-        tuple(_json(value) if name in json_columns else _plain(value) for name, value in row.items())
+        tuple(
+            _json(value) if name in json_columns else _plain(value) for name, value in row.items()
+        )
         for row in table.to_pylist()
     )
 

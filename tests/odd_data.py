@@ -23,11 +23,13 @@ _BORDERS = ["2024-01-08", "2024-01-15", "2024-01-15T12:00", "2024-01-22", "2024-
 _LOG_BORDERS = ["2024-02-05", "2024-02-06T10:00", "2024-02-06T11:00"]
 _DISTANCES = [0, 0, 1, -1, 5000, 30 * MINUTE_MS, 30 * MINUTE_MS + 1, HOUR_MS, HOUR_MS + 1, -DAY_MS]
 
-_TEXTS = ["Ann", "ann", " Ann", "Ann Lee", "", "É", "é", "é", 'a"b\\c\n', "😀" * 50, "x" * 47]
+_TEXTS = ["Ann", "ann", " Ann", "Ann Lee", "", "é", "e\u0301", 'a"b\\c\n', "😀" * 50, "x" * 47]
 _EMAILS = ["a@x.test", "A@X.test", "b@x.test", "É@x.test", "é@x.test", "", "updated_a@x.test"]
 _NUMBERS = ["1", "1.0", "1e0", "0.125", "-0.125", "999999.99", "999999.995", "1e9", "0", "2.5"]
 _MISFITS = ["null", "404", "true", '"3.5"', "[1, 2]", '{"b": 1, "a": 2.0}', '{"a": 2, "b": 1}']
-_TIMES = ["2024-01-02T03:04:05Z", "2024-02-30T00:00:00Z", "2024-01-02 03:04:05", "2024-01-02T03:04Z"]
+_TIMES = [
+    "2024-01-02T03:04:05Z", "2024-02-30T00:00:00Z", "2024-01-02 03:04:05", "2024-01-02T03:04Z"
+]
 _ODD_IDS = ['"7"', "7.9", "-0.5", "-1", "4294967295", "4294967296", "1e30", "null", "true"]
 _DAMAGE = ["{} x", "{}]", "{}, 1", "[{}]", '{{"a": NaN, "b": {}}}', '{{"a": 01, "b": {}}}', " {}\n"]
 _NON_ENVELOPES = [None, "", " \n", "null", "5", '"text"', "{}", "{'op': 'c'}", '{"op": "c",}']
@@ -49,7 +51,9 @@ def write_odd_dataset(folder: Path, seed: int, size: int = 300) -> None:
         "products_new": (make.export(size // 12), PRODUCTS.schema),
         "customer_signups": (make.signups(size // 5), f"{signups}, submitted_at timestamp"),
         "consumer_commits": (make.commits(size), f"{commits}, commit_time timestamp"),
-        "sink_tasks": (make.tasks(), f"{tasks}, table_name string, buffer_size int, flush_interval int"),
+        "sink_tasks": (
+            make.tasks(), f"{tasks}, table_name string, buffer_size int, flush_interval int"
+        ),
         "orders": (make.orders(size // 12), ORDERS.schema),
         "events": (make.events(size), "event_id bigint, ts timestamp_ntz, user_id bigint"),
     }
@@ -77,7 +81,9 @@ class _Maker(random.Random):
                 "_raw_message": self._envelope(row_id, op, version) or "",
                 "_ingestion_time": at(self._moment() + self._rarely(0, 0.5)),
             }
-            later = {"_ingestion_time": at(epoch_ms("2024-01-30")), "op": self._op(), "id": self._id()}
+            later = {
+                "_ingestion_time": at(epoch_ms("2024-01-30")), "op": self._op(), "id": self._id()
+            }
             rows += [first, *self._rarely([], [first], [first | later])]
         return rows
 
@@ -97,7 +103,9 @@ class _Maker(random.Random):
         return rows
 
     def log(self, size: int) -> list[Row]:
-        others = [("inventory", "a.b"), ("staging", "customers"), ("", "x"), ("inventory", "Products")]
+        others = [
+            ("inventory", "a.b"), ("staging", "customers"), ("", "x"), ("inventory", "Products")
+        ]
         rows = []
         for position in self.sample(range(10 * size), size):
             table = self._rarely(("inventory", self.choice(["customers", "products"])), *others)
@@ -168,7 +176,9 @@ class _Maker(random.Random):
                 "o_custkey": self.choice([None, 1, 2**63 - 1, -(2**63)]),
                 "o_orderstatus": self.choice([None, *_TEXTS]),
                 "o_totalprice": self.choice(prices),
-                "o_orderdate": self._rarely(at(self.choice([-1.5, 1999])).replace(tzinfo=None), None),
+                "o_orderdate": self._rarely(
+                    at(self.choice([-1.5, 1999])).replace(tzinfo=None), None
+                ),
             }
             for key in [-1, 2**32, 2**32 - 1, *range(size)][:size]
         ]

@@ -53,7 +53,8 @@ def logged(spark, tmp_path):
 
 @pytest.fixture
 def exports(spark):
-    return {CUSTOMERS: frame(spark, [{"id": n, "first_name": "old"} for n in (1, 2, 3)], CUSTOMERS.schema)}
+    rows = [{"id": n, "first_name": "old"} for n in (1, 2, 3)]
+    return {CUSTOMERS: frame(spark, rows, CUSTOMERS.schema)}
 
 
 def test_a_key_reads_back_in_log_order_and_skipped_rows_are_counted(capture, topics, logged, crash):
@@ -81,7 +82,9 @@ def test_a_broken_off_snapshot_is_redone_and_a_finished_one_is_not(capture, topi
     assert rows_of(messages, "id", "op", "ts_ms") == [(n, "r", 100) for n in (1, 2, 3)]
 
 
-def test_the_whole_flow_continues_after_a_stop(spark, tmp_path, capture, topics, exports, logged, crash):
+def test_the_whole_flow_continues_after_a_stop(
+    spark, tmp_path, capture, topics, exports, logged, crash
+):
     replica, tasks = Replica(spark, str(tmp_path / "replica")), [Task.for_table(CUSTOMERS)]
     loader = Loader(topics, replica, tasks, keep_current=True)
     crash("after", "table-customers")
@@ -94,7 +97,9 @@ def test_the_whole_flow_continues_after_a_stop(spark, tmp_path, capture, topics,
 
 
 def test_applying_a_comparison_to_the_old_export_gives_the_new(spark, data_root, tmp_path, topics):
-    old, new = (Dataset(spark, f"{data_root}/sf0.01").export(PRODUCTS, age) for age in ("old", "new"))
+    old, new = (
+        Dataset(spark, f"{data_root}/sf0.01").export(PRODUCTS, age) for age in ("old", "new")
+    )
     assert diff_messages(old, old, PRODUCTS, 5).isEmpty()
     publish_batch(topics, diff_messages(old, new, PRODUCTS, 5), "comparison")
     table = EditableTable(Store(spark, str(tmp_path / "table")), PRODUCTS, old)
@@ -106,7 +111,8 @@ def test_applying_a_comparison_to_the_old_export_gives_the_new(spark, data_root,
 def test_folders_return_messages_unchanged(spark, tmp_path, file_format):
     values = [None, "", 'two\r\nlines "😀"\0']
     rows = [message(n, value, "007", msg_time=at(0.001)) for n, value in enumerate(values)]
-    messages, folder = frame(spark, rows, MESSAGE_SCHEMA), FolderTopics(spark, str(tmp_path), file_format)
+    messages = frame(spark, rows, MESSAGE_SCHEMA)
+    folder = FolderTopics(spark, str(tmp_path), file_format)
     folder.publish(messages)
     assert rows_of(folder.read()) == rows_of(messages)
     assert rows_of(folder.extents(["007"])) == [("007", 0, 0, 3)]

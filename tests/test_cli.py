@@ -34,7 +34,8 @@ def test_replicate_maintain_and_read(spark, folder, tmp_path, capsys):
     for job in ("compact", "sort", "rebuild", "erase", "expire"):
         main(["maintain", SETTINGS, job, "customers", "--before", "2024-02-06"])
     main(["sql", SETTINGS, "SELECT id, email FROM customers", "--output", str(tmp_path / "result")])
-    expected = f"SELECT id, email FROM ({REPLICATE_SOURCE_END_TO_END_SQL}) WHERE topic = 'customers'"
+    expected = f"""SELECT id, email FROM ({REPLICATE_SOURCE_END_TO_END_SQL})
+        WHERE topic = 'customers'"""
     assert_same_table(spark.read.parquet(str(tmp_path / "result")), run_sql(expected, folder))
     capsys.readouterr()
     main(["status", SETTINGS])
@@ -43,6 +44,16 @@ def test_replicate_maintain_and_read(spark, folder, tmp_path, capsys):
     assert customers["unused_folders"] and not products["unused_folders"]
 
 
+def test_live_tables_agree_with_the_replica(spark, tmp_path):
+    for command in ("replicate", "watch"):
+        main([command, SETTINGS, "--once"])
+    statement = """SELECT
+        (SELECT sum(products) FROM product_totals) - (SELECT count(*) FROM products) AS products,
+        (SELECT max(rejected + repeated) FROM ingest_outcomes) AS passed_over"""
+    main(["sql", SETTINGS, statement, "--output", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).collect() == [(0, 0)]
+
+
 def test_a_signal_stops_a_running_loader(spark):
     before = signal.getsignal(signal.SIGTERM)
 
@@ -65,8 +76,12 @@ def test_a_query_prints_its_result(folder, capsys):
 def test_settings_declare_tables_topics_and_default_tasks(spark, monkeypatch):
     example = Deployment.from_file(spark, SETTINGS)
     assert tuple(example.tables()) == CAPTURED
-    brief = Deployment(spark, {"tables": example.settings["tables"], "topics": {"brokers": ["a.test:1"]}})
-    assert [(task.topic, task.earliest) for task in brief.tasks()] == [("customers", True), ("products", True)]
+    brief = Deployment(
+        spark, {"tables": example.settings["tables"], "topics": {"brokers": ["a.test:1"]}}
+    )
+    assert [(task.topic, task.earliest) for task in brief.tasks()] == [
+        ("customers", True), ("products", True)
+    ]
     assert isinstance(brief.topics(), KafkaTopics)
     with pytest.raises(ValueError, match='"replica" section'):
         brief.loader()

@@ -53,7 +53,9 @@ def test_a_table_name_is_never_read_as_sql(database):
 
 def test_tasks_load_their_tables_across_restarts(spark, tmp_path, database):
     topics, path = FolderTopics(spark, str(tmp_path / "topics")), str(tmp_path / "state")
-    tasks = [Task("all", "customers", "a", "whole", True), Task("new", "customers", "b", "tail", False)]
+    tasks = [
+        Task("all", "customers", "a", "whole", True), Task("new", "customers", "b", "tail", False)
+    ]
     for batch in ([change(1, 1, 10), message(2, None)], [change(1, 1, 10), change(3, 1, 30)]):
         deliver(tmp_path / "topics", batch, MESSAGE_SCHEMA)
         start_database_loader(topics, database, tasks, Store(spark, path), False).awaitTermination()

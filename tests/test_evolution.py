@@ -14,9 +14,8 @@ from rowtide.settings import Field, SourceTable
 from rowtide.sources.store import Store
 from tests.building import frame, message, record, rows_of
 
-TABLE = SourceTable(
-    "inventory", "customers", (Field("id", "bigint"), Field("name", "string"), Field("age", "bigint"))
-)
+FIELDS = (Field("id", "bigint"), Field("name", "string"), Field("age", "bigint"))
+TABLE = SourceTable("inventory", "customers", FIELDS)
 PAYLOADS = [
     {"id": 1, "name": "a", "age": 3, "score": 1, "tags": ["x"], "Odd name": 1},
     {"id": 2, "name": "b", "age": "old", "score": 2.5, "tags": []},
@@ -27,7 +26,9 @@ PAYLOADS = [
 def notice(offset: int, table: str = "customers", **types: dict):
     columns = [{"name": name, **details} for name, details in types.items()]
     changes = [{"type": "ALTER", "table": {"columns": columns}}] if columns else []
-    value = {"source": {"db": "inventory", "table": table}, "ts_ms": offset, "tableChanges": changes}
+    value = {
+        "source": {"db": "inventory", "table": table}, "ts_ms": offset, "tableChanges": changes
+    }
     return message(offset, json.dumps(value), "mysql")
 
 
@@ -42,7 +43,9 @@ def follow(spark, store):
 
     def run(*notices):
         report = evolve(store, TABLE, records, frame(spark, notices, MESSAGE_SCHEMA), min_share=0.5)
-        return {row.column_name: (row.data_type, row.action, row.evidence) for row in report.collect()}
+        return {
+            row.column_name: (row.data_type, row.action, row.evidence) for row in report.collect()
+        }
 
     return run
 
@@ -54,7 +57,8 @@ def test_common_payload_fields_become_columns_and_the_rest_is_kept(store, follow
         "score": ("double", "added", "payload"),
         "tags": ("array<string>", "added", "payload"),
     }
-    assert rows_of(store.read(typed_table(TABLE)), "id", "age", "score", "tags", "other_fields") == [
+    rows = store.read(typed_table(TABLE))
+    assert rows_of(rows, "id", "age", "score", "tags", "other_fields") == [
         (1, 3, 1.0, ["x"], [("Odd name", "1")]),
         (2, None, 2.5, [], [("age", '"old"')]),
         (3, None, None, None, [("rare", "true"), ("score", '"high"')]),
@@ -75,7 +79,9 @@ def test_the_newest_notice_adds_retypes_and_drops_columns(store, follow):
     assert report["rare"] == ("boolean", "added", "notice")
     assert report["name"] == ("string", "dropped", "notice")
     rows = store.read(typed_table(TABLE))
-    assert rows_of(rows, "id", "age", "rare") == [(1, Decimal(3), None), (2, None, None), (3, None, True)]
+    assert rows_of(rows, "id", "age", "rare") == [
+        (1, Decimal(3), None), (2, None, None), (3, None, True)
+    ]
     again = follow(*notices)
     assert "name" not in again and again["score"] == ("double", "kept", "payload")
 

@@ -67,7 +67,9 @@ def test_batches_and_crashes_do_not_change_the_result(odd_folder, feed, crash, m
 def test_late_rows_raise_and_withdraw_an_alert(feed):
     deletes = [record(n, n, 600_000 + n, "d") for n in range(5)]
     assert rows_of(feed(MassDeleteAlerts, deletes[:4] * 2)) == []
-    assert rows_of(feed(MassDeleteAlerts, deletes)) == [("customers", 300_000 * n, 5, 5) for n in (1, 2)]
+    assert rows_of(feed(MassDeleteAlerts, deletes)) == [
+        ("customers", 300_000 * n, 5, 5) for n in (1, 2)
+    ]
     updates = [record(10 + n, n, 599_999) for n in range(5)]
     assert rows_of(feed(MassDeleteAlerts, updates)) == [("customers", 600_000, 5, 5)]
 
@@ -78,7 +80,8 @@ def test_a_brand_goes_with_its_last_product(feed):
 
     assert rows_of(feed(ProductTotals, [product(1, 10, "Acme lamp")])) == [("Acme", 1, 1, 2)]
     assert rows_of(feed(ProductTotals, [product(2, 20, "Bolt lamp")])) == [("Bolt", 1, 1, 2)]
-    assert rows_of(feed(ProductTotals, [product(3, 30, "Bolt lamp", "d"), product(4, 15, "Late")])) == []
+    last_batch = [product(3, 30, "Bolt lamp", "d"), product(4, 15, "Late")]
+    assert rows_of(feed(ProductTotals, last_batch)) == []
 
 
 def test_a_late_weight_splits_a_closed_interval_and_a_correction_heals_it(feed, tiny_pieces):
@@ -88,7 +91,8 @@ def test_a_late_weight_splits_a_closed_interval_and_a_correction_heals_it(feed,
     feed(WeightIntervals, [weighed(n, 10 * n, 1 if n < 9 else 2) for n in range(1, 12)])
     split = [(1, 10, 25, 1), (1, 25, 30, 5), (1, 30, 90, 1), (1, 90, None, 2)]
     assert rows_of(feed(WeightIntervals, [weighed(20, 25, 5)])) == split
-    assert rows_of(feed(WeightIntervals, [weighed(21, 25, 1)])) == [(1, 10, 90, 1), (1, 90, None, 2)]
+    healed = [(1, 10, 90, 1), (1, 90, None, 2)]
+    assert rows_of(feed(WeightIntervals, [weighed(21, 25, 1)])) == healed
 
 
 def test_a_lost_checkpoint_is_reported_instead_of_counting_twice(feed, tmp_path):

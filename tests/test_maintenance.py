@@ -69,7 +69,9 @@ def test_expiry_keeps_time_travel_from_the_cutoff_on_and_is_final(data, store):
 def test_erasure_reaches_every_table_of_the_store(spark, store):
     def stored(offset, row_id, op, name, **columns):
         image = {"id": row_id, "first_name": name}
-        return record(offset, row_id, offset, op, image, _raw_message=envelope(op, offset, image), **columns)
+        return record(
+            offset, row_id, offset, op, image, _raw_message=envelope(op, offset, image), **columns
+        )
 
     # The names are made up for the test.
     records = [stored(1, 1, "c", "Gone"), stored(2, 1, "d", "Gone"), stored(3, 2, "d", "Back")]
@@ -83,7 +85,11 @@ def test_erasure_reaches_every_table_of_the_store(spark, store):
         assert values_of(erased.where("erased"), "msg_offset") == [1, 2]
     assert rows_of(live_records(store.read(HISTORY))) == live
     for table, size in {HISTORY: 5, CURRENT: 3, maintenance.COMPACTED: 3}.items():
-        rows = [row for name in store.read(table).inputFiles() for row in pq.read_table(name).to_pylist()]
+        rows = [
+            row
+            for name in store.read(table).inputFiles()
+            for row in pq.read_table(name).to_pylist()
+        ]
         assert len(rows) == size
         assert "Gone" not in str(rows) and "Back" in str(rows) and "Lamp" in str(rows)
 
@@ -92,7 +98,8 @@ def test_a_rebuilt_history_needs_no_further_correction(spark, odd_folder, store)
     history = Dataset(spark, odd_folder).history()
     rejected = maintenance.rebuild_from_raw(store, history).where("status = 'rejected'")
     assert store.read(HISTORY).count() + rejected.count() == history.count()
-    assert rows_of(store.read(QUARANTINE), *POSITION) == rows_of(rejected.select(*POSITION).distinct())
+    messages = rejected.select(*POSITION).distinct()
+    assert rows_of(store.read(QUARANTINE), *POSITION) == rows_of(messages)
     assert maintenance.rebuild_from_raw(store, store.read(HISTORY)).isEmpty()
 
 
@@ -121,7 +128,8 @@ def test_a_repaired_replica_agrees_with_the_export_and_a_rerun_adds_nothing(data
     import_history(store, data.history())
     actions = repair_from_snapshot(store, data.exports("old"), OLD_EXPORT_MS)
     history, newer = store.read(HISTORY), actions.where("action = 'kept_newer'")
-    assert history.count() == data.history().count() + actions.where("action NOT LIKE 'kept%'").count()
+    appended = actions.where("action NOT LIKE 'kept%'")
+    assert history.count() == data.history().count() + appended.count()
     differing = reconcile.disagreements(history, data.exports("old"))
     assert differing.join(newer, ["topic", "id"], "left_anti").isEmpty()
     columns = (*POSITION, "id", "data")
@@ -131,7 +139,9 @@ def test_a_repaired_replica_agrees_with_the_export_and_a_rerun_adds_nothing(data
 
 
 def test_repair_records_win_ties_and_survive_a_rebuild(spark, store):
-    tied = [record(n, n, 50, data={"id": n}, _raw_message=envelope("u", 50, {"id": n})) for n in (1, 2)]
+    tied = [
+        record(n, n, 50, data={"id": n}, _raw_message=envelope("u", 50, {"id": n})) for n in (1, 2)
+    ]
     import_history(store, frame(spark, tied, RECORD_SCHEMA).withColumn("msg_partition", F.lit(99)))
     export = frame(spark, [{"id": 1, "first_name": "new"}], CUSTOMERS.schema)
     repair_from_snapshot(store, {CUSTOMERS: export}, 50)

@@ -29,15 +29,19 @@ def without_the_future(spark, folder: str):
 
 def test_the_forecast_beats_the_mean_and_ignores_the_forecast_week(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    hourly = f"""SELECT topic, (source_ts_ms - {TRAINING_FROM_MS}) // {HOUR_MS} AS n, count(*) AS changes
+    hourly = f"""SELECT topic, (source_ts_ms - {TRAINING_FROM_MS}) // {HOUR_MS} AS n,
+            count(*) AS changes
         FROM {sql.CHANGES} WHERE op <> 'r' AND source_ts_ms >= {TRAINING_FROM_MS} GROUP BY ALL"""
     hourly = run_sql(hourly, folder).to_pandas().set_index(["topic", "n"]).changes
     forecast = queries.forecast_hourly_changes(spark, folder)
     for topic, week in forecast.toPandas().sort_values("hour_ms").groupby("topic"):
         counts = hourly[topic].reindex(range(672), fill_value=0).to_numpy()
         assert week.actual.tolist() == counts[504:].tolist()
-        assert (week.actual - week.predicted).abs().mean() < 0.8 * (week.actual - counts[:504].mean()).abs().mean()
-    blind = models.forecast_hourly_changes(without_the_future(spark, folder), TRAINING_FROM_MS, 504, 168)
+        error_of_the_mean = (week.actual - counts[:504].mean()).abs().mean()
+        assert (week.actual - week.predicted).abs().mean() < 0.8 * error_of_the_mean
+    blind = models.forecast_hourly_changes(
+        without_the_future(spark, folder), TRAINING_FROM_MS, 504, 168
+    )
     assert rows_of(blind.drop("actual")) == rows_of(forecast.drop("actual"))
 
 
@@ -49,14 +53,17 @@ def test_a_regular_rhythm_is_forecast_exactly_despite_a_burst(spark):
     records = [record(n, 1, time) for n, time in enumerate(times)]
     records += [record(0, 1, 5, "r", topic="snapshots"), record(0, 1, 600 * HOUR_MS, topic="new")]
     forecast = models.forecast_hourly_changes(frame(spark, records, RECORD_SCHEMA), 0, 504, 168)
-    assert rows_of(forecast) == [("customers", h * HOUR_MS, usual(h), usual(h)) for h in range(504, 672)]
+    assert rows_of(forecast) == [
+        ("customers", h * HOUR_MS, usual(h), usual(h)) for h in range(504, 672)
+    ]
 
 
 def test_deletion_risk_ranks_the_rows_that_were_deleted_higher(spark, folder):
     risks = queries.predict_row_deletion(spark, folder)
     fates = f"""SELECT topic, id, EXISTS (
             FROM sink_history AS later WHERE later.topic = live.topic AND later.id = live.id
-                AND is_deleted <> 0 AND source_ts_ms - {PREDICTION_CUTOFF_MS} BETWEEN 0 AND {WEEK_MS - 1}
+                AND is_deleted <> 0
+                AND source_ts_ms - {PREDICTION_CUTOFF_MS} BETWEEN 0 AND {WEEK_MS - 1}
         ) AS was_deleted
         FROM {sql.latest(f"source_ts_ms < {PREDICTION_CUTOFF_MS}")} AS live
         WHERE id <> 0 AND is_deleted = 0"""
@@ -84,7 +91,9 @@ def test_clusters_are_tight_and_repeatable(spark, folder):
         FROM {sql.CHANGES} WHERE id <> 0 GROUP BY ALL"""
     assert_same_table(clustered.drop("cluster_no"), run_sql(counts, folder))
     rows = clustered.toPandas()
-    points = np.column_stack([np.log(rows.changes), np.log(rows.active_days), rows.deletes / rows.changes])
+    points = np.column_stack(
+        [np.log(rows.changes), np.log(rows.active_days), rows.deletes / rows.changes]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(rows.cluster_no) == {0, 1, 2, 3}
     means = np.array([points[rows.cluster_no == n].mean(axis=0) for n in range(4)])

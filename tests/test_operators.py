@@ -25,7 +25,8 @@ from tests.building import frame, rows_of
 
 
 def table(spark, rows, *names):
-    return frame(spark, [dict(zip(names, row)) for row in rows], ", ".join(f"{n} bigint" for n in names))
+    columns = ", ".join(f"{name} bigint" for name in names)
+    return frame(spark, [dict(zip(names, row)) for row in rows], columns)
 
 
 def skewed_key(chance: random.Random) -> int:
@@ -57,7 +58,9 @@ def largest_task_share(rows) -> float:
 def test_timeline_measures_equal_a_sequential_pass(spark, either_plan):
     chance = random.Random(1)
     places = chance.sample(list(itertools.product([-(2**63), 0, 5, 2**63 - 1], range(200))), 500)
-    rows = [(skewed_key(chance), *place, chance.choice([*[None] * 20, place[1]])) for place in places]
+    rows = [
+        (skewed_key(chance), *place, chance.choice([*[None] * 20, place[1]])) for place in places
+    ]
     expected = []
     for _, group in itertools.groupby(sorted(rows), key=lambda row: row[0]):
         group = list(group)
@@ -81,7 +84,9 @@ def test_timeline_measures_equal_a_sequential_pass(spark, either_plan):
 
 def test_only_hot_keys_are_cut(spark):
     assert cut_hot_keys(spark.range(600_000), ["id"]) == {}
-    rows = spark.range(600_000).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(600_000).select(
+        F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("key")
+    )
     assert len(cut_hot_keys(rows, ["key"])) == 1
 
 
@@ -94,26 +99,42 @@ def test_no_task_gets_a_hot_key_whole(spark, tiny_pieces, fixed_partitions):
     assert largest_task_share(rows.join(lookup, "key")) > 0.9
 
 
+def test_identical_copies_are_spread_as_well(spark, tiny_pieces, fixed_partitions):
+    copies = spark.range(0, 20_000, 1, 40).select(F.least("id", F.lit(0)).alias("key"))
+    joined = spread_join(copies, copies.groupBy("key").count(), ["key"], spread_by=["key"])
+    assert largest_task_share(joined) < 0.4
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, tiny_pieces, how):
     chance = random.Random(2)
-    rows = table(spark, [(chance.choice([None, skewed_key(chance)]), n) for n in range(300)], "key", "n")
-    lookup = frame(spark, [{"key": k, "tag": t} for t, k in enumerate([7, 7, 3, None])], "key int, tag int")
-    assert rows_of(spread_join(rows, lookup, ["key"], ["n"], how)) == rows_of(rows.join(lookup, "key", how))
+    rows = table(
+        spark, [(chance.choice([None, skewed_key(chance)]), n) for n in range(300)], "key", "n"
+    )
+    lookup = frame(
+        spark, [{"key": k, "tag": t} for t, k in enumerate([7, 7, 3, None])], "key int, tag int"
+    )
+    spread = spread_join(rows, lookup, ["key"], ["n"], how)
+    assert rows_of(spread) == rows_of(rows.join(lookup, "key", how))
 
 
 def test_summing_cancels_rows_that_are_taken_back(spark):
-    rows = table(spark, [(1, 1, 5), (1, -1, -5), (2, 1, 5), (2, -1, -3), (None, 1, 0)], "key", "n", "kg")
+    rows = table(
+        spark, [(1, 1, 5), (1, -1, -5), (2, 1, 5), (2, -1, -3), (None, 1, 0)], "key", "n", "kg"
+    )
     assert rows_of(summing("n", "kg")(rows)) == [(None, 1, 0), (2, 0, 2)]
 
 
 def test_as_of_join_takes_the_last_version_not_after_the_fact(spark, either_plan):
     chance = random.Random(3)
     versions = {(skewed_key(chance), chance.randrange(60)): n for n in range(100)}
-    facts = [(skewed_key(chance), chance.randrange(-3, 63)) for _ in range(300)] + [(None, 5), (7, None)]
+    facts = [(skewed_key(chance), chance.randrange(-3, 63)) for _ in range(300)]
+    facts += [(None, 5), (7, None)]
 
     def match(key, time):
-        known = [place for place in versions if place[0] == key and time is not None and place[1] <= time]
+        known = [
+            place for place in versions if place[0] == key and time is not None and place[1] <= time
+        ]
         return versions[max(known)] if known else None
 
     joined = intervals.as_of_join(
@@ -146,8 +167,12 @@ def test_overlapping_pairs_are_exactly_those_that_share_a_moment(spark, either_p
 
 
 def test_sessions_join_across_exactly_the_gap(spark):
-    spans = [(1, 0, 0, 1), (1, 10, 10, 1), (1, 21, 90, 2), (1, 30, 31, 1), (1, 100, 100, 1), (2, 5, 5, 1)]
-    merged = intervals.merge_sessions(table(spark, spans, "id", "start_ms", "end_ms", "n"), ["id"], 10, "n")
+    spans = [
+        (1, 0, 0, 1), (1, 10, 10, 1), (1, 21, 90, 2), (1, 30, 31, 1), (1, 100, 100, 1), (2, 5, 5, 1)
+    ]
+    merged = intervals.merge_sessions(
+        table(spark, spans, "id", "start_ms", "end_ms", "n"), ["id"], 10, "n"
+    )
     assert rows_of(merged) == [(1, 0, 10, 2), (1, 21, 100, 4), (2, 5, 5, 1)]
 
 

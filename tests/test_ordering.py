@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import pytest
@@ -9,15 +10,15 @@ import pytest
 from rowtide.plans.ordering import order_by_images
 from rowtide.queries.audit import order_changes_by_images
 from rowtide.schemas import RECORD_SCHEMA
-from tests.building import envelope, frame, record, rows_of
+from tests.building import frame, record, rows_of
 
 
 def step(offset: int, version: int, was, now, row_id: int = 1, **columns):
     """A change of one row between two states; null is no row. All commit in the same moment."""
     op = "c" if was is None else "d" if now is None else "u"
-    before, after = ({"id": row_id, "state": state} if state is not None else None for state in (was, now))
-    raw = envelope(op, version, after, before, gtid=columns.pop("gtid", offset))
-    raw = raw.replace('"gtid"', '"ts_ms": 1, "gtid"')
+    before, after = (state and {"id": row_id, "state": state} for state in (was, now))
+    source = {"ts_ms": 1, "gtid": columns.pop("gtid", offset)}
+    raw = json.dumps({"before": before, "after": after, "source": source, "op": op})
     return record(offset, row_id, version, op, _raw_message=raw, **columns)
 
 
@@ -46,7 +47,9 @@ def test_a_repeated_image_keeps_the_order_of_the_versions(spark):
 
 
 def test_a_resent_change_counts_once_and_a_lost_one_breaks_the_chain(spark):
-    records = [step(1, 1, None, "a"), step(2, 2, "a", "b"), step(4, 4, "c", "d"), step(5, 5, "d", None)]
+    records = [
+        step(1, 1, None, "a"), step(2, 2, "a", "b"), step(4, 4, "c", "d"), step(5, 5, "d", None)
+    ]
     records += [step(9, 9, "a", "b", gtid=2), records[0], step(7, 7, "a", "b", row_id=0)]
     ordered = order_by_images(frame(spark, records, RECORD_SCHEMA))
     assert rows_of(ordered, "true_no", "msg_offset", "sends", "chained") == [

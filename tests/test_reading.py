@@ -53,7 +53,8 @@ def test_the_random_row_is_eligible_and_the_same_for_any_input_order(spark, odd_
     drawn = rows_of(reading.random_live_row(spark, odd_folder))
     assert {row[0]: row[1] for row in drawn} == Counter(topic for topic, *_ in eligible)
     assert all((topic, row_id, data) in eligible for topic, _, row_id, data in drawn)
-    assert rows_of(current.random_live_rows(history.union(history).repartition(5), 100, 42)) == drawn
+    doubled = history.union(history).repartition(5)
+    assert rows_of(current.random_live_rows(doubled, above_id=100, seed=42)) == drawn
 
 
 def test_a_row_with_many_versions_is_drawn_no_more_often(spark):
@@ -64,7 +65,9 @@ def test_a_row_with_many_versions_is_drawn_no_more_often(spark):
     assert all(110 < count < 190 for count in Counter(values_of(draws, "id")).values())
 
 
-def test_rows_are_reduced_before_they_are_shuffled_and_filters_reach_the_files(spark, data_root, capsys):
+def test_rows_are_reduced_before_they_are_shuffled_and_filters_reach_the_files(
+    spark, data_root, capsys
+):
     history = Dataset(spark, f"{data_root}/sf0.001").history()
     for rows in (live_records(history), first_deliveries(history)):
         plan = plan_of(rows.select("id"), capsys)
@@ -72,7 +75,8 @@ def test_rows_are_reduced_before_they_are_shuffled_and_filters_reach_the_files(s
         assert plan.index("1, Partial") < plan.index(") Exchange")
         assert "_raw_message" not in plan and "data#" not in plan
     assert "EqualTo(id,7)" in plan_of(live_records(history).where("id = 7"), capsys)
-    assert "LessThanOrEqual(id,9)" in plan_of(current.audit_trail(history, "customers", 5, 9), capsys)
+    trail = current.audit_trail(history, "customers", 5, 9)
+    assert "LessThanOrEqual(id,9)" in plan_of(trail, capsys)
 
 
 def test_a_message_is_parsed_once_and_never_leaves_the_jvm(spark, data_root, capsys):

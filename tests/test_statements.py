@@ -34,7 +34,9 @@ def customers(spark, tmp_path) -> EditableTable:
 @pytest.fixture
 def signups(spark):
     emails = ["c@x.test", "A@x.test", None, "C@x.test", "d@x.test"]
-    return frame(spark, [person(e, signup=n, time=at(1000 * n)) for n, e in enumerate(emails)], SIGNUPS)
+    return frame(
+        spark, [person(e, signup=n, time=at(1000 * n)) for n, e in enumerate(emails)], SIGNUPS
+    )
 
 
 def reopened(table: EditableTable) -> EditableTable:
@@ -50,7 +52,8 @@ def test_insert_continues_the_ids_and_sets_refused_requests_aside(customers, sig
         (6, "c@x.test", at(0), at(0)),
         (7, "d@x.test", at(4000), at(4000)),
     ]
-    assert rows_of(customers.messages("signups"), "id", "op", "ts_ms") == [(6, "c", 0), (7, "c", 4000)]
+    sent = customers.messages("signups")
+    assert rows_of(sent, "id", "op", "ts_ms") == [(6, "c", 0), (7, "c", 4000)]
     assert values_of(customers.store.read(REFUSED), "signup") == [1, 2, 3]
 
 
@@ -61,14 +64,16 @@ def test_update_keeps_addresses_unique_and_runs_once_despite_a_crash(customers,
         with pytest.raises(RuntimeError):
             reopened(customers).update("prefix", F.col("id") < 5, prefixed, 9000)
     customers = reopened(customers)
-    assert customers.update("prefix", F.col("id") < 5, prefixed, 9000) == {"updated": 1, "refused": 1}
+    counts = customers.update("prefix", F.col("id") < 5, prefixed, 9000)
+    assert counts == {"updated": 1, "refused": 1}
     assert rows_of(customers.rows(), "id", "email", "updated_at") == [
         (1, "Xa@x.test", at(9000)),
         (2, "b@x.test", None),
         (5, "xb@x.test", None),
     ]
     [sent] = map(json.loads, values_of(customers.messages("prefix"), "msg_value"))
-    assert (sent["op"], sent["before"]["email"], sent["after"]["email"]) == ("u", "a@x.test", "Xa@x.test")
+    assert sent["op"] == "u"
+    assert (sent["before"]["email"], sent["after"]["email"]) == ("a@x.test", "Xa@x.test")
 
 
 def test_delete_spares_rows_for_which_the_condition_is_null(customers):
@@ -103,7 +108,8 @@ def test_the_messages_of_all_statements_rebuild_the_table(spark, tmp_path, custo
 
 def test_reweighing_draws_a_repeatable_weight_for_each_unweighed_product(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    unweighed = Dataset(spark, folder).export(PRODUCTS, "new").where("weight IS NULL OR weight <= 0")
+    products = Dataset(spark, folder).export(PRODUCTS, "new")
+    unweighed = products.where("weight IS NULL OR weight <= 0")
     result = rows_of(bulk_reweigh_products(spark, folder), "id", "old_weight", "new_weight")
     assert [row[:2] for row in result] == rows_of(unweighed, "id", "weight")
     assert all(0 < weight < 10 for *_, weight in result)

@@ -89,7 +89,9 @@ def test_small_folders_of_a_plain_table_are_gathered(spark, path, monkeypatch):
     assert values_of(store.read(LEFT), "id") == list(range(6))
     assert (folders_read(store.read(LEFT)), store.stored_rows(LEFT)) == (2, 6)
     assert len(store.unused_folders()) == 4
-    assert not any(old in name for old in store.unused_folders() for name in store.read(LEFT).inputFiles())
+    assert not any(
+        old in name for old in store.unused_folders() for name in store.read(LEFT).inputFiles()
+    )
 
 
 def test_names_from_settings_cannot_leave_their_folder():
