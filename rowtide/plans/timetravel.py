@@ -53,7 +53,8 @@ def daily_live_row_counts(history: DataFrame) -> DataFrame:
     """
     dated = history.withColumn("day_ms", floor_to("source_ts_ms", DAY_MS))
     live = is_live().cast("int")
-    by_row, by_topic = (Window.partitionBy(*keys).orderBy("day_ms") for keys in (ROW_KEY, ["topic"]))
+    by_row = Window.partitionBy(*ROW_KEY).orderBy("day_ms")
+    by_topic = Window.partitionBy("topic").orderBy("day_ms")
     step = live - F.lag(live, 1, 0).over(by_row)
     days = (
         latest_records(dated, per=["day_ms"])
@@ -98,7 +99,8 @@ def version_states(history: DataFrame, topic: str, fields: Sequence[Field]) -> D
     """The state that each version of each row stands for: `live`, and the fields if it is."""
     records = _identified(history, topic).withColumn("data", F.when(is_live(), F.col("data")))
     parsed, image = parse_json(records, "data")
-    states = parsed.select("id", *RECORD_ORDER, is_live().alias("live"), *typed_columns(image, fields))
+    state = is_live().alias("live"), *typed_columns(image, fields)
+    states = parsed.select("id", *RECORD_ORDER, *state)
     return greatest_per_key(states, ["id", "source_ts_ms"], RECORD_ORDER).drop(*RECORD_ORDER[1:])
 
 

@@ -121,7 +121,8 @@ def bulk_delete_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 BULK_DELETE_PRODUCTS_SQL = f"""
     SELECT id, name, weight, 'd' AS op, {STATEMENT_MS} AS ts_ms, {sql.message_key("id")} AS msg_key,
-        {sql.envelope("products", "product", "product", STATEMENT_MS, source_time=False)} AS msg_value
+        {sql.envelope("products", "product", "product", STATEMENT_MS, source_time=False)}
+            AS msg_value
     FROM products_new AS product
     WHERE id > {LAST_PROTECTED_ID} AND coalesce(description, '') = ''"""
 

@@ -30,7 +30,10 @@ _DEFAULT_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Lets a small cached micro-batch shrink to a few partitions, and so to a few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # Micro-batches repeat the same plans, and their streams can share the code generated for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

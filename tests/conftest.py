@@ -12,6 +12,17 @@ from rowtide.session import build_session
 from rowtide.sources.store import Store
 from tests.odd_data import write_odd_dataset
 
+# The tests run thousands of tiny jobs, which gain from quick compilation and a small heap.
+_FOR_TINY_JOBS = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn256m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -20,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "3g",
+        **_FOR_TINY_JOBS,
     }
     session = build_session("rowtide tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

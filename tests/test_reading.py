@@ -36,7 +36,8 @@ def test_views_serve_sql_readers(spark, data_root):
     counts = spark.sql(
         """SELECT (SELECT count(*) FROM customers),
             (SELECT count(*) FROM customers_latest WHERE is_deleted = 0),
-            (SELECT count(*) FROM customers_latest), (SELECT count(DISTINCT id) FROM customers_history)"""
+            (SELECT count(*) FROM customers_latest),
+            (SELECT count(DISTINCT id) FROM customers_history)"""
     ).first()
     assert customers.count() == counts[0] == counts[1] < counts[2] == counts[3]
 

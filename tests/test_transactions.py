@@ -16,7 +16,8 @@ def test_taint_passes_down_a_long_chain_and_never_backwards(spark):
     chain = [log_row(10 * n, n, n + 1) for n in range(1, 12)]
     earlier, shortcut = log_row(5, 3, 3), log_row(500, 1, 12)
     tainted = transactions.tainted_transactions(log_of(spark, [*chain, earlier, shortcut]), 10, 11)
-    assert rows_of(tainted, "txn_id", "depth") == [(10 * n, n - 1) for n in range(1, 12)] + [(500, 1)]
+    along_the_chain = [(10 * n, n - 1) for n in range(1, 12)]
+    assert rows_of(tainted, "txn_id", "depth") == [*along_the_chain, (500, 1)]
 
 
 def test_a_key_that_moves_back_and_forth_is_followed_to_its_delete(spark):
@@ -47,6 +48,7 @@ def test_applying_the_inverse_changes_in_order_restores_the_table(spark):
     table = {1: "a", 2: "z"}
     for row in period:
         apply(table, row["before_row"], row["after_row"])
-    for row in transactions.inverse_changes(log_of(spark, period), 0, 5).orderBy("undo_no").collect():
+    inverse = transactions.inverse_changes(log_of(spark, period), 0, 5)
+    for row in inverse.orderBy("undo_no").collect():
         apply(table, row.before_row, row.after_row)
     assert table == {1: "a", 2: "z"}
