@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.inventory import CUSTOMERS, Dataset
+from rowtide.operators.skew import across_cores
 from rowtide.plans import audit, identity
 from rowtide.plans.ordering import order_by_images
 from rowtide.queries import sql
@@ -25,7 +26,7 @@ CHANGE_LIST_WITH_PREVIOUS_SQL = f"""
 
 def field_level_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields that each update changed, with old and new value, for any payload schema."""
-    return audit.field_changes(Dataset(spark, sf_dir).history())
+    return audit.field_changes(across_cores(Dataset(spark, sf_dir).history()))
 
 
 FIELD_LEVEL_DIFF_SQL = f"""
@@ -88,7 +89,7 @@ RESTORE_DELETED_ROWS_SQL = f"""
 
 def order_changes_by_images(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each row's changes with their place by version and the place that their images prove."""
-    return order_by_images(Dataset(spark, sf_dir).history())
+    return order_by_images(across_cores(Dataset(spark, sf_dir).history()))
 
 
 def email_overlap_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.inventory import CAPTURED, Dataset
+from rowtide.operators.skew import across_cores
 from rowtide.plans import faults, offsets
 from rowtide.queries import sql
 
@@ -33,7 +34,7 @@ LOST_OFFSET_RANGES_SQL = f"""
 
 def before_image_breaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Updates and deletes whose before image is not the version stored before them."""
-    return faults.before_image_breaks(Dataset(spark, sf_dir).history(), _CONTENT)
+    return faults.before_image_breaks(across_cores(Dataset(spark, sf_dir).history()), _CONTENT)
 
 
 def _content_sql(image: str) -> str:
@@ -91,7 +92,7 @@ LATE_AND_TIED_CHANGES_SQL = f"""
 
 def commit_time_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows whose current version would be another if commit time were the version."""
-    return faults.commit_time_conflicts(Dataset(spark, sf_dir).history())
+    return faults.commit_time_conflicts(across_cores(Dataset(spark, sf_dir).history()))
 
 
 COMMIT_TIME_CONFLICTS_SQL = f"""
@@ -109,7 +110,7 @@ COMMIT_TIME_CONFLICTS_SQL = f"""
 
 def split_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Source transactions that readers of the replica could see half applied."""
-    return faults.split_transactions(Dataset(spark, sf_dir).history())
+    return faults.split_transactions(across_cores(Dataset(spark, sf_dir).history()))
 
 
 SPLIT_TRANSACTIONS_SQL = f"""
@@ -146,7 +147,7 @@ PAYLOAD_SCHEMA_DRIFT_SQL = f"""
 
 def message_key_faults(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Messages whose broker key does not name the row they change."""
-    return faults.message_key_faults(Dataset(spark, sf_dir).messages())
+    return faults.message_key_faults(across_cores(Dataset(spark, sf_dir).messages()))
 
 
 MESSAGE_KEY_FAULTS_SQL = f"""

@@ -10,6 +10,7 @@ from rowtide.inventory import CAPTURED, CUSTOMERS, Dataset
 from rowtide.operators.combine import stack
 from rowtide.operators.envelopes import accepted_records, check_messages
 from rowtide.operators.latest import of_topic
+from rowtide.operators.skew import across_cores
 from rowtide.plans import maintenance
 from rowtide.plans.evolution import evolve
 from rowtide.queries import sql
@@ -76,7 +77,7 @@ ERASE_DELETED_CUSTOMERS_SQL = f"""
 def rebuild_records_from_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the history from its raw messages; return the records corrected or rejected."""
     data = Dataset(spark, sf_dir)
-    return maintenance.rebuild_from_raw(data.new_store("rebuilt-history"), data.history())
+    return maintenance.rebuild_from_raw(data.new_store("rebuilt"), across_cores(data.history()))
 
 
 _RAW_MESSAGES_SQL = f"""(
@@ -99,5 +100,6 @@ def evolve_typed_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     data = Dataset(spark, sf_dir)
     store, notices = data.new_store("typed-tables"), of_topic(data.messages(), TOPIC_PREFIX)
-    records = data.history().unionByName(accepted_records(check_messages(data.messages())))
+    in_flight = accepted_records(check_messages(across_cores(data.messages())))
+    records = data.history().unionByName(in_flight)
     return stack(evolve(store, table, records, notices) for table in CAPTURED)

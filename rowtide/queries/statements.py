@@ -10,6 +10,7 @@ from rowtide.functions.times import epoch_ms, instant
 from rowtide.inventory import CUSTOMERS, LAST_PROTECTED_ID, OLD_EXPORT_MS, PRODUCTS, Dataset
 from rowtide.operators.envelopes import row_messages
 from rowtide.operators.latest import of_topic
+from rowtide.operators.skew import across_cores
 from rowtide.plans.statements import EditableTable
 from rowtide.queries import sql
 from rowtide.schemas import DELETE
@@ -23,7 +24,8 @@ def apply_changes_to_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring the old customers export up to date from its topic; return the merged table."""
     data = Dataset(spark, sf_dir)
     customers = _editable(data, CUSTOMERS, "old")
-    customers.merge("catch up", of_topic(data.messages(), CUSTOMERS.topic), OLD_EXPORT_MS)
+    messages = across_cores(of_topic(data.messages(), CUSTOMERS.topic))
+    customers.merge("catch up", messages, since_ms=OLD_EXPORT_MS)
     return customers.rows()
 
 

@@ -40,7 +40,9 @@ def _last_per_partition(positions: DataFrame) -> DataFrame:
 # Every accepted change, in the order that serves lookups by id.
 HISTORY = Table("history", partition_by=("topic",), order_by=("id", "_ingestion_time"))
 # The newest record of each row. Deletes stay, so that a late older change revives nothing.
-CURRENT = Table("current", partition_by=("topic",), order_by=("id",), merge=_newest_per_row)
+CURRENT = Table(
+    "current", partition_by=("topic",), order_by=("id",), merge=_newest_per_row, key=ROW_KEY
+)
 QUARANTINE = Table("quarantine")
 # The highest offset stored from each partition.
 LAST_OFFSETS = Table("last_offsets", merge=_last_per_partition)

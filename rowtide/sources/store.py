@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.session import side_by_side
@@ -27,6 +28,8 @@ _SMALL_TABLE_ROWS = 10_000
 # Small folders of a plain table are rewritten as one once about this many have piled up.
 _SMALL_FOLDER_ROWS = 1_000_000
 _SMALL_FOLDERS = 32
+# Up to this many recent keys are broadcast, so that reading does not shuffle the rest of a table.
+_BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -35,13 +38,15 @@ class Table:
 
     `merge` reduces rows to their net effect, for example the newest per key, and must give the
     same result when applied in stages. A commit then writes only its own rows, and readers merge
-    the few folders that are not folded together yet.
+    the few folders that are not folded together yet. If `key` names the short columns, never null,
+    by which it merges, readers merge only the rows that recent commits have touched.
     """
 
     name: str
     partition_by: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
     merge: Transform | None = None
+    key: tuple[str, ...] = ()
 
 
 class Store:
@@ -80,10 +85,15 @@ class Store:
         """Read a table. `only` narrows it before merging, so it must keep or drop whole keys."""
         if not self.holds(table):
             raise LookupError(f"{self.path} has no table {table.name}")
-        parts = self._parts(table)
-        rows = self._scan(table, parts)
-        rows = only(rows) if only else rows
-        return table.merge(rows) if table.merge and len(parts) > 1 else rows
+        parts, narrowed = self._parts(table), only or (lambda rows: rows)
+        if not table.merge or len(parts) < 2:
+            return narrowed(self._scan(table, parts))
+        if not table.key or sum(part["rows"] for part in parts[1:]) > _BROADCAST_KEYS:
+            return table.merge(narrowed(self._scan(table, parts)))
+        bulk, recent = (narrowed(self._scan(table, some)) for some in (parts[:1], parts[1:]))
+        key, touched = list(table.key), F.broadcast(recent.select(*table.key))
+        merged = table.merge(recent.unionByName(bulk.join(touched, key, "left_semi")))
+        return merged.unionByName(bulk.join(touched, key, "left_anti"))
 
     def commit(
         self,
@@ -123,6 +133,8 @@ class Store:
             rows = rows.unionByName(self._scan(table, folded))
             rows = rows if table.merge else rows.hint("rebalance")
         rows = table.merge(rows) if table.merge else rows
+        if kept and dict(rows.dtypes) != dict(self._scan(table, []).dtypes):
+            raise ValueError(f"the columns {rows.dtypes} are not those of table {table.name}")
         name = f"{table.name}/{self._next_prefix()}-{uuid.uuid4().hex[:12]}"
         count = write_parquet(rows, f"{self.path}/{name}", table.partition_by, table.order_by)
         return _entry(rows.schema, [*kept, {"folder": name, "rows": count}] if count else kept)

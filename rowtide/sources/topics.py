@@ -24,6 +24,9 @@ _FILE_OPTIONS = {
     "json": {"mode": "FAILFAST", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
 }
 
+# A Kafka partition's share of a batch is read in slices of this size, so a busy one is split.
+_MESSAGES_PER_TASK = 200_000
+
 
 class Topics(Protocol):
     """What capture and loading need from a message store. Rows have `MESSAGE_SCHEMA`."""
@@ -44,7 +47,8 @@ class Topics(Protocol):
 class FolderTopics:
     """Topics as one folder of Parquet or JSON-lines files each, below `path`.
 
-    Files that hold several topics and name them in a column can be read as well.
+    Files that hold several topics and name them in a column can be read as well. Spark stages all
+    appends to a folder in one place, so only one job at a time may publish.
     """
 
     spark: SparkSession
@@ -114,6 +118,7 @@ class KafkaTopics:
             **self._options(),
             **_limit_option("maxOffsetsPerTrigger", limit),
             "subscribe": ",".join(names),
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
             "startingOffsets": json.dumps(offsets) if offsets else "earliest",
         }
 

@@ -31,8 +31,9 @@ from rowtide.streaming.runner import await_all, start_batches
 
 log = logging.getLogger(__name__)
 
-# Where each table began to read each partition, fixed at its first run.
+# Where each table began to read each partition, fixed at its first run, unless at the oldest.
 TABLE_STARTS = Table("table_starts")
+_FROM_OLDEST, _FROM_SAVED_OFFSETS = "oldest", "saved offsets"
 # How far each consumer group has come.
 GROUP_COMMITS = Table("group_commits", merge=last_commits)
 
@@ -61,8 +62,10 @@ class Loader:
 
         `starts`, as from `start_offsets`, matters only to tables that have never been loaded.
         """
-        table_starts = self._fix_starts(starts)
-        return [self._start(task, table_starts, follow) for task in merge_tasks(self.tasks)]
+        positions = self.replica.positions()
+        self._fix_starts(positions, starts)
+        tasks = merge_tasks(self.tasks)
+        return [self._start(task, _saved_starts(positions, task), follow) for task in tasks]
 
     def catch_up(self, starts: DataFrame | None = None) -> None:
         """Load what the topics hold now. If a task fails, the others finish before it is raised."""
@@ -85,7 +88,7 @@ class Loader:
         self.replica.positions().commit(add={GROUP_COMMITS: reached})
         return count_from_start(starts, self._positions_by_group())
 
-    def _start(self, task: Task, table_starts: DataFrame | None, follow: bool) -> StreamingQuery:
+    def _start(self, task: Task, starts: DataFrame | None, follow: bool) -> StreamingQuery:
         path = self.replica.store_path(task)
         create_tables(self.replica.store(task), self.keep_current)
 
@@ -95,23 +98,19 @@ class Loader:
                 counts = commit_messages(store, checked)
             log.info("%s, batch %d: %d stored, %d rejected", task.table_name, batch_id, *counts)
 
-        if table_starts is not None:
-            own = (F.col("table_name") == task.table_name) & (F.col("topic") == task.topic)
-            table_starts = table_starts.where(own)
-        messages = self.topics.stream([task.topic], task.buffer_size, table_starts)
+        messages = self.topics.stream([task.topic], task.buffer_size, starts)
         return start_batches(messages, path, flush, task.flush_interval if follow else None)
 
-    def _fix_starts(self, starts: DataFrame | None) -> DataFrame | None:
+    def _fix_starts(self, positions: Store, starts: DataFrame | None) -> None:
         """Save where new tables begin, so that a restart does not move "the newest message" on."""
-        positions = self.replica.positions()
-        new = [task for task in self.tasks if _binding(task) not in positions.marks]
-        additions = {}
-        if starts is None and (late := [task for task in new if not task.earliest]):
-            starts = start_offsets(new, self._extents(late), commits=None)
-        if new and starts is not None:
-            additions[TABLE_STARTS] = _starts_by_table(starts, new)
-        positions.commit(add=additions, marks={_binding(task): True for task in new})
-        return positions.read(TABLE_STARTS) if positions.has_rows(TABLE_STARTS) else None
+        new = placed = [task for task in self.tasks if _binding(task) not in positions.marks]
+        if starts is None:
+            placed = [task for task in merge_tasks(new) if not task.earliest]
+            starts = start_offsets(placed, self._extents(placed), commits=None) if placed else None
+        marks = {_binding(task): _FROM_OLDEST for task in new}
+        marks |= {_binding(task): _FROM_SAVED_OFFSETS for task in placed}
+        additions = {TABLE_STARTS: _starts_by_table(starts, placed)} if placed else {}
+        positions.commit(add=additions, marks=marks)
 
     def _extents(self, tasks: Iterable[Task]) -> DataFrame:
         return self.topics.extents(sorted({task.topic for task in tasks}))
@@ -148,6 +147,13 @@ def _binding(task: Task) -> str:
     return f"{task.topic!r} into {task.table_name!r}"
 
 
+def _saved_starts(positions: Store, task: Task) -> DataFrame | None:
+    if positions.marks[_binding(task)] == _FROM_OLDEST:
+        return None
+    own = (F.col("table_name") == task.table_name) & (F.col("topic") == task.topic)
+    return positions.read(TABLE_STARTS).where(own)
+
+
 def _starts_by_table(starts: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """A table that several groups fill begins where the earliest of them does."""
     group, topic = F.col("consumer_group"), F.col("topic")

@@ -11,6 +11,7 @@ from rowtide.functions.operations import OP_COUNTS, op_flags
 from rowtide.functions.times import HOUR_MS, floor_to, ms_between
 from rowtide.operators.combine import summing
 from rowtide.operators.envelopes import check_messages
+from rowtide.operators.skew import across_cores
 from rowtide.schemas import PARTITION, POSITION, UNREADABLE_ID
 from rowtide.sources.files import cached
 from rowtide.sources.replica import LAST_OFFSETS, stored_positions
@@ -51,7 +52,7 @@ class IngestOutcomes(LiveTable):
     def apply(self, store: Store, batch: DataFrame, marks: Marks) -> None:
         accepted, zero_id = F.col("reason").isNull(), F.col("id").eqNullSafe(UNREADABLE_ID)
         messages = (
-            check_messages(batch)
+            check_messages(across_cores(batch))
             .groupBy(*POSITION, "op", accepted.alias("accepted"), zero_id.alias("zero_id"))
             .agg(F.count("*").alias("fetched"))
         )

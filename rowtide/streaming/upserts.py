@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.operators.envelopes import accepted_records, check_messages, without_accepted_text
+from rowtide.operators.skew import across_cores
 from rowtide.sources.files import cached
 from rowtide.sources.replica import CURRENT, QUARANTINE, as_current, not_yet_quarantined
 from rowtide.sources.store import Store
@@ -26,7 +27,7 @@ def start_upserts(
 
 
 def _upsert(store: Store, batch: DataFrame, marks: Marks) -> None:
-    with cached(without_accepted_text(check_messages(batch))) as checked:
+    with cached(without_accepted_text(check_messages(across_cores(batch)))) as checked:
         additions = {
             CURRENT: as_current(accepted_records(checked)),
             QUARANTINE: not_yet_quarantined(store, checked),

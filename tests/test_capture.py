@@ -124,6 +124,7 @@ def test_task_settings_become_options_of_the_kafka_source(spark):
         "kafka.bootstrap.servers": "a.test:9092,b.test:9092",
         "kafka.security.protocol": "SSL",
         "subscribe": "customers",
+        "maxRecordsPerPartition": "200000",
         "maxOffsetsPerTrigger": "1000",
         "startingOffsets": "earliest",
     }

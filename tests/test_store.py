@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -81,6 +82,27 @@ def test_a_merging_table_keeps_few_folders_and_spares_the_large_one(spark, path,
     assert large <= set(totals.inputFiles())
 
 
+@pytest.mark.parametrize("limit, broadcasts", [(2, True), (1, False)])
+def test_recent_keys_are_broadcast_only_up_to_a_limit(
+    spark, path, monkeypatch, capsys, limit, broadcasts
+):
+    monkeypatch.setattr(store_module, "_SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(store_module, "_BROADCAST_KEYS", limit)
+    store, keyed = Store(spark, path), replace(TOTALS, key=("id",))
+    for ids in (spark.range(3), spark.range(2, 4)):
+        store.commit(add={keyed: ids.select(F.lit(1).alias("n"), "id")})
+    assert rows_of(store.read(keyed), "id", "n") == [(0, 1), (1, 1), (2, 2), (3, 1)]
+    store.read(keyed).explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcasts
+
+
+def test_added_rows_must_have_the_columns_of_their_table(spark, path):
+    store = Store(spark, path)
+    store.commit(add={LEFT: spark.range(1)})
+    with pytest.raises(ValueError, match="not those of table left"):
+        store.commit(add={LEFT: spark.range(1).select(F.col("id").cast("int"))})
+
+
 def test_small_folders_of_a_plain_table_are_gathered(spark, path, monkeypatch):
     monkeypatch.setattr(store_module, "_SMALL_FOLDERS", 3)
     store = Store(spark, path)
