@@ -19,7 +19,7 @@ from rowtide.operators.latest import (
     newest,
     of_topic,
 )
-from rowtide.operators.skew import Spread
+from rowtide.operators.skew import Spread, scatter
 from rowtide.schemas import POSITION, RECORD_ORDER, RECORD_SCHEMA, ROW_KEY
 from rowtide.sources.files import materialize
 from rowtide.sources.replica import (
@@ -44,10 +44,11 @@ _DERIVED = ("id", "op", "is_deleted", "source_ts_ms")
 def sort_history(store: Store, history: DataFrame) -> None:
     """Store the history in key order across files, so that a lookup by id opens few of them.
 
-    The ranges are cut on the whole sort key, which spreads a busy row over several files.
+    The ranges may be cut anywhere, so a busy row, or the copies of one record, span several files.
     """
-    ranged = history.repartitionByRange(*ROW_KEY, "_ingestion_time", "msg_offset")
-    store.commit(replace={HISTORY: ranged})
+    scattered = history.withColumn("tie", scatter(*POSITION))
+    ranged = scattered.repartitionByRange(*ROW_KEY, "_ingestion_time", "tie")
+    store.commit(replace={HISTORY: ranged.drop("tie")})
 
 
 def compact(store: Store, history: DataFrame, ingested_before_ms: int | None = None) -> None:

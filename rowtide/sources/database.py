@@ -7,12 +7,14 @@ import re
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.operators.combine import no_rows
 from rowtide.schemas import POSITION, RECORD_SCHEMA
 from rowtide.session import runs_in_one_process, work_folder
 from rowtide.sources.files import Folder
@@ -48,14 +50,14 @@ class Database:
             return cls(spark, url)
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        folder = Folder(spark, work_folder(spark, "database").removeprefix("file:"))
+        folder = Folder(spark, urlparse(work_folder(spark, "database")).path)
         folder.create()
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder.path}/messages.log")
         return cls(spark, f"jdbc:derby:{folder.path}/replica;create=true")
 
     def create_table(self, table: str) -> None:
         """Create a table with the record layout unless it exists."""
-        no_records = self.spark.read.schema(RECORD_SCHEMA).parquet()
+        no_records = no_rows(self.spark, RECORD_SCHEMA)
         self._write(no_records, table, "ignore", createTableColumnTypes=_KEY_COLUMN_TYPES)
 
     def read(self, table: str, offsets: tuple[int, int] | None = None) -> DataFrame:

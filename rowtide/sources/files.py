@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from rowtide.session import work_folder
 
+_BATCH_BYTES_PER_CORE = 512 * 2**20
+
 
 class Folder:
     """A folder reached through Hadoop's file system layer, as Spark's own readers reach it."""
@@ -70,13 +72,21 @@ def stream_files(
     schema: StructType,
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream the files that are in a folder or arrive there later, or a single file."""
+    """Stream the files that are in a folder or arrive there later, or a single file.
+
+    Without `files_per_batch`, a backlog is taken in batches that suit the size of the cluster.
+    """
     if Folder(spark, path).is_single_file():
         # Spark streams only folders and patterns, so name the file by a pattern.
         parent, _, name = path.rpartition("/")
         path = f"{parent or '.'}/{{{name}}}"
-    return spark.readStream.schema(schema).format(file_format).options(**options or {}).load(path)
+    reader = spark.readStream.schema(schema).format(file_format).options(**options or {})
+    if files_per_batch is not None:
+        return reader.option("maxFilesPerTrigger", max(files_per_batch, 1)).load(path)
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", batch_bytes).load(path)
 
 
 def write_parquet(

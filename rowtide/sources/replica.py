@@ -20,6 +20,7 @@ from rowtide.schemas import (
     QUARANTINE_SCHEMA,
     RECORD_SCHEMA,
     ROW_KEY,
+    UNREADABLE_ID,
 )
 from rowtide.settings import Task
 from rowtide.sources.files import folder_name
@@ -104,7 +105,7 @@ def stored_positions(store: Store, batch: DataFrame, tables: Sequence[Table]) ->
     if not store.has_rows(LAST_OFFSETS):
         return nothing
     partition, offset = F.col("msg_partition"), F.col("msg_offset")
-    last = store.read(LAST_OFFSETS).withColumnRenamed("msg_offset", "last_offset")
+    last = store.lookup(LAST_OFFSETS).withColumnRenamed("msg_offset", "last_offset")
     ranges = (
         batch.join(last, list(PARTITION))
         .where(offset <= F.col("last_offset"))
@@ -124,19 +125,23 @@ def new_messages(store: Store, messages: DataFrame) -> DataFrame:
     return distinct_messages(messages).join(stored, list(POSITION), "left_anti")
 
 
-def commit_messages(store: Store, checked: DataFrame) -> tuple[int, int]:
+def commit_messages(store: Store, checked: DataFrame) -> dict[str, int]:
     """Store checked new messages and the offsets they reach in one commit, if there are any.
 
-    Returns how many were accepted and how many rejected.
+    Returns how many were `stored`, how many of those `without_id`, and how many `rejected`.
     """
-    total, rejected = checked.agg(F.count("*"), F.count("reason")).first()
-    additions = {LAST_OFFSETS: checked.select(*POSITION)} if total else {}
-    if rejected:
+    accepted = F.col("reason").isNull()
+    counts = checked.agg(
+        F.count_if(accepted).alias("stored"),
+        F.count_if(accepted & (F.col("id") == UNREADABLE_ID)).alias("without_id"),
+        F.count("reason").alias("rejected"),
+    ).first()
+    additions = _with_copies(store, accepted_records(checked)) if counts.stored else {}
+    if counts.rejected:
         additions[QUARANTINE] = rejected_messages(checked)
-    if total > rejected:
-        additions |= _with_copies(store, accepted_records(checked))
-    store.commit(add=additions)
-    return total - rejected, rejected
+    if additions:
+        store.commit(add=additions | {LAST_OFFSETS: checked.select(*POSITION)})
+    return counts.asDict()
 
 
 def not_yet_quarantined(store: Store, checked: DataFrame) -> DataFrame:

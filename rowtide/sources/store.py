@@ -12,12 +12,13 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.operators.combine import no_rows
 from rowtide.session import side_by_side
 from rowtide.sources.files import Folder, write_parquet
 
@@ -28,8 +29,10 @@ _SMALL_TABLE_ROWS = 10_000
 # Small folders of a plain table are rewritten as one once about this many have piled up.
 _SMALL_FOLDER_ROWS = 1_000_000
 _SMALL_FOLDERS = 32
-# Up to this many recent keys are broadcast, so that reading does not shuffle the rest of a table.
-_BROADCAST_KEYS = 1_000_000
+# The most short rows, such as keys or offsets, that are broadcast instead of shuffled.
+_BROADCAST_ROWS = 1_000_000
+_POINTERS = "_commits"
+_POINTERS_PER_FOLDER = 1000
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,18 @@ class Table:
     key: tuple[str, ...] = ()
 
 
+class _Part(NamedTuple):
+    folder: str
+    rows: int
+
+
+class _Content(NamedTuple):
+    """What a pointer file says of one table; the parts go from oldest to newest."""
+
+    schema: dict[str, Any]
+    parts: list[_Part]
+
+
 class Store:
     """The tables under one path, as of the commit that was newest when it was opened.
 
@@ -62,8 +77,11 @@ class Store:
         self.path = self._folder.path
         self.version = self._newest_version()
         saved = json.loads(self._folder.read_text(_pointer(self.version))) if self.version else {}
-        self._tables: dict[str, dict[str, Any]] = saved.get("tables", {})
         self.marks: dict[str, Any] = saved.get("marks", {})
+        self._tables = {
+            name: _Content(schema, [_Part(*part) for part in parts])
+            for name, (schema, parts) in saved.get("tables", {}).items()
+        }
 
     def holds(self, table: Table) -> bool:
         return table.name in self._tables
@@ -73,13 +91,12 @@ class Store:
 
     def stored_rows(self, table: Table) -> int:
         """The rows in a table's files, which for a merging table may still merge to fewer."""
-        return sum(part["rows"] for part in self._parts(table))
+        return sum(part.rows for part in self._parts(table))
 
     def create(self, schemas: Mapping[Table, StructType]) -> None:
         """Make those of the tables that are missing, without rows."""
-        missing = {t.name: _entry(schema, []) for t, schema in schemas.items() if not self.holds(t)}
-        if missing:
-            self._publish(missing, {})
+        missing = [table for table in schemas if not self.holds(table)]
+        self._publish({table.name: _Content(schemas[table].jsonValue(), []) for table in missing})
 
     def read(self, table: Table, only: Transform | None = None) -> DataFrame:
         """Read a table. `only` narrows it before merging, so it must keep or drop whole keys."""
@@ -88,13 +105,18 @@ class Store:
         parts, narrowed = self._parts(table), only or (lambda rows: rows)
         if not table.merge or len(parts) < 2:
             return narrowed(self._scan(table, parts))
-        if not table.key or sum(part["rows"] for part in parts[1:]) > _BROADCAST_KEYS:
+        if not table.key or sum(part.rows for part in parts[1:]) > _BROADCAST_ROWS:
             return table.merge(narrowed(self._scan(table, parts)))
         bulk, recent = (narrowed(self._scan(table, some)) for some in (parts[:1], parts[1:]))
         key, touched = list(table.key), F.broadcast(recent.select(*table.key))
         merged = table.merge(recent.unionByName(bulk.join(touched, key, "left_semi")))
         return merged.unionByName(bulk.join(touched, key, "left_anti"))
 
+    def lookup(self, table: Table) -> DataFrame:
+        """Read a table of short rows for a join, as a broadcast if it has few enough of them."""
+        rows = self.read(table)
+        return F.broadcast(rows) if self.stored_rows(table) <= _BROADCAST_ROWS else rows
+
     def commit(
         self,
         add: Mapping[Table, DataFrame] | None = None,
@@ -104,30 +126,42 @@ class Store:
         """Add rows to some tables and replace others, all at once."""
         steps = [(table, rows, self._parts(table)) for table, rows in (add or {}).items()]
         steps += [(table, rows, []) for table, rows in (replace or {}).items()]
-        entries = side_by_side(self.spark, lambda step: self._write(*step), steps)
+        contents = side_by_side(self.spark, lambda step: self._write(*step), steps)
         changed = {
-            table.name: entry
-            for (table, *_), entry in zip(steps, entries)
-            if entry["parts"] != self._parts(table) or not self.holds(table)
+            table.name: content
+            for (table, *_), content in zip(steps, contents)
+            if content.parts != self._parts(table) or not self.holds(table)
         }
-        if changed or marks:
-            self._publish(changed, marks or {})
+        self._publish(changed, marks)
 
     def unused_folders(self) -> list[str]:
         """List superseded and abandoned folders, for the operator to remove once readers are done.
 
         Folders of a commit that may still be in progress are left out.
         """
-        used = {part["folder"] for entry in self._tables.values() for part in entry["parts"]}
-        return [
-            f"{self.path}/{table}/{name}"
+        used = {part.folder for content in self._tables.values() for part in content.parts}
+        folders = [
+            f"{table}/{name}"
             for table in self._tables
             for name in self._folder.names(table)
-            if f"{table}/{name}" not in used and name < self._next_prefix()
+            if name < self._next_prefix()
         ]
+        folders += [f"{_POINTERS}/{name}" for name in self._folder.names(_POINTERS)[:-2]]
+        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
+
+    def _parts(self, table: Table) -> list[_Part]:
+        return self._tables[table.name].parts if self.holds(table) else []
 
-    def _write(self, table: Table, rows: DataFrame, parts: list[dict[str, Any]]) -> dict[str, Any]:
-        """Write rows to a new folder that follows `parts`; return the table's entry with it."""
+    def _scan(self, table: Table, parts: list[_Part]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[table.name].schema)
+        if not parts:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table.name}")
+        paths = (f"{self.path}/{part.folder}" for part in parts)
+        return reader.parquet(*paths).select(schema.names)
+
+    def _write(self, table: Table, rows: DataFrame, parts: list[_Part]) -> _Content:
+        """Write rows to a new folder that follows `parts`; return the table's content with it."""
         kept = _parts_to_keep(table, parts)
         if folded := parts[len(kept) :]:
             rows = rows.unionByName(self._scan(table, folded))
@@ -135,49 +169,37 @@ class Store:
         rows = table.merge(rows) if table.merge else rows
         if kept and dict(rows.dtypes) != dict(self._scan(table, []).dtypes):
             raise ValueError(f"the columns {rows.dtypes} are not those of table {table.name}")
-        name = f"{table.name}/{self._next_prefix()}-{uuid.uuid4().hex[:12]}"
-        count = write_parquet(rows, f"{self.path}/{name}", table.partition_by, table.order_by)
-        return _entry(rows.schema, [*kept, {"folder": name, "rows": count}] if count else kept)
+        folder = f"{table.name}/{self._next_prefix()}-{uuid.uuid4().hex[:12]}"
+        count = write_parquet(rows, f"{self.path}/{folder}", table.partition_by, table.order_by)
+        return _Content(rows.schema.jsonValue(), [*kept, _Part(folder, count)] if count else kept)
 
     def _next_prefix(self) -> str:
         return f"written_by={self.version + 1:010d}"
 
-    def _parts(self, table: Table) -> list[dict[str, Any]]:
-        return self._tables[table.name]["parts"] if self.holds(table) else []
-
-    def _scan(self, table: Table, parts: list[dict[str, Any]]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table.name]["schema"])
-        reader = self.spark.read.schema(schema)
-        if not parts:
-            return reader.parquet().limit(0)
-        reader = reader.option("basePath", f"{self.path}/{table.name}")
-        return reader.parquet(*(f"{self.path}/{p['folder']}" for p in parts)).select(schema.names)
-
-    def _publish(self, tables: Mapping[str, Any], marks: Mapping[str, Any]) -> None:
-        state = {"tables": {**self._tables, **tables}, "marks": {**self.marks, **marks}}
+    def _publish(self, tables: dict[str, _Content], marks: Mapping[str, Any] | None = None) -> None:
+        if not tables and not marks:
+            return
+        state = {"tables": self._tables | tables, "marks": {**self.marks, **(marks or {})}}
         self._folder.publish_text(_pointer(self.version + 1), json.dumps(state))
         self._tables, self.marks = state["tables"], state["marks"]
         self.version += 1
 
     def _newest_version(self) -> int:
         """Versions have no gaps, so a search finds the last without listing all of them."""
-        beyond = 1
-        while self._folder.holds(_pointer(beyond)):
-            beyond *= 2
-        return bisect.bisect(
-            range(1, beyond), False, key=lambda version: not self._folder.holds(_pointer(version))
-        )
+        folders = self._folder.names(_POINTERS)
+        if not folders:
+            return 0
+        first = max(int(folders[-1]), 1)
+        versions = range(first, first + _POINTERS_PER_FOLDER)
+        held = bisect.bisect(versions, False, key=lambda one: not self._folder.holds(_pointer(one)))
+        return first + held - 1
 
 
 def _pointer(version: int) -> str:
-    return f"_commits/{version:010d}.json"
-
-
-def _entry(schema: StructType, parts: list[dict[str, Any]]) -> dict[str, Any]:
-    return {"schema": schema.jsonValue(), "parts": parts}
+    return f"{_POINTERS}/{version - version % _POINTERS_PER_FOLDER:010d}/{version:010d}.json"
 
 
-def _parts_to_keep(table: Table, parts: list[dict[str, Any]]) -> list[dict[str, Any]]:
+def _parts_to_keep(table: Table, parts: list[_Part]) -> list[_Part]:
     """The older folders that the next commit leaves alone; it rewrites the rest with its rows.
 
     A folder is rewritten only when the newer ones outweigh it, so each row is rewritten a
@@ -185,7 +207,7 @@ def _parts_to_keep(table: Table, parts: list[dict[str, Any]]) -> list[dict[str,
     """
     keep, newer = len(parts), 0
     for index in reversed(range(len(parts))):
-        rows = parts[index]["rows"]
+        rows = parts[index].rows
         if table.merge:
             due = rows <= newer or rows + newer <= _SMALL_TABLE_ROWS
         elif rows < _SMALL_FOLDER_ROWS:

@@ -72,8 +72,8 @@ class FolderTopics:
     def stream(
         self, names: Sequence[str], limit: int | None = None, starts: DataFrame | None = None
     ) -> DataFrame:
-        options = _FILE_OPTIONS[self.file_format] | _limit_option("maxFilesPerTrigger", limit)
-        messages = stream_files(self.spark, self.path, MESSAGE_SCHEMA, self.file_format, options)
+        layout = MESSAGE_SCHEMA, self.file_format, _FILE_OPTIONS[self.file_format]
+        messages = stream_files(self.spark, self.path, *layout, files_per_batch=limit)
         messages = messages.where(F.col("topic").isin(*names))
         if starts is None:
             return messages
@@ -116,7 +116,7 @@ class KafkaTopics:
             offsets.setdefault(row.topic, {})[row.msg_partition] = row.start_offset
         return {
             **self._options(),
-            **_limit_option("maxOffsetsPerTrigger", limit),
+            **({} if limit is None else {"maxOffsetsPerTrigger": str(max(limit, 1))}),
             "subscribe": ",".join(names),
             "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
             "startingOffsets": json.dumps(offsets) if offsets else "earliest",
@@ -184,7 +184,3 @@ def publish_batch(topics: Topics, messages: DataFrame, label: str) -> None:
     """Publish the messages of one snapshot, comparison or statement, which `label` identifies."""
     timed = messages.withColumn("msg_time", F.timestamp_millis("ts_ms"))
     topics.publish(with_own_positions(timed, label))
-
-
-def _limit_option(name: str, limit: int | None) -> dict[str, str]:
-    return {} if limit is None else {name: str(max(limit, 1))}

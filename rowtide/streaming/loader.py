@@ -62,9 +62,10 @@ class Loader:
 
         `starts`, as from `start_offsets`, matters only to tables that have never been loaded.
         """
-        positions = self.replica.positions()
+        positions, tasks = self.replica.positions(), merge_tasks(self.tasks)
         self._fix_starts(positions, starts)
-        tasks = merge_tasks(self.tasks)
+        for task in tasks:
+            create_tables(self.replica.store(task), self.keep_current)
         return [self._start(task, _saved_starts(positions, task), follow) for task in tasks]
 
     def catch_up(self, starts: DataFrame | None = None) -> None:
@@ -90,13 +91,12 @@ class Loader:
 
     def _start(self, task: Task, starts: DataFrame | None, follow: bool) -> StreamingQuery:
         path = self.replica.store_path(task)
-        create_tables(self.replica.store(task), self.keep_current)
 
         def flush(batch: DataFrame, batch_id: int) -> None:
             store = Store(batch.sparkSession, path)
             with cached(check_messages(new_messages(store, batch), self.version_field)) as checked:
                 counts = commit_messages(store, checked)
-            log.info("%s, batch %d: %d stored, %d rejected", task.table_name, batch_id, *counts)
+            log.info("%s, batch %d: %s", task.table_name, batch_id, counts)
 
         messages = self.topics.stream([task.topic], task.buffer_size, starts)
         return start_batches(messages, path, flush, task.flush_interval if follow else None)
@@ -151,7 +151,7 @@ def _saved_starts(positions: Store, task: Task) -> DataFrame | None:
     if positions.marks[_binding(task)] == _FROM_OLDEST:
         return None
     own = (F.col("table_name") == task.table_name) & (F.col("topic") == task.topic)
-    return positions.read(TABLE_STARTS).where(own)
+    return positions.lookup(TABLE_STARTS).where(own)
 
 
 def _starts_by_table(starts: DataFrame, tasks: Sequence[Task]) -> DataFrame:

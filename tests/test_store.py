@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -87,7 +88,7 @@ def test_recent_keys_are_broadcast_only_up_to_a_limit(
     spark, path, monkeypatch, capsys, limit, broadcasts
 ):
     monkeypatch.setattr(store_module, "_SMALL_TABLE_ROWS", 0)
-    monkeypatch.setattr(store_module, "_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(store_module, "_BROADCAST_ROWS", limit)
     store, keyed = Store(spark, path), replace(TOTALS, key=("id",))
     for ids in (spark.range(3), spark.range(2, 4)):
         store.commit(add={keyed: ids.select(F.lit(1).alias("n"), "id")})
@@ -116,6 +117,20 @@ def test_small_folders_of_a_plain_table_are_gathered(spark, path, monkeypatch):
     )
 
 
+def test_a_store_still_opens_after_its_unused_folders_are_removed(spark, path, monkeypatch):
+    monkeypatch.setattr(store_module, "_POINTERS_PER_FOLDER", 4)
+    Store(spark, path).commit(add={LEFT: spark.range(1)})
+    for version in range(2, 18):
+        Store(spark, path).commit(marks={"version": version})
+        assert Store(spark, path).version == version
+    unused = Store(spark, path).unused_folders()
+    assert len(unused) == 3
+    for folder in unused:
+        shutil.rmtree(folder)
+    assert Store(spark, path).marks == {"version": 17}
+    assert Store(spark, path).read(LEFT).count() == 1
+
+
 def test_names_from_settings_cannot_leave_their_folder():
     names = ["..", "../x", "a/b", "a+2Fb", "a%2Fb", "*", ""]
     folders = [folder_name("table", name) for name in names]
