@@ -97,7 +97,9 @@ def write_parquet(
     rows = rows.observe(written, F.count("*").alias("rows"))
     if order_by:
         rows = rows.sortWithinPartitions(*partition_by, *order_by)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    # Nobody learns of the folder before it is complete, so it needs no _SUCCESS file.
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.partitionBy(*partition_by).parquet(path)
     return written.get["rows"]
 
 

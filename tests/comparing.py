@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 JSON_COLUMNS = {
     "ingest_topics_to_history": {"data"},
     "ingest_topics_to_current": {"data"},
+    "ingest_topics_by_commit_time": {"data"},
     "publish_binlog_changes": {"msg_value"},
     "publish_initial_snapshot": {"msg_value"},
     "capture_changes_by_diff": {"msg_value"},
@@ -27,7 +28,7 @@ JSON_COLUMNS = {
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a statement with every table of the folder as a view."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 2}) as database:
         database.execute("SET TimeZone = 'UTC'")
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
