@@ -148,7 +148,7 @@ def _contract_within_tasks(edges: DataFrame) -> DataFrame:
             a, b = centre[a[apart]], centre[b[apart]]
         return pa.record_batch({"node": nodes, "centre": nodes[centre]})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portion, size = [], 0
         for batch in batches:
             portion.append(batch)
@@ -160,4 +160,4 @@ def _contract_within_tasks(edges: DataFrame) -> DataFrame:
             yield stars_of(portion)
 
     ends = edges.select(F.col("a").cast("bigint"), F.col("b").cast("bigint"))
-    return ends.mapInArrow(contract, "node bigint, centre bigint")
+    return ends.mapInArrow(in_portions, "node bigint, centre bigint")

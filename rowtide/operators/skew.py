@@ -12,7 +12,7 @@ from rowtide.schemas import POSITION
 
 # The session setting for the fewest rows that are worth a piece of their own.
 PIECE_ROWS_SETTING = "spark.rowtide.minPieceRows"
-_DEFAULT_PIECE_ROWS = 50_000
+_DEFAULT_PIECE_ROWS = 25_000
 
 _PIECES_PER_PARTITION = 4
 _MAX_PIECES = 8192

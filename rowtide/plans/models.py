@@ -74,7 +74,7 @@ def deletion_risk(history: DataFrame, cutoff_ms: int, horizon_ms: int) -> DataFr
     """For each row that is live at the cutoff, the `probability` of a delete within the horizon.
 
     A logistic regression learns from the rows that were live one horizon earlier and what became
-    of them by the cutoff. Later records only fill `was_deleted`, for judging the forecast.
+    of them by the cutoff. Later records only fill `was_deleted`, to check the prediction against.
     """
     cases = materialize(_deletion_cases(history, cutoff_ms, horizon_ms), "deletion-cases")
     label = F.col("was_deleted").cast("double").alias("label")

@@ -81,7 +81,7 @@ class EditableTable:
         """
         if statement in self.store.marks:
             return self.store.marks[statement]
-        outcome = self._judge_requests(requests.dropDuplicates([request_key]), request_key, time)
+        outcome = self._insert_outcome(requests.dropDuplicates([request_key]), request_key, time)
         outcome = materialize(outcome, "insert")
         inserted = F.col("status") == "inserted"
         stamps = {field.name: F.col(time) for field in self.table.fields if field.is_time}
@@ -100,13 +100,13 @@ class EditableTable:
         """Assign new values to the rows that meet `where`, and set their `updated_at`.
 
         A row is refused, and stays as it is, if a value would be missing or too long, or if a new
-        unique value is one that some row had before the statement.
+        unique value is one that some row had before the statement or that another row gets too.
         """
-        if self.table.key in assignments:
-            raise ValueError("to change a primary key, delete the row and insert it again")
+        if others := assignments.keys() - (set(self.table.columns) - {self.table.key}):
+            raise ValueError(f"cannot assign to a key or to unknown columns: {sorted(others)}")
         if statement in self.store.marks:
             return self.store.marks[statement]
-        outcome = materialize(self._judge_update(where, assignments, at_ms), "update")
+        outcome = materialize(self._update_outcome(where, assignments, at_ms), "update")
         updated = F.col("status") == "updated"
         row = F.when(updated, F.col("after")).otherwise(F.col("before")).alias("row")
         rows = _without(self.rows(), where).unionByName(outcome.select(row).select("row.*"))
@@ -132,7 +132,7 @@ class EditableTable:
         if statement in self.store.marks:
             return self.store.marks[statement]
         with cached(without_accepted_text(check_messages(messages))) as checked:
-            outcome = materialize(self._judge_changes(accepted_records(checked), since_ms), "merge")
+            outcome = materialize(self._merge_outcome(accepted_records(checked), since_ms), "merge")
             written = outcome.where(F.col("status").isin("inserted", "updated"))
             untouched = self.rows().join(outcome, self.table.key, "left_anti")
             merged = written.select(self.table.columns).unionByName(untouched)
@@ -159,7 +159,7 @@ class EditableTable:
             raise ValueError(f"statements enforce one unique column, not {names}")
         return names[0] if names else None
 
-    def _judge_changes(self, records: DataFrame, since_ms: int) -> DataFrame:
+    def _merge_outcome(self, records: DataFrame, since_ms: int) -> DataFrame:
         """Each changed row as its newest record has it, with the `status` of applying that."""
         usable = (F.col("id") != UNREADABLE_ID) & (F.col("source_ts_ms") >= since_ms)
         deciding = greatest_per_key(records.where(usable), ["id"], CHANGE_ORDER)
@@ -175,7 +175,7 @@ class EditableTable:
             .select(*self.table.columns, status.alias("status"))
         )
 
-    def _judge_update(
+    def _update_outcome(
         self, where: Column, assignments: Mapping[str, Column], at_ms: int
     ) -> DataFrame:
         """Each target row's key and `status`, with the row `before` and as it would be `after`."""
@@ -190,17 +190,23 @@ class EditableTable:
         return targets.select(key, status.alias("status"), "before", after)
 
     def _with_taken(self, targets: DataFrame, assignments: Mapping[str, Column]) -> DataFrame:
-        """Add `taken`, which is true if the row's new unique value is another row's old one."""
+        """Add `taken`: the row's new unique value is or becomes that of a row it differed from."""
         name = self._unique_column()
         if name not in assignments:
             return targets.withColumn("taken", F.lit(False))
-        held = self.rows().select(fold_case(name).alias("claim"), F.lit(True).alias("held"))
-        claims = targets.withColumn("claim", fold_case(F.col("after")[name]))
-        is_change = F.col("claim") != fold_case(F.col("before")[name])
-        joined = spread_join(claims, held.distinct(), ["claim"], [self.table.key], "left")
-        return joined.withColumn("taken", F.col("held") & is_change)
+        old, new = (fold_case(F.col(image)[name]) for image in ("before", "after"))
+        held = self.rows().select(fold_case(name).alias("claim"), fold_case(name).alias("origin"))
+        claims = targets.withColumns({"claim": new, "origin": old})
+        contested = (
+            held.unionByName(claims.select(held.columns))
+            .groupBy("claim")
+            .agg((F.min("origin") != F.max("origin")).alias("contested"))
+            .where("contested")
+        )
+        joined = spread_join(claims, contested, ["claim"], [self.table.key], "left")
+        return joined.withColumn("taken", F.col("contested") & (new != old))
 
-    def _judge_requests(self, requests: DataFrame, request_key: str, time: str) -> DataFrame:
+    def _insert_outcome(self, requests: DataFrame, request_key: str, time: str) -> DataFrame:
         """Add each request's `status` and, if it is inserted, its new key."""
         key, unique, request = self.table.key, self._unique_column(), F.struct("*")
         fault = F.when(lacks_value(request, self.table.content), "missing_value")
@@ -223,8 +229,8 @@ class EditableTable:
             request_key, (F.col("ahead") + last_id + 1).alias(key)
         )
         status = F.when(F.col(key).isNotNull(), "inserted").otherwise(f"duplicate_{unique}")
-        judged = checked.join(new_ids, request_key, "left")
-        return judged.withColumn("status", F.coalesce("status", status))
+        numbered = checked.join(new_ids, request_key, "left")
+        return numbered.withColumn("status", F.coalesce("status", status))
 
 
 def _without(rows: DataFrame, where: Column) -> DataFrame:

@@ -57,7 +57,7 @@ INSERT_CUSTOMER_SIGNUPS_SQL = f"""
                 WHEN greatest(length(first_name), length(last_name)) > 50 OR length(email) > 100
                 THEN 'too_long' END AS fault
         FROM customer_signups),
-    judged AS (
+    decided AS (
         SELECT *, CASE WHEN fault IS NOT NULL THEN fault
             WHEN email IN (SELECT {sql.fold_case("email")} FROM customers_new)
                 OR row_number() OVER claims > 1
@@ -67,7 +67,7 @@ INSERT_CUSTOMER_SIGNUPS_SQL = f"""
         CASE status WHEN 'inserted' THEN (SELECT coalesce(max(id), 0) FROM customers_new)
             + row_number() OVER (PARTITION BY status ORDER BY submitted_at, signup_id) END AS id,
         email
-    FROM judged"""
+    FROM decided"""
 
 
 def bulk_update_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def bulk_update_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 BULK_UPDATE_CUSTOMERS_SQL = f"""
-    WITH judged AS (
+    WITH decided AS (
         SELECT *, CASE WHEN {sql.epoch_ms("updated_at")} >= {STALE_BEFORE_MS} THEN 'untouched'
             WHEN length(email) + 8 > 100 OR length(first_name) + 4 > 50
                 OR 'updated_' || {sql.fold_case("email")}
@@ -95,7 +95,7 @@ BULK_UPDATE_CUSTOMERS_SQL = f"""
     SELECT id, status, first_name || if(status = 'updated', '-MOD', '') AS first_name, last_name,
         if(status = 'updated', 'updated_', '') || email AS email, created_at,
         if(status = 'updated', make_timestamptz({STATEMENT_MS}000), updated_at) AS updated_at
-    FROM judged"""
+    FROM decided"""
 
 
 def bulk_reweigh_products(spark: SparkSession, sf_dir: str) -> DataFrame:

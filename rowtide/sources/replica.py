@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from rowtide.functions.constraints import any_of
 from rowtide.operators.combine import stack
@@ -48,18 +48,17 @@ QUARANTINE = Table("quarantine")
 # The highest offset stored from each partition.
 LAST_OFFSETS = Table("last_offsets", merge=_last_per_partition)
 
+_WITHOUT_RAW_MESSAGE = [field for field in RECORD_SCHEMA if field.name != "_raw_message"]
 SCHEMAS = {
     HISTORY: RECORD_SCHEMA,
-    CURRENT: StructType([one for one in RECORD_SCHEMA if one.name != "_raw_message"]).add(
-        "_from_topic", BooleanType()
-    ),
+    CURRENT: StructType([*_WITHOUT_RAW_MESSAGE, StructField("_from_topic", BooleanType())]),
     QUARANTINE: QUARANTINE_SCHEMA,
 }
 
 
 @dataclass(frozen=True)
 class Replica:
-    """The replica's root folder. Each topic of each table has a store, and so a writer, alone."""
+    """The replica's root folder, with one store per table and topic, so tasks never share one."""
 
     spark: SparkSession
     path: str

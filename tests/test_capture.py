@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -133,6 +134,19 @@ def test_task_settings_become_options_of_the_kafka_source(spark):
     assert json.loads(offsets) == {"customers": {"2": 40}}
 
 
+def test_extents_are_asked_of_the_kafka_client_which_is_closed_again(spark):
+    session = MagicMock(createDataFrame=spark.createDataFrame)
+    kafka = session._jvm.org.apache.kafka
+    kafka.common.TopicPartition = lambda name, n: MagicMock(topic=lambda: name, partition=lambda: n)
+    client = kafka.clients.consumer.KafkaConsumer.return_value
+    client.partitionsFor.return_value = [MagicMock(partition=lambda: 3)]
+    client.beginningOffsets = lambda partitions: dict.fromkeys(partitions, 10)
+    client.endOffsets = lambda partitions: dict.fromkeys(partitions, 25)
+    extents = KafkaTopics(session, ["a.test:9092"]).extents(["customers"])
+    assert rows_of(extents) == [("customers", 3, 10, 25)]
+    client.close.assert_called_once()
+
+
 def test_messages_go_to_kafka_in_key_order_and_come_back_as_text(spark):
     rows = [message(offset, f"é{offset}", msg_key="k") for offset in (3, 1, 2)]
     sent = to_kafka_rows(frame(spark, rows, MESSAGE_SCHEMA))

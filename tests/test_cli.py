@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import signal
 import threading
 import time
@@ -14,11 +15,13 @@ import pytest
 from rowtide.cli import main
 from rowtide.deployment import Deployment
 from rowtide.inventory import CAPTURED
+from rowtide.queries import all_queries
 from rowtide.queries.capture import REPLICATE_SOURCE_END_TO_END_SQL
 from rowtide.sources.topics import KafkaTopics
 from tests.comparing import assert_same_table, run_sql
 
-SETTINGS = str(Path(__file__).parents[1] / "examples" / "settings.json")
+ROOT = Path(__file__).parents[1]
+SETTINGS = str(ROOT / "examples" / "settings.json")
 
 
 @pytest.fixture(autouse=True)
@@ -73,6 +76,11 @@ def test_a_query_prints_its_result(folder, capsys):
     assert "deleted_keys" in capsys.readouterr().out
 
 
+def test_every_query_is_documented():
+    documented = re.findall(r"^\| `(\w+)` \|", (ROOT / "docs" / "queries.md").read_text(), re.M)
+    assert set(all_queries()) <= set(documented)
+
+
 def test_settings_declare_tables_topics_and_default_tasks(spark, monkeypatch):
     example = Deployment.from_file(spark, SETTINGS)
     assert tuple(example.tables()) == CAPTURED

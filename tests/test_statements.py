@@ -76,6 +76,15 @@ def test_update_keeps_addresses_unique_and_runs_once_despite_a_crash(customers,
     assert (sent["before"]["email"], sent["after"]["email"]) == ("a@x.test", "Xa@x.test")
 
 
+def test_update_gives_no_two_rows_the_same_unique_value(customers):
+    same = {"email": F.lit("same@x.test")}
+    assert customers.update("both", F.col("id") < 5, same, 1) == {"refused": 2}
+    assert customers.update("one", F.col("id") == 1, same, 2) == {"updated": 1}
+    assert customers.update("again", F.col("id") < 5, same, 3) == {"updated": 1, "refused": 1}
+    with pytest.raises(ValueError, match="cannot assign"):
+        customers.update("typo", F.lit(True), {"mail": F.lit("")}, 4)
+
+
 def test_delete_spares_rows_for_which_the_condition_is_null(customers):
     condition = F.when(F.col("id") != 5, F.col("id") == 1)
     assert customers.delete("first", condition, 9000) == {"deleted": 1}
