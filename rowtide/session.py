@@ -28,8 +28,6 @@ _DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keeps oversized shuffle blocks visible to adaptive execution beyond 2000 partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Lets a small cached micro-batch shrink to a few partitions, and so to a few files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Micro-batches repeat the same plans, and their streams can share the code generated for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

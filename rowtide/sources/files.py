@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.session import work_folder
+from rowtide.session import unless_set, work_folder
 
 _BATCH_BYTES_PER_CORE = 512 * 2**20
+# Lets a small cached batch shrink to a few partitions, and so to a few files.
+_SHRINKING_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 class Folder:
@@ -125,7 +127,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     They are computed at once, so that Spark knows their size when it chooses a join strategy.
     """
-    rows.persist()
+    with unless_set(rows.sparkSession, _SHRINKING_CACHE):
+        rows.persist()
     try:
         discard(rows.select())
         yield rows
