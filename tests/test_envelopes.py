@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from decimal import Decimal
 
 import pytest
@@ -112,6 +113,27 @@ def test_every_message_is_either_a_record_or_rejected(checked):
     assert {time.microsecond for time in values_of(records, "_ingestion_time")} == {0}
 
 
+def test_damaged_text_is_json_exactly_if_a_strict_parser_takes_it(spark):
+    def strictly(text: str) -> list:
+        try:
+            return [json.loads(text, parse_constant=int)]
+        except ValueError:
+            return []
+
+    chance, texts = random.Random(1), set()
+    for _ in range(20_000):
+        signs = list('{"a":{"id":-10.5e1,"b":["\\u00e9\\n",true,null]},"op":"c","n":0}')
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randrange(len(signs) + 1)
+            other = chance.choice(["", "NaN", *"{}[],:\"'\\/ \t\n\0\x7f\xa0019.-+eEx"])
+            signs[place : place + chance.randrange(2)] = other
+        texts.add("".join(signs))
+    parsed, document = parse_json(frame(spark, [{"text": t} for t in texts], "text string"), "text")
+    read = rows_of(parsed.select("text", document.exists()))
+    assert [text for text, exists in read if exists != bool(strictly(text))] == []
+    assert 1000 < sum(exists for _, exists in read) < len(read) - 1000
+
+
 def test_commit_time_can_be_the_version(spark):
     value = '{"after":{"id":1},"source":{"ts_ms":7},"ts_ms":9}'
     messages = frame(spark, [message(0, value)], MESSAGE_SCHEMA)
