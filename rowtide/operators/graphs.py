@@ -56,11 +56,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the edges (`a`, `b`) with one node of its component.
 
     In a pass, every task contracts the edges it holds to stars, every node joins one of its stars
-    by a fresh hash, and the edges that still connect different stars go on to the next pass.
+    by a fresh hash, and the edges that still connect different stars go on to the next pass. Tasks
+    hold ranges of edges, which keeps neighbouring nodes together and still cuts a hub apart.
     """
     passes, remaining = [], True
     while remaining:
-        stars = materialize(_contract_within_tasks(edges.hint("rebalance", "a")), "stars")
+        stars = materialize(_contract_within_tasks(edges.repartitionByRange("b", "a")), "stars")
         choice = F.min_by("centre", F.struct(F.xxhash64("centre", F.lit(len(passes))), "centre"))
         labels = stars.groupBy("node").agg(choice.alias("label"))
         passes.append(labels)
