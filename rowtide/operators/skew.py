@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.schemas import POSITION
-
 # The session setting for the fewest rows that are worth a piece of their own.
 PIECE_ROWS_SETTING = "spark.rowtide.minPieceRows"
 _DEFAULT_PIECE_ROWS = 25_000
@@ -46,13 +44,12 @@ def cut_hot_keys(
 
 
 def across_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan of messages or records that has fewer splits than there are cores.
+    """Deal out the rows of a scan that has too few splits to keep the cores busy.
 
     For jobs that parse every row of a single file or partition; a large input is left as it is.
-    Rows are spread by position, so dropping redeliveries afterwards needs no further shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *POSITION) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def scatter(*columns: str) -> Column:

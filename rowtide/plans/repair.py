@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.images import envelope_text, image_text
@@ -39,7 +39,7 @@ def repair_from_snapshot(
         history = store.read(HISTORY)
         repaired = stack(_repair(history, table, rows, taken_ms) for table, rows in exports.items())
         repaired = materialize(repaired, "repaired")
-        new = repaired.where(~F.col("action").startswith("kept")).select(RECORD_SCHEMA.names)
+        new = repaired.where(~_is_kept()).select(RECORD_SCHEMA.names)
         current = stack([repaired, history.where(~F.col("topic").isin(*topics))])
         actions = repaired.select(*ROW_KEY, "action", "op", "is_deleted", "source_ts_ms")
         store.commit(
@@ -64,6 +64,7 @@ def _repair(history: DataFrame, table: SourceTable, export: DataFrame, taken_ms:
     )
     paired = latest_of_topic(history, table.topic).join(exported, "id", "full")
     paired = paired.select("id", "image", action.alias("action"), F.struct("*").alias("was"))
+    paired = with_own_positions(paired, f"repair at {taken_ms}")
     op = F.when(in_export, SNAPSHOT).otherwise(DELETE)
     data = F.coalesce("image", "was.data")
     parsed = F.try_parse_json(data)
@@ -80,6 +81,12 @@ def _repair(history: DataFrame, table: SourceTable, export: DataFrame, taken_ms:
         "msg_partition": F.lit(_REPAIR_PARTITION),
         "msg_offset": F.col("msg_offset"),
     }
-    kept = F.col("action").startswith("kept")
-    record = (F.when(kept, F.col("was")[n]).otherwise(v).alias(n) for n, v in written.items())
-    return with_own_positions(paired, f"repair at {taken_ms}").select("id", "action", *record)
+    record = (
+        F.when(_is_kept(), F.col("was")[name]).otherwise(value).alias(name)
+        for name, value in written.items()
+    )
+    return paired.select("id", "action", *record)
+
+
+def _is_kept() -> Column:
+    return F.col("action").isin("kept_newer", "kept_deleted")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators import graphs, intervals
 from rowtide.operators.combine import summing
-from rowtide.operators.skew import cut_hot_keys, spread_join
+from rowtide.operators.skew import across_cores, cut_hot_keys, spread_join
 from rowtide.operators.timeline import (
     Timeline,
     count_before,
@@ -105,6 +105,14 @@ def test_identical_copies_are_spread_as_well(spark, tiny_pieces, fixed_partition
     assert largest_task_share(joined) < 0.4
 
 
+def test_a_single_split_is_dealt_out_even_if_all_its_rows_are_alike(spark):
+    cores = spark.sparkContext.defaultParallelism
+    copies = spark.range(0, 100 * cores, 1, 1).select(F.lit(0).alias("msg_offset"))
+    assert largest_task_share(across_cores(copies)) == 1 / cores
+    wide = spark.range(0, 100, 1, cores)
+    assert across_cores(wide) is wide
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, tiny_pieces, how):
     chance = random.Random(2)
