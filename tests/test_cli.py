@@ -17,6 +17,7 @@ from rowtide.deployment import Deployment
 from rowtide.inventory import CAPTURED
 from rowtide.queries import all_queries
 from rowtide.queries.capture import REPLICATE_SOURCE_END_TO_END_SQL
+from rowtide.sources.database import Database
 from rowtide.sources.topics import KafkaTopics
 from tests.comparing import assert_same_table, run_sql
 
@@ -57,6 +58,29 @@ def test_live_tables_agree_with_the_replica(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).collect() == [(0, 0)]
 
 
+def test_repair_resets_a_table_to_a_newer_export(spark, folder, tmp_path):
+    main(["replicate", SETTINGS, "--once"])
+    settings = json.loads(Path(SETTINGS).read_text())
+    settings["capture"]["exported_at"] = "2024-03-01"
+    (tmp_path / "later.json").write_text(json.dumps(settings))
+    main(["maintain", str(tmp_path / "later.json"), "repair", "products"])
+    Deployment.from_file(spark, SETTINGS).register_views()
+    expected = run_sql("SELECT id, name, weight FROM products_new", folder)
+    assert_same_table(spark.sql("SELECT id, name, weight FROM products"), expected)
+
+
+def test_everything_captured_reaches_the_database(spark, tmp_path):
+    settings = json.loads(Path(SETTINGS).read_text())
+    settings["database"] = {"url": Database.of_session(spark).url, "max_connections": 2}
+    path = tmp_path / "with_database.json"
+    path.write_text(json.dumps(settings))
+    for command in ("capture", "load-database"):
+        main([command, str(path), "--once"])
+    deployment = Deployment.from_file(spark, str(path))
+    loaded = sum(deployment.database().read(table.name).count() for table in CAPTURED)
+    assert loaded == deployment.topics().read().count() > 0
+
+
 def test_a_signal_stops_a_running_loader(spark):
     before = signal.getsignal(signal.SIGTERM)
 
