@@ -5,7 +5,7 @@ Every pass is written to shared storage, so plans stay short and a lost executor
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from rowtide.sources.files import materialize, materialize_counted
 # The most edges that a task contracts at once, which bounds its memory.
 _EDGES_PER_PORTION = 2_000_000
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def group_by_shared_items(members: DataFrame, node: str, item: Sequence[str]) -> DataFrame:
     """Group the integer nodes that hold a common item, directly or through other nodes.
@@ -132,7 +134,12 @@ def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _contract_within_tasks(edges: DataFrame) -> DataFrame:
-    """Replace each task's edges by (`node`, `centre`) stars that connect the same nodes."""
+    ends = edges.select(F.col("a").cast("bigint"), F.col("b").cast("bigint"))
+    return ends.mapInArrow(edge_contractor(), "node bigint, centre bigint")
+
+
+def edge_contractor() -> Callable[[Batches], Batches]:
+    """A task's step that turns edges (`a`, `b`) into (`node`, `centre`) stars of the same reach."""
     limit = _EDGES_PER_PORTION
 
     # Nested, so that they travel with the job and executors need not have this package.
@@ -149,7 +156,7 @@ def _contract_within_tasks(edges: DataFrame) -> DataFrame:
             a, b = centre[a[apart]], centre[b[apart]]
         return pa.record_batch({"node": nodes, "centre": nodes[centre]})
 
-    def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_portions(batches: Batches) -> Batches:
         portion, size = [], 0
         for batch in batches:
             portion.append(batch)
@@ -160,5 +167,4 @@ def _contract_within_tasks(edges: DataFrame) -> DataFrame:
         if size:
             yield stars_of(portion)
 
-    ends = edges.select(F.col("a").cast("bigint"), F.col("b").cast("bigint"))
-    return ends.mapInArrow(in_portions, "node bigint, centre bigint")
+    return in_portions

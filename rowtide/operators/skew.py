@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -43,6 +44,17 @@ def cut_hot_keys(
     return {key: sorted(seen)[step::step] for key, seen in places.items() if len(seen) > 2 * step}
 
 
+def cuts_passed(cuts: Sequence[Sequence[int]], place: Column) -> Column:
+    """How many of the sorted `cuts` lie at or before `place`, an array of integers."""
+    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    steps = F.array(*(F.lit(2**bit) for bit in reversed(range(len(cuts).bit_length() or 1))))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(table, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def across_cores(rows: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that has too few splits to keep the cores busy.
 

@@ -10,7 +10,6 @@ from a one-row summary of each segment. Without hot keys it is exactly a plain w
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -137,15 +136,8 @@ class Timeline:
     def _segment(self) -> Column:
         """0 for ordinary keys; for hot ones, a binary search for the row's place among the cuts."""
         cuts = sorted([key, *place] for key, places in self._cuts.items() for place in places)
-        table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-        steps = F.array(*(F.lit(2**bit) for bit in reversed(range(len(cuts).bit_length()))))
         key_hash = F.xxhash64(*self.keys)
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(table, passed + step - 1) <= self._place(key_hash)
-            return F.when(reached, passed + step).otherwise(passed)
-
-        found = F.aggregate(steps, F.lit(0), advance) + 1
+        found = cuts_passed(cuts, self._place(key_hash)) + 1
         return F.when(key_hash.isin(*self._cuts), found).otherwise(0)
 
     def _place(self, *prefix: Column) -> Column:
