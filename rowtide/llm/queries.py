@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import decontamination, language, mixing, sharding, simhash
+from rowtide.llm import decontamination, language, mixing, sharding, simhash, toxicity
 from rowtide.llm.encoding import Encoder, tokenizer_file
 from rowtide.llm.frames import is_held_out, read_table
 from rowtide.llm.secret_scan import BASE_RULES, BlobLedger
@@ -71,6 +71,14 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decontamination.find_contamination(docs, items)
 
 
+def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by models learned from the labels that are not `held_out`."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_model(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by filters learned from the documents that are not `held_out`."""
     docs = read_table(spark, sf_dir, "documents")
