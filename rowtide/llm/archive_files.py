@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import islice
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -51,7 +52,7 @@ def stream_rows(
 @contextmanager
 def reading(uri: str) -> Iterator[BinaryIO]:
     """A file's content, decompressed if it is made of gzip members."""
-    files, path = fs.FileSystem.from_uri(uri)
+    files, path = _locate(uri)
     with io.BufferedReader(files.open_input_stream(path, compression=None), _BUFFER_BYTES) as raw:
         yield gzip.GzipFile(fileobj=raw, mode="rb") if raw.peek(2)[:2] == _GZIP_MAGIC else raw
 
@@ -63,7 +64,7 @@ def writing(uri: str, gzip_level: int) -> Iterator[Callable[[bytes], int]]:
     The file is hidden under a name of its own until it is complete, so an attempt that is lost or
     runs twice leaves no partial archive.
     """
-    files, path = fs.FileSystem.from_uri(uri)
+    files, path = _locate(uri)
     draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
     with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         yield lambda record: stream.write(gzip.compress(record, gzip_level, mtime=0))
@@ -80,3 +81,8 @@ def read_up_to(stream: BinaryIO, length: int) -> bytes:
     except EOFError:
         pass
     return b"".join(pieces)
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Resolve a path as Spark writes it: with or without a scheme, and never escaped."""
+    return fs.FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe="/:@"))

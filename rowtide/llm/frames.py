@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 Value = TypeVar("Value")
 
+_CARRIED = "carried_"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -27,16 +29,21 @@ def is_held_out(id_column: str = "doc_id", folds: int = 5) -> Column:
 
 
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
-    """Move all columns into the struct `row`, where they cannot clash with the `working` ones."""
-    named = (column.alias(name) for name, column in working.items())
-    return rows.select(F.struct("*").alias("row"), *named)
+    """Rename all columns out of the way, so that none can clash with the added `working` ones."""
+    carried = (_CARRIED + name for name in rows.columns)
+    return rows.select("*", *working.values()).toDF(*carried, *working)
 
 
 def unpack(packed: DataFrame, *results: str) -> DataFrame:
     """Undo `pack`, keeping the working columns `results` in place of columns of those names."""
-    taken = {name.lower() for name in results}
-    names = [name for name in packed.schema["row"].dataType.names if name.lower() not in taken]
-    return packed.select(*(F.col("row")[name].alias(name) for name in names), *results)
+    carried = (name.removeprefix(_CARRIED) for name in packed.columns if name.startswith(_CARRIED))
+    names = [name for name in carried if name.lower() not in map(str.lower, results)]
+    return packed.select(*(carried_column(name).alias(name) for name in names), *results)
+
+
+def carried_column(name: str) -> Column:
+    """An original column of packed rows."""
+    return F.col("`{}`".format((_CARRIED + name).replace("`", "``")))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -115,7 +115,7 @@ def identify(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> D
     contains; of tied languages the first by name wins. A null text, one without a letter, and any
     text if no language was learned, is `und` with score 0. Nothing is shuffled.
     """
-    predicted = pack(docs, found=_prediction(docs, filters, text)).select("row", "found.*")
+    predicted = pack(docs, found=_prediction(docs, filters, text)).select("*", "found.*")
     return unpack(predicted, "lang_pred", "score")
 
 

@@ -84,7 +84,7 @@ def replicate(
         joined = spread_join(packed, laws, ["source_key"], spread_by=["identity"])
     draw = _fraction(F.col("identity"))
     copies = F.col("least") + F.size(F.filter("cumulative", lambda reached: reached <= draw))
-    counted = joined.select("row", "identity", copies.alias("copies"))
+    counted = joined.withColumn("copies", copies)
     copied = _one_row_per_copy(counted, in_portions=(most_copies or 0) > _COPIES_PER_PORTION)
     keyed = copied.withColumn("shuffle_key", _fraction(F.xxhash64("identity", "copy")))
     # The keys are uniform, so equal ranges balance the partitions without a sampling pass.

@@ -14,7 +14,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.frames import text_or_empty, unpack
+from rowtide.llm.frames import carried_column, pack, text_or_empty, unpack
 from rowtide.operators.skew import spread_join
 from rowtide.sources.files import Folder, materialize
 
@@ -92,9 +92,7 @@ class BlobLedger:
         content = text_or_empty(text)
         blob = F.unhex(F.sha2(content, 256)).alias("blob")
         self._record_unseen(versions.select(blob, content.alias("text")), rules)
-        others = [F.col(f"`{name}`") for name in versions.drop(text).columns]
-        row = F.struct(*others, *([] if others else [blob])).alias("row")
-        paths = materialize(versions.select(row, blob), "blob-paths")
+        paths = materialize(pack(versions, blob=blob).drop(carried_column(text)), "blob-paths")
         found = materialize(self._findings(rules), "blob-findings")
         joined = spread_join(paths, found, ["blob"], spread_by=[], how="left")
         results = {
