@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 Row = dict[str, Any]
 
+COMMITS = """consumer_group string, topic string, msg_partition int, next_offset bigint,
+    commit_time timestamp"""
+
 
 def at(milliseconds: float) -> datetime:
     return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(milliseconds=milliseconds)
@@ -60,6 +63,26 @@ def record(
     }
 
 
+def copy_of(stored: Row, **changed: Any) -> Row:
+    """The same message, stored again a year later."""
+    return stored | {"_ingestion_time": stored["_ingestion_time"] + timedelta(days=365)} | changed
+
+
+def commit(next_offset: int, at_ms: int = 0, **columns: Any) -> Row:
+    place = {"consumer_group": "group", "topic": "customers", "msg_partition": 0}
+    return place | {"next_offset": next_offset, "commit_time": at(at_ms)} | columns
+
+
+def notice(offset: int, ts_ms: Any, table: str = "customers", **columns: str | Row) -> Row:
+    """A schema notice that gives a table these columns, each as a type's name or in full."""
+    listed = [
+        {"name": name, **({"typeName": column} if isinstance(column, str) else column)}
+        for name, column in columns.items()
+    ]
+    entry = {"type": "ALTER", "id": f'"inventory"."{table}"', "table": {"columns": listed}}
+    return message(offset, json.dumps({"ts_ms": ts_ms, "tableChanges": [entry]}), "mysql")
+
+
 def log_row(pos: int, old: int | None, new: int | None, **columns: Any) -> Row:
     return {
         "log_pos": pos,

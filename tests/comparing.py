@@ -20,6 +20,7 @@ JSON_COLUMNS = {
     "ingest_topics_by_commit_time": {"data"},
     "publish_binlog_changes": {"msg_value"},
     "publish_initial_snapshot": {"msg_value"},
+    "resnapshot_on_lost_position": {"data"},
     "capture_changes_by_diff": {"msg_value"},
     "bulk_delete_products": {"msg_value"},
     "field_level_diff": {"old_value", "new_value"},

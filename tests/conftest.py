@@ -1,15 +1,23 @@
 from __future__ import annotations
 
 import os
+import tempfile
 from collections.abc import Callable, Iterator
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from rowtide.inventory import CAPTURED
 from rowtide.operators.skew import PIECE_ROWS_SETTING
+from rowtide.queries import Query
+from rowtide.schemas import MESSAGE_SCHEMA, RECORD_SCHEMA, log_schema
 from rowtide.session import build_session
 from rowtide.sources.store import Store
+from tests.building import COMMITS, rows_of, write_file
+from tests.measuring import measured
 from tests.odd_data import write_odd_dataset
 
 # The tests run thousands of tiny jobs, which gain from quick compilation and a small heap.
@@ -60,18 +68,46 @@ def tiny_pieces(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(PIECE_ROWS_SETTING)
 
 
+@pytest.fixture
+def work(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Iterator[Callable]:
+    """Tells how many rows Spark has read, shuffled and written since it was last asked."""
+    with measured(spark, tmp_path_factory.mktemp("events")) as since_last_time:
+        yield since_last_time
+
+
+@pytest.fixture
+def run(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Run a ready-made query on tables of hand-written rows; return all or some of its columns."""
+    schemas = {
+        "sink_history": RECORD_SCHEMA,
+        "topic_messages": MESSAGE_SCHEMA,
+        "binlog_rows": log_schema(CAPTURED),
+        "consumer_commits": StructType.fromDDL(COMMITS),
+        "events": StructType.fromDDL("event_id bigint, ts timestamp_ntz, user_id bigint"),
+    }
+
+    def on_tables(query: Query, columns: str = "", **tables: list) -> list[tuple]:
+        folder = Path(tempfile.mkdtemp(dir=tmp_path))
+        for name, schema in schemas.items():
+            write_file(folder / f"{name}.parquet", tables.get(name, [])[::-1], schema)
+        return rows_of(query(spark, str(folder)), *columns.split())
+
+    return on_tables
+
+
 @pytest.fixture
 def crash(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
-    """Arrange for the next commit of rows to a store to fail just `before` or `after` it counts."""
+    """Make the next commit of rows, or of a `mark`, fail just `before` or `after` it counts."""
     commit, publish = Store.commit, Store._publish
 
-    def arrange(moment: str, path_part: str = "") -> None:
-        def failing_commit(store: Store, add=None, replace=None, marks=None):
-            if path_part not in store.path or not (add or replace or path_part):
-                return commit(store, add, replace, marks)
+    def arrange(moment: str, path_part: str = "", mark: str | None = None) -> None:
+        def failing_commit(store: Store, *tables, marks=None, **more):
+            is_meant = mark in (marks or {}) if mark else any([*tables, *more.values()])
+            if path_part not in store.path or not is_meant:
+                return commit(store, *tables, marks=marks, **more)
             monkeypatch.setattr(Store, "commit", commit)
             store._publish = partial(publish, store) if moment == "after" else lambda *_: None
-            commit(store, add, replace, marks)
+            commit(store, *tables, marks=marks, **more)
             raise RuntimeError("arranged crash")
 
         monkeypatch.setattr(Store, "commit", failing_commit)

@@ -56,6 +56,8 @@ def write_odd_dataset(folder: Path, seed: int, size: int = 300) -> None:
         ),
         "orders": (make.orders(size // 12), ORDERS.schema),
         "events": (make.events(size), "event_id bigint, ts timestamp_ntz, user_id bigint"),
+        "migration_history": (make.history(size // 10), RECORD_SCHEMA),
+        "schema_notices": (make.notices(size // 8), MESSAGE_SCHEMA),
     }
     for name, (rows, schema) in tables.items():
         make.shuffle(rows)
@@ -102,6 +104,19 @@ class _Maker(random.Random):
             rows += [row, *self._rarely([], [row, row], [resent])]
         return rows
 
+    def notices(self, size: int) -> list[Row]:
+        rows = []
+        for offset, moment in enumerate(sorted(self._moment() for _ in range(size))):
+            entries = [self._table_change() for _ in range(self.randrange(3))]
+            notice = {
+                "ts_ms": self._rarely(moment, self._moment(), str(moment), 1.5),
+                "tableChanges": self._rarely(entries, None, {}, json.dumps(entries)),
+            }
+            text = self._rarely(json.dumps(notice), None, json.dumps(notice) + " x")
+            row = {"topic": "mysql", "msg_partition": 0, "msg_offset": offset, "msg_value": text}
+            rows += [row | {"msg_time": at(moment)}] * self._rarely(1, 2)
+        return rows
+
     def log(self, size: int) -> list[Row]:
         others = [
             ("inventory", "a.b"), ("staging", "customers"), ("", "x"), ("inventory", "Products")
@@ -165,7 +180,7 @@ class _Maker(random.Random):
             ("empty", "first", True, "empty"),
         ]
         names = ("topic", "consumer_group", "earliest", "table_name")
-        limits = {"task_name": "task", "buffer_size": 1000, "flush_interval": 5}
+        limits = {"task_name": "task", "buffer_size": 100, "flush_interval": 5}
         return [dict(zip(names, binding)) | limits for binding in bindings]
 
     def orders(self, size: int) -> list[Row]:
@@ -215,6 +230,21 @@ class _Maker(random.Random):
             for offset in self.sample(range(size + size // 5), size)
         ]
 
+    def _table_change(self) -> Row:
+        names = ["id", "first_name", "email", "Email", "weight", "name", 'a."b"', "", 5, None]
+        types = ["INT", "DECIMAL", "VARCHAR", "BOOLEAN", "JSON", "DATE", "int", None]
+        optional = [True, False, 0]
+        columns = [
+            {"name": name, "typeName": self.choice(types), "optional": self.choice(optional)}
+            for name in self.choices(names, k=8)
+        ]
+        table = self._rarely(self.choice(["customers", "products"]), "Customers", 'a"."products')
+        return {
+            "type": self._rarely("ALTER", "DROP", None),
+            "id": self._rarely(f'"inventory"."{table}"', f'"staging"."{table}"', table, None),
+            "table": self._rarely({"columns": [*columns, None]}, None, {"columns": "none"}),
+        }
+
     def _row(self, row_id: int | None) -> Row:
         weights = [None, Decimal("1.00"), Decimal("0.13"), Decimal("-999999.99"), Decimal("0.00")]
         return {
