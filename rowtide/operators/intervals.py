@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import floor_to
 from rowtide.operators.skew import scatter
-from rowtide.operators.timeline import Timeline, count_before, last_before, next_value
+from rowtide.operators.timeline import Scan, Timeline, count_before, last_before, next_value
 from rowtide.sources.files import materialize
 
 # One interval's partners are listed in portions of this size, which tasks share between them.
@@ -23,9 +23,13 @@ def state_runs(points: DataFrame, timeline: Timeline, time: str, state: Sequence
     `state` columns, in which null equals null.
     """
     current = F.struct(*state)
-    compared = timeline.scan(points.select(*timeline.keys, time, *state), was=last_before(current))
-    starts = compared.where(~current.eqNullSafe(F.col("was"))).drop("was")
-    return timeline.scan(starts, valid_to_ms=next_value(F.col(time))).select(
+
+    def runs(rows: DataFrame, scan: Scan) -> DataFrame:
+        compared = scan(rows, was=last_before(current))
+        starts = compared.where(~current.eqNullSafe(F.col("was"))).drop("was")
+        return scan(starts, valid_to_ms=next_value(F.col(time)))
+
+    return timeline.apply(points.select(*timeline.keys, time, *state), runs).select(
         *timeline.keys, F.col(time).alias("valid_from_ms"), "valid_to_ms", *state
     )
 
@@ -49,23 +53,33 @@ def merge_sessions(spans: DataFrame, keys: Sequence[str], gap_ms: int, weight: s
 
 
 def as_of_join(
-    facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, value: str
+    facts: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    like_versions: DataFrame | None = None,
 ) -> DataFrame:
     """Give each fact the `value` of its key's last version at or before its `time`, else null.
 
     `versions` holds one row per key and time. Facts and versions are sorted into one timeline, so
-    the work is their sum and not, as in a range join, their product per key.
+    the work is their sum and not, as in a range join, their product per key. If versions are
+    costly to derive, hot keys are sought in `like_versions`, a stored table with keys and times.
     """
     matchable = F.lit(True)
     for name in (*keys, time):
         matchable &= F.col(name).isNotNull()
     # Versions come before the facts of their time, and the hash lets those be cut apart.
     turn = F.abs(scatter(*facts.columns).cast("bigint")) + 1
-    merged = facts.where(matchable).withColumn("_turn", turn)
-    merged = merged.unionByName(
-        versions.select(*keys, time, value, F.lit(0).alias("_turn")), allowMissingColumns=True
+    queued = facts.where(matchable).withColumn("_turn", turn)
+
+    def with_facts(rows: DataFrame) -> DataFrame:
+        return queued.unionByName(rows.withColumn("_turn", F.lit(0)), allowMissingColumns=True)
+
+    like = (versions if like_versions is None else like_versions).select(*keys, time)
+    filled = Timeline(with_facts(like), keys, [time, "_turn"]).scan(
+        with_facts(versions.select(*keys, time, value)), _found=last_before(F.col(value))
     )
-    filled = Timeline(merged, keys, [time, "_turn"]).scan(merged, _found=last_before(F.col(value)))
     matched = filled.where(F.col("_turn") > 0).select(*facts.columns, F.col("_found").alias(value))
     return matched.unionByName(facts.where(~matchable), allowMissingColumns=True)
 

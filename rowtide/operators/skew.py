@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +21,20 @@ _SAMPLES_PER_PIECE = 32
 
 
 def cut_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = (), work_per_row: int = 1
 ) -> dict[int, list[list[int]]]:
     """Map the hash of each hot key to `order` values that cut its rows into even pieces.
 
     A piece is a fraction of an average shuffle partition. The answer comes from a sample of about
     a quarter of a million rows at most, whatever the input's size. It only steers where rows go:
-    an unlucky sample costs time and never changes a result.
+    an unlucky sample costs time and never changes a result. The more `work_per_row`, the fewer rows
+    are worth a piece.
     """
     settings = rows.sparkSession.conf
     total = rows.count()
     pieces = int(settings.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
     piece_rows = max(
-        int(settings.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS))),
+        math.ceil(int(settings.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS))) / work_per_row),
         total // min(pieces, _MAX_PIECES),
     )
     if total <= 2 * piece_rows:
@@ -72,27 +75,40 @@ def scatter(*columns: str) -> Column:
     return F.hash(*columns, F.spark_partition_id())
 
 
+@dataclass(frozen=True)
 class Spread:
-    """Salts the `keys` that are hot in `like`, for joins to a lookup with few rows per key.
+    """Salts the `hot` keys of `cut_hot_keys`, for joins to a lookup with few rows per key.
 
     A hot key's rows are spread by a hash of the `spread_by` columns, and its lookup rows are
-    repeated once per piece. Other keys are joined as they are.
+    repeated once per piece. Other keys are joined as they are. Where a row may find many partners,
+    `work_per_row` says so; smaller keys are then split too, and Spark may not merge the pieces.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> None:
-        self._keys, self._spread_by = list(keys), spread_by
-        self._hot = cut_hot_keys(like, keys)
+    keys: Sequence[str]
+    spread_by: Sequence[str]
+    hot: Mapping[int, Sequence]
+    work_per_row: int = 1
+
+    @classmethod
+    def sampled(
+        cls, like: DataFrame, keys: Sequence[str], spread_by: Sequence[str], work_per_row: int = 1
+    ) -> Spread:
+        """Salt the keys that are hot in `like`."""
+        return cls(keys, spread_by, cut_hot_keys(like, keys, (), work_per_row), work_per_row)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """`how` is inner, left, left_semi or left_anti."""
-        if not self._hot:
-            return rows.join(lookup, self._keys, how)
-        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in self._keys))
-        most_pieces = max(map(len, self._hot.values())) + 1
-        pieces = F.when(key_hash.isin(*self._hot), most_pieces).otherwise(1)
-        salted = rows.withColumn("_salt", F.pmod(scatter(*self._spread_by), pieces))
+        if not self.hot:
+            return rows.join(lookup, list(self.keys), how)
+        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in self.keys))
+        most_pieces = max(map(len, self.hot.values())) + 1
+        pieces = F.when(key_hash.isin(*self.hot), most_pieces).otherwise(1)
+        salted = rows.withColumn("_salt", F.pmod(scatter(*self.spread_by), pieces))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
+        if self.work_per_row > 1:
+            partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            salted = salted.repartition(partitions, *self.keys, "_salt").hint("merge")
+        return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def spread_join(
@@ -104,4 +120,4 @@ def spread_join(
     like: DataFrame | None = None,
 ) -> DataFrame:
     """A single `Spread` join; `like` may have the same hot keys and be cheaper to sample."""
-    return Spread(rows if like is None else like, keys, spread_by).join(rows, lookup, how)
+    return Spread.sampled(rows if like is None else like, keys, spread_by).join(rows, lookup, how)

@@ -2,7 +2,7 @@
 
 A plain window sorts all rows of a key in one task. A `Timeline` cuts each hot key into consecutive
 segments, runs the window inside every segment, and completes the values at the segment borders
-from a one-row summary of each segment. Without hot keys it is exactly a plain window.
+from a one-row summary of each segment. All other keys get a plain window and nothing more.
 
     timeline = Timeline(history, keys=("topic", "id"), order=("source_ts_ms", "msg_offset"))
     timeline.scan(changes, earlier=count_before(), previous_op=last_before(F.col("op")))
@@ -16,10 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowtide.operators.skew import cut_hot_keys
+from rowtide.operators.skew import Spread, cut_hot_keys, cuts_passed
 from rowtide.sources.files import materialize
 
 
+Scan = Callable[..., DataFrame]
+
+
 @dataclass(frozen=True, eq=False)
 class Measure:
     """A window computation, together with the way to piece it together from segments.
@@ -102,12 +105,32 @@ class Timeline:
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
+        return self.apply(rows, lambda part, scan: scan(part, **measures))
+
+    def apply(self, rows: DataFrame, job: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+        """Run a job that treats keys apart, and is handed a function like `scan` to call at will.
+
+        It runs once for ordinary keys, whose scans share one shuffle, and once for hot keys, whose
+        rows alone are written out. Spark pushes that split down through all steps by the same keys.
+        """
+
+        def plain(part: DataFrame, **measures: Measure) -> DataFrame:
+            return self._windowed(part, self.keys, measures)
+
         if not self._cuts:
-            return self._windowed(rows, self.keys, measures)
+            return job(rows, plain)
+        is_hot = F.xxhash64(*self.keys).isin(*self._cuts)
+        return job(rows.where(~is_hot), plain).unionByName(job(rows.where(is_hot), self._segmented))
+
+    def spread(self, spread_by: Sequence[str]) -> Spread:
+        """A way to join on the same keys without sampling them again."""
+        return Spread(self.keys, spread_by, self._cuts)
+
+    def _segmented(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         segment = [*self.keys, "_segment"]
         cut = materialize(rows.withColumn("_segment", self._segment()), "segments")
         inside = self._windowed(cut, segment, measures)
-        completed = inside.join(self._from_other_segments(cut, measures), segment, "left")
+        completed = inside.join(self._from_other_segments(cut, measures), segment)
         return completed.select(
             *rows.columns,
             *(
@@ -124,21 +147,16 @@ class Timeline:
         return rows.select("*", *columns)
 
     def _from_other_segments(self, cut: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        summaries = (
-            cut.where(F.col("_segment") > 0)
-            .groupBy(*self.keys, "_segment")
-            .agg(*(one.summarize(one.value, self._place()).alias(n) for n, one in measures.items()))
+        summaries = cut.groupBy(*self.keys, "_segment").agg(
+            *(one.summarize(one.value, self._place()).alias(n) for n, one in measures.items())
         )
         window = Window.partitionBy(*self.keys).orderBy("_segment")
         carried = (one.over(F.col(n), window).alias(f"_outside_{n}") for n, one in measures.items())
         return summaries.select(*self.keys, "_segment", *carried)
 
     def _segment(self) -> Column:
-        """0 for ordinary keys; for hot ones, a binary search for the row's place among the cuts."""
         cuts = sorted([key, *place] for key, places in self._cuts.items() for place in places)
-        key_hash = F.xxhash64(*self.keys)
-        found = cuts_passed(cuts, self._place(key_hash)) + 1
-        return F.when(key_hash.isin(*self._cuts), found).otherwise(0)
+        return cuts_passed(cuts, self._place(F.xxhash64(*self.keys)))
 
     def _place(self, *prefix: Column) -> Column:
         return F.array(*prefix, *(value.cast("bigint") for value in self._order))

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.json import Json, json_differs, parse_json
 from rowtide.operators.latest import first_deliveries, is_live, newest
-from rowtide.operators.timeline import Timeline, count_before, last_before, next_value, sum_of_all
+from rowtide.operators.timeline import (
+    Scan,
+    Timeline,
+    count_before,
+    last_before,
+    next_value,
+    sum_of_all,
+)
 from rowtide.schemas import CHANGE_ORDER, POSITION, RECORD_ORDER, ROW_KEY, UNREADABLE_ID, UPDATE
 
 
@@ -66,23 +73,27 @@ def row_lifetimes(history: DataFrame) -> DataFrame:
     Only the changes that flip a row between live and deleted go on to the second scan. Each
     carries the number of live changes before it, and a life's count is the difference.
     """
-    timeline = Timeline(history, ROW_KEY, CHANGE_ORDER)
     live, start, end = F.col("live"), F.col("source_ts_ms"), F.col("end.source_ts_ms")
     changes = (
         first_deliveries(history)
         .where(F.col("id") != UNREADABLE_ID)
         .select(*ROW_KEY, *CHANGE_ORDER, "op", is_live().alias("live"))
     )
-    counted = timeline.scan(
-        changes,
-        was_live=last_before(live),
-        lived=count_before(live),
-        lived_in_all=sum_of_all(live.cast("bigint")),
-    )
-    flips = counted.where(live != F.coalesce("was_live", F.lit(False)))
-    lives = timeline.scan(
-        flips, earlier=count_before(live), end=next_value(F.struct("source_ts_ms", "lived"))
-    )
+
+    def flips(rows: DataFrame, scan: Scan) -> DataFrame:
+        counted = scan(
+            rows,
+            was_live=last_before(live),
+            lived=count_before(live),
+            lived_in_all=sum_of_all(live.cast("bigint")),
+        )
+        return scan(
+            counted.where(live != F.coalesce("was_live", F.lit(False))),
+            earlier=count_before(live),
+            end=next_value(F.struct("source_ts_ms", "lived")),
+        )
+
+    lives = Timeline(history, ROW_KEY, CHANGE_ORDER).apply(changes, flips)
     return lives.where(live).select(
         *ROW_KEY,
         (F.col("earlier") + 1).alias("life_no"),

@@ -14,7 +14,14 @@ from rowtide.functions.json import Json, parse_json
 from rowtide.operators.graphs import follow_links
 from rowtide.operators.latest import first_deliveries
 from rowtide.operators.skew import spread_join
-from rowtide.operators.timeline import Timeline, count_before, last_before, max_before, sum_before
+from rowtide.operators.timeline import (
+    Scan,
+    Timeline,
+    count_before,
+    last_before,
+    max_before,
+    sum_before,
+)
 from rowtide.schemas import CHANGE_ORDER, POSITION, ROW_KEY, UNREADABLE_ID
 from rowtide.sources.files import materialize
 
@@ -52,15 +59,19 @@ def order_by_images(history: DataFrame) -> DataFrame:
 
 def _in_runs(history: DataFrame) -> DataFrame:
     """Each change with its version number, and the run of matching images that it lies in."""
-    timeline = Timeline(history, ROW_KEY, CHANGE_ORDER)
-    numbered = timeline.scan(
-        _source_changes(history), earlier=count_before(), previous=last_before(F.struct("gives"))
-    ).withColumn("version_no", F.col("earlier") + 1)
-    follows = F.col("needs") == F.col("previous.gives")
-    opens = F.when(follows, None).otherwise(F.col("version_no"))
-    numbered = numbered.withColumn("opens", opens).drop("earlier", "previous")
-    opened = timeline.scan(numbered, opened=max_before(F.col("opens")))
-    return opened.withColumn("run", F.coalesce("opens", "opened")).drop("opens", "opened")
+
+    def runs(changes: DataFrame, scan: Scan) -> DataFrame:
+        numbered = scan(changes, earlier=count_before(), previous=last_before(F.struct("gives")))
+        numbered = numbered.withColumn("version_no", F.col("earlier") + 1)
+        follows = F.col("needs") == F.col("previous.gives")
+        opens = F.when(follows, None).otherwise(F.col("version_no"))
+        numbered = numbered.withColumn("opens", opens).drop("earlier", "previous")
+        opened = scan(numbered, opened=max_before(F.col("opens")))
+        return opened.withColumn("run", F.coalesce("opens", "opened")).drop("opens", "opened")
+
+    # These rows are short, and deriving them parses every message.
+    changes = materialize(_source_changes(history), "source-changes")
+    return Timeline(changes, ROW_KEY, CHANGE_ORDER).apply(changes, runs)
 
 
 def _source_changes(history: DataFrame) -> DataFrame:

@@ -129,7 +129,8 @@ def with_row_as_of(
     )
     state = F.col("state")
     status = F.when(state.isNull(), "unknown").when(state["live"], "live").otherwise("deleted")
-    return as_of_join(facts, versions, [key], time, "state").select(
+    stored = _identified(history, topic).select("id", "source_ts_ms").toDF(key, time)
+    return as_of_join(facts, versions, [key], time, "state", like_versions=stored).select(
         *facts.columns,
         status.alias("status"),
         state["source_ts_ms"].alias("version_ms"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators import graphs, intervals
 from rowtide.operators.combine import summing
+from rowtide.operators.pruning import covering
 from rowtide.operators.skew import across_cores, cut_hot_keys, spread_join
 from rowtide.operators.timeline import (
     Timeline,
@@ -99,6 +100,31 @@ def test_no_task_gets_a_hot_key_whole(spark, tiny_pieces, fixed_partitions):
     assert largest_task_share(rows.join(lookup, "key")) > 0.9
 
 
+def test_only_the_rows_of_hot_keys_are_written(spark, tiny_pieces, work):
+    rows = spark.range(20_000).select("id", F.greatest(F.col("id"), F.lit(4999)).alias("key"))
+    numbered = Timeline(rows, ["key"], ["id"]).scan(rows, earlier=count_before())
+    assert numbered.agg(F.count("earlier"), F.max("earlier")).first() == (20_000, 4999)
+    assert work().written == 5000
+
+
+def test_an_as_of_join_derives_each_version_once(spark, tiny_pieces, work):
+    key = F.greatest(F.col("id"), F.lit(999)).alias("key")
+    stored = spark.range(10_000).select(key, F.col("id").alias("time"))
+    versions = stored.distinct().withColumn("value", F.col("time"))
+    facts = stored.where("time < 10")
+    joined = intervals.as_of_join(facts, versions, ["key"], "time", "value", like_versions=stored)
+    assert rows_of(joined) == [(999, n, n) for n in range(10)]
+    assert work().shuffled < 2.1 * 10_000
+
+
+@pytest.mark.parametrize("values", [[], [5], [-(2**63), -1, 0, 9, 2**63 - 1], range(0, 10**7, 997)])
+def test_covering_ranges_hold_every_value_and_little_else(spark, values):
+    batch = table(spark, [(value,) for value in (*values, None)], "id")
+    near = covering(batch, "id")
+    assert batch.where(near).count() == len(values)
+    assert spark.range(2 * 10**7, 2 * 10**7 + 1000).where(near).isEmpty()
+
+
 def test_identical_copies_are_spread_as_well(spark, tiny_pieces, fixed_partitions):
     copies = spark.range(0, 20_000, 1, 40).select(F.least("id", F.lit(0)).alias("key"))
     joined = spread_join(copies, copies.groupBy("key").count(), ["key"], spread_by=["key"])
