@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,10 @@ _TABLE = ("db_name", "table_name")
 _ROW = (*_TABLE, "row_id")
 _INVERSE_KINDS = {"insert": "delete", "update": "update", "delete": "insert"}
 
-# A long search writes what it has found to one table after this many steps, to keep plans short.
-_STEPS_PER_PLAN = 8
+# After so many steps, a search rewrites its tables without the transactions that it is done with.
+_STEPS_PER_PLAN = 4
+# If at most so many touches are left then, one task finishes the search, however deep it goes.
+_TOUCHES_PER_SWEEP = 500_000
 
 
 def transaction_sizes(log: DataFrame, ignored: Sequence[str] = ("updated_at",)) -> DataFrame:
@@ -119,20 +123,27 @@ def tainted_transactions(log: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
 
     Taint reaches every later transaction on a row, so all that matters about a row is the earliest
     position from which it is tainted. Each step of the search passes on only that one number per
-    row, never pairs of transactions.
+    row, never pairs of transactions, and reads only what lies behind the earliest of them.
     """
     transactions = log.groupBy("txn_id").agg(
         F.min("log_pos").alias("first_pos"), F.max(_committed(from_ms, to_ms)).alias("is_seed")
     )
     seeds = transactions.where("is_seed").select("txn_id", "first_pos", _depth(0))
-    tainted, found = materialize_counted(seeds, "tainted")
-    earliest = tainted.agg(F.min("first_pos")).first()[0]
+    tainted = frontier = materialize(seeds, "tainted")
+    earliest = _earliest(frontier)
     exposed = transactions.where(F.col("first_pos") >= F.lit(earliest)).drop("is_seed")
     touches = spread_join(_touches(log, "txn_id"), exposed, ["txn_id"], _ROW, like=log)
-    touches = materialize(touches, "touches")
-    by_transaction, by_row = Spread(touches, ["txn_id"], _ROW), Spread(touches, _ROW, ["txn_id"])
-    frontier, depth = tainted, 0
-    while found:
+    touches, depth = materialize(touches.sortWithinPartitions("first_pos"), "touches"), 0
+    by_transaction = Spread.sampled(touches, ["txn_id"], _ROW)
+    by_row = Spread.sampled(touches, _ROW, ["txn_id"])
+    while earliest is not None:
+        touches = touches.where(F.col("first_pos") >= earliest)
+        if depth and depth % _STEPS_PER_PLAN == 0:
+            tainted = materialize(tainted, "tainted")
+            left = by_transaction.join(touches, tainted.where(F.col("depth") < depth), "left_anti")
+            touches, count = materialize_counted(left.sortWithinPartitions("first_pos"), "touches")
+            if count <= _TOUCHES_PER_SWEEP:
+                return tainted.unionByName(_sweep(touches, frontier))
         depth += 1
         tainted_rows = (
             by_transaction.join(touches, frontier, "left_semi")
@@ -146,13 +157,38 @@ def tainted_transactions(log: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
             .agg(F.min("first_pos").alias("first_pos"), _depth(depth))
             .join(tainted, "txn_id", "left_anti")
         )
-        frontier, found = materialize_counted(reached, "tainted")
-        tainted = tainted.unionByName(frontier)
-        if depth % _STEPS_PER_PLAN == 0:
-            tainted = materialize(tainted, "tainted")
+        frontier = materialize(reached, "tainted")
+        tainted, earliest = tainted.unionByName(frontier), _earliest(frontier)
     return tainted
 
 
+def _sweep(touches: DataFrame, frontier: DataFrame) -> DataFrame:
+    """All that the frontier still taints, found in one pass over a few touches in log order."""
+    row = list(_ROW)
+
+    def depths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least_depth, found = {}, []
+        in_order = (touch for batch in batches for touch in batch.to_pylist())
+        for _, [first, *others] in groupby(in_order, lambda touch: touch["txn_id"]):
+            rows = [tuple(map(touch.get, row)) for touch in (first, *others)]
+            inherited = [least_depth[one] + 1 for one in rows if one in least_depth]
+            if (depth := first["depth"]) is None and inherited:
+                depth = min(inherited)
+                found.append((first["txn_id"], first["first_pos"], depth))
+            if depth is not None:
+                least_depth |= {one: min(depth, least_depth.get(one, depth)) for one in rows}
+        if found:
+            yield pa.record_batch(list(zip(*found)), ["txn_id", "first_pos", "depth"])
+
+    marked = touches.join(frontier.drop("first_pos"), "txn_id", "left")
+    in_order = marked.repartition(1).sortWithinPartitions("first_pos", "txn_id")
+    return in_order.mapInArrow(depths, "txn_id bigint, first_pos bigint, depth bigint")
+
+
+def _earliest(transactions: DataFrame) -> int | None:
+    return transactions.agg(F.min("first_pos")).first()[0]
+
+
 def _depth(steps: int) -> Column:
     return F.lit(steps).cast("bigint").alias("depth")
 

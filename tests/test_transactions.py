@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
 from rowtide.inventory import CAPTURED
 from rowtide.plans import transactions
+from rowtide.queries.transactions import transaction_replay_groups, transaction_row_counts
 from rowtide.schemas import log_schema
-from tests.building import frame, log_row, rows_of
+from tests.building import at, frame, log_row, rows_of
 
 
 def log_of(spark, rows):
@@ -20,6 +26,42 @@ def test_taint_passes_down_a_long_chain_and_never_backwards(spark):
     assert rows_of(tainted, "txn_id", "depth") == [*along_the_chain, (500, 1)]
 
 
+@pytest.mark.parametrize("sweep_limit", [0, 10**6])
+def test_taint_equals_a_plain_search(spark, monkeypatch, sweep_limit):
+    monkeypatch.setattr(transactions, "_TOUCHES_PER_SWEEP", sweep_limit)
+    monkeypatch.setattr(transactions, "_STEPS_PER_PLAN", 2)
+    chance, depths = random.Random(3), {0: 0}
+    rows = [(0, 1), *(tuple(n // 4 + chance.randrange(12) for _ in "ab") for n in range(150))]
+    for n, own in enumerate(rows[1:], start=1):
+        if inherited := [depth + 1 for m, depth in depths.items() if {*own} & {*rows[m]}]:
+            depths[n] = min(inherited)
+    log = log_of(spark, [log_row(n, *ids) for n, ids in enumerate(rows)])
+    assert max(depths.values()) > 4 and len(depths) < len(rows)
+    tainted = transactions.tainted_transactions(log, 0, 1)
+    assert rows_of(tainted, "txn_id", "depth") == list(depths.items())
+
+
+def test_a_chain_of_hundreds_of_steps_takes_only_a_few_passes(spark, work):
+    log = log_of(spark, [log_row(n, n, n + 1) for n in range(300)])
+    tainted = transactions.tainted_transactions(log, 0, 1)
+    assert rows_of(tainted, "txn_id", "depth") == [(n, n) for n in range(300)]
+    assert work().read < 20 * 600
+
+
+def test_later_steps_of_the_search_read_less(spark, monkeypatch, work):
+    def earliest(frontier):
+        reads.append(work().read)
+        return frontier.agg(F.min("first_pos")).first()[0]
+
+    reads = []
+    monkeypatch.setattr(transactions, "_earliest", earliest)
+    monkeypatch.setattr(transactions, "_TOUCHES_PER_SWEEP", 0)
+    chain = [log_row(1000 * n, n, n + 1) for n in range(7)]
+    others = [log_row(n, None, -n) for n in range(7000) if n % 1000]
+    assert transactions.tainted_transactions(log_of(spark, chain + others), 0, 1).count() == 7
+    assert reads[-1] < reads[2] / 3
+
+
 def test_a_key_that_moves_back_and_forth_is_followed_to_its_delete(spark):
     moves = [log_row(n, 1 + n % 2, 2 - n % 2) for n in range(100)]
     log = log_of(spark, [*moves, log_row(200, 1, None), log_row(300, 1, 9)])
@@ -52,3 +94,32 @@ def test_applying_the_inverse_changes_in_order_restores_the_table(spark):
     for row in inverse.orderBy("undo_no").collect():
         apply(table, row.before_row, row.after_row)
     assert table == {1: "a", 2: "z"}
+
+
+def test_an_update_is_idle_if_only_its_time_changes(run):
+    idle = {"before_row": {"id": 1}, "after_row": {"id": 1, "updated_at": at(5)}}
+    rows = [log_row(9, None, 1), log_row(4, 1, 1), log_row(5, 1, 1, **idle)]
+    rows += [log_row(6, None, None, kind="update"), log_row(7, 1, None, db_name="staging")]
+    rows = [row | {"txn_id": 1} for row in rows] + [log_row(2, 1, 1, kind="UPDATE", **idle)]
+    assert run(transaction_row_counts, binlog_rows=rows) == [
+        (1, 4, at(9), 1, 3, 1, 1, 2),
+        (2, 2, at(2), 0, 0, 0, 0, 1),
+    ]
+    assert run(transaction_row_counts) == []
+
+
+def test_transactions_that_share_a_row_are_replayed_together_in_log_order(run):
+    rows = [
+        log_row(1, None, 1, txn_id=30), log_row(2, 1, 2, txn_id=20), log_row(3, 2, 2, txn_id=10)
+    ]
+    rows += [
+        log_row(4, 1, 1, table_name="Customers"), log_row(5, None, None), log_row(6, None, None)
+    ]
+    rows.append(log_row(7, 9, 9, txn_id=30))
+    assert run(transaction_replay_groups, binlog_rows=rows) == [
+        *((n, n, 1, 1) for n in (4, 5, 6)),
+        (10, 10, 3, 3),
+        (20, 10, 3, 2),
+        (30, 10, 3, 1),
+    ]
+    assert run(transaction_replay_groups) == []
