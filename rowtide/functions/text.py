@@ -23,3 +23,8 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     """The sorted array of those names whose condition is true."""
     names = (F.when(conditions[name], name) for name in sorted(conditions))
     return F.array_compact(F.array(*names))
+
+
+def quoted(name: str) -> str:
+    """A column's name in the form that Spark reads literally, whatever characters it has."""
+    return "`{}`".format(name.replace("`", "``"))

@@ -6,10 +6,9 @@ records come from. Readers see the tables before or after the job and never in b
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import instant
 from rowtide.operators.envelopes import CAPTURE_TIME, accepted_records, check_messages
 from rowtide.operators.latest import (
     first_deliveries,
@@ -19,7 +18,7 @@ from rowtide.operators.latest import (
     newest,
     of_topic,
 )
-from rowtide.operators.skew import Spread, scatter
+from rowtide.operators.skew import Spread, cut_hot_keys, scatter, spread_join
 from rowtide.schemas import POSITION, RECORD_ORDER, RECORD_SCHEMA, ROW_KEY
 from rowtide.sources.files import materialize
 from rowtide.sources.replica import (
@@ -34,11 +33,12 @@ from rowtide.sources.replica import (
 from rowtide.sources.store import Store, Table
 
 # One record per row, with the number of stored records that it stands for.
-COMPACTED = Table("compacted", partition_by=("topic",), order_by=("id",))
-_COMPACTED_THROUGH = "compacted_through_us"
+COMPACTED = Table("compacted", partition_by=("topic",), order_by=("id",), bucketed=True)
 
 # The columns in which an older loader may have stored something else than today's would.
 _DERIVED = ("id", "op", "is_deleted", "source_ts_ms")
+# An id in the text of a message that may be cut off, quoted once more or wrongly typed.
+_MENTIONED_ID = r'"id\\*"\s*:\s*\\*"?(\d{1,18})(?!\d)'
 
 
 def sort_history(store: Store, history: DataFrame) -> None:
@@ -51,22 +51,23 @@ def sort_history(store: Store, history: DataFrame) -> None:
     store.commit(replace={HISTORY: ranged.drop("tie")})
 
 
-def compact(store: Store, history: DataFrame, ingested_before_ms: int | None = None) -> None:
-    """Fold the records ingested since the last compaction into the store's compacted table.
+def compact(store: Store) -> None:
+    """Bring the store's compacted table up to date with its history.
 
-    While a loader is running, pass a time that it has already flushed beyond: records that are
-    stored later with an earlier ingestion time would be passed over.
+    Only what was committed since the last compaction is read, whatever times it carries. A history
+    that was rewritten in between is compacted anew.
     """
-    ingested = F.col("_ingestion_time")
-    history = history.where(~_is_compacted(store))
-    if ingested_before_ms is not None:
-        history = history.where(ingested < instant(ingested_before_ms))
-    through_us = history.agg(F.unix_micros(F.max(ingested))).first()[0]
-    if through_us is None and store.holds(COMPACTED):
-        return
-    earlier = store.read(COMPACTED) if store.holds(COMPACTED) else None
-    marks = {} if through_us is None else {_COMPACTED_THROUGH: through_us}
-    store.commit(replace={COMPACTED: _compacted(history, earlier)}, marks=marks)
+    added = store.read_unsealed(HISTORY)
+    if added is None:
+        store.commit(replace={COMPACTED: _compacted(store.read(HISTORY))}, seal=HISTORY)
+    else:
+        store.commit(replace_buckets={COMPACTED: _folded_in(store, added)}, seal=HISTORY)
+
+
+def fold_records(store: Store, records: DataFrame, label: str) -> None:
+    """Merge records that are kept elsewhere into the store's compacted table, once per `label`."""
+    if (mark := f"folded {label}") not in store.marks:
+        store.commit(replace_buckets={COMPACTED: _folded_in(store, records)}, marks={mark: True})
 
 
 def expire(store: Store, history: DataFrame, cutoff_ms: int) -> None:
@@ -86,12 +87,13 @@ def expire(store: Store, history: DataFrame, cutoff_ms: int) -> None:
 def erase_deleted(store: Store, history: DataFrame, topic: str) -> DataFrame:
     """Blank the payload in all records of the topic's deleted rows, keeping their versions.
 
-    Returns the topic's records as written, marked `erased` or not. If the store held the history
-    before, the payloads are gone only once its `unused_folders` are removed.
+    Quarantined messages that mention such a row's id are blanked as well. Returns the topic's
+    records as written, marked `erased` or not. If the store held the history before, the payloads
+    are gone only once its `unused_folders` are removed.
     """
     deleted = latest_of_topic(history, topic).where(~is_live())
     deleted = materialize(deleted.select("id", F.lit(True).alias("erased")), "erased-ids")
-    by_id = Spread(of_topic(history, topic), ["id"], spread_by=RECORD_ORDER)
+    by_id = Spread.sampled(of_topic(history, topic), ["id"], spread_by=RECORD_ORDER)
 
     def marked(records: DataFrame) -> DataFrame:
         return by_id.join(records, deleted, "left").fillna({"erased": False})
@@ -100,7 +102,10 @@ def erase_deleted(store: Store, history: DataFrame, topic: str) -> DataFrame:
     blanks = {name: F.when(F.col("erased"), "").otherwise(F.col(name)) for name in payloads}
     rewritten = marked(of_topic(history, topic)).withColumns(blanks).drop("erased")
     other_topics = history.where(F.col("topic") != topic)
-    store.commit(replace=_rewritten(store, other_topics.unionByName(rewritten)))
+    tables = _rewritten(store, other_topics.unionByName(rewritten))
+    if store.has_rows(QUARANTINE):
+        tables[QUARANTINE] = _without_mentions(store.read(QUARANTINE), topic, deleted)
+    store.commit(replace=tables)
     # Only a blank record can be an erased one, so the others need no second join.
     written, is_blank = of_topic(store.read(HISTORY), topic), F.col("data") == ""
     intact = written.where(~is_blank).withColumn("erased", F.lit(False))
@@ -151,24 +156,38 @@ def _rewritten(store: Store, history: DataFrame) -> dict[Table, DataFrame]:
     if store.holds(CURRENT):
         tables[CURRENT] = as_current(history)
     if store.holds(COMPACTED):
-        tables[COMPACTED] = _compacted(history.where(_is_compacted(store)))
+        tables[COMPACTED] = _compacted(history)
     return tables
 
 
-def _is_compacted(store: Store) -> Column:
-    """True for the records that the store's compacted table has taken in."""
-    if _COMPACTED_THROUGH not in store.marks:
-        return F.lit(False)
-    return F.col("_ingestion_time") <= F.timestamp_micros(F.lit(store.marks[_COMPACTED_THROUGH]))
+def _without_mentions(rejected: DataFrame, topic: str, ids: DataFrame) -> DataFrame:
+    mentioned = F.regexp_extract_all("msg_value", F.lit(_MENTIONED_ID)).cast("array<bigint>")
+    mentions = of_topic(rejected, topic).select(*POSITION, F.explode(mentioned).alias("id"))
+    hit = spread_join(mentions, ids, ["id"], spread_by=POSITION).drop("id").distinct()
+    text = F.when(F.col("erased"), "").otherwise(F.col("msg_value"))
+    return rejected.join(hit, list(POSITION), "left").withColumn("msg_value", text).drop("erased")
+
+
+def _folded_in(store: Store, records: DataFrame) -> DataFrame:
+    """The new content of the compacted table's buckets that the records touch."""
+    earlier = store.read_buckets_of(COMPACTED, records) if store.has_rows(COMPACTED) else None
+    return _compacted(records, earlier)
 
 
 def _compacted(history: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Payloads are shuffled once, into ranges of ids. Busy rows are reduced before that."""
     records = history.withColumn("rows_merged", F.lit(1))
+    if hot_keys := cut_hot_keys(history, ROW_KEY):
+        is_hot = F.xxhash64(*ROW_KEY).isin(*hot_keys)
+        records = records.where(~is_hot).unionByName(_merged(records.where(is_hot)))
     records = records if earlier is None else records.unionByName(earlier)
+    return _merged(records.repartitionByRange(*ROW_KEY))
+
+
+def _merged(records: DataFrame) -> DataFrame:
     rest = F.struct(*(name for name in RECORD_SCHEMA.names if name not in ROW_KEY))
     return (
         records.groupBy(*ROW_KEY)
         .agg(newest(rest).alias("record"), F.sum("rows_merged").alias("rows_merged"))
         .select(*ROW_KEY, "record.*", "rows_merged")
-        .repartitionByRange(*ROW_KEY)
     )

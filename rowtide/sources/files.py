@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from rowtide.session import unless_set, work_folder
 
 _BATCH_BYTES_PER_CORE = 512 * 2**20
+# A lookup in a sorted file reads whole pages, so these are kept short.
+_SORTED_PAGE_ROWS = 1000
 # Lets a small cached batch shrink to a few partitions, and so to a few files.
 _SHRINKING_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -56,7 +58,11 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        self.take_in(draft.toString(), name)
+
+    def take_in(self, path: str, name: str) -> None:
+        """Move a finished file or folder of the same file system here, all at once."""
+        if self.holds(name) or not self._files.rename(self._path_class(path), self._entry(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
     def _entry(self, name: str):
@@ -101,6 +107,8 @@ def write_parquet(
         rows = rows.sortWithinPartitions(*partition_by, *order_by)
     # Nobody learns of the folder before it is complete, so it needs no _SUCCESS file.
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    if order_by:
+        writer = writer.option("parquet.page.row.count.limit", _SORTED_PAGE_ROWS)
     writer.partitionBy(*partition_by).parquet(path)
     return written.get["rows"]
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -42,11 +42,17 @@ def _last_per_partition(positions: DataFrame) -> DataFrame:
 HISTORY = Table("history", partition_by=("topic",), order_by=("id", "_ingestion_time"))
 # The newest record of each row. Deletes stay, so that a late older change revives nothing.
 CURRENT = Table(
-    "current", partition_by=("topic",), order_by=("id",), merge=_newest_per_row, key=ROW_KEY
+    "current",
+    partition_by=("topic",),
+    order_by=("id",),
+    merge=_newest_per_row,
+    key=ROW_KEY,
+    bucketed=True,
 )
 QUARANTINE = Table("quarantine")
-# The highest offset stored from each partition.
+# The highest offset taken from each partition, and every position, for when offsets step back.
 LAST_OFFSETS = Table("last_offsets", merge=_last_per_partition)
+POSITIONS = Table("positions", order_by=POSITION)
 
 _WITHOUT_RAW_MESSAGE = [field for field in RECORD_SCHEMA if field.name != "_raw_message"]
 SCHEMAS = {
@@ -58,20 +64,19 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Replica:
-    """The replica's root folder, with one store per table and topic, so tasks never share one."""
+    """The replica's root folder, with one store per table, so that tables fail apart."""
 
     spark: SparkSession
     path: str
 
     def store_path(self, task: Task) -> str:
-        table, topic = folder_name("table", task.table_name), folder_name("topic", task.topic)
-        return f"{self.path}/{table}/{topic}"
+        return f"{self.path}/{folder_name('table', task.table_name)}"
 
     def store(self, task: Task) -> Store:
         return Store(self.spark, self.store_path(task))
 
     def positions(self) -> Store:
-        """The store for where tasks started and how far consumer groups have come."""
+        """The store for how far consumer groups have come."""
         return Store(self.spark, f"{self.path}/positions")
 
     def read(self, table: Table, tasks: Iterable[Task]) -> DataFrame:
@@ -94,8 +99,13 @@ def create_tables(store: Store, keep_current: bool) -> None:
     store.create({table: SCHEMAS[table] for table in SCHEMAS if keep_current or table != CURRENT})
 
 
-def stored_positions(store: Store, batch: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """The positions in `tables` that the batch might repeat.
+def remembering(messages: DataFrame) -> dict[Table, DataFrame]:
+    """The additions after which `stored_positions` knows these new messages."""
+    return dict.fromkeys((LAST_OFFSETS, POSITIONS), messages.select(*POSITION))
+
+
+def stored_positions(store: Store, batch: DataFrame) -> DataFrame:
+    """The positions that the store has taken in and the batch might repeat.
 
     A message beyond its partition's last stored offset is new, so a topic that is read in order
     causes no lookup at all. Otherwise only the offset ranges in doubt are read.
@@ -115,32 +125,37 @@ def stored_positions(store: Store, batch: DataFrame, tables: Sequence[Table]) ->
     if not ranges:
         return nothing
     in_doubt = any_of(partition.between(*row[1:3]) & offset.between(*row[3:]) for row in ranges)
-    return stack(store.read(table).where(in_doubt).select(*POSITION) for table in tables)
+    return store.read(POSITIONS).where(in_doubt)
 
 
 def new_messages(store: Store, messages: DataFrame) -> DataFrame:
-    """One copy of each message that is neither in the history nor in the quarantine yet."""
-    stored = stored_positions(store, messages, (HISTORY, QUARANTINE))
+    """One copy of each message that the store has neither accepted nor rejected yet."""
+    stored = stored_positions(store, messages)
     return distinct_messages(messages).join(stored, list(POSITION), "left_anti")
 
 
-def commit_messages(store: Store, checked: DataFrame) -> dict[str, int]:
-    """Store checked new messages and the offsets they reach in one commit, if there are any.
-
-    Returns how many were `stored`, how many of those `without_id`, and how many `rejected`.
-    """
+def count_outcomes(checked: DataFrame) -> Row:
+    """How many messages are `accepted`, how many of those `without_id`, and how many `rejected`."""
     accepted = F.col("reason").isNull()
-    counts = checked.agg(
-        F.count_if(accepted).alias("stored"),
+    return checked.agg(
+        F.count_if(accepted).alias("accepted"),
         F.count_if(accepted & (F.col("id") == UNREADABLE_ID)).alias("without_id"),
         F.count("reason").alias("rejected"),
     ).first()
-    additions = _with_copies(store, accepted_records(checked)) if counts.stored else {}
-    if counts.rejected:
-        additions[QUARANTINE] = rejected_messages(checked)
-    if additions:
-        store.commit(add=additions | {LAST_OFFSETS: checked.select(*POSITION)})
-    return counts.asDict()
+
+
+def receipts(checked: DataFrame, outcomes: Row) -> dict[Table, DataFrame]:
+    """What new messages add to a store beside their records: positions, and the rejected ones."""
+    rejected = {QUARANTINE: rejected_messages(checked)} if outcomes.rejected else {}
+    return rejected | remembering(checked) if outcomes.accepted or outcomes.rejected else {}
+
+
+def commit_messages(store: Store, checked: DataFrame) -> Row:
+    """Store checked new messages in one commit, if there are any; return their `count_outcomes`."""
+    outcomes = count_outcomes(checked)
+    records = with_copies(store, accepted_records(checked)) if outcomes.accepted else {}
+    store.commit(add=records | receipts(checked, outcomes))
+    return outcomes
 
 
 def not_yet_quarantined(store: Store, checked: DataFrame) -> DataFrame:
@@ -155,10 +170,10 @@ def import_history(store: Store, history: DataFrame) -> None:
     """Fill a store that has no history yet with a copy of existing records."""
     if not store.has_rows(HISTORY):
         create_tables(store, keep_current=False)
-        store.commit(add=_with_copies(store, history) | {LAST_OFFSETS: history.select(*POSITION)})
+        store.commit(add=with_copies(store, history) | remembering(history))
 
 
-def _with_copies(store: Store, records: DataFrame) -> dict[Table, DataFrame]:
+def with_copies(store: Store, records: DataFrame) -> dict[Table, DataFrame]:
     """New records for the history, and for the current table if the store keeps one."""
     current = {CURRENT: as_current(records)} if store.holds(CURRENT) else {}
     return {HISTORY: records.select(RECORD_SCHEMA.names), **current}

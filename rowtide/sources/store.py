@@ -10,14 +10,16 @@ from __future__ import annotations
 import bisect
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.functions.text import quoted
 from rowtide.operators.combine import no_rows
 from rowtide.session import side_by_side
 from rowtide.sources.files import Folder, write_parquet
@@ -31,6 +33,10 @@ _SMALL_FOLDER_ROWS = 1_000_000
 _SMALL_FOLDERS = 32
 # The most short rows, such as keys or offsets, that are broadcast instead of shuffled.
 _BROADCAST_ROWS = 1_000_000
+# Buckets are ranges of ids, so that new ids meet in one. Together they span the 32-bit ids.
+_IDS_PER_BUCKET, _BUCKETS = 2**24, 256
+# Spark reads the names of the store's folders as columns, so no table may have these.
+RESERVED_NAMES = _WRITER, _BUCKET = "written_by", "id_bucket"
 _POINTERS = "_commits"
 _POINTERS_PER_FOLDER = 1000
 
@@ -43,6 +49,10 @@ class Table:
     same result when applied in stages. A commit then writes only its own rows, and readers merge
     the few folders that are not folded together yet. If `key` names the short columns, never null,
     by which it merges, readers merge only the rows that recent commits have touched.
+
+    A `bucketed` table has folders per range of `id`, and each range is merged and rewritten apart.
+    The large folders of a `ranged` one are sorted across their files, so a lookup opens few of
+    them.
     """
 
     name: str
@@ -50,11 +60,15 @@ class Table:
     order_by: tuple[str, ...] = ()
     merge: Transform | None = None
     key: tuple[str, ...] = ()
+    bucketed: bool = False
+    ranged: bool = False
 
 
 class _Part(NamedTuple):
     folder: str
     rows: int
+    bucket: int = 0
+    sealed: bool = False
 
 
 class _Content(NamedTuple):
@@ -102,15 +116,33 @@ class Store:
         """Read a table. `only` narrows it before merging, so it must keep or drop whole keys."""
         if not self.holds(table):
             raise LookupError(f"{self.path} has no table {table.name}")
-        parts, narrowed = self._parts(table), only or (lambda rows: rows)
-        if not table.merge or len(parts) < 2:
-            return narrowed(self._scan(table, parts))
-        if not table.key or sum(part.rows for part in parts[1:]) > _BROADCAST_ROWS:
-            return table.merge(narrowed(self._scan(table, parts)))
-        bulk, recent = (narrowed(self._scan(table, some)) for some in (parts[:1], parts[1:]))
+
+        def scan(parts: Iterable[_Part]) -> DataFrame:
+            rows = self._scan(table, parts)
+            return only(rows) if only else rows
+
+        buckets = _by_bucket(self._parts(table))
+        recent_parts = [part for parts in buckets for part in parts[1:]]
+        if not table.merge or not recent_parts:
+            return scan(self._parts(table))
+        untouched = scan(parts[0] for parts in buckets if len(parts) == 1)
+        bulk, recent = scan(parts[0] for parts in buckets if len(parts) > 1), scan(recent_parts)
+        if not table.key or sum(part.rows for part in recent_parts) > _BROADCAST_ROWS:
+            return table.merge(recent.unionByName(bulk)).unionByName(untouched)
         key, touched = list(table.key), F.broadcast(recent.select(*table.key))
         merged = table.merge(recent.unionByName(bulk.join(touched, key, "left_semi")))
-        return merged.unionByName(bulk.join(touched, key, "left_anti"))
+        return merged.unionByName(bulk.join(touched, key, "left_anti")).unionByName(untouched)
+
+    def read_buckets_of(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows of those buckets that the ids in `rows` fall into."""
+        wanted = {bucket for (bucket,) in rows.select(_bucket()).distinct().collect()}
+        return self._scan(table, (part for part in self._parts(table) if part.bucket in wanted))
+
+    def read_unsealed(self, table: Table) -> DataFrame | None:
+        """The rows added since a commit sealed the table; none if it has no sealed rows."""
+        parts = self._parts(table)
+        unsealed = [part for part in parts if not part.sealed]
+        return self._scan(table, unsealed) if len(unsealed) < len(parts) else None
 
     def lookup(self, table: Table) -> DataFrame:
         """Read a table of short rows for a join, as a broadcast if it has few enough of them."""
@@ -122,15 +154,30 @@ class Store:
         add: Mapping[Table, DataFrame] | None = None,
         replace: Mapping[Table, DataFrame] | None = None,
         marks: Mapping[str, Any] | None = None,
+        *,
+        replace_buckets: Mapping[Table, DataFrame] | None = None,
+        seal: Table | None = None,
     ) -> None:
-        """Add rows to some tables and replace others, all at once."""
+        """Add rows to some tables and replace others, or the buckets that get rows, all at once.
+
+        `seal` marks what a plain table then holds as dealt with, until the table is replaced.
+        """
         steps = [(table, rows, self._parts(table)) for table, rows in (add or {}).items()]
-        steps += [(table, rows, []) for table, rows in (replace or {}).items()]
-        contents = side_by_side(self.spark, lambda step: self._write(*step), steps)
+        replaced = {**(replace or {}), **(replace_buckets or {})}
+        steps += [(table, rows, []) for table, rows in replaced.items()]
+        written = side_by_side(self.spark, lambda step: self._write(*step), steps)
+        tables = self._tables | {table.name: one for (table, *_), one in zip(steps, written)}
+        for table in replace_buckets or ():
+            parts = tables[table.name].parts
+            renewed = {part.bucket for part in parts}
+            parts += [part for part in self._parts(table) if part.bucket not in renewed]
+        if seal:
+            schema, parts = tables[seal.name]
+            tables[seal.name] = _Content(schema, [part._replace(sealed=True) for part in parts])
         changed = {
-            table.name: content
-            for (table, *_), content in zip(steps, contents)
-            if content.parts != self._parts(table) or not self.holds(table)
+            name: content
+            for name, content in tables.items()
+            if name not in self._tables or content.parts != self._tables[name].parts
         }
         self._publish(changed, marks)
 
@@ -146,35 +193,53 @@ class Store:
             for name in self._folder.names(table)
             if name < self._next_prefix()
         ]
+        for shared in sorted({folder.rpartition("/")[0] for folder in used} & set(folders)):
+            used.add(shared)
+            folders += [f"{shared}/{name}" for name in self._folder.names(shared)]
         folders += [f"{_POINTERS}/{name}" for name in self._folder.names(_POINTERS)[:-2]]
         return [f"{self.path}/{folder}" for folder in folders if folder not in used]
 
     def _parts(self, table: Table) -> list[_Part]:
         return self._tables[table.name].parts if self.holds(table) else []
 
-    def _scan(self, table: Table, parts: list[_Part]) -> DataFrame:
+    def _scan(self, table: Table, parts: Iterable[_Part]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table.name].schema)
-        if not parts:
+        if not (paths := [f"{self.path}/{part.folder}" for part in parts]):
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table.name}")
-        paths = (f"{self.path}/{part.folder}" for part in parts)
-        return reader.parquet(*paths).select(schema.names)
+        return reader.parquet(*paths).select(*map(quoted, schema.names))
 
     def _write(self, table: Table, rows: DataFrame, parts: list[_Part]) -> _Content:
         """Write rows to a new folder that follows `parts`; return the table's content with it."""
-        kept = _parts_to_keep(table, parts)
-        if folded := parts[len(kept) :]:
-            rows = rows.unionByName(self._scan(table, folded))
+        folded = _parts_to_fold(table, parts)
+        kept = [part for part in parts if part not in folded]
+        if folded:
+            rows = rows.unionByName(self._scan(table, sorted(folded)))
             rows = rows if table.merge else rows.hint("rebalance")
         rows = table.merge(rows) if table.merge else rows
+        if table.ranged and (not parts or sum(part.rows for part in folded) > _SMALL_TABLE_ROWS):
+            rows = rows.repartitionByRange(*table.order_by)
         if kept and dict(rows.dtypes) != dict(self._scan(table, []).dtypes):
             raise ValueError(f"the columns {rows.dtypes} are not those of table {table.name}")
         folder = f"{table.name}/{self._next_prefix()}-{uuid.uuid4().hex[:12]}"
-        count = write_parquet(rows, f"{self.path}/{folder}", table.partition_by, table.order_by)
-        return _Content(rows.schema.jsonValue(), [*kept, _Part(folder, count)] if count else kept)
+        return _Content(rows.schema.jsonValue(), kept + self._write_parts(table, rows, folder))
+
+    def _write_parts(self, table: Table, rows: DataFrame, folder: str) -> list[_Part]:
+        path = f"{self.path}/{folder}"
+        if not table.bucketed:
+            count = write_parquet(rows, path, table.partition_by, table.order_by)
+            return [_Part(folder, count)] if count else []
+        rows = rows.withColumn(_BUCKET, _bucket())
+        # A merge scatters each bucket over all tasks, which would each write a file to it.
+        rows = rows.hint("rebalance", _BUCKET) if table.merge else rows
+        count = write_parquet(rows, path, (_BUCKET, *table.partition_by), table.order_by)
+        sizes = [(int(name.partition("=")[2]), count) for name in self._folder.names(folder)]
+        if len(sizes) > 1:
+            sizes = self.spark.read.parquet(path).groupBy(_BUCKET).count().collect()
+        return [_Part(f"{folder}/{_BUCKET}={bucket}", size, bucket) for bucket, size in sizes]
 
     def _next_prefix(self) -> str:
-        return f"written_by={self.version + 1:010d}"
+        return f"{_WRITER}={self.version + 1:010d}"
 
     def _publish(self, tables: dict[str, _Content], marks: Mapping[str, Any] | None = None) -> None:
         if not tables and not marks:
@@ -199,20 +264,35 @@ def _pointer(version: int) -> str:
     return f"{_POINTERS}/{version - version % _POINTERS_PER_FOLDER:010d}/{version:010d}.json"
 
 
-def _parts_to_keep(table: Table, parts: list[_Part]) -> list[_Part]:
-    """The older folders that the next commit leaves alone; it rewrites the rest with its rows.
+def _bucket() -> Column:
+    return F.pmod(F.floor(F.col("id") / _IDS_PER_BUCKET), F.lit(_BUCKETS))
+
+
+def _by_bucket(parts: Iterable[_Part]) -> list[list[_Part]]:
+    buckets = defaultdict(list)
+    for part in parts:
+        buckets[part.bucket].append(part)
+    return list(buckets.values())
+
+
+def _parts_to_fold(table: Table, parts: list[_Part]) -> set[_Part]:
+    """The folders that the next commit rewrites together with its own rows.
 
-    A folder is rewritten only when the newer ones outweigh it, so each row is rewritten a
-    logarithmic number of times and the cost of a commit follows the size of its batch.
+    A folder is rewritten only when the newer ones of its bucket outweigh it, so each row is
+    rewritten a logarithmic number of times and the cost of a commit follows the size of its batch.
     """
-    keep, newer = len(parts), 0
-    for index in reversed(range(len(parts))):
-        rows = parts[index].rows
-        if table.merge:
-            due = rows <= newer or rows + newer <= _SMALL_TABLE_ROWS
-        elif rows < _SMALL_FOLDER_ROWS:
-            due = rows * _SMALL_FOLDERS <= newer and len(parts) - index >= _SMALL_FOLDERS
-        else:
-            break
-        keep, newer = index if due else keep, newer + rows
-    return parts[:keep]
+    if table.merge and sum(part.rows for part in parts) <= _SMALL_TABLE_ROWS:
+        return set(parts)
+    folded = set()
+    for bucket in _by_bucket(part for part in parts if not part.sealed):
+        newer = 0
+        for count, part in enumerate(reversed(bucket), start=1):
+            if table.merge:
+                due = part.rows <= newer
+            elif part.rows < _SMALL_FOLDER_ROWS:
+                due = part.rows * _SMALL_FOLDERS <= newer and count >= _SMALL_FOLDERS
+            else:
+                break
+            folded.update(bucket[-count:] if due else ())
+            newer += part.rows
+    return folded

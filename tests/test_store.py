@@ -97,6 +97,40 @@ def test_recent_keys_are_broadcast_only_up_to_a_limit(
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcasts
 
 
+def test_a_small_batch_concerns_only_its_own_buckets(spark, path, monkeypatch, work):
+    for name, value in {
+        "_SMALL_TABLE_ROWS": 0, "_IDS_PER_BUCKET": 100, "_BROADCAST_ROWS": 0
+    }.items():
+        monkeypatch.setattr(store_module, name, value)
+    store, table = Store(spark, path), replace(TOTALS, key=("id",), bucketed=True)
+    store.commit(add={table: spark.range(2000).withColumn("n", F.lit(1))})
+    before = set(store.read(table).inputFiles())
+    work()
+    for _ in range(3):
+        store.commit(add={table: spark.range(300, 400).withColumn("n", F.lit(1))})
+    assert work().written == 300
+    assert rows_of(store.read(table)) == [(n, 4 if n // 100 == 3 else 1) for n in range(2000)]
+    assert work().shuffled == 200
+    [superseded] = {
+        name.rpartition("/")[0] for name in before - set(store.read(table).inputFiles())
+    }
+    assert superseded.endswith("=3")
+    assert superseded.removeprefix("file://") in store.unused_folders()
+    assert len(store.unused_folders()) == 2
+
+
+def test_rows_added_after_a_seal_stay_apart_when_folders_are_gathered(spark, path, monkeypatch):
+    monkeypatch.setattr(store_module, "_SMALL_FOLDERS", 2)
+    store = Store(spark, path)
+    store.commit(add={LEFT: spark.range(1)}, seal=LEFT)
+    for step in range(1, 6):
+        store.commit(add={LEFT: spark.range(step, step + 1)})
+    assert store.unused_folders()
+    assert values_of(Store(spark, path).read_unsealed(LEFT), "id") == [1, 2, 3, 4, 5]
+    store.commit(replace={LEFT: store.read(LEFT)})
+    assert store.read_unsealed(LEFT) is None
+
+
 def test_added_rows_must_have_the_columns_of_their_table(spark, path):
     store = Store(spark, path)
     store.commit(add={LEFT: spark.range(1)})
