@@ -1,12 +1,12 @@
 """Live tables that follow each source row: totals, intervals, sessions and short lives.
 
-A batch looks up only the stored rows that its changes can affect and writes only the difference.
-Rows that no longer hold are taken back by adding them again with a negative amount.
+A batch reads only those pages of the sorted tables that hold its ids and times, and writes only the
+difference. Rows that no longer hold are taken back by adding them again with a negative amount.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.json import parse_json
@@ -14,7 +14,8 @@ from rowtide.functions.times import HOUR_MS, MINUTE_MS, floor_to
 from rowtide.operators.combine import summing
 from rowtide.operators.intervals import merge_sessions, state_runs
 from rowtide.operators.latest import greatest_per_key, is_live
-from rowtide.operators.skew import spread_join
+from rowtide.operators.pruning import covering
+from rowtide.operators.skew import Spread, spread_join
 from rowtide.operators.timeline import Timeline
 from rowtide.schemas import (
     CHANGE_ORDER,
@@ -29,6 +30,7 @@ from rowtide.sources.files import cached
 from rowtide.sources.store import Store, Table
 from rowtide.streaming.runner import LiveTable, Marks, first_arrivals
 
+_PARTNERS_OF_A_BUSY_CHANGE = 100
 _VERSION_COLUMNS = (
     "id bigint, source_ts_ms bigint, msg_partition int, msg_offset bigint,"
     " _ingestion_time timestamp, live boolean"
@@ -59,7 +61,7 @@ class ProductTotals(LiveTable):
     The stream holds the records of the products topic.
     """
 
-    products = Table("products", order_by=("id",), merge=_newest_per_id)
+    products = Table("products", order_by=("id",), merge=_newest_per_id, ranged=True)
     totals = Table("totals", merge=summing("products", "weighed", "total_weight"))
     tables = {
         products: f"{_VERSION_COLUMNS}, brand string, weight decimal(8,2)",
@@ -74,7 +76,10 @@ class ProductTotals(LiveTable):
         brand = F.substring_index(image["name"].string_or_empty(), " ", 1).alias("brand")
         weight = image["weight"].number("decimal(8,2)").alias("weight")
         with cached(parsed.select("id", *RECORD_ORDER, "live", brand, weight)) as arrived:
-            before = store.read(self.products, lambda rows: rows.join(arrived, "id", "left_semi"))
+            near = covering(arrived, "id")
+            before = store.read(
+                self.products, lambda rows: rows.where(near).join(arrived, "id", "left_semi")
+            )
             after = _newest_per_id(before.unionByName(arrived))
             sign = F.col("sign").cast("bigint")
             difference = (
@@ -100,8 +105,8 @@ class WeightIntervals(LiveTable):
     from its earliest new version on, which for changes in order is just the open interval.
     """
 
-    points = Table("points", order_by=("id", "source_ts_ms"), merge=_newest_per_moment)
-    runs = Table("intervals", order_by=("id", "valid_from_ms"), merge=summing("sign"))
+    points = Table("points", order_by=("id", "source_ts_ms"), merge=_newest_per_moment, ranged=True)
+    runs = Table("intervals", order_by=("id", "valid_from_ms"), merge=summing("sign"), ranged=True)
     tables = {
         points: f"{_VERSION_COLUMNS}, weight double",
         runs: "id bigint, valid_from_ms bigint, valid_to_ms bigint, live boolean, weight double,"
@@ -115,31 +120,33 @@ class WeightIntervals(LiveTable):
 
     def apply(self, store: Store, batch: DataFrame, marks: Marks) -> None:
         with cached(batch) as arrived:
-            additions = {self.points: arrived, self.runs: self._revised_runs(store, arrived)}
-            store.commit(add=additions, marks=marks)
+            near, [first_ms] = covering(arrived, "id"), arrived.agg(F.min("source_ts_ms")).first()
+            time, end = F.col("source_ts_ms"), F.col("valid_to_ms")
+            is_later = near & (time >= first_ms)
+            is_reached = near & (end.isNull() | (end >= first_ms))
+            with (
+                cached(store.read(self.points, lambda rows: rows.where(is_later))) as later,
+                cached(store.read(self.runs, lambda rows: rows.where(is_reached))) as reached,
+            ):
+                revised = self._revised_runs(arrived, later, reached)
+                store.commit(add={self.points: arrived, self.runs: revised}, marks=marks)
 
     def result(self, store: Store) -> DataFrame:
         return store.read(self.runs).where("live").drop("live", "sign")
 
-    def _revised_runs(self, store: Store, arrived: DataFrame) -> DataFrame:
+    def _revised_runs(self, arrived: DataFrame, later: DataFrame, reached: DataFrame) -> DataFrame:
+        """`later` points and `reached` runs include all stored ones that the batch can affect."""
         since, end = F.col("since_ms"), F.col("valid_to_ms")
         touched = arrived.groupBy("id").agg(F.min("source_ts_ms").alias("since_ms"))
-
-        def later_points(points: DataFrame) -> DataFrame:
-            points = spread_join(points, touched, ["id"], spread_by=["source_ts_ms"])
-            return points.where(F.col("source_ts_ms") >= since).drop(since)
-
-        def reached_runs(runs: DataFrame) -> DataFrame:
-            runs = spread_join(runs, touched, ["id"], spread_by=["valid_from_ms"])
-            return runs.where(end.isNull() | (end >= since))
-
-        outdated = store.read(self.runs, reached_runs)
+        timeline = Timeline(arrived.unionByName(later), ["id"], ["source_ts_ms"])
+        later = timeline.spread(["source_ts_ms"]).join(later, touched)
+        reached = timeline.spread(["valid_from_ms"]).join(reached, touched)
+        outdated = reached.where(end.isNull() | (end >= since))
         # The run that the earliest new version falls into stands in for all the points before it.
         anchors = outdated.where(F.col("valid_from_ms") < since)
         anchors = anchors.withColumnRenamed("valid_from_ms", "source_ts_ms")
-        recent = arrived.unionByName(store.read(self.points, later_points))
+        recent = arrived.unionByName(later.where(F.col("source_ts_ms") >= since).drop(since))
         points = _newest_per_moment(recent).unionByName(anchors, allowMissingColumns=True)
-        timeline = Timeline(recent, ["id"], ["source_ts_ms"])
         valid = state_runs(points, timeline, "source_ts_ms", ["live", "weight"])
         return _revision(outdated.select(valid.columns), valid)
 
@@ -150,7 +157,9 @@ class EditSessions(LiveTable):
     A late update may bridge two stored sessions, which are then replaced by one.
     """
 
-    sessions = Table("sessions", order_by=(*ROW_KEY, "start_ms"), merge=summing("sign"))
+    sessions = Table(
+        "sessions", order_by=(*ROW_KEY, "start_ms"), merge=summing("sign"), ranged=True
+    )
     tables = {
         sessions: "topic string, id bigint, start_ms bigint, end_ms bigint, updates bigint,"
         " sign int"
@@ -175,12 +184,17 @@ class EditSessions(LiveTable):
             distance = F.greatest(
                 F.col("first_ms") - F.col("end_ms"), F.col("start_ms") - F.col("last_ms")
             )
-            near = store.read(
-                self.sessions,
-                lambda rows: rows.join(reach, list(ROW_KEY)).where(distance <= self._gap_ms),
-            ).select(arrived.columns)
-            merged = merge_sessions(arrived.unionByName(near), ROW_KEY, self._gap_ms, "updates")
-            store.commit(add={self.sessions: _revision(near, merged)}, marks=marks)
+            first_ms, last_ms = arrived.agg(F.min("start_ms"), F.max("end_ms")).fillna(0).first()
+            around = (
+                covering(arrived, "id")
+                & (F.col("end_ms") >= first_ms - self._gap_ms)
+                & (F.col("start_ms") <= min(last_ms + self._gap_ms, 2**63 - 1))
+            )
+            with cached(store.read(self.sessions, lambda rows: rows.where(around))) as stored:
+                near = spread_join(stored, reach, ROW_KEY, spread_by=["start_ms"])
+                near = near.where(distance <= self._gap_ms).select(arrived.columns)
+                merged = merge_sessions(arrived.unionByName(near), ROW_KEY, self._gap_ms, "updates")
+                store.commit(add={self.sessions: _revision(near, merged)}, marks=marks)
 
     def result(self, store: Store) -> DataFrame:
         return store.read(self.sessions).drop("sign")
@@ -194,7 +208,7 @@ class ShortLivedRows(LiveTable):
     """
 
     _place = (*ROW_KEY, "period")
-    changes = Table("changes", order_by=_place)
+    changes = Table("changes", order_by=_place, ranged=True)
     pairs = Table("pairs")
     tables = {
         changes: "topic string, id bigint, period bigint, op string, source_ts_ms bigint",
@@ -212,7 +226,10 @@ class ShortLivedRows(LiveTable):
 
     def apply(self, store: Store, batch: DataFrame, marks: Marks) -> None:
         around = self._in_periods(batch, (-1, 0, 1)).select(*self._place).distinct()
-        known = store.read(self.changes).join(around, list(self._place), "left_semi")
+        known = store.read(self.changes)
+        if store.has_rows(self.changes):
+            known = known.where(covering(around, "id") & covering(around, "period"))
+        known = known.join(around, list(self._place), "left_semi")
         both = (
             batch.withColumn("is_new", F.lit(True))
             .unionByName(known.withColumn("is_new", F.lit(False)))
@@ -231,15 +248,21 @@ class ShortLivedRows(LiveTable):
         return changes.withColumn("period", F.explode(F.array(*periods)))
 
     def _new_pairs(self, changes: DataFrame) -> DataFrame:
-        def half(op: str, name: str) -> DataFrame:
-            names = {"source_ts_ms": f"{name}_ms", "is_new": f"newly_{name}"}
-            return changes.where(F.col("op") == op).drop("op").withColumnsRenamed(names)
+        """New creates with all deletes, and known creates with new ones; a busy row is split."""
+
+        def half(op: str, name: str, wanted: Column) -> DataFrame:
+            rows = changes.where((F.col("op") == op) & wanted)
+            return rows.select(*self._place, F.col("source_ts_ms").alias(name))
+
+        def paired(creates: Column, deletes: Column) -> DataFrame:
+            created = self._in_periods(half(CREATE, "created_ms", creates), (0, 1))
+            return by_place.join(half(DELETE, "deleted_ms", deletes), created)
 
-        lifetime = F.col("deleted_ms") - F.col("created_ms")
+        by_place = Spread.sampled(changes, self._place, ["deleted_ms"], _PARTNERS_OF_A_BUSY_CHANGE)
+        is_new, lifetime = F.col("is_new"), F.col("deleted_ms") - F.col("created_ms")
         return (
-            self._in_periods(half(CREATE, "created"), (0, 1))
-            .join(half(DELETE, "deleted"), list(self._place))
+            paired(is_new, F.lit(True))
+            .unionByName(paired(~is_new, is_new))
             .where(lifetime.between(0, self._limit_ms))
-            .where(F.col("newly_created") | F.col("newly_deleted"))
             .select(*ROW_KEY, "created_ms", "deleted_ms", lifetime.alias("lifetime_ms"))
         )

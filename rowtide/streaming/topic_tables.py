@@ -14,26 +14,24 @@ from rowtide.operators.envelopes import check_messages
 from rowtide.operators.skew import across_cores
 from rowtide.schemas import PARTITION, POSITION, UNREADABLE_ID
 from rowtide.sources.files import cached
-from rowtide.sources.replica import LAST_OFFSETS, stored_positions
+from rowtide.sources.replica import remembering, stored_positions
 from rowtide.sources.store import Store, Table
 from rowtide.streaming.runner import LiveTable, Marks
 
 log = logging.getLogger(__name__)
 
-# Every position that has been counted; it is consulted only when offsets step back.
-_SEEN = Table("seen", order_by=POSITION)
-_POSITION_COLUMNS = "topic string, msg_partition int, msg_offset bigint"
+_BODY = ("msg_time", "msg_key", "msg_value")
+_CONTENT = (*PARTITION, "digest")
 
 
 def _flag_new(store: Store, positions: DataFrame, batch: DataFrame) -> DataFrame:
     """Add `is_new` to the distinct `positions` of a batch."""
-    seen = stored_positions(store, batch, [_SEEN]).withColumn("is_new", F.lit(False))
+    seen = stored_positions(store, batch).withColumn("is_new", F.lit(False))
     return positions.join(seen, list(POSITION), "left").fillna({"is_new": True})
 
 
 def _remember(flagged: DataFrame) -> dict[Table, DataFrame]:
-    new = flagged.where("is_new").select(*POSITION)
-    return {_SEEN: new, LAST_OFFSETS: new}
+    return remembering(flagged.where("is_new"))
 
 
 class IngestOutcomes(LiveTable):
@@ -41,10 +39,7 @@ class IngestOutcomes(LiveTable):
 
     _amounts = ("fetched", "repeated", "rejected", *OP_COUNTS, "zero_ids")
     totals = Table("outcomes", merge=summing(*_amounts))
-    tables = {
-        totals: ", ".join(["topic string", *(f"{name} bigint" for name in _amounts)]),
-        _SEEN: _POSITION_COLUMNS,
-    }
+    tables = {totals: ", ".join(["topic string", *(f"{name} bigint" for name in _amounts)])}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*POSITION, "msg_value")
@@ -78,36 +73,44 @@ class IngestOutcomes(LiveTable):
 
 
 def _one_per_content(messages: DataFrame) -> DataFrame:
-    merged = messages.groupBy(*PARTITION, "msg_key", "msg_value").agg(
-        F.min("msg_offset").alias("msg_offset"),
-        F.min_by("msg_time", "msg_offset").alias("msg_time"),
-        F.sum("sends").alias("sends"),
-        F.sum("deliveries").alias("deliveries"),
+    first = F.min_by(F.struct("msg_offset", *_BODY), "msg_offset")
+    merged = messages.groupBy(*_CONTENT).agg(
+        first.alias("first"), F.sum("sends").alias("sends"), F.sum("deliveries").alias("deliveries")
     )
-    return merged.select(*POSITION, "msg_time", "msg_key", "msg_value", "sends", "deliveries")
+    return merged.select(*_CONTENT, "first.*", "sends", "deliveries")
 
 
 class DistinctMessages(LiveTable):
-    """Each message once, however often it was delivered or sent again under a new offset."""
+    """Each message once, however often it was delivered or sent again under a new offset.
 
-    messages = Table("messages", order_by=POSITION, merge=_one_per_content)
+    Messages are matched by a SHA-256 of key and value, so a reader regroups only the recent ones.
+    """
+
+    messages = Table("messages", order_by=POSITION, merge=_one_per_content, key=_CONTENT)
     tables = {
-        messages: f"{_POSITION_COLUMNS}, msg_time timestamp, msg_key string, msg_value string,"
-        " sends bigint, deliveries bigint",
-        _SEEN: _POSITION_COLUMNS,
+        messages: "topic string, msg_partition int, digest binary, msg_offset bigint,"
+        " msg_time timestamp, msg_key string, msg_value string, sends bigint, deliveries bigint"
     }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*POSITION, "msg_time", "msg_key", "msg_value")
+        return stream.select(*POSITION, *_BODY)
 
     def apply(self, store: Store, batch: DataFrame, marks: Marks) -> None:
-        sends = batch.groupBy(*batch.columns).agg(F.count("*").alias("deliveries"))
+        digest = F.unhex(F.sha2(F.to_json(F.array("msg_key", "msg_value")), 256))
+        copy = F.first(F.struct(*_BODY)).alias("copy")
+        sends = (
+            batch.groupBy(*POSITION)
+            .agg(copy, F.count("*").alias("deliveries"))
+            .select(*POSITION, "copy.*", "deliveries")
+            .withColumn("digest", digest)
+        )
         with cached(_flag_new(store, sends, batch)) as flagged:
             counted = flagged.withColumn("sends", F.col("is_new").cast("bigint")).drop("is_new")
             store.commit(add={self.messages: counted, **_remember(flagged)}, marks=marks)
 
     def result(self, store: Store) -> DataFrame:
-        return store.read(self.messages)
+        counts = "sends", "deliveries"
+        return store.read(self.messages).select(*POSITION, *_BODY, *counts)
 
 
 class SilentPeriods(LiveTable):

@@ -41,12 +41,12 @@ LIVE_TABLES = {
 def feed(spark, tmp_path):
     """Deliver rows as one more batch, run a live table until it has caught up, and read it."""
 
-    def run(kind, rows, schema=RECORD_SCHEMA):
-        deliver(tmp_path / "stream", rows, schema)
-        stream = stream_files(spark, str(tmp_path / "stream"), schema)
+    def run(kind, rows, schema=RECORD_SCHEMA, name="table"):
+        deliver(tmp_path / f"{name}-stream", rows, schema)
+        stream = stream_files(spark, str(tmp_path / f"{name}-stream"), schema)
         if kind in (ProductTotals, WeightIntervals):
             stream = of_topic(stream, "products")
-        return kind(spark, str(tmp_path / "table")).catch_up(stream)
+        return kind(spark, str(tmp_path / name)).catch_up(stream)
 
     return run
 
@@ -95,6 +95,31 @@ def test_a_late_weight_splits_a_closed_interval_and_a_correction_heals_it(feed,
     assert rows_of(feed(WeightIntervals, [weighed(21, 25, 1)])) == healed
 
 
+@pytest.mark.parametrize("kind", [ProductTotals, WeightIntervals, EditSessions, ShortLivedRows])
+def test_a_batch_reads_no_more_when_the_state_grows_tenfold(feed, work, monkeypatch, kind):
+    def changes(ids, version):
+        op = "c" if kind is ShortLivedRows else "u"
+        image = {"name": "Acme", "weight": version}
+        return [record(version * 10**6 + n, n, version, op, image, topic="products") for n in ids]
+
+    monkeypatch.setattr("rowtide.sources.store._SMALL_TABLE_ROWS", 0)
+    reads = []
+    for size in (12_000, 120_000):
+        feed(kind, changes(range(size), 1), name=f"of-{size}")
+        work()
+        feed(kind, changes([10, 11, size - 10], 2), name=f"of-{size}")
+        reads.append(work().read)
+    assert reads[1] < 1.5 * reads[0] < 12_000
+
+
+def test_a_busy_row_pairs_each_create_and_delete_once(feed, tiny_pieces):
+    changes = [record(n, 7, 60_000 * (n + 1), "cd"[n % 2]) for n in range(150)]
+    feed(ShortLivedRows, changes[::3])
+    pairs = rows_of(feed(ShortLivedRows, changes), "created_ms", "deleted_ms")
+    minutes = [(c, d) for c in range(1, 151, 2) for d in range(c + 1, min(c + 61, 151), 2)]
+    assert pairs == [(60_000 * created, 60_000 * deleted) for created, deleted in minutes]
+
+
 def test_a_lost_checkpoint_is_reported_instead_of_counting_twice(feed, tmp_path):
     for offset in range(2):
         feed(ShortLivedRows, [record(offset, 1, 10, "c")])
