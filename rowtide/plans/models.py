@@ -6,13 +6,12 @@ first, so fitting costs the same however many records there are.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +20,11 @@ from rowtide.functions.text import fold_case
 from rowtide.functions.times import DAY_MS, HOUR_MS, WEEK_MS, floor_to
 from rowtide.operators.latest import first_deliveries, is_live, newest
 from rowtide.schemas import ROW_KEY, SNAPSHOT, UNREADABLE_ID
-from rowtide.session import configure
+from rowtide.session import configure, work_folder
 from rowtide.sources.files import materialize, materialize_counted
 
-_MODEL_TRAITS = 256
+# Every trait is hashed to one of so many weights, so the model's size is fixed.
+_TRAIT_WEIGHTS = 2**16
 _ROWS_PER_FITTING_TASK = 500_000
 # k-means is started afresh, at most this often, while it explains less than this of the variance.
 _CLUSTER_ATTEMPTS = 5
@@ -79,8 +79,8 @@ def deletion_risk(history: DataFrame, cutoff_ms: int, horizon_ms: int) -> DataFr
     cases = materialize(_deletion_cases(history, cutoff_ms, horizon_ms), "deletion-cases")
     label = F.col("was_deleted").cast("double").alias("label")
     examples = _for_fitting(cases.where("is_training").groupBy("traits", label).count())
-    probability = F.round(1 / (1 + F.exp(-_learned_log_odds(examples))), 6).alias("probability")
-    return cases.where("not is_training").select(*ROW_KEY, "was_deleted", probability)
+    scored = _with_learned_probability(cases.where("not is_training"), examples)
+    return scored.select(*ROW_KEY, "was_deleted", F.round("probability", 6).alias("probability"))
 
 
 def change_patterns(history: DataFrame, clusters: int) -> DataFrame:
@@ -141,27 +141,20 @@ def _deletion_cases(history: DataFrame, cutoff_ms: int, horizon_ms: int) -> Data
     return parsed.select(*ROW_KEY, "is_training", "was_deleted", per_topic.alias("traits"))
 
 
-def _learned_log_odds(examples: DataFrame) -> Column:
-    """Fit a weight to each of the commonest traits; return the expression that adds them up."""
+def _with_learned_probability(cases: DataFrame, examples: DataFrame) -> DataFrame:
+    """Fit a logistic regression to all traits of the examples, and apply it to the cases."""
     totals = dict(examples.groupBy("label").sum("count").collect())
     if len(totals) < 2:
         # With one outcome or none there is nothing to tell apart; use the smoothed base rate.
-        return F.ln(F.lit((totals.get(1.0, 0) + 1) / (totals.get(0.0, 0) + 1)))
-    commonest = (
-        examples.select(F.explode("traits").alias("trait"), "count")
-        .groupBy("trait")
-        .agg(F.sum("count").alias("rows"))
-        .orderBy(F.desc("rows"), "trait")
-        .limit(_MODEL_TRAITS)
-    )
-    traits = [row.trait for row in commonest.collect()]
-    encoder = CountVectorizerModel.from_vocabulary(traits, "traits", "features")
+        base_rate = (totals.get(1.0, 0) + 1) / (sum(totals.values()) + 2)
+        return cases.withColumn("probability", F.lit(base_rate))
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=_TRAIT_WEIGHTS)
     regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=25, tol=1e-4)
-    model = regression.fit(encoder.transform(examples))
-    weights = json.dumps(dict(zip(traits, model.coefficients.toArray().tolist())))
-    weight_of = F.from_json(F.lit(weights), "map<string,double>")
-    own_weights = F.transform("traits", lambda trait: F.zeroifnull(weight_of[trait]))
-    return F.aggregate(own_weights, F.lit(model.intercept), lambda total, weight: total + weight)
+    # A saved model lacks the training summary, which refers to the session and cannot go to tasks.
+    path = work_folder(cases.sparkSession, "deletion-model")
+    regression.fit(encoder.transform(examples)).save(path)
+    scored = LogisticRegressionModel.load(path).transform(encoder.transform(cases))
+    return scored.withColumn("probability", vector_to_array("probability")[1])
 
 
 def _payload_traits(image: Json) -> Column:

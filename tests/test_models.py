@@ -83,6 +83,15 @@ def test_without_any_delete_to_learn_from_the_risk_is_the_base_rate(spark):
     assert set(values_of(models.deletion_risk(history, 100, 10), "probability")) == {0.1}
 
 
+def test_a_rare_trait_counts_beside_hundreds_of_common_ones(spark):
+    common = {f"field{n}": 1 for n in range(300)}
+    records = [record(n, n, 1, data=common | ({"flag": 1} if n <= 5 else {})) for n in range(1, 41)]
+    records += [record(100 + n, n, 95, "d") for n in range(1, 5)]
+    risks = models.deletion_risk(frame(spark, records, RECORD_SCHEMA), 100, 10)
+    (flagged, high), (_, low), *_ = rows_of(risks, "id", "probability")
+    assert flagged == 5 and high > 0.5 and low < 0.05
+
+
 def test_clusters_are_tight_and_repeatable(spark, folder):
     clustered = queries.cluster_change_patterns(spark, folder)
     counts = f"""SELECT topic, id, count(*) AS changes,
