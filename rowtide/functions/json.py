@@ -91,6 +91,10 @@ class Json:
         """An object's fields as a map from name to VARIANT, or null for anything else."""
         return self._get("map<string,variant>")
 
+    def elements(self) -> Column:
+        """An array's elements as VARIANTs, or null for anything else."""
+        return self._get("array<variant>")
+
     def value(self) -> Column:
         """The value as a VARIANT, or null if there is none."""
         return self._get("variant")
@@ -133,11 +137,13 @@ def evaluated_once(value: Column) -> Column:
 
 def register_json_functions(spark: SparkSession) -> None:
     """Give SQL readers `json_string(data, name)`: a top-level string, or '' for anything else."""
-    field = "try_variant_get(try_parse_json(data), concat('$[\"', name, '\"]'))"
+    sealed = "try_parse_json(concat('[', data, ',', xxhash64(data), ']'))"
+    intact = f"try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64(data)"
+    field = f"try_element_at(try_variant_get({sealed}, '$[0]', 'map<string,variant>'), name)"
     configure(spark).sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION json_string(data STRING, name STRING)
         RETURNS STRING
-        RETURN if(schema_of_variant({field}) = 'STRING', CAST({field} AS STRING), '')"""
+        RETURN if({intact} AND schema_of_variant({field}) = 'STRING', string({field}), '')"""
     )
 
 

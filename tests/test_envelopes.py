@@ -194,7 +194,7 @@ def test_json_values_compare_by_value(spark):
 
 def test_sql_readers_can_extract_strings(spark):
     register_json_functions(spark)
-    texts = ['{"n":"Ann"}', '{"n":404}', '{"m":"Bo"}', ""]
+    texts = ['{"n":"Ann"}', '{"n":404}', '{"m":"Bo"}', "", '{"n":"x"} junk', '{"n":"x"},1', None]
     payloads = frame(spark, [{"data": text} for text in texts], "data string")
     names = payloads.select(F.expr("json_string(data, 'n')").alias("name"))
-    assert values_of(names, "name") == ["", "", "", "Ann"]
+    assert values_of(names, "name") == [*[""] * 6, "Ann"]
