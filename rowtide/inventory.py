@@ -83,6 +83,14 @@ class Dataset:
         """The replica's stored records."""
         return self._declared("sink_history", RECORD_SCHEMA)
 
+    def migration_history(self) -> DataFrame:
+        """The stored records of further tables, whose schemas changed while they were loaded."""
+        return self._declared("migration_history", RECORD_SCHEMA)
+
+    def schema_notices(self) -> DataFrame:
+        """The source's schema history."""
+        return self._declared("schema_notices", MESSAGE_SCHEMA)
+
     def history_stream(self) -> DataFrame:
         return stream_files(self.spark, self._location("sink_history"), RECORD_SCHEMA)
 

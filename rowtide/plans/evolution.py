@@ -1,48 +1,55 @@
 """Keep typed replica tables in step with a source whose schema changes.
 
 The replica stores payloads as JSON, so nothing is lost while a typed table lags behind: a new or
-retyped column is backfilled from the payloads, and fields without a column stay in `other_fields`.
+retyped column is backfilled from the payloads, and values without a place stay in `other_fields`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rowtide.functions.images import typed_columns
+from rowtide.functions.images import typed_value
 from rowtide.functions.json import Json, json_type, parse_json
-from rowtide.operators.latest import live_records
+from rowtide.functions.text import quoted
+from rowtide.functions.times import DAY_MS, epoch_ms
+from rowtide.operators.latest import live_records, of_topic
+from rowtide.plans.definitions import DEFINITION_ORDER
 from rowtide.settings import Field, SourceTable
 from rowtide.sources.files import materialize
-from rowtide.sources.store import Store, Table
+from rowtide.sources.store import RESERVED_NAMES, Store, Table
 
-# The most columns that a source table can have.
-_MAX_COLUMNS = 4096
-# Spark matches column names without regard to case, so only such names are safe to promote.
-_PLAIN_NAME = r"\A(?!other_fields\z|source_ts_ms\z)[a-z][a-z0-9_]*\z"
+# The most columns that a source table can have; more fields mean that their names are data.
+MAX_COLUMNS = 4096
 
-# The Spark types of the source's column types; any other type is kept as text.
+# The types that values of the source's column types get; any other type is kept as text.
 _SOURCE_TYPES = {
     **dict.fromkeys(["TINYINT", "SMALLINT", "MEDIUMINT", "INT", "INTEGER", "BIGINT"], "bigint"),
     **dict.fromkeys(["FLOAT", "DOUBLE", "REAL"], "double"),
     **dict.fromkeys(["BOOL", "BOOLEAN"], "boolean"),
+    "DATE": "date",
+    "DATETIME": "timestamp_ntz",
     "TIMESTAMP": "timestamp",
+    "JSON": "json",
 }
-_TABLE_CHANGES = (
-    "array<struct<table: struct<columns: array<struct<"
-    "name: string, typeName: string, length: int, scale: int>>>>>"
-)
+_CALENDAR_MS = epoch_ms("0001-01-01"), epoch_ms("9999-12-31T23:59:59.999")
 
 
 @dataclass(frozen=True)
 class PlannedColumn:
-    """A column that a typed table should have, and the `evidence`: settings, notice or payload."""
+    """A payload field's type, and the `evidence` for it: settings, notice or payload.
 
-    field: Field
+    Its `column` has the field's name, with a number added if Spark would confuse it with another.
+    """
+
+    name: str
+    type: str
     evidence: str
+    column: str | None = None
 
 
 def typed_table(table: SourceTable) -> Table:
@@ -51,115 +58,154 @@ def typed_table(table: SourceTable) -> Table:
 
 
 def evolve(
-    store: Store,
-    table: SourceTable,
-    records: DataFrame,
-    notices: DataFrame,
-    min_share: float = 0.01,
+    store: Store, table: SourceTable, records: DataFrame, definitions: DataFrame
 ) -> DataFrame:
     """Rewrite a typed table with the columns that the source has now; report on each column.
 
-    The newest schema notice that lists the table's columns replaces the settings. A field that is
-    not declared becomes a column once `min_share` of the live rows have a value in it, unless a
-    notice has dropped it.
+    The newest of the table's `definitions` replaces the settings. Every other field of a live row,
+    however rare or oddly named, becomes a column too and stays one, unless a definition has dropped
+    it. More than `MAX_COLUMNS` columns raise an error.
     """
     live = live_records(records, table.topic).select("id", "data", "source_ts_ms")
     live = materialize(live, "live-records")
+    settings = [PlannedColumn(field.name, field.type, "settings") for field in table.fields]
     mark = f"columns of {table.name}"
-    initial = {"types": {f.name: f.type for f in table.fields}, "ever_declared": table.columns}
-    before = store.marks.get(mark, initial)
-    declared = _announced(notices, table) or [PlannedColumn(f, "settings") for f in table.fields]
-    ever_declared = sorted({*before["ever_declared"], *(column.field.name for column in declared)})
-    plan = declared + _observed(live, [*ever_declared, "id"], min_share)
-    plan = [column for column in plan if column.field.name != table.key]
-    types = {column.field.name: column.field.type for column in plan}
+    saved = store.marks.get(mark, {"columns": list(map(vars, settings)), "declared": table.columns})
+    before = [PlannedColumn(**one) for one in saved["columns"]]
+    newest, ever_declared = _announced(of_topic(definitions, table.name))
+    settled = {"id", *saved["declared"], *(one.name for one in ever_declared)}
+    promoted = {one.name: one for one in before if one.name not in settled}
+    promoted |= {one.name: one for one in _observed(live, settled)}
+    plan = [*(settings if newest is None else newest), *promoted.values()]
+    if len(plan) > MAX_COLUMNS:
+        raise ValueError(f"the payloads of {table.name} have more than {MAX_COLUMNS} fields")
+    plan = _with_column_names([one for one in plan if one.name != table.key], before, table.key)
     store.commit(
-        replace={typed_table(table): _backfilled(live, table, [column.field for column in plan])},
-        marks={mark: {"types": types, "ever_declared": ever_declared}},
-    )
-    return _report(store.read(typed_table(table)), table, plan, before["types"])
-
-
-def _announced(notices: DataFrame, table: SourceTable) -> list[PlannedColumn]:
-    """The columns in the table's newest notice that lists any."""
-    parsed, notice = parse_json(notices, "msg_value")
-    source = notice["source"]
-    columns = F.get(notice["tableChanges"].cast(_TABLE_CHANGES), 0)["table"]["columns"]
-    order = F.struct(notice["ts_ms"].positive_integer(), "msg_partition", "msg_offset")
-    newest = (
-        parsed.where(source["db"].string() == table.database)
-        .where((source["table"].string() == table.name) & (F.array_size(columns) > 0))
-        .agg(F.filter(F.max_by(columns, order), lambda column: column["name"].rlike(_PLAIN_NAME)))
-        .first()[0]
+        replace={typed_table(table): _backfilled(live, table, plan)},
+        marks={mark: {"columns": list(map(vars, plan)), "declared": sorted(settled)}},
     )
-    return [PlannedColumn(Field(one.name, _spark_type(*one[1:])), "notice") for one in newest or []]
+    come_and_gone = (one for one in ever_declared if one.name not in saved["declared"])
+    remaining = {table.key, *(one.name for one in plan)}
+    dropped = {one.name: one for one in (*come_and_gone, *before) if one.name not in remaining}
+    earlier_types = {one.name: one.type for one in before}
+    return _report(store.read(typed_table(table)), table, plan, earlier_types, dropped.values())
+
+
+def _announced(definitions: DataFrame) -> tuple[list[PlannedColumn] | None, list[PlannedColumn]]:
+    """The newest definition's columns, if there is one, and every column as last declared."""
+
+    def planned(declared: Iterable[Row]) -> list[PlannedColumn]:
+        return [PlannedColumn(one.name, _value_type(one), "notice") for one in declared]
+
+    order = F.struct("effective_ms", *DEFINITION_ORDER)
+    [newest] = definitions.agg(F.max_by("columns", order)).first()
+    if newest is None:
+        return None, []
+    columns = definitions.withColumn("column", F.explode("columns"))
+    last = columns.groupBy("column.name").agg(F.max_by("column", order).alias("last"))
+    return planned(newest), planned(last.select("last.*").orderBy("name").collect())
 
 
-def _spark_type(type_name: str | None, length: int | None, scale: int | None) -> str:
-    base = (type_name or "").upper().removesuffix(" UNSIGNED")
+def _value_type(declared: Row) -> str:
+    base = (declared.type_name or "").upper().removesuffix(" UNSIGNED")
     if base in ("DECIMAL", "NUMERIC"):
-        precision = length or 10
-        return f"decimal({precision},{scale or 0})" if precision <= 38 else "double"
+        precision, scale = declared.length or 10, declared.scale or 0
+        return f"decimal({precision},{scale})" if 0 <= scale <= precision <= 38 else "double"
     return _SOURCE_TYPES.get(base, "string")
 
 
-def _observed(live: DataFrame, settled: Iterable[str], min_share: float) -> list[PlannedColumn]:
-    """The common payload fields outside `settled`, typed like most of their values."""
+def _observed(live: DataFrame, settled: Iterable[str]) -> list[PlannedColumn]:
+    """The payload fields outside `settled`, typed like most of their values."""
     parsed, image = parse_json(live, "data")
     value, kind = Json(F.col("value")), F.col("kind")
-    values = parsed.select(F.explode(image.fields())).where(
-        ~F.col("key").isin(*settled) & F.col("key").rlike(_PLAIN_NAME) & value.is_set()
-    )
+    values = parsed.select(F.explode(image.fields())).where(~F.col("key").isin(*settled))
     fields = values.groupBy("key").agg(
-        F.count("*").alias("filled"),
-        F.mode(json_type(F.col("value")), deterministic=True).alias("kind"),
+        F.mode(F.when(value.is_set(), json_type(F.col("value"))), True).alias("kind"),
         F.max(value.is_number() & value.integer().isNull()).alias("fractional"),
     )
     data_type = (
-        F.when(kind.isin("string", "boolean"), kind)
-        .when(kind == "number", F.when(F.col("fractional"), "double").otherwise("bigint"))
+        F.when(kind == "number", F.when(F.col("fractional"), "double").otherwise("bigint"))
         .when(kind == "object", "map<string,string>")
-        .otherwise("array<string>")
+        .when(kind == "array", "array<string>")
+        .otherwise(F.coalesce(kind, F.lit("string")))
     )
-    common = fields.where(F.col("filled") >= min_share * live.count())
-    chosen = common.orderBy(F.desc("filled"), "key").limit(_MAX_COLUMNS).select("key", data_type)
-    return [PlannedColumn(Field(*row), "payload") for row in chosen.collect()]
+    found = fields.select("key", data_type).take(MAX_COLUMNS + 1)
+    return [PlannedColumn(name, found_type, "payload") for name, found_type in sorted(found)]
+
 
+def _with_column_names(
+    plan: list[PlannedColumn], before: list[PlannedColumn], key: str
+) -> list[PlannedColumn]:
+    """Spark ignores case in names, so `Tier` beside `tier` is `Tier_2`. Given names stay."""
+    columns = {one.name: one.column for one in before if one.column}
+    own = ("", key, "source_ts_ms", "other_fields", *RESERVED_NAMES)
+    taken = {name.lower() for name in (*own, *columns.values())}
+    for name in (one.name for one in plan if one.name not in columns):
+        spellings = (f"{name}_{number}" if number > 1 else name for number in count(1))
+        columns[name] = next(one for one in spellings if one.lower() not in taken)
+        taken.add(columns[name].lower())
+    return [replace(one, column=columns[one.name]) for one in plan]
 
-def _backfilled(live: DataFrame, table: SourceTable, fields: list[Field]) -> DataFrame:
+
+def _backfilled(live: DataFrame, table: SourceTable, plan: list[PlannedColumn]) -> DataFrame:
     """The typed rows. Values that have no column or do not fit theirs are kept as JSON text."""
     parsed, image = parse_json(live, "data")
-    row = F.struct(F.col("id").alias(table.key), *typed_columns(image, fields), "source_ts_ms")
-    typed = parsed.select(row.alias("row"), image.fields().alias("fields"))
-    filled = (F.when(F.col("row")[field.name].isNotNull(), field.name) for field in fields)
+    split = parsed.select("id", "source_ts_ms", image.fields().alias("fields"))
+    values = {
+        f"value_{n}": _typed(Json(F.col("fields")[one.name]), one) for n, one in enumerate(plan)
+    }
+    filled = (F.when(F.col(value).isNotNull(), one.name) for value, one in zip(values, plan))
     placed = F.array_compact(F.array(F.lit("id"), F.lit(table.key), *filled))
     others = F.map_filter(
         "fields", lambda name, value: ~F.array_contains("placed", name) & ~F.is_variant_null(value)
     )
-    texts = F.transform_values(others, lambda _, value: F.to_json(value))
-    return typed.withColumn("placed", placed).select("row.*", texts.alias("other_fields"))
+    typed = split.withColumns(values).withColumn("placed", placed)
+    return typed.select(
+        F.col("id").alias(table.key),
+        *(F.col(value).alias(one.column) for value, one in zip(values, plan)),
+        "source_ts_ms",
+        F.transform_values(others, lambda _, value: F.to_json(value)).alias("other_fields"),
+    )
+
+
+def _typed(value: Json, planned: PlannedColumn) -> Column:
+    """The source sends its dates as days since 1970, and its local times as milliseconds."""
+    number = value.integer()
+    if planned.type == "json":
+        return F.when(value.is_set(), value.text())
+    if (planned.type, planned.evidence) == ("date", "notice"):
+        in_calendar = number.between(*(ms // DAY_MS for ms in _CALENDAR_MS))
+        return F.date_from_unix_date(F.when(in_calendar, number).cast("int"))
+    if (planned.type, planned.evidence) == ("timestamp_ntz", "notice"):
+        return F.timestamp_millis(F.when(number.between(*_CALENDAR_MS), number)).cast(planned.type)
+    return typed_value(value, Field(planned.name, planned.type))
 
 
 def _report(
-    rows: DataFrame, table: SourceTable, plan: list[PlannedColumn], before: Mapping[str, str]
+    rows: DataFrame,
+    table: SourceTable,
+    plan: list[PlannedColumn],
+    earlier_types: Mapping[str, str],
+    dropped: Iterable[PlannedColumn],
 ) -> DataFrame:
-    def line(field: Field, action: str, evidence: str, filled: Column) -> Column:
-        texts = {"column_name": field.name, "data_type": field.type}
-        texts |= {"action": action, "evidence": evidence}
+    def line(one: PlannedColumn, action: str, filled: Column) -> Column:
+        texts = {"field": one.name, "column_name": one.column or one.name, "data_type": one.type}
+        texts |= {"action": action, "evidence": one.evidence}
         return F.struct(
             *(F.lit(text).alias(name) for name, text in texts.items()),
             F.count("*").alias("table_rows"),
             filled.cast("bigint").alias("filled_rows"),
-            F.count(F.col("other_fields")[field.name]).alias("untyped_rows"),
+            F.count(F.col("other_fields")[one.name]).alias("untyped_rows"),
         )
 
-    def action(field: Field) -> str:
-        if field.name not in before:
+    def action(one: PlannedColumn) -> str:
+        if one.name not in earlier_types:
             return "added"
-        return "kept" if before[field.name] == field.type else "retyped"
+        return "kept" if earlier_types[one.name] == one.type else "retyped"
 
-    lines = [line(c.field, action(c.field), c.evidence, F.count(c.field.name)) for c in plan]
-    dropped = (Field(*column) for column in before.items() if column[0] not in rows.columns)
-    lines += [line(field, "dropped", "notice", F.lit(0)) for field in dropped]
-    summary = rows.agg(F.array(*lines).alias("lines"))
+    lines = [line(one, action(one), F.count(quoted(one.column))) for one in plan]
+    lines += [line(replace(one, evidence="notice"), "dropped", F.lit(0)) for one in dropped]
+    # A line for the key gives the list its type when there are no others.
+    key_line = line(PlannedColumn(table.key, "bigint", "settings"), "kept", F.count("*"))
+    summary = rows.agg(F.slice(F.array(key_line, *lines), 2, len(lines)).alias("lines"))
     return summary.select(F.lit(table.topic).alias("topic"), F.inline("lines"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.inventory import CAPTURED, Dataset
+from rowtide.inventory import CAPTURED, CUSTOMERS, Dataset
 from rowtide.operators.skew import across_cores
 from rowtide.plans import faults, offsets
+from rowtide.plans.definitions import schema_faults, table_definitions
 from rowtide.queries import sql
 
 _CONTENT = sorted(field.name for table in CAPTURED for field in table.content)
@@ -145,6 +146,63 @@ PAYLOAD_SCHEMA_DRIFT_SQL = f"""
     FROM fields GROUP BY ALL"""
 
 
+def check_records_against_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Payload fields that disagree with the definition which their table had at the time."""
+    data = Dataset(spark, sf_dir)
+    records = across_cores(data.history().unionByName(data.migration_history()))
+    return schema_faults(records, table_definitions(data.schema_notices(), CUSTOMERS.database))
+
+
+CHECK_RECORDS_AGAINST_SCHEMA_SQL = f"""
+    WITH notices AS (
+        SELECT DISTINCT msg_offset AS notice_offset, {sql.document("msg_value")} AS notice
+        FROM schema_notices),
+    entries AS (
+        SELECT notice_offset, {sql.integer("notice", "ts_ms")} AS effective_ms, entry, entry_no,
+            {sql.string("entry", "id")} AS table_id
+        FROM notices, unnest({sql.elements("notice", "tableChanges")})
+            WITH ORDINALITY AS listed(entry, entry_no)),
+    declared AS (
+        SELECT notice_offset, entry_no, {sql.string("spec", "name")} AS field,
+            coalesce({sql.string("spec", "typeName")}, '') AS type_name,
+            {sql.member("spec", "optional")}::VARCHAR = 'false' AS required
+        FROM entries, unnest({sql.elements(sql.member("entry", "table"), "columns")})
+            WITH ORDINALITY AS listed(spec, place)
+        WHERE field IS NOT NULL AND {sql.string("entry", "type")} IS DISTINCT FROM 'DROP'
+        QUALIFY place = max(place) OVER (PARTITION BY notice_offset, entry_no, field)),
+    records AS MATERIALIZED (
+        SELECT *, {sql.document("data")} AS image, row_number() OVER () AS record_no
+        FROM (FROM sink_history UNION ALL BY NAME FROM migration_history)),
+    defined AS MATERIALIZED (
+        SELECT record_no, {sql.POSITION}, id, image, notice_offset, entry_no
+        FROM records JOIN entries
+            ON table_id = '"inventory"."' || topic || '"' AND effective_ms <= source_ts_ms
+        WHERE json_type(image) = 'OBJECT'
+        QUALIFY row_number() OVER (
+            PARTITION BY record_no ORDER BY notice_offset DESC, entry_no DESC) = 1),
+    present AS (
+        SELECT record_no, field, arg_max(json_type(content), place) AS kind
+        FROM (
+            SELECT record_no, unnest(json_keys(image)) AS field,
+                unnest(json_extract(image, '$.*')) AS content,
+                generate_subscripts(json_keys(image), 1) AS place
+            FROM defined)
+        GROUP BY ALL),
+    wanted AS (
+        SELECT record_no, field, type_name, required
+        FROM defined JOIN declared USING (notice_offset, entry_no))
+    SELECT DISTINCT {sql.POSITION}, id, notice_offset, field,
+        CASE WHEN type_name IS NULL THEN 'undeclared' WHEN kind IS NULL THEN 'absent'
+            WHEN kind = 'NULL' THEN if(required, 'null_required', NULL)
+            WHEN type_name = 'JSON' THEN NULL
+            WHEN NOT CASE WHEN type_name = 'BOOLEAN' THEN kind = 'BOOLEAN'
+                WHEN type_name IN ('INT', 'BIGINT', 'DECIMAL', 'DOUBLE', 'DATE', 'DATETIME')
+                THEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') ELSE kind = 'VARCHAR' END
+            THEN 'wrong_type' END AS fault
+    FROM present FULL JOIN wanted USING (record_no, field) JOIN defined USING (record_no)
+    WHERE fault IS NOT NULL"""
+
+
 def message_key_faults(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Messages whose broker key does not name the row they change."""
     return faults.message_key_faults(across_cores(Dataset(spark, sf_dir).messages()))

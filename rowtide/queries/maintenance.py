@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import epoch_ms
+from rowtide.functions.times import epoch_ms, instant
 from rowtide.inventory import CAPTURED, CUSTOMERS, Dataset
 from rowtide.operators.combine import stack
 from rowtide.operators.envelopes import accepted_records, check_messages
 from rowtide.operators.latest import of_topic
 from rowtide.operators.skew import across_cores
 from rowtide.plans import maintenance
+from rowtide.plans.definitions import table_definitions
 from rowtide.plans.evolution import evolve
 from rowtide.queries import sql
 from rowtide.schemas import POSITION
@@ -28,8 +29,9 @@ def compact_history_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compact the first two weeks to one record per row, then fold the later records in."""
     data = Dataset(spark, sf_dir)
     store = data.new_store("compacted")
-    maintenance.compact(store, data.history(), ingested_before_ms=FIRST_COMPACTION_MS)
-    maintenance.compact(store, data.history())
+    is_early = F.col("_ingestion_time") < instant(FIRST_COMPACTION_MS)
+    maintenance.fold_records(store, data.history().where(is_early), "the first two weeks")
+    maintenance.fold_records(store, data.history().where(~is_early), "the rest")
     return store.read(maintenance.COMPACTED)
 
 
@@ -100,6 +102,7 @@ def evolve_typed_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     data = Dataset(spark, sf_dir)
     store, notices = data.new_store("typed-tables"), of_topic(data.messages(), TOPIC_PREFIX)
+    definitions = table_definitions(notices, CUSTOMERS.database)
     in_flight = accepted_records(check_messages(across_cores(data.messages())))
     records = data.history().unionByName(in_flight)
-    return stack(evolve(store, table, records, notices) for table in CAPTURED)
+    return stack(evolve(store, table, records, definitions) for table in CAPTURED)

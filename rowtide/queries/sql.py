@@ -70,6 +70,11 @@ def nested(json: str, name: str) -> str:
     return _with(member(json, name), "CASE WHEN json_type(v) = 'OBJECT' THEN v END")
 
 
+def elements(json: str, name: str) -> str:
+    listed = "CASE WHEN json_type(v) = 'ARRAY' THEN json_extract(v, '$[*]') END"
+    return _with(member(json, name), listed)
+
+
 def string(json: str, name: str) -> str:
     return _with(member(json, name), "CASE WHEN json_type(v) = 'VARCHAR' THEN v ->> '$' END")
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import json
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
+from rowtide.inventory import Dataset
+from rowtide.plans.definitions import schema_faults, table_definitions
 from rowtide.plans.evolution import evolve, typed_table
 from rowtide.queries.maintenance import evolve_typed_tables
 from rowtide.schemas import MESSAGE_SCHEMA, RECORD_SCHEMA
 from rowtide.settings import Field, SourceTable
 from rowtide.sources.store import Store
-from tests.building import frame, message, record, rows_of
+from tests.building import frame, message, notice, record, rows_of
 
 FIELDS = (Field("id", "bigint"), Field("name", "string"), Field("age", "bigint"))
 TABLE = SourceTable("inventory", "customers", FIELDS)
@@ -23,15 +26,6 @@ PAYLOADS = [
 ]
 
 
-def notice(offset: int, table: str = "customers", **types: dict):
-    columns = [{"name": name, **details} for name, details in types.items()]
-    changes = [{"type": "ALTER", "table": {"columns": columns}}] if columns else []
-    value = {
-        "source": {"db": "inventory", "table": table}, "ts_ms": offset, "tableChanges": changes
-    }
-    return message(offset, json.dumps(value), "mysql")
-
-
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path))
@@ -39,40 +33,46 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def follow(spark, store):
-    records = frame(spark, [record(p["id"], p["id"], 1, data=p) for p in PAYLOADS], RECORD_SCHEMA)
-
-    def run(*notices):
-        report = evolve(store, TABLE, records, frame(spark, notices, MESSAGE_SCHEMA), min_share=0.5)
-        return {
-            row.column_name: (row.data_type, row.action, row.evidence) for row in report.collect()
-        }
+    def run(*notices, payloads=PAYLOADS):
+        records = frame(
+            spark, [record(p["id"], p["id"], 1, data=p) for p in payloads], RECORD_SCHEMA
+        )
+        report = evolve(store, TABLE, records, definitions_of(spark, notices)).collect()
+        return {row.column_name: (row.data_type, row.action, row.evidence) for row in report}
 
     return run
 
 
-def test_common_payload_fields_become_columns_and_the_rest_is_kept(store, follow):
-    assert follow(notice(1)) == {
+def definitions_of(spark, notices):
+    return table_definitions(frame(spark, notices, MESSAGE_SCHEMA), "inventory")
+
+
+def test_every_payload_field_becomes_a_column_and_stays_one(store, follow):
+    assert follow() == {
         "name": ("string", "kept", "settings"),
         "age": ("bigint", "kept", "settings"),
+        "Odd name": ("bigint", "added", "payload"),
+        "rare": ("boolean", "added", "payload"),
         "score": ("double", "added", "payload"),
         "tags": ("array<string>", "added", "payload"),
     }
     rows = store.read(typed_table(TABLE))
-    assert rows_of(rows, "id", "age", "score", "tags", "other_fields") == [
-        (1, 3, 1.0, ["x"], [("Odd name", "1")]),
-        (2, None, 2.5, [], [("age", '"old"')]),
-        (3, None, None, None, [("rare", "true"), ("score", '"high"')]),
+    assert rows_of(rows, "id", "age", "score", "tags", "Odd name", "rare", "other_fields") == [
+        (1, 3, 1.0, ["x"], 1, None, []),
+        (2, None, 2.5, [], None, None, [("age", '"old"')]),
+        (3, None, None, None, None, True, [("score", '"high"')]),
     ]
-    assert {action for _, action, _ in follow().values()} == {"kept"}
+    later = follow(payloads=[{"id": 1}])
+    assert len(later) == 6 and {action for _, action, _ in later.values()} == {"kept"}
 
 
 def test_the_newest_notice_adds_retypes_and_drops_columns(store, follow):
-    key, money = {"typeName": "INT"}, {"typeName": "DECIMAL", "length": 6, "scale": 1}
+    money = {"typeName": "DECIMAL", "length": 6, "scale": 1}
     notices = [
-        notice(1, id=key, name={"typeName": "TEXT"}),
-        notice(2, id=key, age=money, rare={"typeName": "BOOLEAN"}),
-        notice(3),
-        notice(4, "products", id=key),
+        notice(1, 1, id="INT", name="TEXT"),
+        notice(2, 2, id="INT", age=money, rare="BOOLEAN"),
+        message(3, '{"ts_ms": 3, "tableChanges": []}', "mysql"),
+        notice(4, 4, "products", id="INT"),
     ]
     report = follow(*notices)
     assert report["age"] == ("decimal(6,1)", "retyped", "notice")
@@ -86,7 +86,90 @@ def test_the_newest_notice_adds_retypes_and_drops_columns(store, follow):
     assert "name" not in again and again["score"] == ("double", "kept", "payload")
 
 
+def test_any_name_and_the_source_calendar_types_get_a_column(store, follow):
+    declared = {"loyaltyTier": "ENUM", "due": "DATE", "sent": "DATETIME", 'a."`b': "JSON"}
+    values = {"loyaltyTier": "gold", "due": -1, "sent": 1500, 'a."`b': {"x": [1]}}
+    clashing = {"loyaltytier": "lower", "ID": 8, "other_fields": True, "": None}
+    payloads = [{"id": 1} | values | clashing, {"id": 2, "due": 2**40}]
+    report = follow(notice(1, 1, id="INT", **declared), payloads=payloads)
+    assert report["loyaltyTier"] == ("string", "added", "notice")
+    first, second = store.read(typed_table(TABLE)).orderBy("id").toArrow().to_pylist()
+    assert first == {
+        "id": 1,
+        "loyaltyTier": "gold",
+        "due": date(1969, 12, 31),
+        "sent": datetime(1970, 1, 1, 0, 0, 1, 500_000),
+        'a."`b': '{"x":[1]}',
+        "_2": None,
+        "ID_2": 8,
+        "loyaltytier_2": "lower",
+        "other_fields_2": True,
+        "source_ts_ms": 1,
+        "other_fields": [],
+    }
+    assert (second["due"], second["other_fields"]) == (None, [("due", str(2**40))])
+
+
+def test_the_last_entry_of_a_notice_counts_and_may_drop_the_table(follow):
+    value = json.loads(notice(1, 1, name="TEXT")["msg_value"])
+    value["tableChanges"].append(value["tableChanges"][0] | {"type": "DROP"})
+    report = follow(message(1, json.dumps(value), "mysql"), payloads=[{"id": 1, "name": "a"}])
+    assert report == {
+        "name": ("string", "dropped", "notice"), "age": ("bigint", "dropped", "notice")
+    }
+
+
+def test_too_many_fields_are_an_error(follow, monkeypatch):
+    monkeypatch.setattr("rowtide.plans.evolution.MAX_COLUMNS", 5)
+    with pytest.raises(ValueError, match="more than 5 fields"):
+        follow()
+
+
+@pytest.mark.parametrize("broadcast_limit", [100, 0])
+def test_records_are_checked_against_the_definition_of_their_time(
+    spark, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr("rowtide.plans.definitions._BROADCAST_COLUMNS", broadcast_limit)
+    notices = [
+        notice(1, 10, age={"typeName": "INT", "optional": False}, extra="JSON"),
+        notice(2, 30, superseded="INT"),
+        notice(3, 20, age="VARCHAR"),
+        notice(4, "5", undated="INT"),
+    ]
+    versions = [
+        (9, {"age": "early"}),
+        (10, {"age": None, "extra": None}),
+        (19, {"age": "7", "Extra": None}),
+        (20, {"age": "7"}),
+        (30, {"age": 7}),
+        (30, [1]),
+    ]
+    records = [record(n, 1, version, data=data) for n, (version, data) in enumerate(versions)]
+    faults = schema_faults(frame(spark, records * 2, RECORD_SCHEMA), definitions_of(spark, notices))
+    assert rows_of(faults, "msg_offset", "notice_offset", "field", "fault") == [
+        (1, 1, "age", "null_required"),
+        (2, 1, "Extra", "undeclared"),
+        (2, 1, "age", "wrong_type"),
+        (2, 1, "extra", "absent"),
+        (4, 3, "age", "wrong_type"),
+    ]
+
+
 def test_the_inventory_tables_gain_the_fields_that_have_appeared(spark, data_root):
     report = evolve_typed_tables(spark, f"{data_root}/sf0.01")
     added = rows_of(report.where("action = 'added' AND filled_rows > 0"), "topic", "column_name")
     assert added == [("customers", "loyalty_tier"), ("products", "attrs")]
+
+
+def test_tables_that_migrated_end_with_the_columns_of_their_last_notice(spark, data_root, store):
+    data = Dataset(spark, f"{data_root}/sf0.01")
+    definitions, lines = table_definitions(data.schema_notices(), "inventory"), {}
+    for name in ("shipments", "vendors"):
+        table = SourceTable("inventory", name, FIELDS[:1])
+        report = evolve(store, table, data.migration_history(), definitions).collect()
+        lines |= {row.field: (row.data_type, row.action, row.filled_rows > 0) for row in report}
+    assert lines["dueDate"] == ("date", "added", True)
+    assert lines["shipped_at"] == ("timestamp_ntz", "added", True)
+    assert lines["loyaltyTier"] == ("string", "added", True)
+    assert lines["Cost (net)"][1:] == lines["größe"][1:] == ("added", True)
+    assert lines["phone"] == ("string", "dropped", False)
