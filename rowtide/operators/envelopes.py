@@ -37,7 +37,13 @@ def check_messages(messages: DataFrame, version_field: str = CAPTURE_TIME) -> Da
     Unknown fields and operation codes pass. A message without a readable id is accepted under
     id 0; only a number outside the replica's id range is rejected.
     """
-    parsed, envelope = parse_json(messages, "msg_value")
+    return check_envelopes(*parse_json(messages, "msg_value"), messages.columns, version_field)
+
+
+def check_envelopes(
+    parsed: DataFrame, envelope: Json, columns: Sequence[str], version_field: str
+) -> DataFrame:
+    """Like `check_messages`, for messages that are parsed already; keeps their `columns`."""
     given_id = Json(F.col("_id"))
     header = F.struct(
         F.when(given_id.is_number(), given_id.cast("bigint")).otherwise(UNREADABLE_ID).alias("id"),
@@ -58,7 +64,7 @@ def check_messages(messages: DataFrame, version_field: str = CAPTURE_TIME) -> Da
         "source_db": source["db"].string_or_empty(),
         "source_table": source["table"].string_or_empty(),
     }
-    return parsed.select(*messages.columns, *(value.alias(name) for name, value in fields.items()))
+    return parsed.select(*columns, *(value.alias(name) for name, value in fields.items()))
 
 
 def accepted_records(checked: DataFrame, ingestion_time: Column | None = None) -> DataFrame:

@@ -12,11 +12,12 @@ from rowtide.functions.times import DAY_MS, epoch_ms
 from rowtide.inventory import CUSTOMERS, OLD_EXPORT_MS, Dataset
 from rowtide.operators.latest import latest_records, live_records, of_topic
 from rowtide.plans import maintenance, reconcile, timetravel
+from rowtide.plans.mending import replay_quarantine
 from rowtide.plans.repair import repair_from_snapshot
-from rowtide.schemas import POSITION, RECORD_SCHEMA
+from rowtide.schemas import MESSAGE_SCHEMA, POSITION, RECORD_SCHEMA
 from rowtide.sources.replica import CURRENT, HISTORY, QUARANTINE, create_tables, import_history
 from rowtide.sources.store import Store
-from tests.building import envelope, frame, record, rows_of, values_of
+from tests.building import at, envelope, frame, message, record, rows_of, values_of
 
 CUTOFF_MS = epoch_ms("2024-01-15")
 
@@ -32,21 +33,56 @@ def store(spark, tmp_path) -> Store:
 
 
 def test_compacting_in_steps_equals_compacting_once_also_after_a_crash(data, store, crash):
-    maintenance.compact(store, data.history(), ingested_before_ms=0)
-    maintenance.compact(store, data.history(), CUTOFF_MS)
+    is_early = F.col("msg_offset") % 3 == 0
+    maintenance.fold_records(store, data.history().limit(0), "nothing")
+    maintenance.fold_records(store, data.history().where(is_early), "some")
     halfway = rows_of(store.read(maintenance.COMPACTED))
     crash("before")
     with pytest.raises(RuntimeError):
-        maintenance.compact(store, data.history())
+        maintenance.fold_records(store, data.history().where(~is_early), "others")
     store = Store(store.spark, store.path)
     assert rows_of(store.read(maintenance.COMPACTED)) == halfway
     for _ in range(2):
-        maintenance.compact(store, data.history())
+        maintenance.fold_records(store, data.history().where(~is_early), "others")
     compacted = store.read(maintenance.COMPACTED)
     assert rows_of(compacted, *RECORD_SCHEMA.names) == rows_of(latest_records(data.history()))
     assert sum(values_of(compacted, "rows_merged")) == data.history().count()
 
 
+def test_compaction_takes_in_every_commit_whatever_its_times(spark, store):
+    def compacted(*records) -> list[tuple]:
+        store.commit(add={HISTORY: frame(spark, records, RECORD_SCHEMA)})
+        maintenance.compact(store)
+        return rows_of(store.read(maintenance.COMPACTED), "id", "source_ts_ms", "rows_merged")
+
+    now, long_ago = {"_ingestion_time": at(9000)}, {"_ingestion_time": at(0)}
+    assert compacted(record(1, 1, 10, **now)) == [(1, 10, 1)]
+    assert compacted(record(2, 1, 20, **now), record(3, 2, 20, **now)) == [(1, 20, 2), (2, 20, 1)]
+    assert compacted(record(4, 2, 30, **long_ago)) == compacted() == [(1, 20, 2), (2, 30, 2)]
+    maintenance.sort_history(store, store.read(HISTORY))
+    assert compacted(record(5, 1, 5)) == [(1, 20, 3), (2, 30, 2)]
+
+
+def test_compaction_shuffles_once_and_rewrites_only_touched_buckets(
+    spark, store, monkeypatch, work, tiny_pieces
+):
+    monkeypatch.setattr("rowtide.sources.store._IDS_PER_BUCKET", 100)
+    busy = [record(1000 + n, 7, n) for n in range(3000)]
+    import_history(
+        store, frame(spark, [*(record(n, n, 1) for n in range(1000)), *busy], RECORD_SCHEMA)
+    )
+    work()
+    maintenance.compact(store)
+    assert 1000 <= work().shuffled < 1100
+    store.commit(add={HISTORY: frame(spark, [record(9000, 250, 2)], RECORD_SCHEMA)})
+    work()
+    maintenance.compact(store)
+    _, shuffled, written = work()
+    assert written == 100 and shuffled < 120
+    merged = rows_of(store.read(maintenance.COMPACTED), "id", "rows_merged")
+    assert merged == [(n, {7: 3001, 250: 2}.get(n, 1)) for n in range(1000)]
+
+
 def test_a_sorted_history_has_its_files_in_key_order(data, store):
     maintenance.sort_history(store, data.history())
     assert rows_of(store.read(HISTORY)) == rows_of(data.history())
@@ -78,12 +114,16 @@ def test_erasure_reaches_every_table_of_the_store(spark, store):
     records += [stored(4, 2, "c", "Back"), stored(5, 1, "d", "Lamp", topic="products")]
     import_history(store, frame(spark, records, RECORD_SCHEMA))
     create_tables(store, keep_current=True)
-    maintenance.compact(store, store.read(HISTORY))
+    maintenance.compact(store)
+    names = (6, "Gone"), (7, "Back")
+    cut_off = [message(n, stored(n, n - 5, "u", name)["_raw_message"][:-9]) for n, name in names]
+    maintenance.quarantine(store, frame(spark, cut_off, MESSAGE_SCHEMA))
     live = rows_of(live_records(store.read(HISTORY)))
     for _ in range(2):
         erased = maintenance.erase_deleted(store, store.read(HISTORY), "customers")
         assert values_of(erased.where("erased"), "msg_offset") == [1, 2]
     assert rows_of(live_records(store.read(HISTORY))) == live
+    assert values_of(store.read(QUARANTINE), "msg_value") == ["", cut_off[1]["msg_value"]]
     for table, size in {HISTORY: 5, CURRENT: 3, maintenance.COMPACTED: 3}.items():
         rows = [
             row
@@ -124,6 +164,31 @@ def test_the_quarantine_takes_no_message_twice(spark, odd_folder, store):
     assert len(positions) == len(set(positions)) > 0
 
 
+def test_mended_messages_leave_the_quarantine_with_their_record(spark, store, crash):
+    # The slips are made up for the test.
+    good = envelope("u", 5, {"id": 3})
+    mendable = [json.dumps(good), f" [{good}]", '{"ts_ms": "007", "source": 1}', "[null]"]
+    others = [json.dumps(f"[{good}]"), '[{"ts_ms": 1.0}]', '{"ts_ms": "-1"}', "[{}, {}]", good[:-1]]
+    messages = frame(spark, map(message, range(9), mendable + others), MESSAGE_SCHEMA)
+    maintenance.quarantine(store, messages)
+    reasons = rows_of(store.read(QUARANTINE))
+    crash("before")
+    with pytest.raises(RuntimeError):
+        replay_quarantine(store)
+    store = Store(spark, store.path)
+    assert rows_of(replay_quarantine(store).drop("topic", "msg_partition")) == [
+        (0, "replayed", 3, "u", 5),
+        (1, "replayed", 3, "u", 5),
+        (2, "replayed", 0, "", 7),
+        (3, "replayed", 0, "", 0),
+        *((n, "kept", None, None, None) for n in range(4, 9)),
+    ]
+    maintenance.quarantine(store, messages)
+    replay_quarantine(store)
+    assert rows_of(store.read(HISTORY), "msg_offset", "_raw_message") == list(enumerate(mendable))
+    assert rows_of(store.read(QUARANTINE)) == reasons[4:]
+
+
 def test_a_repaired_replica_agrees_with_the_export_and_a_rerun_adds_nothing(data, store):
     import_history(store, data.history())
     actions = repair_from_snapshot(store, data.exports("old"), OLD_EXPORT_MS)
