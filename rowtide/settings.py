@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import Any
@@ -101,8 +101,9 @@ class Task:
     """Binds a topic to a replica table.
 
     Without a saved position, `earliest` starts at the oldest message instead of after the newest.
-    A batch starts every `flush_interval` seconds and fetches at most `buffer_size` of whatever the
-    topic hands out: messages from a broker, whole files from a folder.
+    The table is flushed as soon as `buffer_size` records wait, and else every `flush_interval`
+    seconds. A backlog is fetched in batches that suit the cluster, or of `batch_limit` of whatever
+    the topic hands out: messages from a broker, whole files from a folder.
     """
 
     task_name: str
@@ -112,9 +113,44 @@ class Task:
     earliest: bool = False
     buffer_size: int = 1000
     flush_interval: int = 5
+    batch_limit: int | None = None
 
     @classmethod
     def for_table(cls, table: SourceTable) -> Task:
         """The task that loads a table's whole topic into a replica table of the same name."""
         name = f"load-{table.name}"
         return cls(name, table.topic, consumer_group=name, table_name=table.name, earliest=True)
+
+
+@dataclass(frozen=True)
+class Target:
+    """A replica table with the tasks that fill it, under the tightest of their settings."""
+
+    name: str
+    tasks: tuple[Task, ...]
+
+    def __str__(self) -> str:
+        return f"table {self.name}"
+
+    @property
+    def topics(self) -> list[str]:
+        return sorted({task.topic for task in self.tasks})
+
+    @property
+    def buffer_size(self) -> int:
+        return max(min(task.buffer_size for task in self.tasks), 1)
+
+    @property
+    def flush_interval(self) -> int:
+        return max(min(task.flush_interval for task in self.tasks), 1)
+
+    @property
+    def batch_limit(self) -> int | None:
+        return min({task.batch_limit for task in self.tasks} - {None}, default=None)
+
+
+def targets_of(tasks: Iterable[Task]) -> list[Target]:
+    by_table: dict[str, list[Task]] = {}
+    for task in tasks:
+        by_table.setdefault(task.table_name, []).append(task)
+    return [Target(name, tuple(own)) for name, own in by_table.items()]

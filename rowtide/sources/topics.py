@@ -26,6 +26,7 @@ _FILE_OPTIONS = {
 
 # A Kafka partition's share of a batch is read in slices of this size, so a busy one is split.
 _MESSAGES_PER_TASK = 200_000
+_MESSAGES_PER_CORE = 1_000_000
 
 
 class Topics(Protocol):
@@ -35,9 +36,18 @@ class Topics(Protocol):
         """Send messages to the topics they name, those of one key in the order of their offsets."""
 
     def stream(
-        self, names: Sequence[str], limit: int | None = None, starts: DataFrame | None = None
+        self,
+        names: Sequence[str],
+        limit: int | None = None,
+        starts: DataFrame | None = None,
+        worth_a_batch: tuple[int, int] | None = None,
     ) -> DataFrame:
-        """Stream topics, each partition from its `start_offset` in `starts` or else its oldest."""
+        """Stream topics, each partition from its `start_offset` in `starts` or else its oldest.
+
+        A batch has at most `limit` messages or files, by default as many as suit the cluster. With
+        `worth_a_batch`, a store that can count its messages holds them back until that many wait or
+        that many seconds have passed.
+        """
 
     def extents(self, names: Sequence[str]) -> DataFrame:
         """Each partition's `first_offset`, and its `end_offset`, which is one past the last."""
@@ -47,13 +57,15 @@ class Topics(Protocol):
 class FolderTopics:
     """Topics as one folder of Parquet or JSON-lines files each, below `path`.
 
-    Files that hold several topics and name them in a column can be read as well. Spark stages all
-    appends to a folder in one place, so only one job at a time may publish.
+    Files that hold several topics and name them in a column can be read as well, also `nested` in
+    folders of any name. Spark stages all appends to a folder in one place, so only one job at a
+    time may publish.
     """
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
+    nested: bool = False
 
     def create(self) -> FolderTopics:
         """Make the folder if it is missing, so that a reader can start before the first message."""
@@ -67,12 +79,16 @@ class FolderTopics:
     def read(self) -> DataFrame:
         """Every delivery that the folder holds now."""
         reader = self.spark.read.schema(MESSAGE_SCHEMA).format(self.file_format)
-        return reader.options(**_FILE_OPTIONS[self.file_format]).load(self.path)
+        return reader.options(**self._read_options()).load(self.path)
 
     def stream(
-        self, names: Sequence[str], limit: int | None = None, starts: DataFrame | None = None
+        self,
+        names: Sequence[str],
+        limit: int | None = None,
+        starts: DataFrame | None = None,
+        worth_a_batch: tuple[int, int] | None = None,
     ) -> DataFrame:
-        layout = MESSAGE_SCHEMA, self.file_format, _FILE_OPTIONS[self.file_format]
+        layout = MESSAGE_SCHEMA, self.file_format, self._read_options()
         messages = stream_files(self.spark, self.path, *layout, files_per_batch=limit)
         messages = messages.where(F.col("topic").isin(*names))
         if starts is None:
@@ -86,6 +102,9 @@ class FolderTopics:
             F.min("msg_offset").alias("first_offset"), (F.max("msg_offset") + 1).alias("end_offset")
         )
 
+    def _read_options(self) -> dict[str, str]:
+        return {**_FILE_OPTIONS[self.file_format], "recursiveFileLookup": str(self.nested)}
+
 
 @dataclass(frozen=True)
 class KafkaTopics:
@@ -102,25 +121,47 @@ class KafkaTopics:
         to_kafka_rows(messages).write.format("kafka").options(**self._options()).save()
 
     def stream(
-        self, names: Sequence[str], limit: int | None = None, starts: DataFrame | None = None
+        self,
+        names: Sequence[str],
+        limit: int | None = None,
+        starts: DataFrame | None = None,
+        worth_a_batch: tuple[int, int] | None = None,
     ) -> DataFrame:
-        options = self.read_options(names, limit, starts)
+        if starts is not None:
+            every_partition = self.extents(names).join(starts, list(PARTITION), "left")
+            starts = every_partition.withColumn(
+                "start_offset", F.greatest("start_offset", "first_offset")
+            )
+        options = self.read_options(names, limit, starts, worth_a_batch)
         return from_kafka_rows(self.spark.readStream.format("kafka").options(**options).load())
 
     def read_options(
-        self, names: Sequence[str], limit: int | None, starts: DataFrame | None
+        self,
+        names: Sequence[str],
+        limit: int | None,
+        starts: DataFrame | None,
+        worth_a_batch: tuple[int, int] | None = None,
     ) -> dict[str, str]:
         """The options of Spark's Kafka source, which takes one start offset per partition."""
         offsets: dict[str, dict[int, int]] = {}
         for row in [] if starts is None else starts.collect():
             offsets.setdefault(row.topic, {})[row.msg_partition] = row.start_offset
-        return {
+        if limit is None:
+            limit = _MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        options = {
             **self._options(),
-            **({} if limit is None else {"maxOffsetsPerTrigger": str(max(limit, 1))}),
             "subscribe": ",".join(names),
+            "maxOffsetsPerTrigger": str(max(limit, 1)),
             "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
             "startingOffsets": json.dumps(offsets) if offsets else "earliest",
+            # Otherwise a checkpoint that retention has overtaken would fail every restart.
+            "failOnDataLoss": "false",
         }
+        if worth_a_batch:
+            messages, seconds = worth_a_batch
+            options["minOffsetsPerTrigger"] = str(min(messages, max(limit, 1)))
+            options["maxTriggerDelay"] = f"{seconds}s"
+        return options
 
     def extents(self, names: Sequence[str]) -> DataFrame:
         kafka = self.spark._jvm.org.apache.kafka
@@ -180,7 +221,11 @@ def with_own_positions(rows: DataFrame, label: str) -> DataFrame:
     return rows.withColumns({"msg_partition": F.lit(-1 - partition), "msg_offset": offset})
 
 
+def as_batch(messages: DataFrame, label: str) -> DataFrame:
+    """Time and place the messages of one snapshot, comparison or statement, named by `label`."""
+    return with_own_positions(messages.withColumn("msg_time", F.timestamp_millis("ts_ms")), label)
+
+
 def publish_batch(topics: Topics, messages: DataFrame, label: str) -> None:
-    """Publish the messages of one snapshot, comparison or statement, which `label` identifies."""
-    timed = messages.withColumn("msg_time", F.timestamp_millis("ts_ms"))
-    topics.publish(with_own_positions(timed, label))
+    """Publish messages `as_batch`."""
+    topics.publish(as_batch(messages, label))

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+import time
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rowtide.operators.combine import stack
 from rowtide.operators.envelopes import CAPTURE_TIME, check_messages
+from rowtide.operators.latest import of_topic
 from rowtide.plans.offsets import GROUP_PARTITION, count_from_start, last_commits, start_offsets
-from rowtide.schemas import PARTITION, POSITION
-from rowtide.settings import Task
+from rowtide.schemas import POSITION
+from rowtide.settings import Target, Task, targets_of
 from rowtide.sources.files import cached, materialize
 from rowtide.sources.replica import (
     HISTORY,
@@ -27,24 +29,25 @@ from rowtide.sources.replica import (
 )
 from rowtide.sources.store import Store, Table
 from rowtide.sources.topics import Topics
-from rowtide.streaming.runner import await_all, start_batches
+from rowtide.streaming.buffers import FLUSH_COLUMNS, FLUSHES, Buffer, flush_waiting
+from rowtide.streaming.clocks import Clock
+from rowtide.streaming.positions import open_stream
+from rowtide.streaming.runner import INTAKE_SECONDS, Independent, start_batches
 
 log = logging.getLogger(__name__)
 
-# Where each table began to read each partition, fixed at its first run, unless at the oldest.
-TABLE_STARTS = Table("table_starts")
-_FROM_OLDEST, _FROM_SAVED_OFFSETS = "oldest", "saved offsets"
 # How far each consumer group has come.
 GROUP_COMMITS = Table("group_commits", merge=last_commits)
 
 
 @dataclass(frozen=True)
 class Loader:
-    """Runs tasks side by side, each as a streaming query of its own.
+    """Fills tables side by side, each from a streaming query of its own.
 
     A batch's records, its rejected messages and the offsets it reaches are stored in one commit,
     and messages that a table already holds are passed over. So a stop at any moment, a redelivery
-    or even a lost checkpoint neither loses nor repeats a record.
+    or even a lost checkpoint neither loses nor repeats a record. If a table fails, at its start or
+    later, the others go on, and the failure is raised when they are done.
     """
 
     topics: Topics
@@ -57,20 +60,32 @@ class Loader:
         if not self.tasks:
             raise ValueError("the loader needs at least one task")
 
-    def start(self, follow: bool = True, starts: DataFrame | None = None) -> list[StreamingQuery]:
-        """Start all tasks. With `follow` they flush at their intervals until they are stopped.
+    def run(self, clock: Clock | None = None, commits: DataFrame | None = None) -> None:
+        """Serve until the clock stops, or without one load what the topics hold now.
 
-        `starts`, as from `start_offsets`, matters only to tables that have never been loaded.
+        While serving, messages are taken in as fast as they come, and a table is flushed as soon as
+        its buffer is full, else on its timer. Every table goes on at its saved position. One that
+        has none takes over from its consumer groups' `commits`, if there are any.
         """
-        positions, tasks = self.replica.positions(), merge_tasks(self.tasks)
-        self._fix_starts(positions, starts)
-        for task in tasks:
-            create_tables(self.replica.store(task), self.keep_current)
-        return [self._start(task, _saved_starts(positions, task), follow) for task in tasks]
+        starts = None if commits is None else self._group_starts(commits)
+        if clock:
+            self._serve(clock, starts)
+        else:
+            self.catch_up(starts)
 
     def catch_up(self, starts: DataFrame | None = None) -> None:
-        """Load what the topics hold now. If a task fails, the others finish before it is raised."""
-        await_all(self.start(follow=False, starts=starts))
+        """Load what the topics hold now, and what still waits in a buffer, without buffering."""
+
+        def load(target: Target) -> None:
+            def store_batch(store: Store, checked: DataFrame) -> None:
+                log.info("%s, batch: %s", target.name, commit_messages(store, checked).asDict())
+
+            store = self._open(target)
+            flush_waiting(store, int(time.time()), "catch-up")
+            self._start(target, store, starts, store_batch, None).awaitTermination()
+
+        with Independent(self.replica.spark, targets_of(self.tasks)) as tables:
+            tables.each(load)
 
     def resume(self, commits: DataFrame) -> DataFrame:
         """Take over from consumer groups that saved their positions in `commits`, and catch up.
@@ -78,91 +93,79 @@ class Loader:
         The groups' new positions are saved once all rows are, and from then on they replace
         `commits`. Returns where each group started in each partition and how much it read.
         """
-        positions = self.replica.positions()
-        if positions.holds(GROUP_COMMITS):
-            saved = positions.read(GROUP_COMMITS)
-            commits = commits.join(saved, list(GROUP_PARTITION), "left_anti").unionByName(saved)
-        starts = start_offsets(self.tasks, self._extents(self.tasks), commits)
-        starts = materialize(starts, "start-offsets")
+        starts = self._group_starts(commits)
         self.catch_up(starts)
         reached = starts.select(*GROUP_PARTITION, "next_offset", F.now().alias("commit_time"))
         self.replica.positions().commit(add={GROUP_COMMITS: reached})
         return count_from_start(starts, self._positions_by_group())
 
-    def _start(self, task: Task, starts: DataFrame | None, follow: bool) -> StreamingQuery:
-        path = self.replica.store_path(task)
-
-        def flush(batch: DataFrame, batch_id: int) -> None:
-            store = Store(batch.sparkSession, path)
-            with cached(check_messages(new_messages(store, batch), self.version_field)) as checked:
-                counts = commit_messages(store, checked)
-            log.info("%s, batch %d: %s", task.table_name, batch_id, counts)
-
-        messages = self.topics.stream([task.topic], task.buffer_size, starts)
-        return start_batches(messages, path, flush, task.flush_interval if follow else None)
-
-    def _fix_starts(self, positions: Store, starts: DataFrame | None) -> None:
-        """Save where new tables begin, so that a restart does not move "the newest message" on."""
-        new = placed = [task for task in self.tasks if _binding(task) not in positions.marks]
-        if starts is None:
-            placed = [task for task in merge_tasks(new) if not task.earliest]
-            starts = start_offsets(placed, self._extents(placed), commits=None) if placed else None
-        marks = {_binding(task): _FROM_OLDEST for task in new}
-        marks |= {_binding(task): _FROM_SAVED_OFFSETS for task in placed}
-        additions = {TABLE_STARTS: _starts_by_table(starts, placed)} if placed else {}
-        positions.commit(add=additions, marks=marks)
-
-    def _extents(self, tasks: Iterable[Task]) -> DataFrame:
-        return self.topics.extents(sorted({task.topic for task in tasks}))
+    def _serve(self, clock: Clock, starts: DataFrame | None) -> None:
+        buffers: dict[Target, Buffer] = {}
+        queries: dict[Target, StreamingQuery] = {}
+
+        def start(target: Target) -> None:
+            store = self._open(target)
+            store.create({FLUSHES: StructType.fromDDL(FLUSH_COLUMNS)})
+            buffer = buffers[target] = Buffer(store, target, clock)
+            queries[target] = self._start(
+                target, store, starts, lambda _, checked: buffer.take(checked), INTAKE_SECONDS
+            )
+
+        def attend(target: Target) -> None:
+            if clock.waits_for_intake:
+                queries[target].processAllAvailable()
+            elif not queries[target].isActive:
+                queries[target].awaitTermination()
+            buffers[target].flush_if_due()
+
+        def next_due() -> int | None:
+            return min({buffers[target].due for target in tables.members} - {None}, default=None)
+
+        with Independent(self.replica.spark, targets_of(self.tasks)) as tables:
+            try:
+                tables.each(start)
+                while tables.members and clock.advance(next_due()):
+                    tables.each(attend)
+            finally:
+                for query in queries.values():
+                    query.stop()
+
+    def _open(self, target: Target) -> Store:
+        store = self.replica.store(target.tasks[0])
+        create_tables(store, self.keep_current)
+        return store
+
+    def _start(
+        self,
+        target: Target,
+        store: Store,
+        starts: DataFrame | None,
+        keep: Callable[[Store, DataFrame], None],
+        interval_seconds: float | None,
+    ) -> StreamingQuery:
+        def take_in(batch: DataFrame, _: int) -> None:
+            latest = Store(batch.sparkSession, store.path)
+            with cached(check_messages(new_messages(latest, batch), self.version_field)) as checked:
+                keep(latest, checked)
+
+        messages, folder = open_stream(store, self.topics, target, starts, patience_seconds=1)
+        return start_batches(messages, folder, take_in, interval_seconds)
+
+    def _group_starts(self, commits: DataFrame) -> DataFrame:
+        positions = self.replica.positions()
+        if positions.holds(GROUP_COMMITS):
+            saved = positions.read(GROUP_COMMITS)
+            commits = commits.join(saved, list(GROUP_PARTITION), "left_anti").unionByName(saved)
+        extents = self.topics.extents(sorted({task.topic for task in self.tasks}))
+        return materialize(start_offsets(self.tasks, extents, commits), "start-offsets")
 
     def _positions_by_group(self) -> DataFrame:
         """What each group has read; any one of its tables holds all of that."""
         groups = {(task.consumer_group, task.topic): task for task in self.tasks}.values()
         return stack(
-            self.replica.store(task)
-            .read(table)
-            .select(F.lit(task.consumer_group).alias("consumer_group"), *POSITION)
+            of_topic(self.replica.store(task).read(table), task.topic).select(
+                F.lit(task.consumer_group).alias("consumer_group"), *POSITION
+            )
             for task in groups
             for table in (HISTORY, QUARANTINE)
         )
-
-
-def merge_tasks(tasks: Iterable[Task]) -> list[Task]:
-    """Make one task of those that load the same topic into the same table."""
-    alike = defaultdict(list)
-    for task in tasks:
-        alike[_binding(task)].append(task)
-    return [
-        replace(
-            group[0],
-            earliest=any(task.earliest for task in group),
-            buffer_size=min(task.buffer_size for task in group),
-            flush_interval=min(task.flush_interval for task in group),
-        )
-        for group in alike.values()
-    ]
-
-
-def _binding(task: Task) -> str:
-    return f"{task.topic!r} into {task.table_name!r}"
-
-
-def _saved_starts(positions: Store, task: Task) -> DataFrame | None:
-    if positions.marks[_binding(task)] == _FROM_OLDEST:
-        return None
-    own = (F.col("table_name") == task.table_name) & (F.col("topic") == task.topic)
-    return positions.lookup(TABLE_STARTS).where(own)
-
-
-def _starts_by_table(starts: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """A table that several groups fill begins where the earliest of them does."""
-    group, topic = F.col("consumer_group"), F.col("topic")
-    tables = (
-        F.when((group == task.consumer_group) & (topic == task.topic), task.table_name)
-        for task in tasks
-    )
-    return (
-        starts.withColumn("table_name", F.explode(F.array_compact(F.array(*tables))))
-        .groupBy("table_name", *PARTITION)
-        .agg(F.min("start_offset").alias("start_offset"))
-    )

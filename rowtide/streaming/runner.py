@@ -6,7 +6,8 @@ import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import Any
+from itertools import compress
+from typing import Any, Generic, TypeVar
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rowtide.session import configure, unless_set
+from rowtide.session import configure, side_by_side, unless_set
 from rowtide.sources.files import discard
 from rowtide.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
 Marks = Mapping[str, Any]
+Member = TypeVar("Member")
 
+# How long a loader that has caught up waits before it looks for new messages.
+INTAKE_SECONDS = 0.2
 _POLL_SECONDS = 1
+# A query copies the session's settings as it starts, and these are changed for that moment.
+_STARTING = threading.Lock()
 
 # State that no watermark bounds has to live on disk, and to be saved by its changes alone.
 _STATE_SETTINGS = {
@@ -38,7 +44,7 @@ def start_batches(
     stream: DataFrame,
     folder: str,
     handle: Callable[[DataFrame, int], None],
-    interval_seconds: int | None = None,
+    interval_seconds: float | None = None,
 ) -> StreamingQuery:
     """Hand a stream's batches to `handle`, keeping the stream's position below `folder`.
 
@@ -48,8 +54,10 @@ def start_batches(
     if interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{max(interval_seconds, 0)} seconds")
-    with unless_set(configure(stream.sparkSession), _STATE_SETTINGS):
+        writer = writer.trigger(
+            processingTime=f"{max(interval_seconds, 0) * 1000:.0f} milliseconds"
+        )
+    with _STARTING, unless_set(configure(stream.sparkSession), _STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
 
 
@@ -99,6 +107,38 @@ def await_all(queries: Iterable[StreamingQuery], stop: threading.Event | None =
         raise ExceptionGroup(f"{len(failures)} streaming queries failed", failures)
 
 
+class Independent(Generic[Member]):
+    """Takes steps for several members side by side, and goes on without those that fail.
+
+    A failure is logged at once, and raised when the `with` block ends.
+    """
+
+    def __init__(self, spark: SparkSession, members: Iterable[Member]) -> None:
+        self.members = list(members)
+        self._spark, self._failures = spark, []
+
+    def __enter__(self) -> Independent[Member]:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if failed := len(self._failures):
+            raise ExceptionGroup(f"{failed} of {failed + len(self.members)} failed", self._failures)
+
+    def each(self, step: Callable[[Member], None]) -> None:
+        def succeeds(member: Member) -> bool:
+            try:
+                step(member)
+            except Exception as failure:
+                log.error("%s failed, the others go on: %s", member, failure)
+                failure.add_note(f"in {member}")
+                self._failures.append(failure)
+                return False
+            return True
+
+        outcomes = side_by_side(self._spark, succeeds, self.members)
+        self.members = list(compress(self.members, outcomes))
+
+
 def first_arrivals(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Emit each distinct `identity` once, in the batch that first brings it, however late that is.
 
