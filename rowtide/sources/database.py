@@ -5,17 +5,20 @@ from __future__ import annotations
 import logging
 import re
 import time
+import zlib
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.combine import no_rows
-from rowtide.schemas import POSITION, RECORD_SCHEMA
+from rowtide.operators.latest import live_records
+from rowtide.schemas import PARTITION, POSITION, RECORD_SCHEMA
 from rowtide.session import runs_in_one_process, work_folder
 from rowtide.sources.files import Folder
 
@@ -26,6 +29,8 @@ URL_SETTING = "spark.rowtide.database.url"
 
 # Some databases cannot compare their unlimited text type, and topic names are at most this long.
 _KEY_COLUMN_TYPES = "topic VARCHAR(249)"
+# A position is stored once, and a row's records lie together in the order of their versions.
+_INDEXES = {"position": ("UNIQUE INDEX", POSITION), "versions": ("INDEX", ("id", "source_ts_ms"))}
 
 
 @dataclass(frozen=True)
@@ -33,7 +38,7 @@ class Database:
     """A database and the limits under which it is loaded.
 
     `options` go to Spark's JDBC source: credentials, or `createTableOptions` for the clause that
-    a column store wants after the column list.
+    a column store wants after the column list. That clause must then also state the table's key.
     """
 
     spark: SparkSession
@@ -56,32 +61,47 @@ class Database:
         return cls(spark, f"jdbc:derby:{folder.path}/replica;create=true")
 
     def create_table(self, table: str) -> None:
-        """Create a table with the record layout unless it exists."""
+        """Create what is missing of a table with the record layout, and of its indexes."""
         no_records = no_rows(self.spark, RECORD_SCHEMA)
         self._write(no_records, table, "ignore", createTableColumnTypes=_KEY_COLUMN_TYPES)
-
-    def read(self, table: str, offsets: tuple[int, int] | None = None) -> DataFrame:
-        """Read a table, or a range of its offsets, in as many slices as there are connections."""
+        if "createTableOptions" in self.options:
+            return
+        with closing(self._connect(table)) as connection:
+            listed = connection.getMetaData().getIndexInfo(None, None, table, False, True)
+            existing = {listed.getString("INDEX_NAME") for _ in iter(listed.next, False)}
+            for purpose, (kind, columns) in _INDEXES.items():
+                if (name := f"{purpose}_{zlib.crc32(table.encode()):08x}") not in existing:
+                    on = f"{self._quoted(table)} ({', '.join(map(self._quoted, columns))})"
+                    statement = f"CREATE {kind} {self._quoted(name)} ON {on}"
+                    connection.createStatement().executeUpdate(statement)
+
+    def read(self, table: str, between: tuple[str, int, int] | None = None) -> DataFrame:
+        """Read a table, or a range of one column in as many slices as there are connections."""
         reader = self.spark.read.format("jdbc").options(**self._target(table))
-        if offsets is None:
+        if between is None:
             return reader.load()
-        slices = {"lowerBound": offsets[0], "upperBound": offsets[1]}
-        reader = reader.options(partitionColumn="msg_offset", numPartitions=self._lanes(), **slices)
-        return reader.load().where(F.col("msg_offset").between(*offsets))
+        column, first, last = between
+        slices = {"lowerBound": first, "upperBound": last, "numPartitions": self._lanes()}
+        rows = reader.options(partitionColumn=column, **slices).load()
+        return rows.where(F.col(column).between(first, last))
+
+    def read_current(self, table: str, first_id: int, last_id: int) -> DataFrame:
+        """The newest record of each row that exists in a range of ids, read through their index."""
+        return live_records(self.read(table, ("id", first_id, last_id)))
 
     def insert(self, table: str, records: DataFrame, batch_size: int = 1000) -> None:
         """Bulk-insert the records that the table lacks, trying again after a failure.
 
-        Every attempt first looks up which positions are there already, so neither a retry nor a
+        Every attempt first looks up which positions are there already. If Spark repeats a task that
+        had committed, the table's key refuses its rows and so ends the attempt. No retry and no
         replayed batch inserts a record twice.
         """
-        offsets = tuple(records.agg(F.min("msg_offset"), F.max("msg_offset")).first())
-        if offsets == (None, None):
+        ranges = records.groupBy(*PARTITION).agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+        if not ranges:
             return
         for attempt in range(1, self.attempts + 1):
             try:
-                present = self.read(table, offsets).select(*POSITION)
-                missing = records.join(present, list(POSITION), "left_anti")
+                missing = records.join(self._present(table, ranges), list(POSITION), "left_anti")
                 # This shuffle ends the lookup before the first insert, and fixes the connections.
                 lanes = missing.repartition(self._lanes(), *POSITION)
                 self._write(lanes, table, "append", batchsize=str(max(batch_size, 1)))
@@ -92,6 +112,29 @@ class Database:
                 log.warning("insert into %s failed, attempt %d", table, attempt, exc_info=True)
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
 
+    def _present(self, table: str, ranges: list[Row]) -> DataFrame:
+        """The stored positions within each partition's own range of offsets."""
+        topic, partition, offset = map(self._quoted, POSITION)
+        conditions = [
+            f"{topic} = {self._dialect().compileValue(name)} AND {partition} = {number}"
+            f" AND {offset} BETWEEN {first} AND {last}"
+            for name, number, first, last in ranges
+        ]
+        found = self.spark.read.jdbc(
+            self.url, self._quoted(table), predicates=conditions, properties=dict(self.options)
+        )
+        return found.select(*POSITION).coalesce(self._lanes())
+
+    def _connect(self, table: str):
+        """A connection from this process, with the driver and credentials that Spark would use."""
+        jvm = self.spark._jvm
+        settings = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
+        options = settings(jvm.PythonUtils.toScalaMap(self._target(table)))
+        return self._dialect().createConnectionFactory(options).apply(-1)
+
+    def _dialect(self):
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
     def _write(self, records: DataFrame, table: str, mode: str, **options: str) -> None:
         writer = records.select(RECORD_SCHEMA.names).write.format("jdbc").mode(mode)
         writer.options(**options).options(**self._target(table)).save()
@@ -102,9 +145,8 @@ class Database:
     def _lanes(self) -> int:
         return min(self.max_connections, self.spark.sparkContext.defaultParallelism)
 
-    def _quoted(self, table: str) -> str:
+    def _quoted(self, name: str) -> str:
         """Spark puts a table's name into SQL as it is, so quote it the way the database does."""
-        if re.search(r"""["`\\]""", table):
-            raise ValueError(f"a table name must hold no quote or backslash: {table}")
-        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        return dialects.get(self.url).quoteIdentifier(table)
+        if re.search(r"""["`\\]""", name):
+            raise ValueError(f"a table name must hold no quote or backslash: {name}")
+        return self._dialect().quoteIdentifier(name)

@@ -10,10 +10,10 @@ from pyspark.errors import PySparkException
 from rowtide.schemas import MESSAGE_SCHEMA, RECORD_SCHEMA
 from rowtide.settings import Task
 from rowtide.sources.database import Database
-from rowtide.sources.replica import QUARANTINE
-from rowtide.sources.store import Store
+from rowtide.sources.files import materialize
+from rowtide.sources.replica import QUARANTINE, Replica
 from rowtide.sources.topics import FolderTopics
-from rowtide.streaming.database_loader import start_database_loader
+from rowtide.streaming.database_loader import load_database
 from tests.building import change, deliver, frame, message, record, rows_of, values_of
 
 
@@ -51,14 +51,42 @@ def test_a_table_name_is_never_read_as_sql(database):
         database.create_table('a" (x INT); --')
 
 
-def test_tasks_load_their_tables_across_restarts(spark, tmp_path, database):
-    topics, path = FolderTopics(spark, str(tmp_path / "topics")), str(tmp_path / "state")
-    tasks = [
-        Task("all", "customers", "a", "whole", True), Task("new", "customers", "b", "tail", False)
+def test_a_task_that_is_repeated_after_its_commit_adds_no_duplicate(spark, database, monkeypatch):
+    rows = [record(10**9 * (n % 2) + n, n, n, msg_partition=n % 2, topic="it's") for n in range(6)]
+    records, write, writes = frame(spark, rows, RECORD_SCHEMA), Database._write, []
+    for _ in range(2):
+        database.create_table("repeated")
+
+    def write_twice(self, missing, *arguments, **options):
+        writes.append(sent := materialize(missing, "sent"))
+        for _ in range(2):
+            write(self, sent, *arguments, **options)
+
+    monkeypatch.setattr(Database, "_write", write_twice)
+    database.insert("repeated", records)
+    assert [sent.count() for sent in writes] == [6, 0]
+    assert rows_of(database.read("repeated")) == rows_of(records)
+
+
+def test_current_rows_are_read_by_id(spark, database):
+    rows = [
+        record(1, 1, 20), record(2, 1, 10), record(3, 2, 5), record(4, 2, 6, "d"), record(5, 9, 1)
     ]
+    database.create_table("versions")
+    database.insert("versions", frame(spark, rows, RECORD_SCHEMA))
+    assert values_of(database.read_current("versions", 0, 8), "msg_offset") == [1]
+
+
+def test_tasks_load_their_tables_across_restarts_and_fail_apart(spark, tmp_path, database):
+    topics, state = FolderTopics(spark, str(tmp_path / "topics")), Replica(spark, str(tmp_path))
+    tables = {'bad"name': True, "misfit": True, "whole": True, "tail": False}
+    tasks = [Task(name, "customers", name, name, earliest) for name, earliest in tables.items()]
+    misfit = frame(spark, [], RECORD_SCHEMA).drop("data").write
+    misfit.option("createTableColumnTypes", "topic VARCHAR(249)").jdbc(database.url, '"misfit"')
     for batch in ([change(1, 1, 10), message(2, None)], [change(1, 1, 10), change(3, 1, 30)]):
         deliver(tmp_path / "topics", batch, MESSAGE_SCHEMA)
-        start_database_loader(topics, database, tasks, Store(spark, path), False).awaitTermination()
+        with pytest.raises(ExceptionGroup, match="2 of 4 failed"):
+            load_database(topics, database, tasks, state)
     assert values_of(database.read("whole"), "msg_offset") == [1, 3]
     assert values_of(database.read("tail"), "msg_offset") == [3]
-    assert values_of(Store(spark, path).read(QUARANTINE), "msg_offset") == [2]
+    assert values_of(state.store(tasks[2]).read(QUARANTINE), "msg_offset") == [2]
