@@ -7,26 +7,30 @@ import json
 import logging
 import signal
 import threading
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.deployment import Deployment
 from rowtide.functions.times import epoch_ms
 from rowtide.plans import maintenance
+from rowtide.plans.mending import replay_quarantine
 from rowtide.plans.repair import repair_from_snapshot
 from rowtide.queries import all_queries
 from rowtide.session import build_session
-from rowtide.sources.replica import HISTORY, QUARANTINE
-from rowtide.sources.store import Store
+from rowtide.settings import targets_of
+from rowtide.sources.replica import HISTORY, QUARANTINE, Replica
+from rowtide.streaming.buffers import BUFFER, flush_waiting
 from rowtide.streaming.capture import replicate
-from rowtide.streaming.database_loader import start_database_loader
-from rowtide.streaming.loader import merge_tasks
+from rowtide.streaming.clocks import WallClock
+from rowtide.streaming.database_loader import load_database
+from rowtide.streaming.positions import GAPS
 from rowtide.streaming.runner import await_all
 
 _SHOWN_ROWS = 20
-_MAINTENANCE_JOBS = ("sort", "compact", "expire", "erase", "rebuild", "repair")
+_MAINTENANCE_JOBS = ("sort", "compact", "expire", "erase", "rebuild", "replay", "repair")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -41,35 +45,36 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _capture(deployment: Deployment, options: argparse.Namespace) -> None:
-    """Publish a snapshot if none was taken, then the source's log."""
-    capture = deployment.capture()
-    capture.snapshot(deployment.exports(), deployment.snapshot_ms())
-    if (log := deployment.log()) is not None:
-        _run_until_signalled([capture.start(log, options.follow)])
+    """Publish a snapshot if the log position is missing or lost, then the source's log."""
+    with _until_signalled(options) as stop:
+        deployment.capture().run(deployment.snapshot(), deployment.log(), stop)
 
 
 def _load(deployment: Deployment, options: argparse.Namespace) -> None:
     """Load the tasks' topics into the replica."""
-    _run_until_signalled(deployment.loader().start(options.follow))
+    commits = deployment.spark.read.parquet(options.commits) if options.commits else None
+    with _until_signalled(options) as stop:
+        deployment.loader().run(stop and WallClock(stop), commits)
 
 
 def _load_database(deployment: Deployment, options: argparse.Namespace) -> None:
     """Load the tasks' topics into the external database."""
-    store = Store(deployment.spark, f"{deployment.replica().path}/database")
-    parts = deployment.topics(), deployment.database(), deployment.tasks()
-    _run_until_signalled([start_database_loader(*parts, store, options.follow)])
+    state = Replica(deployment.spark, f"{deployment.replica().path}/database")
+    with _until_signalled(options) as stop:
+        load_database(deployment.topics(), deployment.database(), deployment.tasks(), state, stop)
 
 
 def _replicate(deployment: Deployment, options: argparse.Namespace) -> None:
     """Run capture and loading together."""
     stages = deployment.capture(), deployment.loader()
-    source = deployment.exports(), deployment.snapshot_ms(), deployment.log()
-    _run_until_signalled(replicate(*stages, *source, options.follow))
+    with _until_signalled(options) as stop:
+        replicate(*stages, deployment.snapshot(), deployment.log(), stop)
 
 
 def _watch(deployment: Deployment, options: argparse.Namespace) -> None:
     """Keep the live tables that the settings list up to date."""
-    _run_until_signalled(deployment.start_live_tables(options.follow))
+    with _until_signalled(options) as stop:
+        await_all(deployment.start_live_tables(options.follow), stop)
 
 
 def _sql(deployment: Deployment, options: argparse.Namespace) -> None:
@@ -82,38 +87,47 @@ def _status(deployment: Deployment, _: argparse.Namespace) -> None:
     """Print, as JSON lines, how far capture has come and what each replica table holds."""
     if "capture" in deployment.settings:
         print(json.dumps({"capture": deployment.capture().progress()}))
-    for task in merge_tasks(deployment.tasks()):
-        store = deployment.replica().store(task)
-        counts = {"records": store.stored_rows(HISTORY), "rejected": store.stored_rows(QUARANTINE)}
-        names = {"table": task.table_name, "topic": task.topic}
-        print(json.dumps({**names, **counts, "unused_folders": store.unused_folders()}))
+    for target in targets_of(deployment.tasks()):
+        store = deployment.replica().store(target.tasks[0])
+        tables = {"records": HISTORY, "buffered": BUFFER, "rejected": QUARANTINE}
+        line = {"table": target.name, "topics": target.topics}
+        line |= {name: store.stored_rows(table) for name, table in tables.items()}
+        gaps = store.read(GAPS).collect() if store.has_rows(GAPS) else []
+        line |= {"gaps": [gap.asDict() for gap in gaps], "unused_folders": store.unused_folders()}
+        print(json.dumps(line))
 
 
 def _maintain(deployment: Deployment, options: argparse.Namespace) -> None:
     """Rewrite a replica table; stop its loader first."""
-    tasks = [task for task in merge_tasks(deployment.tasks()) if task.table_name == options.table]
-    if not tasks:
+    targets = {target.name: target for target in targets_of(deployment.tasks())}
+    if not (target := targets.get(options.table)):
         raise SystemExit(f"no task loads a table named {options.table}")
     if options.job == "expire" and options.before is None:
         raise SystemExit("expire needs --before")
-    for task in tasks:
-        store = deployment.replica().store(task)
-        history = store.read(HISTORY)
-        match options.job:
-            case "sort":
-                maintenance.sort_history(store, history)
-            case "compact":
-                maintenance.compact(store, history, options.before)
-            case "expire":
-                maintenance.expire(store, history, options.before)
-            case "erase":
-                maintenance.erase_deleted(store, history, task.topic)
-            case "rebuild":
-                maintenance.rebuild_from_raw(store, history, deployment.loader().version_field)
-            case "repair":
-                exports = deployment.exports()
-                own = {table: exports[table] for table in exports if table.topic == task.topic}
-                repair_from_snapshot(store, own, deployment.snapshot_ms())
+    store = deployment.replica().store(target.tasks[0])
+    flush_waiting(store, int(time.time()), "maintenance")
+    history = store.read(HISTORY)
+    match options.job:
+        case "sort":
+            maintenance.sort_history(store, history)
+        case "compact":
+            maintenance.compact(store)
+        case "expire":
+            maintenance.expire(store, history, options.before)
+        case "erase":
+            for topic in target.topics:
+                maintenance.erase_deleted(store, store.read(HISTORY), topic)
+        case "rebuild":
+            maintenance.rebuild_from_raw(store, history, deployment.loader().version_field)
+        case "replay":
+            outcomes = replay_quarantine(store, deployment.loader().version_field)
+            outcomes.groupBy("status").count().show()
+        case "repair":
+            snapshot = deployment.snapshot()
+            own = {
+                one: rows for one, rows in snapshot.exports.items() if one.topic in target.topics
+            }
+            repair_from_snapshot(store, own, snapshot.taken_ms)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -131,11 +145,14 @@ def _parser() -> argparse.ArgumentParser:
         command(run).add_argument(
             "--once", dest="follow", action="store_false", help="stop when caught up"
         )
+    commands.choices["load"].add_argument(
+        "--commits", help="a Parquet table of consumer groups' positions for new tables to start at"
+    )
     command(_status)
     maintain = command(_maintain)
     maintain.add_argument("job", choices=_MAINTENANCE_JOBS)
     maintain.add_argument("table")
-    maintain.add_argument("--before", type=epoch_ms, help="the ISO time to compact or expire up to")
+    maintain.add_argument("--before", type=epoch_ms, help="the ISO time to expire up to")
     sql = command(_sql)
     sql.add_argument("statement")
     query = commands.add_parser("query", help="Run a ready-made query on a data folder.")
@@ -146,13 +163,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run_until_signalled(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for the queries, and stop them on SIGINT or SIGTERM."""
+@contextmanager
+def _until_signalled(options: argparse.Namespace) -> Iterator[threading.Event | None]:
+    """An event that SIGINT and SIGTERM set, or none for a job that is to run only once."""
+    if not options.follow:
+        yield None
+        return
     stop = threading.Event()
     signals = (signal.SIGINT, signal.SIGTERM)
     previous = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
     try:
-        await_all(queries, stop)
+        yield stop
     finally:
         for number, handler in previous.items():
             signal.signal(number, handler)

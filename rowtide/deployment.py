@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,14 +19,12 @@ from rowtide.functions.times import epoch_ms
 from rowtide.operators.envelopes import accepted_records, check_messages
 from rowtide.operators.latest import latest_records
 from rowtide.plans.current import register_views
-from rowtide.schemas import log_schema
 from rowtide.settings import SourceTable, Task
 from rowtide.sources.database import Database
-from rowtide.sources.files import stream_files
 from rowtide.sources.replica import CURRENT, HISTORY, QUARANTINE, Replica
 from rowtide.sources.topics import FolderTopics, KafkaTopics, Topics
 from rowtide.streaming import row_tables, topic_tables, window_tables
-from rowtide.streaming.capture import Capture
+from rowtide.streaming.capture import Capture, Snapshot, SourceLog
 from rowtide.streaming.loader import Loader
 from rowtide.streaming.runner import LiveTable
 
@@ -84,20 +82,24 @@ class Deployment:
         return Database(self.spark, **self._section("database"))
 
     def capture(self) -> Capture:
-        return Capture(self.spark, self._section("capture")["path"], self.tables(), self.topics())
+        section = self._section("capture")
+        parts = self.spark, section["path"], self.tables(), self.topics()
+        return Capture(*parts, recovers=section.get("recovers", True))
 
-    def snapshot_ms(self) -> int:
-        return epoch_ms(self._section("capture")["exported_at"])
-
-    def exports(self) -> dict[SourceTable, DataFrame]:
+    def snapshot(self) -> Snapshot:
         """Each table's full export, read with the options given for it: a Parquet path, or JDBC."""
-        options = self._section("capture")["exports"]
-        return {table: self.spark.read.load(**options[table.name]) for table in self.tables()}
-
-    def log(self) -> DataFrame | None:
-        """The stream of decoded log rows, if the source has one."""
+        section = self._section("capture")
+        exports = {
+            one: self.spark.read.load(**section["exports"][one.name]) for one in self.tables()
+        }
+        return Snapshot(
+            exports, epoch_ms(section["exported_at"]), section.get("exported_at_log_pos")
+        )
+
+    def log(self) -> SourceLog | None:
+        """The decoded log rows, if the source has any."""
         path = self._section("capture").get("log")
-        return stream_files(self.spark, path, log_schema(self.tables())) if path else None
+        return SourceLog.in_folder(self.spark, path, self.tables()) if path else None
 
     def live_tables(self) -> dict[str, LiveTable]:
         section = self.settings.get("live", {"tables": {}})

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.constraints import any_of
 from rowtide.functions.images import envelope_text, key_text, wire_image
+from rowtide.functions.json import parse_json
 from rowtide.functions.text import names_where
+from rowtide.functions.times import instant
 from rowtide.operators.combine import stack
 from rowtide.operators.envelopes import change_messages, row_messages
-from rowtide.schemas import CREATE, DELETE, SNAPSHOT, UPDATE
+from rowtide.operators.latest import of_topic
+from rowtide.schemas import CREATE, DELETE, MESSAGE_SCHEMA, POSITION, ROW_KEY, SNAPSHOT, UPDATE
 from rowtide.session import configure
 from rowtide.settings import ROUTED_TOPIC, TOPIC_PREFIX, SourceTable
 
@@ -81,6 +84,29 @@ def snapshot_messages(exports: Mapping[SourceTable, DataFrame], taken_ms: int) -
     return stack(row_messages(rows, table, SNAPSHOT, taken_ms) for table, rows in exports.items())
 
 
+def row_states(messages: DataFrame) -> DataFrame:
+    """Captured messages with the `id` of their row; a delete keeps no `msg_value`."""
+    value = F.when(F.col("op") != DELETE, F.col("msg_value")).alias("msg_value")
+    described = describe_published(messages.select(MESSAGE_SCHEMA.names))
+    return described.select(*POSITION, "id", "msg_time", value)
+
+
+def vanished_messages(states: DataFrame, tables: Iterable[SourceTable], taken_ms: int) -> DataFrame:
+    """Deletes for the live rows whose last of `row_states` is older than a full snapshot."""
+    missed = states.where(F.col("msg_value").isNotNull() & (F.col("msg_time") < instant(taken_ms)))
+    parsed, last = parse_json(missed, "msg_value")
+    op, image, ts_ms = F.lit(DELETE), last["after"].value(), F.lit(taken_ms).cast("bigint")
+    texts = {table.topic: envelope_text(table, op, image, image, ts_ms, ts_ms) for table in tables}
+    text = F.coalesce(*(F.when(F.col("topic") == topic, one) for topic, one in texts.items()))
+    return of_topic(parsed, *texts).select(
+        *ROW_KEY,
+        op.alias("op"),
+        ts_ms.alias("ts_ms"),
+        key_text(F.col("id")).alias("msg_key"),
+        text.alias("msg_value"),
+    )
+
+
 def diff_messages(old: DataFrame, new: DataFrame, table: SourceTable, taken_ms: int) -> DataFrame:
     """The creates, updates and deletes that lead from one export to the next.
 

@@ -6,20 +6,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.inventory import CAPTURED, NEW_EXPORT_MS, ORDERS, Dataset
+from rowtide.functions.images import of_changed_image
+from rowtide.functions.json import Json, parse_json
+from rowtide.inventory import CAPTURED, NEW_EXPORT_MS, OLD_EXPORT_MS, ORDERS, Dataset
 from rowtide.operators.combine import stack
 from rowtide.operators.envelopes import typed_rows
-from rowtide.operators.latest import is_live, of_topic
+from rowtide.operators.latest import distinct_messages, is_live, of_topic
 from rowtide.plans.capture import describe_published, diff_messages, table_routes
 from rowtide.queries import sql
 from rowtide.settings import SourceTable, Task
 from rowtide.sources.files import materialize
 from rowtide.sources.replica import CURRENT, Replica
 from rowtide.sources.topics import FolderTopics, publish_batch
-from rowtide.streaming.capture import Capture, replicate
+from rowtide.streaming.capture import Capture, Snapshot, SourceLog, replicate
 from rowtide.streaming.loader import Loader
 
 _PUBLISHED = ("id", "op", "ts_ms", "msg_key", "msg_value")
+# The old exports precede everything that the log still holds.
+_OLD_EXPORT_LOG_POS = -(2**62)
 
 # One row per message that the captured log rows give, with the image it stands for.
 _LOGGED_SQL = f"""(
@@ -56,7 +60,7 @@ def publish_initial_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     topics = FolderTopics(spark, data.new_folder("topics"))
     capture = Capture(spark, data.new_folder("capture"), CAPTURED, topics)
-    capture.snapshot(data.exports("new"), NEW_EXPORT_MS)
+    capture.run(Snapshot(data.exports("new"), NEW_EXPORT_MS), source_log=None)
     return describe_published(topics.read()).select("topic", *_PUBLISHED)
 
 
@@ -69,10 +73,43 @@ PUBLISH_INITIAL_SNAPSHOT_SQL = " UNION ALL ".join(
 )
 
 
+def resnapshot_on_lost_position(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Capture from the old exports, then restart when their log position is long purged.
+
+    Returns all that was published: both snapshots, deletes for the rows that vanished between them,
+    and the logged changes since the second.
+    """
+    data = Dataset(spark, sf_dir)
+    topics = FolderTopics(spark, data.new_folder("topics"))
+    capture = Capture(spark, data.new_folder("capture"), CAPTURED, topics, recovers=True)
+    capture.run(Snapshot(data.exports("old"), OLD_EXPORT_MS, _OLD_EXPORT_LOG_POS), source_log=None)
+    source_log = SourceLog(data.log(), data.log_stream())
+    capture.run(Snapshot(data.exports("new"), NEW_EXPORT_MS), source_log)
+    parsed, envelope = parse_json(describe_published(distinct_messages(topics.read())), "msg_value")
+    image = of_changed_image(envelope, Json.object_text).alias("data")
+    return parsed.select("topic", "id", "ts_ms", "log_pos", "op", image)
+
+
+RESNAPSHOT_ON_LOST_POSITION_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS topic, id, {OLD_EXPORT_MS} AS ts_ms, NULL::BIGINT AS log_pos, 'r' AS op,
+        {sql.image("export", table)}::VARCHAR AS data
+    FROM {table}_old AS export
+    UNION ALL
+    SELECT '{table}', id, {NEW_EXPORT_MS}, NULL, op, {sql.image("export", table)}::VARCHAR
+    FROM (
+        SELECT *, 'r' AS op FROM {table}_new
+        UNION ALL SELECT *, 'd' FROM {table}_old ANTI JOIN {table}_new USING (id)) AS export
+    UNION ALL
+    SELECT table_name, image.id, ts_ms, log_pos, op, {sql.image("image", table)}::VARCHAR
+    FROM {_LOGGED_SQL} WHERE table_name = '{table}' AND ts_ms >= {NEW_EXPORT_MS}"""
+    for table in ("customers", "products")
+)
+
+
 def replicate_source_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Snapshot, capture, publish and load both tables; return the replica's current rows."""
     data = Dataset(spark, sf_dir)
-    live = _replicated(data, data.exports("new"), data.log_stream())
+    live = _replicated(data, data.exports("new"), SourceLog(data.log(), data.log_stream()))
     rows = stack(typed_rows(of_topic(live, table.topic), table, ["topic"]) for table in CAPTURED)
     content = (field.name for table in CAPTURED for field in table.content)
     return rows.select("topic", "id", *content, "created_at", "updated_at")
@@ -155,7 +192,7 @@ CAPTURE_CHANGES_BY_DIFF_SQL = " UNION ALL ".join(
 
 
 def _replicated(
-    data: Dataset, exports: Mapping[SourceTable, DataFrame], log: DataFrame | None = None
+    data: Dataset, exports: Mapping[SourceTable, DataFrame], log: SourceLog | None = None
 ) -> DataFrame:
     """Replicate tables into a new replica and read its live records."""
     tables, spark = list(exports), data.spark
@@ -163,5 +200,5 @@ def _replicated(
     replica, tasks = Replica(spark, data.new_folder("replica")), list(map(Task.for_table, tables))
     capture = Capture(spark, data.new_folder("capture"), tables, topics)
     loader = Loader(topics, replica, tasks, keep_current=True)
-    replicate(capture, loader, exports, NEW_EXPORT_MS, log)
+    replicate(capture, loader, Snapshot(exports, NEW_EXPORT_MS), log)
     return replica.read(CURRENT, tasks).where(is_live())

@@ -1,92 +1,204 @@
-"""The capture job: publish a snapshot once, then follow the source's log."""
+"""The capture job: publish a snapshot when one is needed, then follow the source's log."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.times import instant
-from rowtide.plans.capture import included_changes, log_messages, snapshot_messages
+from rowtide.operators.latest import greatest_per_key
+from rowtide.plans.capture import (
+    included_changes,
+    log_messages,
+    row_states,
+    snapshot_messages,
+    vanished_messages,
+)
+from rowtide.schemas import ROW_KEY, log_schema
+from rowtide.session import side_by_side
 from rowtide.settings import SourceTable
-from rowtide.sources.store import Store
-from rowtide.sources.topics import Topics, publish_batch
+from rowtide.sources.files import stream_files
+from rowtide.sources.store import Store, Table
+from rowtide.sources.topics import Topics, as_batch
+from rowtide.streaming.clocks import WallClock
 from rowtide.streaming.loader import Loader
 from rowtide.streaming.runner import Marks, await_all, start_commits
 
 log = logging.getLogger(__name__)
 
 
+def _last_per_row(states: DataFrame) -> DataFrame:
+    return greatest_per_key(states, ROW_KEY, ("msg_time", "msg_partition", "msg_offset"))
+
+
+# The last message published for each row, by which a later snapshot knows the rows that vanished.
+PUBLISHED = Table("published", order_by=ROW_KEY, merge=_last_per_row, key=ROW_KEY, bucketed=True)
+
+
+class PositionLost(RuntimeError):
+    """The log no longer reaches back to the saved position, and capture cannot recover."""
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Full exports of one moment, with the log's position at that moment if the source told it."""
+
+    exports: Mapping[SourceTable, DataFrame]
+    taken_ms: int
+    log_pos: int | None = None
+
+
+@dataclass(frozen=True)
+class SourceLog:
+    """The decoded log rows that are `held` now, and the `stream` of those and all later ones."""
+
+    held: DataFrame
+    stream: DataFrame
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, path: str, tables: Sequence[SourceTable]) -> SourceLog:
+        schema = log_schema(tables)
+        return cls(spark.read.schema(schema).parquet(path), stream_files(spark, path, schema))
+
+
 @dataclass(frozen=True)
 class Capture:
-    """Publishes the changes of `tables`, and saves below `path` how far it has come."""
+    """Publishes the changes of `tables`, and saves below `path` how far it has come.
+
+    One that `recovers` also keeps each row's last message there, which it needs after a loss.
+    """
 
     spark: SparkSession
     path: str
     tables: Sequence[SourceTable]
     topics: Topics
     poll_seconds: int = 1
+    recovers: bool = False
 
     def progress(self) -> dict[str, int]:
-        """The saved `snapshot_ms` and `log_pos`, and the totals `published` and `skipped`."""
+        """The saved `snapshot_ms`, and the totals `published`, `skipped` and `positions_lost`.
+
+        `log_pos` is the last position of a captured table, and `read_to` the last of any.
+        """
         return Store(self.spark, self.path).marks
 
-    def snapshot(self, exports: Mapping[SourceTable, DataFrame], taken_ms: int) -> bool:
-        """Publish every exported row unless a position is saved; tell whether it was needed.
+    def run(
+        self, snapshot: Snapshot, source_log: SourceLog | None, stop: threading.Event | None = None
+    ) -> None:
+        """Follow the log until `stop` is set, or without it until the log's end.
 
-        The position is saved last, so a snapshot that breaks off is taken again in full.
+        The snapshot is published first if no position is saved, or if the log was purged beyond the
+        saved one. Rows that vanished meanwhile are then deleted. The new position is saved last,
+        and an attempt that broke off is repeated under the same message positions.
         """
         store = Store(self.spark, self.path)
-        if store.marks:
-            return False
-        publish_batch(self.topics, snapshot_messages(exports, taken_ms), f"snapshot at {taken_ms}")
-        store.commit(marks={"snapshot_ms": taken_ms})
-        return True
+        if not store.marks or (source_log and self._has_lost(store, source_log, snapshot)):
+            self._publish_snapshot(store, snapshot, source_log)
+        if source_log:
+            await_all([self.start(source_log.stream, follow=stop is not None)], stop)
 
     def start(self, log_rows: DataFrame, follow: bool = True) -> StreamingQuery:
         """Publish a stream of log rows, leaving out those that the snapshot already holds."""
         if (snapshot_ms := self.progress().get("snapshot_ms")) is not None:
             log_rows = log_rows.where(F.col("commit_time") >= instant(snapshot_ms))
-        changes = included_changes(log_rows, self.tables)
         interval = self.poll_seconds if follow else None
-        return start_commits(changes, self.path, self._publish, interval)
+        return start_commits(log_rows, self.path, self._publish_changes, interval)
+
+    def _has_lost(self, store: Store, source_log: SourceLog, snapshot: Snapshot) -> bool:
+        if (saved := store.marks.get("read_to")) is None:
+            return False
+        [oldest] = source_log.held.agg(F.min("log_pos")).first()
+        is_newer = snapshot.taken_ms > store.marks["read_to_ms"]
+        # An empty log may just be a quiet one, so it counts only if newer exports are at hand.
+        if not (is_newer if oldest is None else oldest > saved + 1):
+            return False
+        log.warning("log position %d is purged; the log now begins at %s", saved, oldest)
+        if not (self.recovers and is_newer):
+            lacking = "exports newer than that" if self.recovers else "a capture that recovers"
+            raise PositionLost(f"log position {saved} is purged; going on needs {lacking}")
+        return True
 
-    def _publish(self, store: Store, changes: DataFrame, marks: Marks) -> None:
-        seen = Observation()
-        counted = changes.observe(
+    def _publish_snapshot(
+        self, store: Store, snapshot: Snapshot, source_log: SourceLog | None
+    ) -> None:
+        taken_ms, label = snapshot.taken_ms, f"snapshot at {snapshot.taken_ms}"
+        messages = as_batch(snapshot_messages(snapshot.exports, taken_ms), label)
+        deletes = {}
+        if self.recovers:
+            # Rows are noted before they are sent, so even those of a broken-off attempt are known.
+            store.commit(add=self._noted(messages))
+            vanished = vanished_messages(store.read(PUBLISHED), snapshot.exports, taken_ms)
+            vanished = as_batch(vanished, label)
+            messages, deletes = messages.unionByName(vanished), self._noted(vanished)
+        self.topics.publish(messages)
+        marks = {
+            "snapshot_ms": taken_ms,
+            "read_to": _position_at(snapshot, source_log),
+            "read_to_ms": taken_ms,
+            "positions_lost": store.marks.get("positions_lost", 0) + bool(store.marks),
+        }
+        store.commit(add=deletes, marks=marks)
+
+    def _publish_changes(self, store: Store, log_rows: DataFrame, marks: Marks) -> None:
+        def furthest(name: str, value: Column) -> Column:
+            return F.greatest(F.max(value), F.lit(store.marks.get(name))).alias(name)
+
+        read, seen = Observation(), Observation()
+        position, time = F.col("log_pos"), F.unix_millis("commit_time")
+        passed = log_rows.observe(read, furthest("read_to", position), furthest("read_to_ms", time))
+        counted = included_changes(passed, self.tables).observe(
             seen,
             F.coalesce(F.sum(F.array_size("ops")), F.lit(0)).alias("published"),
             F.count_if(F.col("ops").isNull()).alias("skipped"),
-            F.greatest(F.max("log_pos"), F.lit(store.marks.get("log_pos"))).alias("log_pos"),
+            furthest("log_pos", position),
         )
         self.topics.publish(log_messages(counted, self.tables))
         batch = seen.get
         totals = {name: store.marks.get(name, 0) + batch[name] for name in ("published", "skipped")}
-        store.commit(marks={**marks, **batch, **totals})
+        noted = self._noted(log_messages(included_changes(log_rows, self.tables), self.tables))
+        store.commit(add=noted, marks={**marks, **read.get, **batch, **totals})
         log.info("up to %(log_pos)s: %(published)d published, %(skipped)d skipped", batch)
 
+    def _noted(self, messages: DataFrame) -> dict[Table, DataFrame]:
+        return {PUBLISHED: row_states(messages)} if self.recovers else {}
+
 
 def replicate(
     capture: Capture,
     loader: Loader,
-    exports: Mapping[SourceTable, DataFrame],
-    taken_ms: int,
-    log_rows: DataFrame | None = None,
-    follow: bool = False,
-) -> list[StreamingQuery]:
+    snapshot: Snapshot,
+    source_log: SourceLog | None = None,
+    stop: threading.Event | None = None,
+) -> None:
     """Run the whole flow from source to replica; either stage continues where it stopped.
 
-    With `follow`, both stages keep running and their queries are returned. Otherwise the call
-    returns when the replica holds everything that the source had logged.
+    Both stages run side by side until `stop` is set, and a stage that ends sets it. Without it, the
+    call returns when the replica holds everything that the source had logged.
     """
-    capture.snapshot(exports, taken_ms)
-    capturing = [] if log_rows is None else [capture.start(log_rows, follow)]
-    if follow:
-        return capturing + loader.start()
-    await_all(capturing)
-    loader.catch_up()
-    return []
+    if stop is None:
+        capture.run(snapshot, source_log)
+        loader.run()
+        return
+
+    def run_until_stopped(stage: Callable[[], None]) -> None:
+        try:
+            stage()
+        finally:
+            stop.set()
+
+    stages = lambda: capture.run(snapshot, source_log, stop), lambda: loader.run(WallClock(stop))
+    side_by_side(capture.spark, run_until_stopped, stages)
+
+
+def _position_at(snapshot: Snapshot, source_log: SourceLog | None) -> int | None:
+    """The position to go on from: the last before the snapshot, else the oldest that is held."""
+    if snapshot.log_pos is not None or not source_log:
+        return snapshot.log_pos
+    before = F.when(F.col("commit_time") < instant(snapshot.taken_ms), F.col("log_pos"))
+    return source_log.held.agg(F.coalesce(F.max(before), F.min("log_pos"))).first()[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from unittest.mock import MagicMock
 
 import pytest
@@ -14,9 +15,9 @@ from rowtide.operators.envelopes import typed_rows
 from rowtide.operators.latest import distinct_messages, is_live
 from rowtide.plans.capture import describe_published, diff_messages
 from rowtide.plans.statements import EditableTable
+from rowtide.queries.capture import route_and_filter_tables
 from rowtide.schemas import MESSAGE_SCHEMA, log_schema
 from rowtide.settings import Field, SourceTable, Task
-from rowtide.sources.files import stream_files
 from rowtide.sources.replica import CURRENT, HISTORY, Replica
 from rowtide.sources.store import Store
 from rowtide.sources.topics import (
@@ -26,7 +27,7 @@ from rowtide.sources.topics import (
     publish_batch,
     to_kafka_rows,
 )
-from rowtide.streaming.capture import Capture, replicate
+from rowtide.streaming.capture import Capture, PositionLost, Snapshot, SourceLog, replicate
 from rowtide.streaming.loader import Loader
 from tests.building import at, deliver, frame, log_row, message, rows_of, values_of
 
@@ -47,7 +48,7 @@ def logged(spark, tmp_path):
 
     def stream(*rows):
         deliver(tmp_path / "log", rows, log_schema(CAPTURED))
-        return stream_files(spark, str(tmp_path / "log"), log_schema(CAPTURED))
+        return SourceLog.in_folder(spark, str(tmp_path / "log"), CAPTURED)
 
     return stream
 
@@ -60,9 +61,11 @@ def exports(spark):
 
 def test_a_key_reads_back_in_log_order_and_skipped_rows_are_counted(capture, topics, logged, crash):
     first = logged(log_row(9, 1, 2), log_row(4, None, 1), log_row(5, None, 1, kind="update"))
-    capture.start(first, follow=False).awaitTermination()
-    second = logged(log_row(12, 2, 1), log_row(13, 1, 1, db_name="staging"), log_row(7, 1, 1))
-    crash("before", "capture")
+    capture.start(first.stream, follow=False).awaitTermination()
+    second = logged(
+        log_row(12, 2, 1), log_row(13, 1, 1, db_name="staging"), log_row(7, 1, 1)
+    ).stream
+    crash("before", mark="batch")
     with pytest.raises(StreamingQueryException):
         capture.start(second, follow=False).awaitTermination()
     capture.start(second, follow=False).awaitTermination()
@@ -74,24 +77,61 @@ def test_a_key_reads_back_in_log_order_and_skipped_rows_are_counted(capture, top
 
 
 def test_a_broken_off_snapshot_is_redone_and_a_finished_one_is_not(capture, topics, exports, crash):
-    crash("before", "capture")
+    crash("before", mark="snapshot_ms")
     with pytest.raises(RuntimeError):
-        capture.snapshot(exports, 100)
-    assert capture.snapshot(exports, 100)
-    assert not capture.snapshot(exports, 200)
+        capture.run(Snapshot(exports, 100), None)
+    for taken_ms in (100, 200):
+        capture.run(Snapshot(exports, taken_ms), None)
     messages = describe_published(distinct_messages(topics.read()))
     assert rows_of(messages, "id", "op", "ts_ms") == [(n, "r", 100) for n in (1, 2, 3)]
 
 
+@pytest.mark.parametrize("moment", ["before", "after"])
+def test_a_purged_position_leads_to_a_new_snapshot_with_deletes(
+    spark, tmp_path, capture, topics, exports, logged, crash, caplog, moment
+):
+    def published() -> list[tuple]:
+        messages = describe_published(distinct_messages(topics.read()))
+        name = F.get_json_object("msg_value", "$.before.first_name")
+        return rows_of(messages.where("ts_ms > 110").select("ts_ms", "id", "op", name))
+
+    capture, old = replace(capture, recovers=True), Snapshot(exports, 100)
+    new = Snapshot({CUSTOMERS: frame(spark, [{"id": 1}, {"id": 5}], CUSTOMERS.schema)}, 200)
+    capture.run(old, logged(log_row(101, None, 4), log_row(102, 2, None)))
+    capture.run(new, logged(log_row(110, 1, 1, db_name="staging")))
+    assert published() == []
+    logged(log_row(150, 3, None), log_row(200, 5, 5))
+    for name in ("0000.parquet", "0001.parquet"):
+        (tmp_path / "log" / name).unlink()
+    purged = SourceLog.in_folder(spark, str(tmp_path / "log"), CAPTURED)
+    with pytest.raises(PositionLost, match="position 110 .* newer"):
+        capture.run(old, purged)
+    crash(moment, mark="snapshot_ms")
+    with pytest.raises(RuntimeError, match="arranged"):
+        capture.run(new, purged)
+    capture.run(new, purged)
+    deliveries = topics.read().count()
+    capture.run(replace(new, taken_ms=300), purged)
+    assert published() == [
+        (200, 1, "r", None),
+        (200, 3, "d", "old"),
+        (200, 4, "d", "v101"),
+        (200, 5, "r", None),
+        (200, 5, "u", None),
+    ]
+    assert topics.read().count() == deliveries
+    assert capture.progress()["positions_lost"] == 1 and "is purged" in caplog.text
+
+
 def test_the_whole_flow_continues_after_a_stop(
     spark, tmp_path, capture, topics, exports, logged, crash
 ):
     replica, tasks = Replica(spark, str(tmp_path / "replica")), [Task.for_table(CUSTOMERS)]
-    loader = Loader(topics, replica, tasks, keep_current=True)
+    loader, snapshot = Loader(topics, replica, tasks, keep_current=True), Snapshot(exports, 100)
     crash("after", "table-customers")
     with pytest.raises(ExceptionGroup):
-        replicate(capture, loader, exports, 100, logged(log_row(99, 3, None), log_row(100, 1, 1)))
-    replicate(capture, loader, exports, 100, logged(log_row(101, 2, 8)))
+        replicate(capture, loader, snapshot, logged(log_row(99, 3, None), log_row(100, 1, 1)))
+    replicate(capture, loader, snapshot, logged(log_row(101, 2, 8)))
     rows = typed_rows(replica.read(CURRENT, tasks).where(is_live()), CUSTOMERS)
     assert rows_of(rows, "id", "first_name") == [(1, "v100"), (3, "old"), (8, "v101")]
     assert values_of(replica.read(HISTORY, tasks), "op") == ["c", "d", "r", "r", "r", "u"]
@@ -121,14 +161,19 @@ def test_folders_return_messages_unchanged(spark, tmp_path, file_format):
 
 def test_task_settings_become_options_of_the_kafka_source(spark):
     kafka = KafkaTopics(spark, ["a.test:9092", "b.test:9092"], {"security.protocol": "SSL"})
-    assert kafka.read_options(["customers"], 1000, None) == {
+    assert kafka.read_options(["customers"], None, None, worth_a_batch=(1000, 5)) == {
         "kafka.bootstrap.servers": "a.test:9092,b.test:9092",
         "kafka.security.protocol": "SSL",
         "subscribe": "customers",
         "maxRecordsPerPartition": "200000",
-        "maxOffsetsPerTrigger": "1000",
+        "minOffsetsPerTrigger": "1000",
+        "maxTriggerDelay": "5s",
+        "maxOffsetsPerTrigger": str(1_000_000 * spark.sparkContext.defaultParallelism),
+        "failOnDataLoss": "false",
         "startingOffsets": "earliest",
     }
+    limited = kafka.read_options(["customers"], 10, None, worth_a_batch=(1000, 5))
+    assert limited["minOffsetsPerTrigger"] == limited["maxOffsetsPerTrigger"] == "10"
     starts = spark.sql("SELECT 'customers' AS topic, 2 AS msg_partition, 40 AS start_offset")
     offsets = kafka.read_options(["customers"], None, starts)["startingOffsets"]
     assert json.loads(offsets) == {"customers": {"2": 40}}
@@ -165,3 +210,19 @@ def test_a_table_name_with_a_dot_keeps_its_full_topic():
     assert SourceTable("reports", "stock.v2", fields).topic == "mysql.reports.stock.v2"
     with pytest.raises(ValueError, match="no column"):
         SourceTable("reports", "stock", fields, key="code")
+
+
+def test_routes_show_which_tables_are_included_and_share_a_topic(run):
+    tables = [("inventory", "customers")] * 2 + [
+        ("staging", "customers"), ("inventory", "Products")
+    ]
+    tables += [("inventory", "a.b"), ("", "x")]
+    rows = [log_row(n, 1, 1, db_name=db, table_name=name) for n, (db, name) in enumerate(tables)]
+    assert run(route_and_filter_tables, binlog_rows=rows) == [
+        ("", "x", "mysql..x", "mysql..x", False, 1, False),
+        ("inventory", "Products", "mysql.inventory.Products", "Products", False, 1, False),
+        ("inventory", "a.b", "mysql.inventory.a.b", "mysql.inventory.a.b", False, 1, False),
+        ("inventory", "customers", "mysql.inventory.customers", "customers", True, 2, True),
+        ("staging", "customers", "mysql.staging.customers", "customers", False, 1, True),
+    ]
+    assert run(route_and_filter_tables) == []

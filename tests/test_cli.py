@@ -35,7 +35,7 @@ def folder(spark, data_root, tmp_path, monkeypatch) -> str:
 def test_replicate_maintain_and_read(spark, folder, tmp_path, capsys):
     main(["capture", SETTINGS, "--once"])
     main(["replicate", SETTINGS, "--once"])
-    for job in ("compact", "sort", "rebuild", "erase", "expire"):
+    for job in ("compact", "sort", "rebuild", "replay", "erase", "expire"):
         main(["maintain", SETTINGS, job, "customers", "--before", "2024-02-06"])
     main(["sql", SETTINGS, "SELECT id, email FROM customers", "--output", str(tmp_path / "result")])
     expected = f"""SELECT id, email FROM ({REPLICATE_SOURCE_END_TO_END_SQL})
@@ -81,7 +81,20 @@ def test_everything_captured_reaches_the_database(spark, tmp_path):
     assert loaded == deployment.topics().read().count() > 0
 
 
-def test_a_signal_stops_a_running_loader(spark):
+def test_the_loader_takes_over_from_consumer_groups_and_reports_gaps(spark, tmp_path, capsys):
+    main(["capture", SETTINGS, "--once"])
+    commit = """SELECT 'replica' AS consumer_group, 'products' AS topic, 0 AS msg_partition,
+        -5L AS next_offset, now() AS commit_time"""
+    spark.sql(commit).write.parquet(str(tmp_path / "commits"))
+    main(["load", SETTINGS, "--once", "--commits", str(tmp_path / "commits")])
+    capsys.readouterr()
+    main(["status", SETTINGS])
+    _, customers, products = map(json.loads, capsys.readouterr().out.splitlines())
+    assert customers["gaps"] == [] and [gap["saved_offset"] for gap in products["gaps"]] == [-5]
+
+
+@pytest.mark.parametrize("command", ["load", "replicate"])
+def test_a_signal_stops_a_running_loader(spark, command):
     before = signal.getsignal(signal.SIGTERM)
 
     def signal_once_it_listens() -> None:
@@ -90,7 +103,7 @@ def test_a_signal_stops_a_running_loader(spark):
         os.kill(os.getpid(), signal.SIGTERM)
 
     threading.Thread(target=signal_once_it_listens, daemon=True).start()
-    main(["load", SETTINGS])
+    main([command, SETTINGS])
     assert not spark.streams.active
     assert signal.getsignal(signal.SIGTERM) == before
 
