@@ -1,10 +1,11 @@
-"""Reads whose result is open, the views, and the plans that reads rely on at scale."""
+"""Reads on hand-written rows, the views, and the plans that reads rely on at scale."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from rowtide.inventory import Dataset
@@ -13,8 +14,9 @@ from rowtide.operators.envelopes import accepted_records, check_messages
 from rowtide.operators.latest import first_deliveries, latest_records, live_records
 from rowtide.plans import current
 from rowtide.queries import reading
+from rowtide.queries.reconcile import check_replica_constraints
 from rowtide.schemas import RECORD_SCHEMA
-from tests.building import frame, record, rows_of, values_of
+from tests.building import at, frame, record, rows_of, values_of
 
 
 def plan_of(rows, capsys) -> str:
@@ -85,3 +87,71 @@ def test_a_message_is_parsed_once_and_never_leaves_the_jvm(spark, data_root, cap
     plan = plan_of(accepted_records(check_messages(messages)).where("id > 5"), capsys)
     assert plan.count("parseJson") == 1
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_the_highest_id_must_still_exist(run):
+    named = {"first_name": " Ann", "last_name": "Lee"}
+    history = [record(1, 2, 9, data=named), record(2, 2, 8, "d"), record(3, 1, 99, data=named)]
+    history += [record(4, 3, 5, data=named | {"last_name": 7}), record(5, 3, 5, "d")]
+    assert run(reading.highest_id_customer, sink_history=history) == [(2, " Ann Lee")]
+    assert run(reading.highest_id_customer, sink_history=history[:4]) == [(3, None)]
+
+
+def test_the_newest_changes_go_by_ingestion_then_version_then_position(run):
+    together = {"_ingestion_time": at(50_000)}
+    history = [record(1, 1, 20, **together), record(2, 2, 10, **together)]
+    history += [record(0, 3, 10, "d", {"first_name": 404}, msg_partition=1, **together)]
+    history += [*[record(60, 0, 0, data={"first_name": "Ann"})] * 2, record(4, 4, 99)]
+    history.append(record(99, 9, 99, topic="products"))
+    assert run(reading.newest_customer_changes, "rank_no id first_name", sink_history=history) == [
+        (1, 0, "Ann"), (2, 0, "Ann"), (3, 1, ""), (4, 3, ""), (5, 2, "")
+    ]
+
+
+def test_only_top_level_strings_are_extracted(run):
+    payloads = [
+        '{"first_name": "x", "first_name": " \\u00c9", "last_name": 404, "loyalty_tier": "gold"}',
+        {"Email": "x", "nested": {"email": "x"}, "first_name": None},
+        '{"email": "x"} trailing',
+    ]
+    history = [record(n, n, 1, data=data) for n, data in enumerate(payloads)]
+    history += [history[2], record(0, 0, 1, topic="products")]
+    columns = "id first_name last_name email loyalty_tier"
+    assert run(reading.extract_payload_strings, columns, sink_history=history) == [
+        (0, " É", "", "", "gold"), *((n, "", "", "", "") for n in (1, 2, 2))
+    ]
+
+
+def test_constraints_are_checked_at_their_limits_on_live_rows(run):
+    fine = {"first_name": "😀" * 50, "last_name": "", "email": "a"}
+    customers = [
+        fine, {"first_name": "x" * 51, "last_name": 5, "email": "A"}, fine | {"email": None}
+    ]
+    products = [{"name": "x" * 100, "weight": -999999.99}, {"description": [], "weight": -1e6}]
+    history = [record(n, n, 1, data=data) for n, data in enumerate(customers)]
+    history += [record(n, n, 1, data=data, topic="products") for n, data in enumerate(products)]
+    history += [record(7, 7, 1, data=fine), record(8, 7, 1, "d")]
+    history.append(record(9, 9, 1, data=fine | {"email": "a "}))
+    assert run(check_replica_constraints, sink_history=history) == [
+        ("customers", 0, "email", "duplicate"),
+        ("customers", 1, "email", "duplicate"),
+        ("customers", 1, "first_name", "too_large"),
+        ("customers", 1, "last_name", "wrong_type"),
+        ("customers", 2, "email", "missing"),
+        ("products", 1, "description", "wrong_type"),
+        ("products", 1, "name", "missing"),
+        ("products", 1, "weight", "too_large"),
+    ]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        reading.highest_id_customer,
+        reading.newest_customer_changes,
+        reading.extract_payload_strings,
+        check_replica_constraints,
+    ],
+)
+def test_an_empty_replica_gives_no_rows(run, query):
+    assert run(query) == []
