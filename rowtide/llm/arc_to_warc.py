@@ -62,8 +62,8 @@ def convert(
     `resource`, and an unreadable line `metadata`. Of complete responses with equal payloads of at
     least `min_revisit_bytes`, all but one become a `revisit` that keeps only its HTTP head. The one
     has the least `precedence`, an expression over `url`, `date` and `http_head` that is by default
-    the date; null comes last, and path and place in the file break ties. Empty payloads and repeated
-    records are treated like any other, and no files give no rows.
+    the date; null comes last, and path and place in the file break ties. Empty payloads and
+    repeated records are treated like any other, and no files give no rows.
 
     A task holds one record at a time. Folders are absolute paths or URIs that PyArrow can reach.
     """

@@ -68,7 +68,8 @@ class Search:
         too_few, load = (needed - 1) / shared, 4.0
         while True:
             least = -math.expm1(-load) / load
-            if least > too_few and shared * _divergence(too_few, least) >= -math.log(self.miss_rate):
+            missed = math.exp(-shared * _divergence(too_few, least)) if least > too_few else 1
+            if missed <= self.miss_rate:
                 return needed, load
             load /= 1.25
 
@@ -86,8 +87,9 @@ def find_contamination(
     """One row per document and item in it: `doc_id`, `item_id` and the exact `containment`.
 
     `shared_shingles` of the item's `item_shingles` are in the document. Documents of any length are
-    searched whole and never shuffled. Ids are only carried along, null ones too. A repeated document
-    is reported each time and a repeated item once. An empty table on either side gives no rows.
+    searched whole and never shuffled. Ids are only carried along, null ones too. A repeated
+    document is reported each time and a repeated item once. An empty table on either side gives no
+    rows.
     """
     found = []
     for matches in _matchers(items, search, text_or_empty(text), item_id, item_text):
@@ -150,7 +152,8 @@ class _Partition:
         for doc in np.flatnonzero(np.bincount(owners) >= self._needed):
             own = slice(*np.searchsorted(owners, [doc, doc + 1]))
             met = self._items.select(np.concatenate(list(map(np.arange, firsts[own], ends[own]))))
-            items, bins = np.unique(met.owners[met.novelty >> lower_bits[doc] > 0], return_counts=True)
+            agreeing = met.owners[met.novelty >> lower_bits[doc] > 0]
+            items, bins = np.unique(agreeing, return_counts=True)
             if (bins >= self._needed).any():
                 yield int(doc), items[bins >= self._needed]
 

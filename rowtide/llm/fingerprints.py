@@ -2,7 +2,8 @@
 
 A sketch is the sorted array of the k smallest different shingle hashes. It is a uniform sample that
 all texts draw alike, so sketches merge without loss and tell how much two texts overlap (Broder,
-1997; Beyer et al., 2007). Estimates err by about 1 / sqrt(k) and are exact for fewer than k shingles.
+1997; Beyer et al., 2007). Estimates err by about 1 / sqrt(k) and are exact for fewer than k
+shingles.
 """
 
 from __future__ import annotations
@@ -40,7 +41,9 @@ class BottomK:
         def hashes(words: Column) -> Column:
             firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - self.shingle_words, F.lit(0)))
             places = range(self.shingle_words)
-            hashed = F.transform(firsts, lambda n: F.xxhash64(*(F.get(words, n + i) for i in places)))
+            hashed = F.transform(
+                firsts, lambda n: F.xxhash64(*(F.get(words, n + i) for i in places))
+            )
             return F.when(F.size(words) > 0, hashed).otherwise(F.array())
 
         split = F.array_remove(F.split(F.lower(text_or_empty(text)), r"\s+"), "")
@@ -58,7 +61,9 @@ class BottomK:
         """
         return self._smallest(F.concat(*(F.coalesce(one, F.array()) for one in sketches)))
 
-    def merge_groups(self, parts: DataFrame, keys: Sequence[str], sketch: str = "sketch") -> DataFrame:
+    def merge_groups(
+        self, parts: DataFrame, keys: Sequence[str], sketch: str = "sketch"
+    ) -> DataFrame:
         """Merge the sketches of each group; null is a key like any other, and no rows give none.
 
         A task passes on at most k hashes per group, so a group may have any size.
@@ -93,7 +98,7 @@ class BottomK:
     def _shared_part(
         self, one: Column, other: Column, whole: Callable[[Column, Column], Column]
     ) -> Column:
-        """Compare up to the end of the first full sketch, below which both hold all their hashes."""
+        """Compare up to the end of the first full sketch, below which both are complete."""
         end = F.least(F.get(one, self.k - 1), F.get(other, self.k - 1))
         everything = whole(one, other)
         ranked = F.sort_array(F.array_union(everything, F.array(end)))

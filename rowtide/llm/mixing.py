@@ -124,7 +124,7 @@ def _poisson_laws(rates: DataFrame) -> DataFrame:
 
 
 def _one_row_per_copy(counted: DataFrame, in_portions: bool) -> DataFrame:
-    """Number each row's copies; `in_portions` deals those of much repeated rows out to all tasks."""
+    """Number each row's copies; `in_portions` deals those of much repeated rows out."""
     copies, first = F.col("copies"), F.col("first")
     firsts = F.when(copies > 0, F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_PORTION)))
     portions = counted.withColumn("first", F.explode(firsts))

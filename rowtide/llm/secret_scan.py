@@ -18,7 +18,7 @@ from rowtide.llm.frames import carried_column, pack, text_or_empty, unpack
 from rowtide.operators.skew import spread_join
 from rowtide.sources.files import Folder, materialize
 
-_ENTRY = "blob binary, rules array<string>, spans array<struct<rule: string, start: long, end: long>>"
+_ENTRY = "blob binary, rules array<string>, spans array<struct<rule string, start long, end long>>"
 _FINDINGS = "array<struct<kind: string, start: long, end: long>>"
 
 
@@ -73,7 +73,7 @@ class BlobLedger:
         Folder(spark, path).create()
 
     def entries(self) -> DataFrame:
-        """Per content and run that scanned it: `blob`, the `rules` applied and the `spans` found."""
+        """Per content and scan of it: `blob`, the `rules` applied and the `spans` found."""
         return self._spark.read.schema(_ENTRY).parquet(self.path)
 
     def scan(
@@ -149,7 +149,7 @@ def _scan_contents(unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _steps(rule: Rule) -> Column:
-    """Per match, its end's `distance` from the previous end and its secret's `length`; else null."""
+    """Per match, the `distance` between its end and the last, and its secret's `length`."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split(text, pattern).alias("gap"),

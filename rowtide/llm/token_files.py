@@ -144,7 +144,8 @@ def checksum(ids: Column | str) -> Column:
 
     @F.arrow_udf("long")
     def crc32(lists: pa.Array) -> pa.Array:
-        values, bounds = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_pylist()
+        values = lists.values.to_numpy().astype("<i4", copy=False)
+        bounds = lists.offsets.to_pylist()
         sums = [zlib.crc32(values[first:end]) for first, end in zip(bounds, bounds[1:])]
         return pa.array(sums, pa.int64())
 

@@ -196,7 +196,9 @@ def _smooth(pairs: DataFrame) -> tuple[_Table, _Table]:
 def _word_table(words: DataFrame, pairs: DataFrame) -> _Table:
     """What continuation counts give up is spread evenly over the known words and one unknown."""
     contexts, given_up = F.col("contexts"), list(map(F.sum, _per_class(F.lit(_DISCOUNT))))
-    vocabulary, *sums = words.agg(F.count("*"), *given_up, *map(F.sum, _per_class(contexts))).first()
+    vocabulary, *sums = words.agg(
+        F.count("*"), *given_up, *map(F.sum, _per_class(contexts))
+    ).first()
     unknown = [spare / (vocabulary + 1) / whole for spare, whole in zip(sums[:2], sums[2:])]
     probabilities = (
         kept / whole + floor
@@ -218,7 +220,7 @@ def _evidence(toxic_rate: Column) -> tuple[Column, Column]:
 
 
 def _share(backoff: Column) -> Column:
-    """The toxic class's share of an expression: its own if that is the likelier, by Schwarz's rule."""
+    """The toxic class's share of an expression: its own if Schwarz's criterion favours that."""
     seen, toxic = F.col("contexts"), F.col("toxic_contexts")
     own = (toxic + backoff) / (seen + 1)
     gain = toxic * F.log(own / backoff) + (seen - toxic) * (F.log1p(-own) - F.log1p(-backoff))

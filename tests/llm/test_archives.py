@@ -23,7 +23,9 @@ HEAD = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
 DECOY = b"\nhttp://x.test/ 1.1.1.1 20000101000000 text/html 3\nabc\r\n\r\nWARC/1.1\r\n\xff\x00"
 
 
-def record(version: int, url: str, content: bytes, date="19961104142103", kind="text/html") -> bytes:
+def record(
+    version: int, url: str, content: bytes, date="19961104142103", kind="text/html"
+) -> bytes:
     more = " 200 - - 0 old.arc" if version == 2 else ""
     return f"{url} 192.0.2.7 {date} {kind}{more} {len(content)}\n".encode() + content + b"\n"
 
@@ -44,7 +46,9 @@ def test_both_versions_are_read_by_their_declared_lengths():
     parts = [description(1), record(1, "http://a.test/with a blank", DECOY)]
     parts += [description(2), record(2, "http://b.test/", b"", date="19970102")]
     _, first, second_file, second = parse_arc(io.BytesIO(b"".join(parts)))
-    assert (first.url, first.address, first.content) == ("http://a.test/with a blank", "192.0.2.7", DECOY)
+    assert (first.url, first.address, first.content) == (
+        "http://a.test/with a blank", "192.0.2.7", DECOY
+    )
     assert first.date == datetime(1996, 11, 4, 14, 21, 3, tzinfo=timezone.utc)
     assert second_file.describes_file and not first.describes_file
     assert (second.url, second.content, second.date.day) == ("http://b.test/", b"", 2)
@@ -52,7 +56,7 @@ def test_both_versions_are_read_by_their_declared_lengths():
 
 @pytest.mark.parametrize(
     "line",
-    [b"junk\n", b"u 1 19961304000000 t 0\n", b"u 1 19961104000000 t -1\n", record(2, "u", b"")[:-1]],
+    [b"junk\n", b"u 1 19961304 t 0\n", b"u 1 19961104 t -1\n", record(2, "u", b"")[:-1]],
 )
 def test_reading_goes_on_after_an_unreadable_header(line):
     stream = io.BytesIO(description(1) + line + record(1, "http://a.test/", b"whole"))
@@ -70,7 +74,9 @@ def test_a_damaged_warc_record_is_noticed():
 
 def test_every_record_gets_its_type_id_date_and_digest(spark, tmp_path):
     long = hashlib.shake_128(b"long").digest(3_000_000)
-    packed = [description(2), record(2, "http://é.test/a b", HEAD + DECOY), record(2, "ftp://f/", long)]
+    packed = [
+        description(2), record(2, "http://é.test/a b", HEAD + DECOY), record(2, "ftp://f/", long)
+    ]
     plain = description(1) + b"junk\n" + record(1, "http://cut.test/", HEAD + b"abcdef")[:-3]
     files = {"a 100%.arc.gz": b"".join(map(gzip.compress, packed)), "b.arc": plain}
     report, records = converted(spark, tmp_path, files)
@@ -84,7 +90,8 @@ def test_every_record_gets_its_type_id_date_and_digest(spark, tmp_path):
     ids, dates = zip(*rows_of(records, "record_id", "date"))
     assert len(set(ids)) == 6 and all(one.startswith("<urn:uuid:") for one in ids)
     assert set(dates) == {datetime(1996, 11, 4, 14, 21, 3, tzinfo=timezone.utc)}
-    assert rows_of(report, "warcinfo", "response", "resource", "metadata") == [(1, 1, 0, 1), (1, 1, 1, 0)]
+    counts = rows_of(report, "warcinfo", "response", "resource", "metadata")
+    assert counts == [(1, 1, 0, 1), (1, 1, 1, 0)]
     [written] = (tmp_path / "warc").glob("a*.warc.gz")
     member = zlib.decompressobj(wbits=31)
     assert member.decompress(written.read_bytes()).count(b"WARC-Type") == 1
@@ -105,7 +112,7 @@ def test_equal_payloads_revisit_the_earliest_across_files(spark, tmp_path, tiny_
         return record(1, f"http://{day}.test/", HEAD + payload, date=f"199601{day:02d}000000")
 
     later = [capture(day, b"the same") for day in (*range(3, 28), 3)]
-    files = {"a.arc": b"".join([*later, capture(1, b""), capture(1, b"")]), "b.arc": capture(2, b"the same")}
+    files = {"a.arc": b"".join(later) + capture(1, b"") * 2, "b.arc": capture(2, b"the same")}
     _, records = converted(spark, tmp_path, files, min_revisit_bytes=1)
     resolved = resolve_revisits(records, "url", "payload")
     assert rows_of(resolved, "record_type", "payload", "original.url", "original.payload") == [

@@ -12,7 +12,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_clashes
 
 def items_of(spark, rows):
     pairs = (row if isinstance(row, tuple) else (n, row) for n, row in enumerate(rows))
-    return frame(spark, ({"item_id": n, "text": text} for n, text in pairs), "item_id long, text string")
+    return frame(
+        spark, ({"item_id": n, "text": text} for n, text in pairs), "item_id long, text string"
+    )
 
 
 def plain_shingles(text: str | None) -> set[tuple[str, ...]]:
@@ -62,7 +64,9 @@ def test_longer_items_need_shorter_signatures():
 
 def test_odd_rows_have_defined_matches(spark):
     item = prose(1, 20)
-    docs = documents(spark, [*ODD_TEXTS, (20, item), (20, item), (None, item), (21, "just two words")])
+    docs = documents(
+        spark, [*ODD_TEXTS, (20, item), (20, item), (None, item), (21, "just two words")]
+    )
     items = items_of(spark, [None, "", "two, words", (None, item), (7, item), (7, item)])
     found = find_contamination(with_clashes(docs, "item_id"), with_clashes(items, "doc_id"))
     expected = [(None, None), (None, 7), (4, 2), *[(20, None)] * 2, *[(20, 7)] * 2]

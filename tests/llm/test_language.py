@@ -26,7 +26,9 @@ def speak(name: str, seed: int, words: int = 60) -> str:
 @pytest.fixture(scope="module")
 def filters(spark):
     rows = [(n, speak(name, n), name) for name in NAMES for n in range(30)]
-    rows += [(1, speak("l01", 1, 20), "l00"), (None, None, "l00"), (2, "123", "digits"), (3, "x", None)]
+    rows += [
+        (1, speak("l01", 1, 20), "l00"), (None, None, "l00"), (2, "123", "digits"), (3, "x", None)
+    ]
     return fit_filters(with_clashes(documents(spark, rows), "gram", "n"))
 
 

@@ -27,10 +27,14 @@ def plain_poisson(rate: float, draw: float) -> int:
 
 
 def test_rates_lead_from_the_amounts_to_the_weights(spark):
-    rows = [(1, "x" * 30, "", "a"), (2, "x" * 10, "", None), (3, "x" * 60, "", "c"), (4, None, "", "d")]
+    rows = [
+        (1, "x" * 30, "", "a"), (2, "x" * 10, "", None), (3, "x" * 60, "", "c"), (4, None, "", "d")
+    ]
     weights = {"a": 3, None: 1, "d": 5, "absent": 7}
     rates = source_rates(documents(spark, rows), weights, epochs=2, size=F.length("text"))
-    assert rows_of(rates) == [(None, 10, 0.25, 5), ("a", 30, 0.75, 5), ("c", 60, 0, 0), ("d", 0, 0, 0)]
+    assert rows_of(rates) == [
+        (None, 10, 0.25, 5), ("a", 30, 0.75, 5), ("c", 60, 0, 0), ("d", 0, 0, 0)
+    ]
 
 
 def test_temperature_evens_out_the_sources(spark):
@@ -83,7 +87,9 @@ def test_no_documents_or_no_weight_give_no_rows(spark):
     assert replicate(one, source_rates(one, {})).count() == 0
 
 
-@pytest.mark.parametrize("settings", [{"weights": {"a": -1}}, {"temperature": 0}, {"epochs": math.nan}])
+@pytest.mark.parametrize(
+    "settings", [{"weights": {"a": -1}}, {"temperature": 0}, {"epochs": math.nan}]
+)
 def test_unusable_targets_are_refused(spark, settings):
     with pytest.raises(ValueError):
         source_rates(documents(spark, []), **settings)

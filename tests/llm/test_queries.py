@@ -57,7 +57,9 @@ def test_shard_documents(spark, folder, texts):
 
 def test_simhash_components(spark, folder, texts):
     prints = list(map(plain_simhash, texts))
-    expected = zip(range(len(texts)), (f"{one:016x}" for one in prints), plain_components(prints, 3))
+    expected = zip(
+        range(len(texts)), (f"{one:016x}" for one in prints), plain_components(prints, 3)
+    )
     assert rows_of(queries.simhash_components(spark, folder)) == list(expected)
 
 
@@ -88,20 +90,26 @@ def test_write_token_files(spark, folder, texts):
 
 
 def test_benchmark_contamination(spark, folder, texts, items):
-    found = rows_of(queries.benchmark_contamination(spark, folder), "doc_id", "item_id", "containment")
+    found = rows_of(
+        queries.benchmark_contamination(spark, folder), "doc_id", "item_id", "containment"
+    )
     assert found and found == plain_matches(texts, items)
 
 
 def test_toxicity_of_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    scored = queries.score_toxicity(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+    scored = queries.score_toxicity(spark, folder).join(
+        read_table(spark, folder, "labels"), "doc_id"
+    )
     outcomes = Counter(rows_of(scored.where("held_out"), "toxic", "predicted"))
     assert outcomes[1, 1] > 9 * outcomes[1, 0] and outcomes[0, 0] > 50 * outcomes[0, 1]
 
 
 def test_languages_of_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    found = queries.identify_languages(spark, folder).join(read_table(spark, folder, "documents"), "doc_id")
+    found = queries.identify_languages(spark, folder).join(
+        read_table(spark, folder, "documents"), "doc_id"
+    )
     rows = rows_of(found, "doc_id", "held_out", "lang", "lang_pred")
     assert all(held == (zlib.crc32(str(n).encode()) % 5 == 0) for n, held, *_ in rows)
     right = [lang == predicted for _, held, lang, predicted in rows if held]
@@ -126,7 +134,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder, texts, items):
 
 
 def test_the_pipeline_takes_odd_rows(spark, folder, texts):
-    rows = [*((n, texts[1], "en") for n in range(1, 9)), (None, texts[2] * 500), (9, None), (10, "")]
+    rows = [
+        *((n, texts[1], "en") for n in range(1, 9)), (None, texts[2] * 500), (9, None), (10, "")
+    ]
     docs = with_clashes(documents(spark, rows + rows), "copy", "shuffle_key", "score", "identity")
     known, single, clean, mixed, tokens = stage_results(spark, docs, folder)
     assert known.count() == 18 and values_of(clean, "doc_id") == [None, 1]
@@ -134,4 +144,5 @@ def test_the_pipeline_takes_odd_rows(spark, folder, texts):
 
 
 def test_the_pipeline_takes_no_rows(spark, folder):
-    assert [result.count() for result in stage_results(spark, documents(spark, []), folder)] == [0] * 5
+    results = stage_results(spark, documents(spark, []), folder)
+    assert [result.count() for result in results] == [0] * 5

@@ -40,7 +40,9 @@ def findings(scanned, key: str = "doc_id") -> list[list[tuple]]:
 
 
 def test_findings_equal_a_plain_search(spark, ledger):
-    pieces = ["Token", "api_KEY", "passwd'", "=", " : ", '"', "AKIA", "MADEUP", HEX, HEX[1:], "😀", " "]
+    pieces = [
+        "Token", "api_KEY", "passwd'", "=", " : ", '"', "AKIA", "MADEUP", HEX, HEX[1:], "😀", " "
+    ]
     generator = random.Random(0)
     texts = ["".join(generator.choices(pieces, k=25)) for _ in range(300)]
     texts += [*ODD_TEXTS, "token=token: abcdefghij", f"secret={HEX}", f"é {HEX}\n" * 30_000]
@@ -80,7 +82,8 @@ def test_a_much_repeated_content_is_reported_at_every_path(spark, ledger, tiny_p
     docs = documents(spark, [*[(1, HEX)] * 40, (None, HEX), (2, None)])
     scanned = ledger.scan(with_clashes(docs, "blob", "findings", "rules"))
     assert scanned.columns[-5:] == ["row", "odd.`name`", "rules", "blob", "findings"]
-    assert rows_of(scanned.select("doc_id", F.size("findings"))) == [(None, 1), *[(1, 1)] * 40, (2, 0)]
+    counts = rows_of(scanned.select("doc_id", F.size("findings")))
+    assert counts == [(None, 1), *[(1, 1)] * 40, (2, 0)]
     assert ledger.entries().count() == 2
 
 

@@ -27,7 +27,9 @@ def written(seed: int, toxic: bool, words: int = 120) -> str:
 
 
 def labels_of(spark, pairs):
-    return frame(spark, ({"doc_id": n, "toxic": label} for n, label in pairs), "doc_id long, toxic int")
+    return frame(
+        spark, ({"doc_id": n, "toxic": label} for n, label in pairs), "doc_id long, toxic int"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +81,9 @@ def test_odd_rows_get_a_score(spark, model):
 
 
 @pytest.mark.parametrize(
-    ("labels", "bounds"), [([], {}), ([(0, 0), (1, 0)], {}), ([(0, 1), (1, 0)], {"max_characters": 9})]
+    ("labels", "bounds"), [
+        ([], {}), ([(0, 0), (1, 0)], {}), ([(0, 1), (1, 0)], {"max_characters": 9})
+    ]
 )
 def test_without_words_of_both_classes_all_texts_score_alike(spark, labels, bounds):
     docs = documents(spark, ["zork zork", "fine fine"])
