@@ -109,8 +109,9 @@ def drop_near_duplicates(
     )
     keyed = docs.select(identity.alias("doc_id"), F.col(text).alias("text"))
     groups = near_duplicate_groups(keyed, shingle_words=shingle_words, radius=radius)
-    keepers = groups.select(F.col("component_id").alias("identity")).distinct()
-    once = pack(docs, identity=identity).dropDuplicates(["identity"])
+    # As text, the identity is a key that both steps take as it is, so rows are shuffled only once.
+    keepers = groups.select(F.to_json("component_id").alias("identity")).distinct()
+    once = pack(docs, identity=F.to_json(identity)).dropDuplicates(["identity"])
     return unpack(once.join(keepers, "identity", "left_semi"))
 
 
@@ -140,7 +141,9 @@ def _tiles(different: DataFrame, count: int, radius: int, tile_size: int) -> Dat
         F.posexplode(F.array(*lane_per_layout)).alias(*_LANE),
     )
     needed = placed.groupBy(*_LANE, "ones").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    dealt = spread_join(placed, materialize(needed, "tile-counts"), [*_LANE, "ones"], ["fingerprint"])
+    dealt = spread_join(
+        placed, materialize(needed, "tile-counts"), [*_LANE, "ones"], ["fingerprint"]
+    )
     tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).alias("tile")
     tiles = dealt.groupBy(*_LANE, "ones", tile).agg(F.collect_list("fingerprint").alias("members"))
     return materialize(tiles, "tiles")
