@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.arc import ArcRecord, parse_arc
-from rowtide.llm.archive_files import Row, list_files, reading, stream_rows, writing
+from rowtide.llm.archive_files import Row, deal_files, reading, stream_rows, writing
 from rowtide.llm.warc import HTTP_RESPONSE, digest, format_record, split_http
 from rowtide.operators.skew import spread_join
 from rowtide.sources.files import Folder, materialize
@@ -31,8 +31,8 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _RECORD_TYPES = ("warcinfo", "response", "revisit", "resource", "metadata")
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _RESPONSE = (
-    "path string, number long, record_id string, url string, date string, http_head string,"
-    " payload_bytes long, payload_digest string"
+    "task int, path string, number long, record_id string, url string, date string,"
+    " http_head string, payload_bytes long, payload_digest string"
 )
 
 
@@ -71,14 +71,13 @@ def convert(
     if target.names():
         raise FileExistsError(f"{warc_folder} is not empty")
     target.create()
-    files = list_files(spark, arc_folder)
-    tasks, folder = max(files.count(), 1), target.path
-    responses = stream_rows(files.repartition(tasks), _list_responses, _RESPONSE)
+    (files, tasks), folder = deal_files(spark, arc_folder), target.path
+    responses = stream_rows(files, _list_responses, _RESPONSE)
     responses = responses.where(F.col("payload_bytes") >= min_revisit_bytes)
     revisits = _revisits(responses, F.col("date") if precedence is None else precedence)
     # Every file has a row of its own, which sorts before those of its revisits.
     orders = files.unionByName(revisits, allowMissingColumns=True)
-    orders = orders.repartition(tasks, "path").sortWithinPartitions("path", "number")
+    orders = orders.repartitionById(tasks, "task").sortWithinPartitions("path", "number")
 
     def write_files(rows: Iterator[Row]) -> Iterator[Row]:
         for path, of_file in groupby(rows, lambda row: row["path"]):
@@ -94,8 +93,7 @@ def _list_responses(files: Iterator[Row]) -> Iterator[Row]:
     for file in files:
         for number, capture in enumerate(_captures(file["path"])):
             if capture.record_type == "response" and not capture.arc.truncated:
-                yield {
-                    "path": file["path"],
+                yield file | {
                     "number": number,
                     "record_id": capture.record_id,
                     "url": _uri(capture.arc.url),
@@ -116,7 +114,7 @@ def _revisits(responses: DataFrame, precedence: Column) -> DataFrame:
     return (
         spread_join(ranked, materialize(shared, "shared-payloads"), payload, ["path", "number"])
         .where(F.col("record_id") != F.col("original.record_id"))
-        .select("path", "number", "original")
+        .select("task", "path", "number", "original")
     )
 
 

@@ -15,9 +15,12 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rowtide.sources.files import materialize
+
 _GZIP_MAGIC = b"\x1f\x8b"
 _BUFFER_BYTES = 2**20
 _ROWS_PER_BATCH = 256
@@ -25,9 +28,15 @@ _ROWS_PER_BATCH = 256
 Row = dict[str, object]
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` of every file below a folder that is neither empty nor hidden."""
-    return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True).select("path")
+def deal_files(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """The files below a folder that are neither empty nor hidden, and their number.
+
+    Each has its `path`, and a `task` whose partition it is in and almost always has to itself.
+    """
+    found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True).select("path")
+    tasks = max(found.count(), 1)
+    dealt = found.repartitionByRange(tasks, "path").withColumn("task", F.spark_partition_id())
+    return materialize(dealt, "archive-files").repartitionById(tasks, "task"), tasks
 
 
 def stream_rows(

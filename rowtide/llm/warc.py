@@ -11,7 +11,7 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm.archive_files import Row, list_files, read_up_to, reading, stream_rows
+from rowtide.llm.archive_files import Row, deal_files, read_up_to, reading, stream_rows
 from rowtide.operators.skew import spread_join
 from rowtide.sources.files import materialize
 
@@ -97,8 +97,7 @@ def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> D
 
     texts = ", ".join(f"{name} string" for name in ("path", *_COLUMNS, "http_head"))
     schema = f"{texts}, payload_bytes long, payload_digest string"
-    files = list_files(spark, folder)
-    files = files.repartition(max(files.count(), 1))
+    files, _ = deal_files(spark, folder)
     rows = stream_rows(files, records, f"{schema}, payload binary" if with_payloads else schema)
     return rows.withColumn("date", F.try_to_timestamp("date"))
 
