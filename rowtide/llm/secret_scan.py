@@ -1,8 +1,9 @@
 """Find credentials in every version of every file, scanning each content only once per rule.
 
 Contents are addressed by their SHA-256. A ledger records which version of which rule each content
-has met, and what was found. A run scans only the pairs that the ledger lacks, so its cost follows
-the new contents and the changed rules. The ledger holds positions, never the secrets.
+has met, and what was found. A run scans only the pairs that the ledger lacks, so beyond hashing,
+its cost follows the new contents and the changed rules. The ledger holds positions, never the
+secrets.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.frames import carried_column, pack, text_or_empty, unpack
 from rowtide.operators.skew import spread_join
-from rowtide.sources.files import Folder, materialize
+from rowtide.sources.files import Folder, materialize, materialize_counted
 
+# If at most so many contents are new, the others are filtered out before texts are shuffled.
+_BROADCAST_BLOBS = 200_000
 _ENTRY = "blob binary, rules array<string>, spans array<struct<rule string, start long, end long>>"
 _FINDINGS = "array<struct<kind: string, start: long, end: long>>"
 
@@ -91,8 +94,14 @@ class BlobLedger:
             raise ValueError("give at least one rule, and none twice")
         content = text_or_empty(text)
         blob = F.unhex(F.sha2(content, 256)).alias("blob")
-        self._record_unseen(versions.select(blob, content.alias("text")), rules)
         paths = materialize(pack(versions, blob=blob).drop(carried_column(text)), "blob-paths")
+        unseen, count = materialize_counted(self._unseen(paths, rules), "unseen-blobs")
+        if count:
+            contents = versions.select(blob, content.alias("text"))
+            if count <= _BROADCAST_BLOBS:
+                contents = contents.join(F.broadcast(unseen.select("blob")), "blob", "left_semi")
+            once = contents.dropDuplicates(["blob"]).join(unseen.hint("merge"), "blob")
+            _scan_contents(once, rules).write.parquet(self.path, mode="append")
         found = materialize(self._findings(rules), "blob-findings")
         joined = spread_join(paths, found, ["blob"], spread_by=[], how="left")
         results = {
@@ -101,16 +110,17 @@ class BlobLedger:
         }
         return unpack(joined.withColumns(results), *results)
 
-    def _record_unseen(self, contents: DataFrame, rules: Sequence[Rule]) -> None:
+    def _unseen(self, paths: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        """Each `blob` that has yet to meet some of the `rules`, with their versions."""
         met = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("met"))
         wanted = F.lit([rule.version for rule in rules])
-        unseen = (
-            contents.dropDuplicates(["blob"])
+        return (
+            paths.select("blob")
+            .distinct()
             .join(met, "blob", "left")
-            .withColumn("rules", F.coalesce(F.array_except(wanted, "met"), wanted))
+            .select("blob", F.coalesce(F.array_except(wanted, "met"), wanted).alias("rules"))
             .where(F.size("rules") > 0)
         )
-        _scan_contents(unseen, rules).write.parquet(self.path, mode="append")
 
     def _findings(self, rules: Sequence[Rule]) -> DataFrame:
         """The contents in which the given versions of the rules found something."""

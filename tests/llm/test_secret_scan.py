@@ -78,6 +78,19 @@ def test_only_unseen_pairs_of_content_and_rule_version_are_scanned(spark, ledger
     assert scan(["ab 123"], short) == ([[pin]], 0)
 
 
+def test_known_contents_are_not_shuffled_again(spark, ledger, work, monkeypatch):
+    def rows_shuffled(last_text: str) -> int:
+        work()
+        scanned = ledger.scan(documents(spark, [*map(str, range(1000)), last_text]))
+        assert scanned.where(F.size("findings") > 0).count() == 1
+        return work().shuffled
+
+    rows_shuffled(HEX)
+    filtered = rows_shuffled(f"{HEX} 1")
+    monkeypatch.setattr("rowtide.llm.secret_scan._BROADCAST_BLOBS", 0)
+    assert rows_shuffled(f"{HEX} 2") >= filtered + 1000
+
+
 def test_a_much_repeated_content_is_reported_at_every_path(spark, ledger, tiny_pieces):
     docs = documents(spark, [*[(1, HEX)] * 40, (None, HEX), (2, None)])
     scanned = ledger.scan(with_clashes(docs, "blob", "findings", "rules"))
