@@ -1,20 +1,20 @@
 """Mix sources to target weights by Poisson replication.
 
 A source's rate is its target amount over its actual one. Each document is repeated a Poisson number
-of times with that mean, drawn by inverting the distribution at a hash of its id. Draws need no
-coordination, and are the same on every run, partitioning and retry.
+of times with that mean, drawn by inverting the distribution at a hash of its id and text. Draws
+need no coordination, and are the same on every run, partitioning and retry.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.frames import pack, shuffle_partitions, unpack
-from rowtide.operators.skew import spread_join
+from rowtide.operators.skew import cut_hot_keys, spread_join
 from rowtide.sources.files import materialize
 
 # The distributions are broadcast if they hold at most so many values of 8 bytes together.
@@ -63,17 +63,19 @@ def replicate(
     *,
     seed: int = 0,
     source: str = "source",
-    id_column: str = "doc_id",
+    key: Sequence[str] = ("doc_id", "text"),
 ) -> DataFrame:
     """Repeat documents at their source's `rate`, and put all copies into one random order.
 
     Adds `copy`, counted from 0 per document, and `shuffle_key`, by which the result is sorted; they
     replace columns of those names. A document that draws 0 or whose source has no rate is left out.
-    Rows with the same id, or none, share a draw, and each gets that many copies. Texts are only
-    carried along. No documents give no rows.
+    The `key` columns, an id first, decide the draw and may be null. Repeated rows share a draw, and
+    each gets that many copies. No documents give no rows.
     """
-    identity = F.xxhash64(F.lit(seed), F.col(id_column).cast("string"))
-    packed = pack(docs, source_key=_source_key(F.col(source)), identity=identity)
+    identity, id_hash = F.xxhash64(F.lit(seed), *key), F.xxhash64(key[0])
+    # Without this, the copies of a row that is repeated without end would all sort to one place.
+    apart = F.when(id_hash.isin(*cut_hot_keys(docs, key[:1])), F.spark_partition_id())
+    packed = pack(docs, source_key=_source_key(F.col(source)), identity=identity, apart=apart)
     laws = materialize(_poisson_laws(rates), "poisson-laws")
     values, most_copies = laws.agg(
         F.sum(F.size("cumulative")), F.max(F.col("least") + F.size("cumulative"))
@@ -86,7 +88,7 @@ def replicate(
     copies = F.col("least") + F.size(F.filter("cumulative", lambda reached: reached <= draw))
     counted = joined.withColumn("copies", copies)
     copied = _one_row_per_copy(counted, in_portions=(most_copies or 0) > _COPIES_PER_PORTION)
-    keyed = copied.withColumn("shuffle_key", _fraction(F.xxhash64("identity", "copy")))
+    keyed = copied.withColumn("shuffle_key", _fraction(F.xxhash64("identity", "copy", "apart")))
     # The keys are uniform, so equal ranges balance the partitions without a sampling pass.
     partitions = shuffle_partitions(docs)
     return (
@@ -129,7 +131,7 @@ def _one_row_per_copy(counted: DataFrame, in_portions: bool) -> DataFrame:
     firsts = F.when(copies > 0, F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_PORTION)))
     portions = counted.withColumn("first", F.explode(firsts))
     if in_portions:
-        portions = portions.repartition(shuffle_partitions(counted), "identity", "first")
+        portions = portions.repartition(shuffle_partitions(counted), "identity", "apart", "first")
     last = F.least(first + _COPIES_PER_PORTION, copies) - 1
     return portions.withColumn("copy", F.explode(F.sequence(first, last)))
 

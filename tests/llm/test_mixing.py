@@ -49,7 +49,7 @@ def test_copies_invert_the_poisson_distribution(spark, tiny_pieces, monkeypatch,
     rates = {"rare": 0.2, "usual": 3.0, "huge": 2500.0}
     sources = [*["rare"] * 150, *["usual"] * 50, *["huge"] * 3]
     docs = documents(spark, [(n, "", "", name) for n, name in enumerate(sources)])
-    draws = rows_of(docs.select("doc_id", F.xxhash64(F.lit(7), F.col("doc_id").cast("string"))))
+    draws = rows_of(docs.select("doc_id", F.xxhash64(F.lit(7), "doc_id", "text")))
     expected = [
         (n, copy)
         for n, hashed in draws
@@ -60,7 +60,7 @@ def test_copies_invert_the_poisson_distribution(spark, tiny_pieces, monkeypatch,
 
 def test_the_mixture_has_the_target_weights_in_every_stretch(spark):
     source = F.when(F.col("id") < 18_000, "web").otherwise("books").alias("source")
-    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), source)
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), source, F.lit("").alias("text"))
     rates = source_rates(docs, {"web": 1, "books": 1})
     mixed = replicate(docs, rates)
     table = mixed.toArrow()
@@ -81,6 +81,16 @@ def test_odd_rows_are_carried_along(spark):
     assert copies[1, 0, None, "theirs"] == 2 and copies[None, 0, 10**6, "theirs"] == 1
 
 
+def test_rows_without_ids_draw_apart_and_a_much_repeated_row_is_spread(spark, tiny_pieces):
+    text = F.when(F.col("id") % 2 == 0, "same").otherwise(F.col("id").cast("string"))
+    columns = {"doc_id": F.lit(None).cast("long"), "text": text, "source": F.lit("web")}
+    mixed = replicate(spark.range(0, 4000, 1, 40).withColumns(columns), rates_of(spark, web=3.0))
+    placed = rows_of(mixed.select("text", "copy", F.spark_partition_id()))
+    assert len(set(Counter(text for text, *_ in placed).values())) > 5
+    repeated = Counter(task for text, copy, task in placed if (text, copy) == ("same", 0))
+    assert repeated.total() == 2000 and max(repeated.values()) < 800
+
+
 def test_no_documents_or_no_weight_give_no_rows(spark):
     nothing, one = documents(spark, []), documents(spark, ["text"])
     assert replicate(nothing, source_rates(nothing)).count() == 0
