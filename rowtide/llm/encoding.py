@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from itertools import batched, chain
 
 import numpy as np
@@ -14,8 +15,10 @@ from rowtide.llm.text import as_bytes, portions
 
 # A worker remembers the ids of words until they take up this much memory.
 _REMEMBERED_BYTES = 2**24
-_TEXTS_PER_CALL = 4096
-_PROBE = " It's  a\tTest,\r\n(of 12 wörds)\n\nthat ́end . "
+_TEXTS_PER_CALL = 512
+# New words are encoded many to a text, with this control character as a word between them.
+_SEPARATOR = b" \x7f "
+_PROBE = " It's  a\tTest,\r\n(of 12 wörds)\n\nthat \u0301end . "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -74,7 +77,20 @@ class Encoder:
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = words.take(unknown)
-        word_ids = pa.concat_arrays([self._word_ids, self._whole(new_words)])
+        word_ids = pa.concat_arrays([self._word_ids, *self._new_word_ids(new_words)])
         if self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
             self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
         return word_ids.take(places)
+
+    def _new_word_ids(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """One call per word would take twice as long, and is left for words like the separator."""
+        groups = list(batched(as_bytes(words), _TEXTS_PER_CALL))
+        joined = [_SEPARATOR, *(_SEPARATOR.join([*group, b""]) for group in groups)]
+        separator, *encoded = (one.values.to_numpy() for one in self._whole(pa.array(joined)))
+        for group, ids in zip(groups, encoded):
+            ends = np.flatnonzero(ids == separator[0]) if len(separator) == 1 else ()
+            if len(ends) == len(group):
+                bounds = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+                yield pa.ListArray.from_arrays(bounds, np.delete(ids, ends))
+            else:
+                yield self._whole(pa.array(group))

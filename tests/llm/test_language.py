@@ -57,7 +57,7 @@ def test_chance_hits_of_a_crowded_filter_are_taken_off(filters):
 
 
 def test_texts_without_a_letter_are_undetermined(spark, filters):
-    rows = [None, "", " \n", "12 … 😀", "́", (None, None), (None, None), (9, "漢")]
+    rows = [None, "", " \n", "12 … 😀", "\u0301", (None, None), (None, None), (9, "漢")]
     docs = with_clashes(documents(spark, rows), "score", "found")
     found = rows_of(identify(docs, filters), "lang_pred", "score", "found")
     assert found == [("l00", 0, "theirs"), *[("und", 0, "theirs")] * 7]

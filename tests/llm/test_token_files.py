@@ -18,7 +18,7 @@ from tests.building import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_clashes
 
 END = 1
-PIECES = [" ", "\n", "\x0b", "\x1c", "\x85", " ", "́", "Σ", "e", "'s", "9", "<|endoftext|>", "."]
+PIECES = [*" \n\x0b\x1c\x7f\x85\xa0\u0301Σe9.", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
