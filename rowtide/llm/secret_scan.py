@@ -21,8 +21,9 @@ from rowtide.sources.files import Folder, materialize, materialize_counted
 
 # If at most so many contents are new, the others are filtered out before texts are shuffled.
 _BROADCAST_BLOBS = 200_000
-_ENTRY = "blob binary, rules array<string>, spans array<struct<rule string, start long, end long>>"
-_FINDINGS = "array<struct<kind: string, start: long, end: long>>"
+_PLACES = "start long, secret_start long, end long"
+_ENTRY = f"blob binary, rules array<string>, spans array<struct<rule string, {_PLACES}>>"
+_FINDINGS = f"array<struct<kind string, {_PLACES}>>"
 
 
 @dataclass(frozen=True)
@@ -85,10 +86,12 @@ class BlobLedger:
         """Bring the ledger up to date, and return each row of `versions` with its `findings`.
 
         The result has all columns but the text (such as path and revision), then `blob` and
-        `findings`, which replace columns of those names. A finding has a `kind`, a `start` and an
-        exclusive `end` in code points; they are ordered by start, then as the rules are. A null
-        text is an empty one and has no findings. Texts of any length are scanned whole. Repeated
-        rows stay repeated, and no rows give no rows.
+        `findings`, which replace columns of those names. A finding has its `kind`, and in code
+        points the match's `start`, the `secret_start` and their exclusive `end`. Findings are
+        ordered by start, then as the rules are.
+
+        A null text is an empty one and has no findings. Texts of any length are scanned whole.
+        Repeated rows stay repeated, and no rows give no rows.
         """
         if not rules or len({rule.version for rule in rules}) < len(rules):
             raise ValueError("give at least one rule, and none twice")
@@ -129,9 +132,9 @@ class BlobLedger:
 
         def finding(span: Column) -> Column:
             kind = F.element_at(kinds, span["rank"]).alias("kind")
-            return F.struct(kind, span["start"].alias("start"), span["end"].alias("end"))
+            return F.struct(kind, *(span[n].alias(n) for n in ("start", "secret_start", "end")))
 
-        in_order = F.sort_array(F.collect_set(F.struct("start", "rank", "end")))
+        in_order = F.sort_array(F.collect_set(F.struct("start", "rank", "secret_start", "end")))
         return (
             self.entries()
             .select("blob", F.inline("spans"))
@@ -152,14 +155,19 @@ def _scan_contents(unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     matches = unseen.select("blob", "rules", F.posexplode_outer(steps).alias("number", "step"))
     so_far = Window.partitionBy("blob", "step.rule").orderBy("number")
     ended = matches.withColumn("end", F.sum("step.distance").over(so_far))
-    span = F.struct("step.rule", (F.col("end") - F.col("step.length")).alias("start"), "end")
+    span = F.struct(
+        "step.rule",
+        (F.col("end") - F.col("step.length")).alias("start"),
+        (F.col("end") - F.col("step.secret_length")).alias("secret_start"),
+        "end",
+    )
     return ended.groupBy("blob", "rules").agg(
         F.collect_list(F.when(F.col("step.long_enough"), span)).alias("spans")
     )
 
 
 def _steps(rule: Rule) -> Column:
-    """Per match, the `distance` between its end and the last, and its secret's `length`."""
+    """Per match, its end's `distance` from the last end, its `length` and its secret's."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
@@ -171,7 +179,8 @@ def _steps(rule: Rule) -> Column:
         return F.struct(
             F.lit(rule.version).alias("rule"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("distance"),
-            F.length(piece["secret"]).alias("length"),
+            F.length(piece["match"]).alias("length"),
+            F.length(piece["secret"]).alias("secret_length"),
             (F.length(piece["secret"]) >= rule.min_length).alias("long_enough"),
         )
 

@@ -66,7 +66,7 @@ def test_simhash_components(spark, folder, texts):
 def test_scan_secrets(spark, folder, texts):
     found = rows_of(queries.scan_secrets(spark, folder))
     for (_, *counts, digest, spans), base in zip(found, map(plain_findings, texts), strict=True):
-        listed = [":".join(map(str, finding)) for finding in base]
+        listed = [f"{kind}:{start}:{end}" for kind, start, _, end in base]
         kinds = Counter(kind for kind, *_ in base)
         assert counts == [kinds["assign"], kinds["access"], kinds["hex"]]
         assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest()

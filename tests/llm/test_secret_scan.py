@@ -25,9 +25,9 @@ def ledger(spark, tmp_path) -> BlobLedger:
     return BlobLedger(spark, str(tmp_path / "ledger"))
 
 
-def plain_findings(text: str | None) -> list[tuple[str, int, int]]:
+def plain_findings(text: str | None) -> list[tuple[str, int, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, match.start(), *match.span(group))
         for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -58,7 +58,7 @@ def test_credentials_with_a_format_of_their_own_are_found(spark, ledger):
         "-----BEGIN MADE UP PRIVATE KEY-----\nAAAA\n-----END",
         "http://host.test:8080/a@b",
     ]
-    expected = [[("url_password", 15, 21)], [("jwt", 2, 34)], [("private_key", 0, 41)], []]
+    expected = [[("url_password", 7, 15, 21)], [("jwt", 2, 2, 34)], [("private_key", 0, 0, 41)], []]
     assert findings(ledger.scan(documents(spark, texts))) == expected
 
 
@@ -70,10 +70,10 @@ def test_only_unseen_pairs_of_content_and_rule_version_are_scanned(spark, ledger
         return found, ledger.entries().select(F.explode("rules")).count() - before
 
     short, long, word = Rule("pin", r"\d{3,}"), Rule("pin", r"\d{4,}"), Rule("word", "ab")
-    pin, ab = ("pin", 3, 6), ("word", 0, 2)
+    pin, ab = ("pin", 3, 3, 6), ("word", 0, 0, 2)
     assert scan(["ab 123", "ab 123", "x"], short, word) == ([[ab, pin], [ab, pin], []], 4)
     assert scan(["x", "ab 123"], word, short) == ([[], [ab, pin]], 0)
-    assert scan(["ab 123", "5678"], long, word) == ([[ab], [("pin", 0, 4)]], 3)
+    assert scan(["ab 123", "5678"], long, word) == ([[ab], [("pin", 0, 0, 4)]], 3)
     ledger.entries().write.parquet(ledger.path, mode="append")
     assert scan(["ab 123"], short) == ([[pin]], 0)
 
