@@ -109,8 +109,10 @@ def drop_contaminated(
     item_text: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` would find no item."""
-    for matches in _matchers(items, search, text_or_empty(text), item_id, item_text):
-        docs = docs.where(F.size(matches) == 0)
+    matchers = _matchers(items, search, text_or_empty(text), item_id, item_text)
+    for number, matches in enumerate(matchers):
+        # Writing the rows between blocks keeps a task from holding more than one of them.
+        docs = (materialize(docs, "uncontaminated") if number else docs).where(F.size(matches) == 0)
     return docs
 
 

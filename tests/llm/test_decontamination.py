@@ -80,6 +80,13 @@ def test_clean_documents_stay_as_they_are_without_a_shuffle(spark):
     assert rows_of(kept) == rows_of(docs)[1:] and "Exchange" not in plan_of(kept)
 
 
+def test_documents_are_dropped_for_items_of_every_block(spark):
+    items = [prose(n, 20) for n in range(6)]
+    docs = documents(spark, [*items, "clean"])
+    kept = drop_contaminated(docs, items_of(spark, items), Search(block_bytes=500))
+    assert rows_of(kept, "text") == [("clean",)]
+
+
 def test_an_empty_side_gives_no_matches(spark):
     assert find_contamination(documents(spark, []), items_of(spark, ["a b"])).count() == 0
     assert drop_contaminated(documents(spark, ["a b"]), items_of(spark, [])).count() == 1
