@@ -97,7 +97,11 @@ def fit_model(
     )
     toxic, ordinary = marked.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text).alias("text"))
-    pairs = _count_pairs(_sample(texts, marked, max_examples, max_characters))
+    most_toxic = math.ceil(max_examples * _TOXIC_PART)
+    drawn = _draw(marked.where("toxic"), toxic, most_toxic).union(
+        _draw(marked.where("not toxic"), ordinary, max_examples - most_toxic)
+    )
+    pairs = _count_pairs(_examples(texts, drawn, max_characters))
     return ToxicityModel(*_smooth(pairs), math.log((toxic + 1) / (ordinary + 2)))
 
 
@@ -127,12 +131,16 @@ def score_toxicity(
     return unpack(scored, "score", "predicted", "log_ratio")
 
 
-def _sample(texts: DataFrame, marked: DataFrame, examples: int, characters: int) -> DataFrame:
-    ranked = marked.withColumn("rank", F.xxhash64("id"))
-    most_toxic = math.ceil(examples * _TOXIC_PART)
-    toxic = ranked.where("toxic").orderBy("rank").limit(most_toxic)
-    ordinary = ranked.where("not toxic").orderBy("rank").limit(examples - most_toxic)
-    chosen = texts.join(F.broadcast(toxic.union(ordinary)), "id").select("rank", "toxic", "text")
+def _draw(marked: DataFrame, count: int, wanted: int) -> DataFrame:
+    """The `wanted` of `count` ids with the least hashes; only a few times as many are sorted."""
+    highest = int(min((2 * wanted + 100) / max(count, 1), 1) * 2**62)
+    ranked = marked.withColumn("rank", F.shiftrightunsigned(F.xxhash64("id"), 2))
+    return ranked.where(F.col("rank") <= highest).orderBy("rank").limit(wanted)
+
+
+def _examples(texts: DataFrame, drawn: DataFrame, characters: int) -> DataFrame:
+    """The texts of the drawn ids in order of `rank`, as far as they fit."""
+    chosen = texts.join(F.broadcast(drawn), "id").select("rank", "toxic", "text")
     chosen = materialize(chosen.where(F.length("text") <= characters).distinct(), "examples")
     lengths = chosen.groupBy("rank").agg(F.sum(F.length("text")).alias("length"))
     so_far = lengths.withColumn("so_far", F.sum("length").over(Window.orderBy("rank")))
