@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.frames import pack, share, unpack
-from rowtide.llm.text import letters, ngrams, portions
+from rowtide.llm.text import Tokens, letters, ngram_windows, portions
 from rowtide.sources.files import materialize
 
 UNDETERMINED = "und"
@@ -55,10 +55,8 @@ class LanguageFilters:
 
     def known_shares(self, texts: pa.Array) -> np.ndarray:
         """Per text and language, the estimated share of the text's n-grams that it truly has."""
-        characters = letters(texts)
         hits, totals = np.zeros((len(texts), len(self.masks), 8)), np.zeros((len(texts), 1))
-        for order in self.orders:
-            hashes, owners = ngrams(characters, order)
+        for hashes, owners in _ngrams(texts, self.orders):
             slots = [hashes.view(np.int64) >> n * _SLOT_BITS & _SLOTS - 1 for n in range(_PROBES)]
             for group, masks in enumerate(self.masks):
                 containing = np.bitwise_and.reduce([masks[slot] for slot in slots])
@@ -157,17 +155,20 @@ def _count(batches: Iterator[pa.RecordBatch], orders: Sequence[int]) -> Iterator
 
     for batch in batches:
         for lang in batch["lang"].unique():
-            counts = []
-            for portion in portions(batch["text"].filter(pc.equal(batch["lang"], lang))):
+            counts, texts = [], batch["text"].filter(pc.equal(batch["lang"], lang))
+            for hashes, _ in (some for part in portions(texts) for some in _ngrams(part, orders)):
                 if sum(len(grams) for grams, _ in counts) >= _COUNTS_PER_STEP:
                     yield summed(lang, counts)
                     counts = []
-                characters = letters(portion)
-                for order in orders:
-                    counts.append(np.unique(ngrams(characters, order).values, return_counts=True))
+                counts.append(np.unique(hashes, return_counts=True))
             yield summed(lang, counts)
 
 
+def _ngrams(texts: pa.Array, orders: Sequence[int]) -> Iterator[Tokens]:
+    characters = letters(texts)
+    return (window for order in orders for window in ngram_windows(characters, order))
+
+
 def _members(
     counts: DataFrame, totals: dict[str, int], min_share: float, min_ratio: float
 ) -> DataFrame:

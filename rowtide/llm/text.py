@@ -1,7 +1,8 @@
 """Characters, words and n-grams of a batch of texts, as flat NumPy arrays inside a task.
 
 Words are runs of letters, marks and digits, in lower case; everything else only separates them. A
-null text is an empty one. Memory follows the size of a portion, or of one text if that is longer.
+null text is an empty one. Work goes in portions, and within a very long text in windows, so such a
+text needs only some twenty bytes of memory per character.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 
 # Small enough for a portion's arrays to stay in the processor's cache.
 _PORTION_BYTES = 2**18
+_WINDOW = 2**19
 _SPACE = ord(" ")
 # The odd constants of the SplitMix64 generator.
 _BASE, _FIRST_MIXER, _SECOND_MIXER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -56,8 +58,13 @@ def word_hashes(texts: pa.Array) -> Tokens:
     points, sizes = _fold(texts, "LMN")
     inside = points != _SPACE
     starts = np.flatnonzero(inside[1:] > inside[:-1]) + 1
-    sums = np.add.reduceat((points - _SPACE) * _powers(_BASE, len(points)), starts)
-    hashes = scramble(sums * _powers(pow(_BASE, -1, 2**64), len(points))[starts])
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.unique(np.searchsorted(starts, range(0, len(points) + _WINDOW, _WINDOW)))
+    for first, last in pairwise(cuts):
+        window = points[starts[first] : starts[last] if last < len(starts) else None]
+        places = starts[first:last] - starts[first]
+        sums = np.add.reduceat((window - _SPACE) * _powers(_BASE, len(window)), places)
+        hashes[first:last] = scramble(sums * _powers(pow(_BASE, -1, 2**64), len(window))[places])
     counts = np.diff(np.searchsorted(starts, np.cumsum(sizes)), prepend=0)
     return Tokens(hashes, np.repeat(np.arange(len(texts), dtype=np.int32), counts))
 
@@ -65,7 +72,7 @@ def word_hashes(texts: pa.Array) -> Tokens:
 def words(texts: pa.Array) -> list[list[str]]:
     """The words themselves, exactly those that `word_hashes` hashes."""
     points, sizes = _fold(texts, "LMN")
-    joined = points.astype("<u4").tobytes().decode("utf-32-le")
+    joined = points.tobytes().decode("utf-32-le")
     return [joined[first:last].split() for first, last in pairwise([0, *np.cumsum(sizes)])]
 
 
@@ -77,6 +84,12 @@ def ngrams(tokens: Tokens, width: int) -> Tokens:
     return Tokens(hashes[within_one], tokens.owners[:count][within_one])
 
 
+def ngram_windows(tokens: Tokens, width: int) -> Iterator[Tokens]:
+    """All `ngrams`, a bounded number at a time."""
+    for first in range(0, len(tokens.values), _WINDOW):
+        yield ngrams(Tokens(*(part[first : first + _WINDOW + width - 1] for part in tokens)), width)
+
+
 def shingles(tokens: Tokens, width: int) -> Tokens:
     """Like `ngrams`, but a text with fewer tokens, and at least one, gives one hash of them all."""
     counts = np.bincount(tokens.owners)
@@ -87,7 +100,7 @@ def shingles(tokens: Tokens, width: int) -> Tokens:
 
 
 def combine(*columns: np.ndarray) -> np.ndarray:
-    """Hash arrays of unsigned 64-bit values position by position; their order matters."""
+    """Hash arrays of unsigned integers position by position; their order matters."""
     hashes = np.ones(len(columns[0]), np.uint64)
     for column in columns:
         hashes *= _BASE
@@ -111,13 +124,16 @@ def _fold(texts: pa.Array, categories: str) -> tuple[np.ndarray, np.ndarray]:
     Characters of the given major Unicode categories are put in lower case, and others are blanked.
     """
     framed = [f" {raw.decode(errors='replace')} " for raw in as_bytes(texts)]
-    points = np.frombuffer("".join(framed).encode("utf-32-le"), "<u4").astype(np.intp)
-    seen = np.bincount(points)
-    folded = np.full(len(seen), _SPACE, np.uint64)
-    for character in map(chr, np.flatnonzero(seen)):
-        if unicodedata.category(character)[0] in categories:
-            folded[ord(character)] = ord(character.lower()[0])
-    return folded[points], np.fromiter(map(len, framed), np.intp, len(framed))
+    points = np.frombuffer("".join(framed).encode("utf-32-le"), "<u4").copy()
+    for first in range(0, len(points), _WINDOW):
+        window = points[first : first + _WINDOW].astype(np.intp)
+        seen = np.bincount(window)
+        folded = np.full(len(seen), _SPACE, points.dtype)
+        for character in map(chr, np.flatnonzero(seen)):
+            if unicodedata.category(character)[0] in categories:
+                folded[ord(character)] = ord(character.lower()[0])
+        points[first : first + _WINDOW] = folded[window]
+    return points, np.fromiter(map(len, framed), np.intp, len(framed))
 
 
 def _powers(base: int, count: int) -> np.ndarray:

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowtide.llm import text
+from tests.llm.corpus import ODD_TEXTS, prose
 
 TEXTS = st.lists(st.none() | st.text(max_size=30) | st.text("aB 1é,İ", max_size=30), max_size=6)
 quickly = settings(max_examples=60, deadline=None, database=None)
@@ -52,6 +53,17 @@ def test_letters_are_framed_by_single_spaces(texts):
     assert spelled == [" ".join(["", *plain_words(one, "LM"), ""]) for one in texts]
 
 
+def test_windows_within_long_texts_change_nothing(monkeypatch):
+    def hashes() -> tuple[list, list]:
+        grams = text.ngram_windows(text.letters(texts), 3)
+        return list(zip(*text.word_hashes(texts))), [one for some in grams for one in zip(*some)]
+
+    texts = pa.array([*ODD_TEXTS, prose(1, 50), "x" * 40 + " " * 40, "End"])
+    at_once = hashes()
+    monkeypatch.setattr(text, "_WINDOW", 7)
+    assert hashes() == at_once
+
+
 def test_portions_cover_a_batch_in_order_and_stay_small():
     texts = pa.array([None, *("x" * n for n in np.arange(200) % 40), "y" * 500])
     pieces = list(text.portions(texts, 100))
