@@ -105,7 +105,7 @@ class Store:
 
     def stored_rows(self, table: Table) -> int:
         """The rows in a table's files, which for a merging table may still merge to fewer."""
-        return sum(part.rows for part in self._parts(table))
+        return _rows(self._parts(table))
 
     def create(self, schemas: Mapping[Table, StructType]) -> None:
         """Make those of the tables that are missing, without rows."""
@@ -127,7 +127,7 @@ class Store:
             return scan(self._parts(table))
         untouched = scan(parts[0] for parts in buckets if len(parts) == 1)
         bulk, recent = scan(parts[0] for parts in buckets if len(parts) > 1), scan(recent_parts)
-        if not table.key or sum(part.rows for part in recent_parts) > _BROADCAST_ROWS:
+        if not table.key or _rows(recent_parts) > _BROADCAST_ROWS:
             return table.merge(recent.unionByName(bulk)).unionByName(untouched)
         key, touched = list(table.key), F.broadcast(recent.select(*table.key))
         merged = table.merge(recent.unionByName(bulk.join(touched, key, "left_semi")))
@@ -217,7 +217,7 @@ class Store:
             rows = rows.unionByName(self._scan(table, sorted(folded)))
             rows = rows if table.merge else rows.hint("rebalance")
         rows = table.merge(rows) if table.merge else rows
-        if table.ranged and (not parts or sum(part.rows for part in folded) > _SMALL_TABLE_ROWS):
+        if table.ranged and (not parts or _rows(folded) > _SMALL_TABLE_ROWS):
             rows = rows.repartitionByRange(*table.order_by)
         if kept and dict(rows.dtypes) != dict(self._scan(table, []).dtypes):
             raise ValueError(f"the columns {rows.dtypes} are not those of table {table.name}")
@@ -278,21 +278,33 @@ def _by_bucket(parts: Iterable[_Part]) -> list[list[_Part]]:
 def _parts_to_fold(table: Table, parts: list[_Part]) -> set[_Part]:
     """The folders that the next commit rewrites together with its own rows.
 
-    A folder is rewritten only when the newer ones of its bucket outweigh it, so each row is
-    rewritten a logarithmic number of times and the cost of a commit follows the size of its batch.
+    If many large buckets are due at once, they take turns, so that no commit rewrites them all.
     """
-    if table.merge and sum(part.rows for part in parts) <= _SMALL_TABLE_ROWS:
+    if table.merge and _rows(parts) <= _SMALL_TABLE_ROWS:
         return set(parts)
-    folded = set()
-    for bucket in _by_bucket(part for part in parts if not part.sealed):
-        newer = 0
-        for count, part in enumerate(reversed(bucket), start=1):
-            if table.merge:
-                due = part.rows <= newer
-            elif part.rows < _SMALL_FOLDER_ROWS:
-                due = part.rows * _SMALL_FOLDERS <= newer and count >= _SMALL_FOLDERS
-            else:
-                break
-            folded.update(bucket[-count:] if due else ())
-            newer += part.rows
+    buckets, folded = _by_bucket(part for part in parts if not part.sealed), set()
+    for due in sorted((_outweighed(table, bucket) for bucket in buckets), key=_rows):
+        folded.update(due if _rows(folded) < _IDS_PER_BUCKET else ())
     return folded
+
+
+def _outweighed(table: Table, parts: list[_Part]) -> list[_Part]:
+    """A bucket's folders from the oldest that the newer ones outweigh.
+
+    Each row is thus rewritten a logarithmic number of times.
+    """
+    first, newer = len(parts), 0
+    for index in reversed(range(len(parts))):
+        rows = parts[index].rows
+        if table.merge:
+            due = rows <= newer
+        elif rows < _SMALL_FOLDER_ROWS:
+            due = rows * _SMALL_FOLDERS <= newer and len(parts) - index >= _SMALL_FOLDERS
+        else:
+            break
+        first, newer = index if due else first, newer + rows
+    return parts[first:]
+
+
+def _rows(parts: Iterable[_Part]) -> int:
+    return sum(part.rows for part in parts)

@@ -119,6 +119,18 @@ def test_a_small_batch_concerns_only_its_own_buckets(spark, path, monkeypatch, w
     assert len(store.unused_folders()) == 2
 
 
+def test_buckets_that_are_due_together_are_rewritten_in_turns(spark, path, monkeypatch, work):
+    monkeypatch.setattr(store_module, "_SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(store_module, "_IDS_PER_BUCKET", 100)
+    store, table = Store(spark, path), replace(TOTALS, key=("id",), bucketed=True)
+    written = []
+    for size in (300, 300, 0, 0, 0, 0):
+        store.commit(add={table: spark.range(size).withColumn("n", F.lit(1))})
+        written.append(work().written)
+    assert written == [300, 300, 100, 100, 100, 0]
+    assert rows_of(store.read(table)) == [(n, 2) for n in range(300)]
+
+
 def test_rows_added_after_a_seal_stay_apart_when_folders_are_gathered(spark, path, monkeypatch):
     monkeypatch.setattr(store_module, "_SMALL_FOLDERS", 2)
     store = Store(spark, path)
