@@ -129,7 +129,7 @@ def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:
         F.when(takes_over, hops + F.col("onward.hops_to_least")).otherwise(to_least),
     )
     result = F.when(F.col("onward").isNull(), arrived).when(F.col("onward.least") == least, looped)
-    joined = walks.join(onward, "end", "left")
+    joined = spread_join(walks, onward, ["end"], spread_by=["node"], how="left")
     return joined.select("node", result.otherwise(extended).alias("walk")).select("node", "walk.*")
 
 
