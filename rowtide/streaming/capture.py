@@ -178,7 +178,7 @@ def replicate(
 ) -> None:
     """Run the whole flow from source to replica; either stage continues where it stopped.
 
-    Both stages run side by side until `stop` is set, and a stage that ends sets it. Without it, the
+    Both stages run side by side until `stop` is set, and one that fails sets it. Without it, the
     call returns when the replica holds everything that the source had logged.
     """
     if stop is None:
@@ -189,8 +189,9 @@ def replicate(
     def run_until_stopped(stage: Callable[[], None]) -> None:
         try:
             stage()
-        finally:
+        except Exception:
             stop.set()
+            raise
 
     stages = lambda: capture.run(snapshot, source_log, stop), lambda: loader.run(WallClock(stop))
     side_by_side(capture.spark, run_until_stopped, stages)
