@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched, chain
 
 import numpy as np
@@ -11,10 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from rowtide.llm.known_words import KnownWords
 from rowtide.llm.text import as_bytes, portions
 
-# A worker remembers the ids of words until they take up this much memory.
-_REMEMBERED_BYTES = 2**24
 _TEXTS_PER_CALL = 512
 # New words are encoded many to a text, with this control character as a word between them.
 _SEPARATOR = b" \x7f "
@@ -41,15 +40,18 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id, self._word_by_word = end_id, word_by_word
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
+        self._known: KnownWords | None = None
         probe = pa.array([_PROBE])
-        if word_by_word and self._by_words(probe) != self._whole(probe):
+        if word_by_word and self._by_words(probe, KnownWords()) != self._whole(probe):
             raise ValueError(f"{path} does not encode words independently of each other")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """One list of ids per text; a null text is an empty one."""
-        lists = (self._by_words if self._word_by_word else self._whole)(texts.fill_null(""))
+        if self._word_by_word:
+            self._known = self._known or KnownWords()
+            lists = self._by_words(texts.fill_null(""), self._known)
+        else:
+            lists = self._whole(texts)
         bounds = lists.offsets.to_numpy()
         ended = np.insert(lists.values.to_numpy(), bounds[1:], self._end_id)
         return pa.ListArray.from_arrays(bounds + np.arange(len(bounds), dtype=np.int32), ended)
@@ -65,26 +67,15 @@ class Encoder:
             lists.append(pa.array([one.ids for one in encoded], pa.list_(pa.int32())))
         return pa.concat_arrays(lists)
 
-    def _by_words(self, texts: pa.Array) -> pa.ListArray:
+    def _by_words(self, texts: pa.Array, known: KnownWords) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.values.dictionary_encode()
-        per_word = self._look_up(words.dictionary).take(words.indices)
+        words = split.values.view(pa.binary()).dictionary_encode()
+        per_word = known.look_up(words.dictionary, self._new_word_ids).take(words.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of some different words, of which only the unknown ones are encoded."""
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = words.take(unknown)
-        word_ids = pa.concat_arrays([self._word_ids, *self._new_word_ids(new_words)])
-        if self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
-        return word_ids.take(places)
-
-    def _new_word_ids(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        """One call per word would take twice as long, and is left for words like the separator."""
-        groups = list(batched(as_bytes(words), _TEXTS_PER_CALL))
+    def _new_word_ids(self, words: Sequence[bytes]) -> Iterator[pa.ListArray]:
+        """One call per word is far slower, and is left for words that look like the separator."""
+        groups = list(batched(words, _TEXTS_PER_CALL))
         joined = [_SEPARATOR, *(_SEPARATOR.join([*group, b""]) for group in groups)]
         separator, *encoded = (one.values.to_numpy() for one in self._whole(pa.array(joined)))
         for group, ids in zip(groups, encoded):

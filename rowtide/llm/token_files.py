@@ -22,7 +22,7 @@ from rowtide.llm.encoding import Encoder
 from rowtide.llm.frames import share, shuffle_partitions, text_or_empty
 from rowtide.llm.text import portions
 
-_TEXT_BYTES_PER_STEP = 2**22
+_TEXT_BYTES_PER_STEP = 2**21
 # The index has one row per part, and is broadcast up to this many.
 _BROADCAST_PARTS = 1_000_000
 
@@ -32,11 +32,13 @@ class Layout:
     """How the Parquet files are cut and encoded.
 
     A dictionary packs ids into as few bits as the tokens in use need, which suits text. Delta
-    encoding suits ids that lie close to their neighbours; the other columns always use it.
+    encoding suits ids that lie close to their neighbours; the other columns always use it. Readers
+    decode a row group's documents together, so their number decides how much memory that takes.
     """
 
     id_encoding: Literal["dictionary", "delta"] = "dictionary"
     row_group_bytes: int = 2**25
+    row_group_rows: int = 1024
     page_bytes: int = 2**18
     page_rows: int = 256
     compression: str = "zstd"
@@ -50,6 +52,7 @@ class Layout:
             "parquet.enable.dictionary": False,
             "parquet.enable.dictionary#ids.list.element": self.id_encoding == "dictionary",
             "parquet.block.size": self.row_group_bytes,
+            "parquet.block.row.count.limit": self.row_group_rows,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
             "parquet.page.size.row.check.min": 1,

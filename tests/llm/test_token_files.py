@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rowtide.llm import encoding
+from rowtide.llm import known_words
 from rowtide.llm.encoding import Encoder, tokenizer_file
 from rowtide.llm.token_files import Layout, TokenFiles, checksum
 from tests.building import rows_of
@@ -39,9 +39,11 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, plain_ids, t
     assert encoder.encode(batch).to_pylist() == list(map(plain_ids, texts))
 
 
-def test_words_beyond_the_memory_limit_are_still_encoded(encoder, plain_ids, monkeypatch):
-    monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 0)
-    for text in (prose(1, 50), prose(2, 50), prose(1, 50)):
+@pytest.mark.parametrize("limit", ["_KNOWN_WORDS", "_KNOWN_BYTES", "_KNOWN_IDS", "_SLOTS"])
+def test_words_beyond_the_memory_limit_are_still_encoded(plain_ids, monkeypatch, limit):
+    monkeypatch.setattr(known_words, limit, 64 if limit in ("_KNOWN_WORDS", "_SLOTS") else 320)
+    encoder = Encoder(tokenizer_file("word_bpe_49k.json"), END, word_by_word=True)
+    for text in (prose(1, 50), prose(2, 200), prose(1, 60)):
         assert encoder.encode(pa.array([text])).to_pylist() == [plain_ids(text)]
 
 
@@ -92,6 +94,13 @@ def test_files_have_the_layout_that_was_asked_for(spark, tmp_path, encoder, choi
     assert all(column.has_offset_index and column.has_column_index for column in by_name.values())
 
 
+def test_row_groups_hold_no_more_documents_than_asked_for(spark, tmp_path, encoder):
+    docs, layout = documents(spark, ["a b"] * 250).coalesce(1), Layout(row_group_rows=100)
+    TokenFiles(spark, str(tmp_path)).write(docs, encoder, layout=layout, by_id=False)
+    [footer] = map(pq.read_metadata, tmp_path.glob("parts/*.parquet"))
+    assert [footer.row_group(n).num_rows for n in range(footer.num_row_groups)] == [100, 100, 50]
+
+
 @pytest.mark.parametrize("by_id", [True, False])
 def test_no_documents_give_an_empty_dataset(spark, tmp_path, encoder, by_id):
     files = TokenFiles(spark, str(tmp_path)).write(documents(spark, []), encoder, by_id=by_id)
