@@ -16,24 +16,16 @@ from rowtide.llm.archive_files import read_up_to
 
 _MAX_LINE_BYTES = 2**20
 _DESCRIPTION = b"filedesc://"
-# The fields of a header line in each version of the format.
+# Both versions start a header line with these fields. Crawlers wrote blanks into URLs and types,
+# left off the time of day, or added fractions of a second.
+_LEADING_FIELDS = re.compile(
+    r"(?P<url>.+?) (?P<address>\S+) (?P<date>(?:\d\d){4,7})\d* (?P<content_type>.*)", re.ASCII
+)
+# The fields that follow them in each version.
 _FIELDS = {
-    b"1": ("url", "address", "date", "content_type", "length"),
-    b"2": (
-        "url",
-        "address",
-        "date",
-        "content_type",
-        "status",
-        "checksum",
-        "location",
-        "offset",
-        "filename",
-        "length",
-    ),
+    b"2": ("status", "checksum", "location", "offset", "filename", "length"),
+    b"1": ("length",),
 }
-# Some crawlers left off the time of day, or added fractions of a second.
-_DATE = re.compile(r"(\d{4})(\d\d)(\d\d)(\d\d)?(\d\d)?(\d\d)?\d*", re.ASCII)
 _UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
@@ -78,15 +70,15 @@ def parse_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
 
 
 def _header(line: bytes, names: tuple[str, ...]) -> dict | None:
-    """The line's fields if it has these. They are split off from the right, as URLs hold blanks."""
-    values = line.rstrip(b"\r\n").decode(errors="surrogateescape").rsplit(" ", len(names) - 1)
-    fields = dict(zip(names, values))
-    if len(values) < len(names) or not re.fullmatch(r"[0-9]{1,18}", fields["length"]):
+    """The line's fields, if it has the leading ones and then those with these names."""
+    start, *values = line.rstrip(b"\r\n").decode(errors="surrogateescape").rsplit(" ", len(names))
+    if not (leading := _LEADING_FIELDS.fullmatch(start)):
         return None
-    if not fields["url"] or not (date := _DATE.fullmatch(fields["date"])):
+    fields = leading.groupdict() | dict(zip(names, values))
+    if not re.fullmatch(r"[0-9]{1,18}", fields["length"]):
         return None
     try:
-        moment = datetime(*map(int, date.groups("0")), tzinfo=timezone.utc)
+        moment = datetime.fromisoformat(f"{fields['date'][:8]}T{fields['date'][8:]:0<6}Z")
     except ValueError:
         return None
     return fields | {"date": moment, "length": int(fields["length"])}

@@ -155,7 +155,7 @@ def _record_type(record: ArcRecord) -> str:
 
 def _fields(capture: _Capture, file_name: str, info_id: str | None) -> dict[str, str | None]:
     record, kind = capture.arc, capture.record_type
-    is_media_type = re.fullmatch(r"[!-~]+/[!-~]+", record.content_type)
+    is_media_type = re.fullmatch(r"[\w.+-]+/[ -~]+", record.content_type, re.ASCII)
     content_type = record.content_type if is_media_type else "application/octet-stream"
     fields = {
         "WARC-Type": kind,

@@ -6,9 +6,9 @@ import gzip
 import io
 import posixpath
 import uuid
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import islice
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -23,7 +23,7 @@ from rowtide.sources.files import materialize
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _BUFFER_BYTES = 2**20
-_ROWS_PER_BATCH = 256
+_ROWS_PER_BATCH, _BYTES_PER_BATCH = 256, 2**24
 
 Row = dict[str, object]
 
@@ -51,19 +51,27 @@ def stream_rows(
             for batch in batches
             for first in range(0, batch.num_rows, _ROWS_PER_BATCH)
         )
-        results = iter(step(row for piece in pieces for row in piece.to_pylist()))
-        while some := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, layout)
+        held, size = [], 0
+        for result in step(row for piece in pieces for row in piece.to_pylist()):
+            held.append(result)
+            size += sum(len(value) for value in result.values() if isinstance(value, bytes))
+            if len(held) == _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(held, layout)
+                held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, layout)
 
     return rows.mapInArrow(run, schema)
 
 
 @contextmanager
 def reading(uri: str) -> Iterator[BinaryIO]:
-    """A file's content, decompressed if it is made of gzip members."""
+    """A file's content, decompressed if it has gzip members; garbled ones raise an error."""
     files, path = _locate(uri)
     with io.BufferedReader(files.open_input_stream(path, compression=None), _BUFFER_BYTES) as raw:
-        yield gzip.GzipFile(fileobj=raw, mode="rb") if raw.peek(2)[:2] == _GZIP_MAGIC else raw
+        try:
+            yield gzip.GzipFile(fileobj=raw, mode="rb") if raw.peek(2)[:2] == _GZIP_MAGIC else raw
+        except (zlib.error, gzip.BadGzipFile) as error:
+            raise ValueError(f"{uri} cannot be decompressed") from error
 
 
 @contextmanager

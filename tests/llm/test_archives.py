@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from rowtide.llm.arc import parse_arc
@@ -43,23 +44,29 @@ def converted(spark, folder: Path, files: dict[str, bytes], **settings):
 
 
 def test_both_versions_are_read_by_their_declared_lengths():
-    parts = [description(1), record(1, "http://a.test/with a blank", DECOY)]
+    parts = [description(1), record(1, "http://a.test/with a blank", DECOY, kind="a/b; c=d")]
     parts += [description(2), record(2, "http://b.test/", b"", date="19970102")]
     _, first, second_file, second = parse_arc(io.BytesIO(b"".join(parts)))
     assert (first.url, first.address, first.content) == (
         "http://a.test/with a blank", "192.0.2.7", DECOY
     )
     assert first.date == datetime(1996, 11, 4, 14, 21, 3, tzinfo=timezone.utc)
+    assert (first.content_type, second.content_type) == ("a/b; c=d", "text/html")
     assert second_file.describes_file and not first.describes_file
     assert (second.url, second.content, second.date.day) == ("http://b.test/", b"", 2)
 
 
 @pytest.mark.parametrize(
     "line",
-    [b"junk\n", b"u 1 19961304 t 0\n", b"u 1 19961104 t -1\n", record(2, "u", b"")[:-1]],
+    [
+        b"junk\n",
+        b"no-such-month 1 19961304 t - - - - - 0\n",
+        b"negative-length 1 19961104 t - - - - - -1\n",
+        record(1, "of-the-other-version", b"")[:-1],
+    ],
 )
 def test_reading_goes_on_after_an_unreadable_header(line):
-    stream = io.BytesIO(description(1) + line + record(1, "http://a.test/", b"whole"))
+    stream = io.BytesIO(description(2) + line + record(2, "http://a.test/", b"whole"))
     found = [(one.url, one.content) for one in parse_arc(stream)]
     assert found[1:] == [(None, line), ("http://a.test/", b"whole")]
 
@@ -107,6 +114,12 @@ def test_a_compressed_file_that_breaks_off_keeps_what_it_has(spark, tmp_path):
     assert len(payload) > 70_000 and long.startswith(payload)
 
 
+def test_garbled_compression_stops_the_job_and_names_the_file(spark, tmp_path):
+    garbled = gzip.compress(description(1)) + b"no gzip member"
+    with pytest.raises(PythonException, match="a.arc.gz cannot be decompressed"):
+        converted(spark, tmp_path, {"a.arc.gz": garbled})
+
+
 def test_equal_payloads_revisit_the_earliest_across_files(spark, tmp_path, tiny_pieces):
     def capture(day: int, payload: bytes) -> bytes:
         return record(1, f"http://{day}.test/", HEAD + payload, date=f"199601{day:02d}000000")
