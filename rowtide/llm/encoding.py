@@ -26,7 +26,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes whole texts without special tokens of its own accord, and appends `end_id` to each.
+    """Encodes whole texts, adding nothing but `end_id` after each.
 
     The file is read where the encoder is made; executors receive the vocabulary from there.
 

@@ -5,6 +5,8 @@ Each query takes a session and that folder. What it writes goes to a new folder
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from rowtide.llm.secret_scan import BASE_RULES, BlobLedger
 from rowtide.llm.token_files import TokenFiles, checksum
 from rowtide.session import work_folder
 
+log = logging.getLogger(__name__)
+
 SHARDS = 64
 # Sources are weighted by the square root of their size, which tempers a dominant one.
 MIXING_TEMPERATURE = 2.0
@@ -100,6 +104,7 @@ def stored_tokens(docs: DataFrame, by_id: bool) -> DataFrame:
     spark = docs.sparkSession
     encoder = Encoder(tokenizer_file(VOCABULARY), END_ID, word_by_word=True)
     files = TokenFiles(spark, work_folder(spark, "tokens")).write(docs, encoder, by_id=by_id)
+    log.info("the token dataset is in %s", files.path)
     return files.documents().select(
         "doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32")
     )
