@@ -126,7 +126,7 @@ class Database:
         return found.select(*POSITION).coalesce(self._lanes())
 
     def _connect(self, table: str):
-        """A connection from this process, with the driver and credentials that Spark would use."""
+        """A connection from this process, made the way that Spark makes its own."""
         jvm = self.spark._jvm
         settings = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
         options = settings(jvm.PythonUtils.toScalaMap(self._target(table)))

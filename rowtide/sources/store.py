@@ -51,8 +51,7 @@ class Table:
     by which it merges, readers merge only the rows that recent commits have touched.
 
     A `bucketed` table has folders per range of `id`, and each range is merged and rewritten apart.
-    The large folders of a `ranged` one are sorted across their files, so a lookup opens few of
-    them.
+    Large folders of a `ranged` one are sorted across their files, so a lookup opens few of those.
     """
 
     name: str
