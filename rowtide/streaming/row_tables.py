@@ -225,24 +225,25 @@ class ShortLivedRows(LiveTable):
         return changes.select(*ROW_KEY, period, "op", "source_ts_ms")
 
     def apply(self, store: Store, batch: DataFrame, marks: Marks) -> None:
-        around = self._in_periods(batch, (-1, 0, 1)).select(*self._place).distinct()
-        known = store.read(self.changes)
-        if store.has_rows(self.changes):
-            known = known.where(covering(around, "id") & covering(around, "period"))
-        known = known.join(around, list(self._place), "left_semi")
-        both = (
-            batch.withColumn("is_new", F.lit(True))
-            .unionByName(known.withColumn("is_new", F.lit(False)))
-            .groupBy(*batch.columns)
-            .agg(F.min("is_new").alias("is_new"))
-        )
-        with cached(both) as changes:
+        with cached(batch) as arrived, cached(self._with_neighbours(store, arrived)) as changes:
             new = changes.where("is_new").drop("is_new")
             store.commit(add={self.changes: new, self.pairs: self._new_pairs(changes)}, marks=marks)
 
     def result(self, store: Store) -> DataFrame:
         return store.read(self.pairs)
 
+    def _with_neighbours(self, store: Store, arrived: DataFrame) -> DataFrame:
+        """The arrived changes and the stored ones near them, each once, with `is_new`."""
+        changes = arrived.withColumn("is_new", F.lit(True))
+        if store.has_rows(self.changes):
+            around = self._in_periods(arrived, (-1, 0, 1)).select(*self._place).distinct()
+            near = covering(arrived, "id") & covering(around, "period")
+            known = store.read(self.changes).where(near).join(
+                around, list(self._place), "left_semi"
+            )
+            changes = changes.unionByName(known.withColumn("is_new", F.lit(False)))
+        return changes.groupBy(*arrived.columns).agg(F.min("is_new").alias("is_new"))
+
     def _in_periods(self, changes: DataFrame, shifts: tuple[int, ...]) -> DataFrame:
         periods = (F.try_add("period", F.lit(shift * self._limit_ms)) for shift in shifts)
         return changes.withColumn("period", F.explode(F.array(*periods)))

@@ -20,7 +20,7 @@ from rowtide.streaming.row_tables import (
 )
 from rowtide.streaming.topic_tables import DistinctMessages, IngestOutcomes, SilentPeriods
 from rowtide.streaming.window_tables import MassDeleteAlerts, OpCountsByHour
-from tests.building import deliver, record, rows_of
+from tests.building import deliver, message, record, rows_of
 from tests.comparing import assert_same_table, run_sql
 
 MESSAGES, RECORDS = ("topic_messages", MESSAGE_SCHEMA), ("sink_history", RECORD_SCHEMA)
@@ -112,6 +112,15 @@ def test_a_batch_reads_no_more_when_the_state_grows_tenfold(feed, work, monkeypa
     assert reads[1] < 1.5 * reads[0] < 12_000
 
 
+def test_reading_distinct_messages_regroups_only_recent_ones(feed, work, monkeypatch):
+    monkeypatch.setattr("rowtide.sources.store._SMALL_TABLE_ROWS", 0)
+    feed(DistinctMessages, [message(n, str(n)) for n in range(2000)], MESSAGE_SCHEMA)
+    messages = feed(DistinctMessages, [message(5000, "7")], MESSAGE_SCHEMA)
+    work()
+    assert rows_of(messages, "msg_offset", "sends") == [(n, 1 + (n == 7)) for n in range(2000)]
+    assert work().shuffled == 2
+
+
 def test_a_busy_row_pairs_each_create_and_delete_once(feed, tiny_pieces):
     changes = [record(n, 7, 60_000 * (n + 1), "cd"[n % 2]) for n in range(150)]
     feed(ShortLivedRows, changes[::3])

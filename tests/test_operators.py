@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rowtide.operators import graphs, intervals
 from rowtide.operators.combine import summing
 from rowtide.operators.pruning import covering
-from rowtide.operators.skew import across_cores, cut_hot_keys, spread_join
+from rowtide.operators.skew import Spread, across_cores, cut_hot_keys, spread_join
 from rowtide.operators.timeline import (
     Timeline,
     count_before,
@@ -125,6 +125,13 @@ def test_covering_ranges_hold_every_value_and_little_else(spark, values):
     assert spark.range(2 * 10**7, 2 * 10**7 + 1000).where(near).isEmpty()
 
 
+def test_a_small_key_with_very_many_pairs_is_split(spark):
+    rows = spark.range(1500).withColumn("key", F.least("id", F.lit(0)))
+    by_key = Spread.sampled(rows, ["key"], ["id"], work_per_row=1000)
+    pairs = by_key.join(rows, rows.toDF("b", "key"))
+    assert pairs.count() == 1500**2 and largest_task_share(pairs) < 0.4
+
+
 def test_identical_copies_are_spread_as_well(spark, tiny_pieces, fixed_partitions):
     copies = spark.range(0, 20_000, 1, 40).select(F.least("id", F.lit(0)).alias("key"))
     joined = spread_join(copies, copies.groupBy("key").count(), ["key"], spread_by=["key"])
