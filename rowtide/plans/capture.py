@@ -94,13 +94,13 @@ def row_states(messages: DataFrame) -> DataFrame:
 def vanished_messages(states: DataFrame, tables: Iterable[SourceTable], taken_ms: int) -> DataFrame:
     """Deletes for the live rows whose last of `row_states` is older than a full snapshot."""
     missed = states.where(F.col("msg_value").isNotNull() & (F.col("msg_time") < instant(taken_ms)))
-    parsed, last = parse_json(missed, "msg_value")
-    op, image, ts_ms = F.lit(DELETE), last["after"].value(), F.lit(taken_ms).cast("bigint")
+    parsed, last = parse_json(missed.withColumn("op", F.lit(DELETE)), "msg_value")
+    op, image, ts_ms = F.col("op"), last["after"].value(), F.lit(taken_ms).cast("bigint")
     texts = {table.topic: envelope_text(table, op, image, image, ts_ms, ts_ms) for table in tables}
     text = F.coalesce(*(F.when(F.col("topic") == topic, one) for topic, one in texts.items()))
     return of_topic(parsed, *texts).select(
         *ROW_KEY,
-        op.alias("op"),
+        op,
         ts_ms.alias("ts_ms"),
         key_text(F.col("id")).alias("msg_key"),
         text.alias("msg_value"),
