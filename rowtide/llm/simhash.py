@@ -5,14 +5,12 @@ full by exclusive-or and bit count, unless their population counts differ by mor
 which proves that they hold no link.
 
 That test alone skips only half of all tile pairs, so the work would grow with the square of the
-corpus. A large corpus is therefore tiled radius + 1 times, each time within lanes that agree on a
-few other bits. Linked fingerprints differ in at most radius of those choices and share a lane in
-one of them: no link is lost.
+corpus, or of a crowd of near copies. Many fingerprints are therefore tiled within the lanes of
+`rowtide.llm.lanes`, in which all linked ones meet.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -23,16 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.frames import pack, shuffle_partitions, text_or_empty, unpack
+from rowtide.llm.lanes import into_lanes
 from rowtide.llm.text import as_bytes, portions
 from rowtide.operators.graphs import connected_components, edge_contractor
 from rowtide.operators.skew import spread_join
-from rowtide.sources.files import materialize, materialize_counted
+from rowtide.sources.files import materialize
 
 _SEED = 42
 _TILES_PER_LANE = 16
 # So many hashes are counted at once; their sums fit 16 bits.
 _HASHES_PER_STEP = 2**15
-_LANE = ["layout", "lane"]
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -72,10 +70,10 @@ def near_duplicate_groups(
         raise ValueError("radius must be from 0 to 63, and a tile must hold a fingerprint")
     hashed = fingerprint(text, shingle_words).alias("fingerprint")
     prints = materialize(docs.select(F.col(id_column).alias("doc_id"), hashed), "simhashes")
-    different, count = materialize_counted(
+    different = materialize(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "different-simhashes"
     )
-    links = _links(_tiles(different, count, radius, tile_size), radius)
+    links = _links(_tiles(different, radius, tile_size), radius)
     labels = connected_components(materialize(links, "simhash-links")).toDF("fingerprint", "label")
     labelled = materialize(
         different.join(labels, "fingerprint", "left").withColumn(
@@ -126,39 +124,29 @@ def _simhash(raw: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > len(hashes)).tobytes()
 
 
-def _tiles(different: DataFrame, count: int, radius: int, tile_size: int) -> DataFrame:
+def _tiles(different: DataFrame, radius: int, tile_size: int) -> DataFrame:
     """Deal the fingerprints of each lane and population count (`ones`) out to enough `tiles`."""
-    stride = 64 // (radius + 1)
-    lanes = math.ceil(count / (tile_size * _TILES_PER_LANE))
-    lane_bits = min((lanes - 1).bit_length(), stride) if lanes > radius + 1 else 0
-    lane_per_layout = [
-        F.shiftrightunsigned("fingerprint", layout * stride).bitwiseAND(2**lane_bits - 1)
-        for layout in range(radius + 1 if lane_bits else 1)
-    ]
-    placed = different.select(
-        "fingerprint",
-        F.bit_count("fingerprint").alias("ones"),
-        F.posexplode(F.array(*lane_per_layout)).alias(*_LANE),
-    )
-    needed = placed.groupBy(*_LANE, "ones").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    dealt = spread_join(
-        placed, materialize(needed, "tile-counts"), [*_LANE, "ones"], ["fingerprint"]
+    group = ["lane", "ones"]
+    placed = into_lanes(different, radius, tile_size * _TILES_PER_LANE).withColumn(
+        "ones", F.bit_count("fingerprint")
     )
+    needed = placed.groupBy(*group).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    dealt = spread_join(placed, materialize(needed, "tile-counts"), group, ["fingerprint"])
     tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).alias("tile")
-    tiles = dealt.groupBy(*_LANE, "ones", tile).agg(F.collect_list("fingerprint").alias("members"))
+    tiles = dealt.groupBy(*group, tile).agg(F.collect_list("fingerprint").alias("members"))
     return materialize(tiles, "tiles")
 
 
 def _links(tiles: DataFrame, radius: int) -> DataFrame:
     """Edges (`a`, `b`) that connect exactly the fingerprints that links connect."""
-    place = [*_LANE, "ones", "tile"]
+    place = ["lane", "ones", "tile"]
     reaching = tiles.select(
-        *_LANE,
+        "lane",
         F.struct("ones", "tile").alias("origin"),
         F.col("members").alias("visitors"),
         F.explode(F.sequence("ones", F.col("ones") + radius)).alias("ones"),
     )
-    visits = reaching.join(tiles.select(*place), [*_LANE, "ones"]).where(
+    visits = reaching.join(tiles.select(*place), ["lane", "ones"]).where(
         F.col("origin") <= F.struct("ones", "tile")
     )
     # Tiles are small for the work they cause, so Spark must not merge these partitions by size.
