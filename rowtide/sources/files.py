@@ -60,6 +60,13 @@ class Folder:
             stream.close()
         self.take_in(draft.toString(), name)
 
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[str]:
+        """The path for a new folder that gets its `name` only if the block ends without error."""
+        draft = f"{self.path}/draft-{uuid.uuid4().hex}"
+        yield draft
+        self.take_in(draft, name)
+
     def take_in(self, path: str, name: str) -> None:
         """Move a finished file or folder of the same file system here, all at once."""
         if self.holds(name) or not self._files.rename(self._path_class(path), self._entry(name)):

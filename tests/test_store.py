@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowtide import session
 from rowtide.operators.combine import summing
 from rowtide.sources import store as store_module
-from rowtide.sources.files import folder_name, materialize
+from rowtide.sources.files import Folder, folder_name, materialize
 from rowtide.sources.store import Store, Table
 from tests.building import rows_of, values_of
 
@@ -197,3 +197,14 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(bare.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.work_folder(bare, "shared")
+
+
+def test_a_drafted_folder_appears_only_when_it_is_complete(spark, path):
+    folder = Folder(spark, path)
+    with pytest.raises(RuntimeError), folder.drafting("result") as draft:
+        Path(draft, "half").mkdir(parents=True)
+        raise RuntimeError("arranged failure")
+    assert not folder.holds("result")
+    with folder.drafting("result") as draft:
+        Path(draft, "whole").mkdir(parents=True)
+    assert folder.names("result") == ["whole"]
