@@ -32,10 +32,10 @@ def into_lanes(prints: DataFrame, radius: int, lane_size: int) -> DataFrame:
     lane, mask = F.col("lane"), F.col("mask")
     narrower = F.xxhash64(lane, mask, F.col("fingerprint").bitwiseAND(mask))
     settled, pending = [], prints.select("fingerprint", F.lit(0).cast("long").alias("lane"))
-    while True:
+    while pending.count() > radius * lane_size:
         splits, count = materialize_counted(_splits(pending, radius, lane_size), "lane-splits")
         if not count:
-            return stack([*settled, pending]).select("fingerprint", "lane")
+            break
         placed = materialize(
             spread_join(pending, splits, ["lane"], ["fingerprint"], "left")
             .withColumn("mask", F.explode_outer("masks"))
@@ -44,6 +44,7 @@ def into_lanes(prints: DataFrame, radius: int, lane_size: int) -> DataFrame:
         )
         settled.append(placed.where("settled"))
         pending = placed.where("not settled")
+    return stack([*settled, pending]).select("fingerprint", "lane")
 
 
 def choose_masks(shares: np.ndarray, radius: int, wanted: float) -> list[int] | None:
