@@ -99,11 +99,14 @@ def tempered_mixture(docs: DataFrame) -> DataFrame:
     return mixing.replicate(docs, rates)
 
 
+def token_dataset(docs: DataFrame, path: str, by_id: bool) -> TokenFiles:
+    encoder = Encoder(tokenizer_file(VOCABULARY), END_ID, word_by_word=True)
+    return TokenFiles(docs.sparkSession, path).write(docs, encoder, by_id=by_id)
+
+
 def stored_tokens(docs: DataFrame, by_id: bool) -> DataFrame:
     """Write a token dataset; return each document's place, length and checksum from it."""
-    spark = docs.sparkSession
-    encoder = Encoder(tokenizer_file(VOCABULARY), END_ID, word_by_word=True)
-    files = TokenFiles(spark, work_folder(spark, "tokens")).write(docs, encoder, by_id=by_id)
+    files = token_dataset(docs, work_folder(docs.sparkSession, "tokens"), by_id)
     log.info("the token dataset is in %s", files.path)
     return files.documents().select(
         "doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32")
