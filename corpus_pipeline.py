@@ -3,17 +3,26 @@
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return documents with their columns unchanged. What each does with nulls, empty texts,
 repeated rows and empty tables is stated with its operator in `rowtide.llm`.
+
+    spark-submit corpus_pipeline.py DATA OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm import decontamination, language, simhash
 from rowtide.llm.frames import pack, read_table, unpack
-from rowtide.llm.queries import learned_languages, stored_tokens, tempered_mixture
-from rowtide.sources.files import materialize
+from rowtide.llm.queries import learned_languages, stored_tokens, tempered_mixture, token_dataset
+from rowtide.llm.token_files import TokenFiles
+from rowtide.session import build_session
+from rowtide.sources.files import Folder, materialize, write_parquet
+
+# The file in which a build notes its data folder.
+_ORIGIN = "origin.txt"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +51,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store the token ids in shuffled order, and describe each stored document from the files."""
+    """Store the token ids in shuffled order, and describe each stored document from the files.
+
+    Each stretch of the mixture keeps its order; the stretches follow as Spark reads their files.
+    """
     return stored_tokens(docs, by_id=False)
 
 
@@ -61,3 +73,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> TokenFiles:
+    """Like `run`, but keep each stage's result under its name in `output`; the last is the tokens.
+
+    A stage's folder appears only when it is complete, so a build that broke off goes on with the
+    first stage that is missing. An `output` that was begun from another data folder is refused.
+    """
+    folder, docs = Folder(spark, output), read_table(spark, sf_dir, "documents")
+    if not folder.holds(_ORIGIN):
+        folder.publish_text(_ORIGIN, sf_dir)
+    if (origin := folder.read_text(_ORIGIN)).rstrip("/") != sf_dir.rstrip("/"):
+        raise FileExistsError(f"{output} holds a build of {origin}")
+    *document_stages, (tokens, _) = STAGES
+    for name, stage in document_stages:
+        if not folder.holds(name):
+            with folder.drafting(name) as draft:
+                write_parquet(stage(spark, docs, sf_dir), draft)
+        docs = spark.read.schema(docs.schema).parquet(f"{folder.path}/{name}")
+    if not folder.holds(tokens):
+        with folder.drafting(tokens) as draft:
+            token_dataset(docs, draft, by_id=False)
+    return TokenFiles(spark, f"{folder.path}/{tokens}")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into shuffled training tokens.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, or that of a build to go on with")
+    arguments = parser.parse_args()
+    files = build(build_session("corpus pipeline"), arguments.data, arguments.output)
+    documents, tokens = files.documents().agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{documents} documents with {tokens or 0} tokens are in {files.path}")
+
+
+if __name__ == "__main__":
+    main()
