@@ -10,6 +10,7 @@ from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -133,6 +134,30 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder, texts, items):
     assert rows_of(corpus_pipeline.run(spark, folder), *described) == rows_of(tokens, *described)
 
 
+def test_a_build_goes_on_with_the_stage_that_failed(spark, folder, texts, tmp_path, monkeypatch):
+    def stages(**conditions: str) -> list:
+        filters = [
+            (name, lambda _, docs, __, condition=condition: docs.where(condition))
+            for name, condition in conditions.items()
+        ]
+        return [*filters, corpus_pipeline.STAGES[-1]]
+
+    fails = "raise_error('arranged failure') IS NULL"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages(first="doc_id > 0", second=fails))
+    with pytest.raises(PySparkException, match="arranged failure"):
+        corpus_pipeline.build(spark, folder, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages(first=fails, second="doc_id <> 1"))
+    files = corpus_pipeline.build(spark, folder, str(tmp_path))
+    assert files.path == f"{tmp_path}/token_output"
+    assert values_of(files.documents(), "doc_id") == list(range(2, len(texts)))
+
+
+def test_a_build_refuses_the_output_of_other_data(spark, folder, tmp_path):
+    (tmp_path / "origin.txt").write_text("elsewhere")
+    with pytest.raises(FileExistsError, match="a build of elsewhere"):
+        corpus_pipeline.build(spark, folder, str(tmp_path))
+
+
 def test_the_pipeline_takes_odd_rows(spark, folder, texts):
     rows = [
         *((n, texts[1], "en") for n in range(1, 9)), (None, texts[2] * 500), (9, None), (10, "")
