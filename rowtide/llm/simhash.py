@@ -23,14 +23,17 @@ from pyspark.sql import functions as F
 from rowtide.llm.frames import pack, shuffle_partitions, text_or_empty, unpack
 from rowtide.llm.lanes import into_lanes
 from rowtide.llm.text import as_bytes, portions
-from rowtide.operators.graphs import connected_components, edge_contractor
+from rowtide.operators.graphs import connected_components
 from rowtide.operators.skew import spread_join
+from rowtide.operators.stars import contract_edges, least_connected
 from rowtide.sources.files import materialize
 
 _SEED = 42
 _TILES_PER_LANE = 16
 # So many hashes are counted at once; their sums fit 16 bits.
 _HASHES_PER_STEP = 2**15
+# So many fingerprints meet a tile at once; their differences stay in the processor's cache.
+_ROWS_PER_STEP = 64
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -151,21 +154,30 @@ def _links(tiles: DataFrame, radius: int) -> DataFrame:
     )
     # Tiles are small for the work they cause, so Spark must not merge these partitions by size.
     pairs = visits.repartition(shuffle_partitions(tiles), *place).join(tiles, place)
-    contract = edge_contractor()
     return (
         pairs.select("visitors", "members")
-        .mapInArrow(lambda batches: contract(_compare(batches, radius)), "node long, centre long")
+        .mapInArrow(lambda rows: contract_edges(_compare(rows, radius)), "node long, centre long")
         .where(F.col("node") != F.col("centre"))
         .toDF("a", "b")
     )
 
 
 def _compare(tile_pairs: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+    """Each tile pair's links as stars, so that even a dense crowd gives one edge per member."""
     for batch in tile_pairs:
         for pair in zip(batch["visitors"], batch["members"]):
             one, other = (tile.values.to_numpy() for tile in pair)
-            distances = np.bitwise_count((one[:, None] ^ other).view(np.uint64))
-            rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(other))
-            a, b = one[rows], other[columns]
-            if (apart := a != b).any():
-                yield pa.record_batch({"a": a[apart], "b": b[apart]})
+            if len(links := np.flatnonzero(_distances(one, other) <= radius)):
+                (rows, columns), both = np.divmod(links, len(other)), np.append(one, other)
+                centres = both[least_connected(rows, len(one) + columns, len(both))]
+                if (apart := both != centres).any():
+                    yield pa.record_batch({"a": both[apart], "b": centres[apart]})
+
+
+def _distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """In how many bits each fingerprint of one tile differs from each of the other."""
+    distances = np.empty((len(one), len(other)), np.uint8)
+    for first in range(0, len(one), _ROWS_PER_STEP):
+        rows = slice(first, first + _ROWS_PER_STEP)
+        np.bitwise_count((one[rows, None] ^ other).view(np.uint64), out=distances[rows])
+    return distances

@@ -4,10 +4,12 @@ import random
 import re
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from rowtide.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
+from rowtide.llm.simhash import _compare, drop_near_duplicates, fingerprint, near_duplicate_groups
 from tests.building import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
@@ -61,6 +63,14 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, tiny_pieces, radius, t
     assert rows_of(groups, "doc_id", "component_id") == list(enumerate(expected))
 
 
+def test_dense_tiles_give_at_most_one_edge_per_fingerprint():
+    crowds = [np.arange(512), ~np.arange(512)]
+    one, other = np.concatenate(crowds).reshape(-1, 2).T.tolist()
+    [edges] = _compare(iter([pa.record_batch({"visitors": [one], "members": [other]})]), radius=3)
+    expected = {(int(member), int(crowd[0])) for crowd in crowds for member in crowd[1:]}
+    assert sorted(zip(*edges.to_pydict().values())) == sorted(expected)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     one, two, three = (prose(seed, 3000) for seed in range(3))
     rows = [(5, one), (4, one + " more"), (4, one + " more"), (None, one), (4, two), (None, three)]
