@@ -19,15 +19,18 @@ from rowtide.operators.combine import stack
 from rowtide.operators.skew import spread_join
 from rowtide.sources.files import materialize, materialize_counted
 
-# A lane of the wanted size is judged by about so many of its fingerprints.
+# A lane of `lane_size` is judged by about so many of its fingerprints.
 _SAMPLES_PER_LANE = 128
+# A fine split shuffles no more than a coarse one, so it cuts to this part of `lane_size`. Still
+# smaller lanes would have tiles too small to be compared quickly.
+_FINENESS = 1 / 4
 
 
 def into_lanes(prints: DataFrame, radius: int, lane_size: int) -> DataFrame:
     """Each different `fingerprint` with every `lane` that it is in.
 
-    Splitting aims at lanes of `lane_size`, and leaves those alone that hold only a few times as
-    many. Masks are chosen from a sample, which decides the work but never which pairs meet.
+    Lanes that hold only a few times `lane_size` are left alone. Masks are chosen from a sample,
+    which decides the work but never which pairs meet.
     """
     lane, mask = F.col("lane"), F.col("mask")
     narrower = F.xxhash64(lane, mask, F.col("fingerprint").bitwiseAND(mask))
@@ -48,7 +51,7 @@ def into_lanes(prints: DataFrame, radius: int, lane_size: int) -> DataFrame:
 
 
 def choose_masks(shares: np.ndarray, radius: int, wanted: float) -> list[int] | None:
-    """Masks that cut a lane to the `wanted` part of its size; None if splitting does not pay.
+    """Masks that cut a lane to well below the `wanted` part of it; None if that does not pay.
 
     `shares` tells for each bit what part of the lane has it set. The mask under which most pairs
     still agree takes the best bit left. Placing a fingerprint in one more lane is taken to cost as
@@ -58,7 +61,7 @@ def choose_masks(shares: np.ndarray, radius: int, wanted: float) -> list[int] |
     masks, agreeing = np.zeros(radius + 1, np.int64), np.ones(radius + 1)
     for bit in np.argsort(chances, kind="stable"):
         widest = agreeing.argmax()
-        if agreeing[widest] <= 2 * wanted or chances[bit] == 1:
+        if agreeing[widest] <= _FINENESS * wanted or chances[bit] == 1:
             break
         masks[widest] |= 1 << bit
         agreeing[widest] *= chances[bit]

@@ -51,6 +51,11 @@ def test_masks_share_no_bit_and_take_only_those_that_vary():
     assert len(masks) == 4 and sum(masks) == -(2**48)
 
 
+def test_one_split_cuts_well_below_the_size_that_would_need_another():
+    masks = choose_masks(np.full(64, 0.5), radius=3, wanted=2**-7)
+    assert [mask.bit_count() for mask in masks] == [9] * 4
+
+
 @pytest.mark.parametrize(("varying_bits", "wanted"), [(8, 1e-6), (64, 0.25)])
 def test_a_lane_is_left_whole_if_splitting_saves_nothing(varying_bits, wanted):
     shares = np.where(np.arange(64) < varying_bits, 0.5, 0.0)
