@@ -5,21 +5,15 @@ Every pass is written to shared storage, so plans stay short and a lost executor
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.skew import spread_join
+from rowtide.operators.stars import contract_edges
 from rowtide.sources.files import materialize, materialize_counted
 
-# The most edges that a task contracts at once, which bounds its memory.
-_EDGES_PER_PORTION = 2_000_000
-
-Batches = Iterator[pa.RecordBatch]
-
 
 def group_by_shared_items(members: DataFrame, node: str, item: Sequence[str]) -> DataFrame:
     """Group the integer nodes that hold a common item, directly or through other nodes.
@@ -135,36 +129,4 @@ def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:
 
 def _contract_within_tasks(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.col("a").cast("bigint"), F.col("b").cast("bigint"))
-    return ends.mapInArrow(edge_contractor(), "node bigint, centre bigint")
-
-
-def edge_contractor() -> Callable[[Batches], Batches]:
-    """A task's step that turns edges (`a`, `b`) into (`node`, `centre`) stars of the same reach."""
-    limit = _EDGES_PER_PORTION
-
-    # Nested, so that they travel with the job and executors need not have this package.
-    def stars_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = [batch[side].to_numpy() for side in ("a", "b") for batch in batches]
-        nodes, index = np.unique(np.concatenate(ends), return_inverse=True)
-        a, b = np.split(index, 2)
-        centre = np.arange(len(nodes))
-        while len(a):
-            np.minimum.at(centre, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(centre, shortcut := centre[centre]):
-                centre = shortcut
-            apart = centre[a] != centre[b]
-            a, b = centre[a[apart]], centre[b[apart]]
-        return pa.record_batch({"node": nodes, "centre": nodes[centre]})
-
-    def in_portions(batches: Batches) -> Batches:
-        portion, size = [], 0
-        for batch in batches:
-            portion.append(batch)
-            size += batch.num_rows
-            if size >= limit:
-                yield stars_of(portion)
-                portion, size = [], 0
-        if size:
-            yield stars_of(portion)
-
-    return in_portions
+    return ends.mapInArrow(contract_edges, "node bigint, centre bigint")

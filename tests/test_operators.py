@@ -218,7 +218,7 @@ def test_sessions_join_across_exactly_the_gap(spark):
 
 
 def test_groups_are_closed_under_long_chains(spark, tiny_pieces, fixed_partitions, monkeypatch):
-    monkeypatch.setattr(graphs, "_EDGES_PER_PORTION", 50)
+    monkeypatch.setattr("rowtide.operators.stars._EDGES_PER_PORTION", 50)
     chance = random.Random(5)
     path = chance.sample(range(1000, 1400), 400)
     members = [(node, step + shift) for step, node in enumerate(path) for shift in (0, 1)]
