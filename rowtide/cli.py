@@ -21,6 +21,7 @@ from rowtide.plans.repair import repair_from_snapshot
 from rowtide.queries import all_queries
 from rowtide.session import build_session
 from rowtide.settings import targets_of
+from rowtide.sources.files import temporary_copies
 from rowtide.sources.replica import HISTORY, QUARANTINE, Replica
 from rowtide.streaming.buffers import BUFFER, flush_waiting
 from rowtide.streaming.capture import replicate
@@ -38,10 +39,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rowtide").setLevel(logging.INFO)
     spark = build_session(f"rowtide {options.command}")
-    if options.command == "query":
-        _deliver(all_queries()[options.name](spark, options.data), options.output)
-    else:
-        options.run(Deployment.from_file(spark, options.settings), options)
+    with temporary_copies(spark):
+        if options.command == "query":
+            _deliver(all_queries()[options.name](spark, options.data), options.output)
+        else:
+            options.run(Deployment.from_file(spark, options.settings), options)
 
 
 def _capture(deployment: Deployment, options: argparse.Namespace) -> None:

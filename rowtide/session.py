@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -73,7 +74,10 @@ def side_by_side(
     if len(items) < 2:
         return list(map(job, items))
     with ThreadPoolExecutor(len(items)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [one.result() for one in running]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +19,8 @@ _BATCH_BYTES_PER_CORE = 512 * 2**20
 _SORTED_PAGE_ROWS = 1000
 # Lets a small cached batch shrink to a few partitions, and so to a few files.
 _SHRINKING_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# The folders that `materialize` has made within the innermost `temporary_copies`.
+_COPIES: ContextVar[list[str]] = ContextVar("copies")
 
 
 class Folder:
@@ -72,6 +75,9 @@ class Folder:
         if self.holds(name) or not self._files.rename(self._path_class(path), self._entry(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def _remove(self) -> None:
+        self._files.delete(self._entry(""), True)
+
     def _entry(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
@@ -128,6 +134,7 @@ def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     """
     path = work_folder(rows.sparkSession, purpose)
     count = write_parquet(rows, path)
+    _COPIES.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), count
 
 
@@ -136,6 +143,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return materialize_counted(rows, purpose)[0]
 
 
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that `materialize` makes within the block, once it ends without error.
+
+    The block must store its result elsewhere. Copies made by jobs beside it are left alone.
+    """
+    made: list[str] = []
+    outer = _COPIES.set(made)
+    try:
+        yield
+    finally:
+        _COPIES.reset(outer)
+    for path in made:
+        Folder(spark, path)._remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes use them; lost blocks are recomputed.

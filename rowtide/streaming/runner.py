@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rowtide.session import configure, side_by_side, unless_set
-from rowtide.sources.files import discard
+from rowtide.sources.files import discard, temporary_copies
 from rowtide.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -48,9 +48,15 @@ def start_batches(
 ) -> StreamingQuery:
     """Hand a stream's batches to `handle`, keeping the stream's position below `folder`.
 
-    With an interval the query runs until it is stopped; without, until it has caught up.
+    With an interval the query runs until it is stopped; without, until it has caught up. A batch's
+    intermediate results go when it is done, so they do not pile up however long the query runs.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_copies(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
     if interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
