@@ -19,7 +19,7 @@ from rowtide.llm.frames import pack, read_table, unpack
 from rowtide.llm.queries import learned_languages, stored_tokens, tempered_mixture, token_dataset
 from rowtide.llm.token_files import TokenFiles
 from rowtide.session import build_session
-from rowtide.sources.files import Folder, materialize, write_parquet
+from rowtide.sources.files import Folder, materialize, temporary_copies, write_parquet
 
 # The file in which a build notes its data folder.
 _ORIGIN = "origin.txt"
@@ -80,6 +80,7 @@ def build(spark: SparkSession, sf_dir: str, output: str) -> TokenFiles:
 
     A stage's folder appears only when it is complete, so a build that broke off goes on with the
     first stage that is missing. An `output` that was begun from another data folder is refused.
+    A finished stage leaves no intermediate results in shared storage.
     """
     folder, docs = Folder(spark, output), read_table(spark, sf_dir, "documents")
     if not folder.holds(_ORIGIN):
@@ -89,7 +90,7 @@ def build(spark: SparkSession, sf_dir: str, output: str) -> TokenFiles:
     *document_stages, (tokens, _) = STAGES
     for name, stage in document_stages:
         if not folder.holds(name):
-            with folder.drafting(name) as draft:
+            with temporary_copies(spark), folder.drafting(name) as draft:
                 write_parquet(stage(spark, docs, sf_dir), draft)
         docs = spark.read.schema(docs.schema).parquet(f"{folder.path}/{name}")
     if not folder.holds(tokens):
